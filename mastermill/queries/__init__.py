@@ -4,3 +4,22 @@ A query is a function of a session and of a folder that holds the Parquet tables
 ``mastermill.sources.tables``. It never changes that folder: jobs run against a new table store
 under ``spark.checkpoint.dir``, which makes them safe to try on production data.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mastermill.queries import audits, documents, insights, loads, staging, streams, targets
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (loads, staging, documents, audits, targets, insights, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

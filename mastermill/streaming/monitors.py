@@ -120,9 +120,10 @@ def follow_load_latency(
     if max_lateness is not None:
         landed = landed.withWatermark("landed_time", max_lateness)
         finished = finished.withWatermark("finished_time", max_lateness)
+    # An interval literal would count whole days by the calendar of the session's time zone.
     in_time = F.expr(
         "filename = landed_file AND finished_slot = landed_slot AND finished_time >= landed_time "
-        f"AND finished_time <= landed_time + INTERVAL {span} MICROSECONDS"
+        f"AND finished_time <= landed_time + make_interval(0, 0, 0, 0, 0, 0, {within.total_seconds()})"
     )
     pairs = (
         finished.dropDuplicates()
