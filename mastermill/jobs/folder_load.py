@@ -1,19 +1,17 @@
 """The main job: from a folder of JSON files to the three targets."""
 
 from collections.abc import Callable
-from datetime import date
-from functools import partial
+from datetime import UTC, date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mastermill.jobs.target_tables import merge_changes
 from mastermill.model.market import DEFAULT_MARKET, Market
-from mastermill.model.targets import TARGETS, Target
 from mastermill.operators.parallel import run_together
-from mastermill.plans.offers import changes_from, stage_for
-from mastermill.plans.outcomes import FAILED, file_outcomes
-from mastermill.plans.staging import admitted_pools, market_pools
+from mastermill.plans.offers import changes_from
+from mastermill.plans.outcomes import FAILED, file_offers, file_outcomes
+from mastermill.plans.staging import market_pools
 from mastermill.sources.folders import files_among, files_except, read_folder
 from mastermill.sources.scratch import materialize, temporary_folder
 from mastermill.sources.store import Commit, Snapshot, TableStore
@@ -24,6 +22,11 @@ QUARANTINE = "quarantined_files"
 Redo = Literal["nothing", "failed", "all"]
 
 
+def today() -> date:
+    """The load date of a job that is given none: the current day in UTC."""
+    return datetime.now(UTC).date()
+
+
 def load_folder(
     spark: SparkSession,
     folder: str,
@@ -68,29 +71,28 @@ def load_files(
     files: DataFrame,
     load_date: date,
     market: Market,
-    write_changes: Callable[[Commit, Target, DataFrame], None],
+    write_changes: Callable[[Commit, DataFrame], None],
 ) -> DataFrame:
     """Stage, validate and apply ``files`` within ``commit``, and return their ledger rows.
 
-    The JSON is parsed once, into compact staging; every later step reads that.
+    The JSON is parsed once, into each file's distinct offers; every later step reads those.
     """
     with temporary_folder(commit.spark) as scratch:
-        pools = materialize(market_pools(files, market), scratch)
+        offers = materialize(file_offers(market_pools(files, market), market.country), scratch)
         outcomes = commit.append(
             LEDGER,
-            file_outcomes(pools, market.country).selectExpr(
+            file_outcomes(offers).selectExpr(
                 "*", f"DATE '{load_date.isoformat()}' AS load_date", f"{commit.version}L AS version"
             ),
         )
         failed = outcomes.where(FAILED).select("filename", "status", "reason", "version")
-        loaded = admitted_pools(pools).join(failed, "filename", "left_anti")
 
-        def update(target: Target) -> None:
-            stage = stage_for(loaded, target, market.country)
-            write_changes(commit, target, changes_from(stage, target, load_date))
+        def update_targets() -> None:
+            loaded = offers.where("target IS NOT NULL").join(failed, "filename", "left_anti")
+            write_changes(commit, changes_from(loaded, load_date))
 
         def set_aside() -> None:
             commit.append(QUARANTINE, failed.join(files_among(files, failed), "filename"))
 
-        run_together(commit.spark, [set_aside, *(partial(update, target) for target in TARGETS)])
+        run_together(commit.spark, [update_targets, set_aside])
     return outcomes

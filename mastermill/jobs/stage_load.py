@@ -6,20 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mastermill.functions.predicates import none_null
-from mastermill.functions.sql import aliased, columns, first_label, literal, row_of
-from mastermill.jobs.target_tables import merge_changes, read_target
+from mastermill.functions.sql import aliased, columns, first_label, literal
+from mastermill.jobs.target_tables import LAST_CHANGES, merge_changes, read_target
 from mastermill.model.targets import TARGETS, Target
 from mastermill.operators.joins import look_up
 from mastermill.operators.parallel import run_together
 from mastermill.operators.projection import stack
 from mastermill.plans.offers import (
+    MATCHABLE,
     changes_from,
-    last_offers,
-    offered_rows,
-    review_files,
+    file_verdicts,
     settle_conflicts,
-    stamped,
+    staged_offers,
+    target_rows,
+    unpacked,
 )
 from mastermill.sources.store import Snapshot, TableStore
 
@@ -35,18 +35,17 @@ def load_stage(
     A file that any of the targets rejects changes none. Its rows are kept, with the reason, in
     ``REJECTED_ROWS``, and ``VERDICTS`` lists every file of this load.
     """
+    offers = staged_offers(stage, targets)
     with store.commit("load_stage") as commit:
-        verdicts = commit.replace(VERDICTS, review_files(dict.fromkeys(targets, stage)))
-        rejected = verdicts.where("reason IS NOT NULL").select("filename", "reason")
-        accepted = stage.join(rejected, "filename", "left_anti")
-
-        def update(target: Target) -> None:
-            merge_changes(commit, target, changes_from(accepted, target, load_date))
-
-        def set_aside() -> None:
-            commit.append(REJECTED_ROWS, stage.join(rejected, "filename"))
-
-        run_together(store.spark, [set_aside, *(partial(update, target) for target in targets)])
+        rejected = commit.replace(VERDICTS, file_verdicts(offers)).where("reason IS NOT NULL")
+        changes = changes_from(offers.join(rejected, "filename", "left_anti"), load_date)
+        run_together(
+            store.spark,
+            [
+                partial(merge_changes, commit, changes, targets),
+                partial(commit.append, REJECTED_ROWS, stage.join(rejected, "filename")),
+            ],
+        )
     return commit
 
 
@@ -58,35 +57,29 @@ def load_stage_last_wins(
     Of a file's conflicting rows the smallest wins. The losers, and rows with a null in the key,
     go to the table ``<target>_set_aside``.
     """
-    offers = offered_rows(stage, target)
-    winners = settle_conflicts(offers.where(none_null(target.key)), target)
-    changes = stamped(last_offers(winners.drop("contested"), target), target, load_date)
-
-    per_file, values = ["filename", *target.key], row_of(target.values)
-    contested = winners.where("contested").selectExpr(*per_file, f"{values} AS winner")
-    reason = first_label(
-        {"null_key": f"NOT {none_null(target.key)}", "lost_conflict": f"winner != {values}"}
-    )
+    offers = staged_offers(stage, [target])
+    winners = settle_conflicts(offers.where(MATCHABLE))
+    contested = winners.where("contested").selectExpr("filename", "key", "values AS winner")
+    reason = first_label({"null_key": f"NOT {MATCHABLE}", "lost_conflict": "winner != values"})
     set_aside = (
-        look_up(offers, contested, per_file)
-        .selectExpr("* EXCEPT (winner)", f"{reason} AS reason")
+        look_up(offers, contested, ["filename", "key"])
+        .selectExpr(*aliased(unpacked(target)), f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )
     with store.commit("load_stage_last_wins") as commit:
         run_together(
             store.spark,
             [
-                partial(merge_changes, commit, target, changes),
+                partial(merge_changes, commit, changes_from(winners, load_date), [target]),
                 partial(commit.append, f"{target.name}_set_aside", set_aside),
             ],
         )
     return commit
 
 
-def account_for_load(before: Snapshot, after: Snapshot, stage: DataFrame) -> DataFrame:
-    """Per target, what the ``load_stage`` of ``stage`` between two snapshots did to its rows."""
-    verdicts = after.read(VERDICTS)
-    accepted = stage.join(verdicts.where("reason IS NOT NULL"), "filename", "left_anti")
+def account_for_load(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per target, what the ``load_stage`` between two snapshots did to its rows."""
+    verdicts, changes = after.read(VERDICTS), after.read(LAST_CHANGES)
     names = ", ".join(literal(target.name) for target in TARGETS)
     tallies = [
         verdicts.selectExpr(
@@ -95,11 +88,10 @@ def account_for_load(before: Snapshot, after: Snapshot, stage: DataFrame) -> Dat
     ]
     for target in TARGETS:
         starting = read_target(before, target)
-        offered_keys = offered_rows(accepted, target).select(*target.key).distinct()
         counted = {
             "before": starting,
             "after": read_target(after, target),
-            "updated": starting.join(offered_keys, list(target.key), "left_semi"),
+            "updated": starting.join(target_rows(changes, target), list(target.key), "left_semi"),
         }
         tallies += [
             rows.selectExpr(*aliased({"target": literal(target.name), "tally": literal(tally)}))

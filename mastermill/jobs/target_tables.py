@@ -1,19 +1,23 @@
 """The three targets within a table store.
 
-A batch load rewrites a target. A stream cannot afford that for every small batch, so it appends
-its changes beside the target, where readers see them at once, and folds them in now and then.
+A batch load rewrites the targets. A stream cannot afford that for every small batch, so it appends
+its changes beside them, where readers see them at once, and folds them in now and then.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from mastermill.functions.filenames import file_order
-from mastermill.model.targets import Target
+from mastermill.model.targets import TARGETS, Target
+from mastermill.operators.parallel import run_together
 from mastermill.operators.upsert import upsert
-from mastermill.plans.offers import apply_changes, last_offers
+from mastermill.plans.offers import net_changes, target_rows
 from mastermill.sources.store import Commit, Snapshot, TableStore
 
+LAST_CHANGES = "last_changes"
+PENDING_CHANGES = "pending_changes"
 MAX_PENDING_BATCHES = 16
 
 # Marks the rows whose values came from a stream, which only a later file may overwrite.
@@ -33,34 +37,44 @@ def read_target(snapshot: Snapshot, target: Target) -> DataFrame:
 
 
 def replace_target(commit: Commit, target: Target, rows: DataFrame) -> None:
-    """Make ``rows``, which were derived from ``read_target``, the whole target."""
+    """Make ``rows`` the whole target, in place of all earlier loads, streamed or not."""
+    _fold_pending(commit)
     commit.replace(target.table, rows)
-    commit.drop(_pending(target))
 
 
-def merge_changes(commit: Commit, target: Target, changes: DataFrame) -> None:
-    """Upsert the changes of a batch load. They override whatever the target holds."""
-    replace_target(commit, target, apply_changes(read_target(commit, target), changes, target))
+def merge_changes(commit: Commit, changes: DataFrame, targets: Sequence[Target] = TARGETS) -> None:
+    """Upsert the changes of a batch load. They override whatever the targets hold."""
+    _fold_pending(commit)
+    changes = commit.replace(LAST_CHANGES, changes)
 
+    def merge(target: Target) -> None:
+        table, rows = read_target(commit, target), target_rows(changes, target)
+        commit.replace(target.table, upsert(table, rows, target.key, target.overwritten))
 
-def add_streamed_changes(commit: Commit, target: Target, changes: DataFrame) -> None:
+    run_together(commit.spark, (partial(merge, target) for target in targets))
+
+
+def add_streamed_changes(commit: Commit, changes: DataFrame) -> None:
     """Upsert the changes of one stream batch, except over values streamed from a later file."""
-    commit.append(_pending(target), changes)
-    if len(commit.folders(_pending(target))) >= MAX_PENDING_BATCHES:
-        replace_target(commit, target, _with_pending(commit, target))
+    commit.append(PENDING_CHANGES, changes)
+    if len(commit.folders(PENDING_CHANGES)) >= MAX_PENDING_BATCHES:
+        _fold_pending(commit)
 
 
-def _pending(target: Target) -> str:
-    return f"{target.table}_pending"
+def _fold_pending(commit: Commit) -> None:
+    if PENDING_CHANGES in commit:
+        writes = [partial(commit.replace, t.table, _with_pending(commit, t)) for t in TARGETS]
+        run_together(commit.spark, writes)
+        commit.drop(PENDING_CHANGES)
 
 
 def _with_pending(snapshot: Snapshot, target: Target) -> DataFrame:
     table = snapshot.read(target.table, if_absent=target.schema)
-    if _pending(target) not in snapshot:
+    if PENDING_CHANGES not in snapshot:
         return table
     if _STREAMED not in table.columns:
         table = table.selectExpr("*", f"false AS {_STREAMED}")
-    changes = last_offers(snapshot.read(_pending(target)), target)
+    changes = target_rows(net_changes(snapshot.read(PENDING_CHANGES)), target)
     return upsert(
         table,
         changes.selectExpr("*", f"true AS {_STREAMED}"),

@@ -82,6 +82,13 @@ UNITS = Branch(
     },
 )
 
+BRANCHES = (CLASSES, CHARACTERISTICS, SALES_ORGS, CHAINS, SALES_TEXTS, DESCRIPTIONS, UNITS)
+
+STAGED_PATHS = frozenset(
+    [*DOCUMENT_KEY, *GENERAL_COLUMNS.values()]
+    + [".".join((*branch.path, field)) for branch in BRANCHES for field in branch.columns.values()]
+)
+
 # Filled by hand in the material table; no document carries them.
 MANUAL_COLUMNS = ("businessownerapproved", "approvedformanualexclusion", "hybridvalue")
 

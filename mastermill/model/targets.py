@@ -47,10 +47,15 @@ class Target:
         """Name of the stored table."""
         return f"{self.name}_target"
 
+    @property
+    def date_columns(self) -> set[str]:
+        """The columns that hold dates; all others hold text."""
+        return {CREATED, self.updated, *self.dates}
+
     @property
     def schema(self) -> StructType:
         """Schema of the stored table."""
-        dates = {CREATED, self.updated, *self.dates}
+        dates = self.date_columns
         return StructType(
             [StructField(c, DateType() if c in dates else StringType()) for c in self.columns]
         )

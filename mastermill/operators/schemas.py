@@ -54,6 +54,20 @@ def without_paths(data_type: DataType, paths: Collection[str], prefix: str = "")
     return data_type
 
 
+def with_only_leaves(data_type: DataType, paths: Collection[str], prefix: str = "") -> DataType:
+    """All structs and lists, even if left empty, but only the leaves at lower-case ``paths``."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_only_leaves(data_type.elementType, paths, prefix))
+    if not isinstance(data_type, StructType):
+        return data_type
+    kept = StructType()
+    for field in data_type:
+        path = prefix + field.name.lower()
+        if path in paths or isinstance(field.dataType, ArrayType | StructType):
+            kept.add(field.name, with_only_leaves(field.dataType, paths, f"{path}."))
+    return kept
+
+
 def with_unique_names(data_type: DataType, reserved: Iterable[str] = ()) -> DataType:
     """The same shape with ``#2``, ``#3`` and so on added to names that differ only in case.
 

@@ -3,28 +3,30 @@
 Applying files one by one is the same as applying, per key, only the last accepted file's row,
 because whether a file is accepted depends on that file alone. So any number of files is validated
 and merged at once.
+
+An *offer* is a row for any target in one narrow shape: ``filename``, ``target``, the text lists
+``key`` and ``values``, and a ``fault`` that would reject the file. All targets thus share each
+scan and shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from mastermill.functions.filenames import file_order
-from mastermill.functions.lists import pick_fields
 from mastermill.functions.predicates import any_of, none_null
-from mastermill.functions.sql import aliased, columns, first_label, literal, row_of
+from mastermill.functions.sql import aliased, columns, first_label, literal, struct_of
 from mastermill.functions.values import is_invalid_date, parse_date
 from mastermill.model.targets import CREATED, PLACEHOLDER, Target
 from mastermill.operators.groups import last_per_key
-from mastermill.operators.nested import list_columns
-from mastermill.operators.projection import conform, stack
-from mastermill.operators.upsert import upsert
+
+MATCHABLE = "array_size(array_compact(key)) = size(key)"
 
 
-def offered_columns(target: Target) -> dict[str, str]:
-    """Each staged column of ``target`` as an expression over a staging row."""
-    offered = target.origins
+def offered_columns(target: Target, staged: Callable[[str], str] = str) -> dict[str, str]:
+    """Each staged column of ``target``, given the expression for each ``staged`` column."""
+    offered = {column: staged(origin) for column, origin in target.origins.items()}
     for column in target.dates:
         offered[column] = parse_date(offered[column])
     for column in target.placeholders:
@@ -32,96 +34,106 @@ def offered_columns(target: Target) -> dict[str, str]:
     return offered
 
 
-def offered_rows(stage: DataFrame, target: Target) -> DataFrame:
-    """Each staged row in the layout of ``target``, still without load dates."""
-    return stage.selectExpr(*aliased(offered_columns(target)))
+def offer(target: Target, staged: Callable[[str], str] = str) -> str:
+    """What one staged row offers ``target``, as a struct without the filename."""
+    offered = offered_columns(target, staged)
+    key = [offered[column] for column in target.key]
+    faults = {
+        f"null_{target.name}_key": f"{target.key_required} AND NOT {none_null(key)}",
+        "invalid_date": any_of(is_invalid_date(staged(target.origins[c])) for c in target.dates),
+    }
+    return struct_of(
+        {
+            "target": literal(target.name),
+            "key": text_list(key),
+            "values": text_list(offered[column] for column in target.values),
+            "fault": first_label(faults),
+        }
+    )
 
 
-def stage_for(pools: DataFrame, target: Target, country: str) -> DataFrame:
-    """The staging columns that feed ``target``, expanded from just the lists that hold them.
+def text_list(values: Iterable[str]) -> str:
+    """A list of ``values`` as text. Dates are spelled one way, so equal days give equal text."""
+    return f"CAST(array({', '.join(f'string({value})' for value in values)}) AS ARRAY<STRING>)"
 
-    These rows offer the target the same as the full staging table would, at a fraction of its size.
-    """
-    needed = list(target.origins.values())
-    rows = pools
-    for name in list_columns(pools):
-        if used := [c for c in pools.schema[name].dataType.elementType.names if c in needed]:
-            entries = pick_fields(name, dict(zip(used, used)))
-            rows = rows.selectExpr("*", f"inline_outer(array_distinct({entries}))")
-    return conform(rows, needed, {"countrycode": country})
+
+def staged_offers(stage: DataFrame, targets: Iterable[Target]) -> DataFrame:
+    """One offer per row of a staging table and target, repeats included."""
+    return stage.selectExpr("filename", f"inline(array({', '.join(map(offer, targets))}))")
+
+
+def offers_per_file(offers: DataFrame, **aggregates: str) -> DataFrame:
+    """One offer per file and key. Different values for one key become the offer's ``fault``."""
+    conflict = "IF(min(values) != max(values), concat('conflicting_', target, '_rows'), NULL)"
+    return (
+        _told_apart(offers)
+        .groupBy("filename", "target", "key")
+        .agg(*columns(values="min(values)", fault=f"coalesce(min(fault), {conflict})", **aggregates))
+    )
 
 
-def review_files(stages: Mapping[Target, DataFrame]) -> DataFrame:
-    """Per ``filename``, a ``reason`` to reject it, if any, and the rows it offers each target.
+def file_verdicts(offers: DataFrame) -> DataFrame:
+    """Per ``filename``, the ``reason`` to reject it, or null.
 
     A file is rejected for a null in a required key, for date text that names no day, or for two
-    different rows with one key. The counts, ``<target>_rows``, are of distinct rows.
+    different rows with one key.
     """
-    per_key = stack(_review_keys(stage, target) for target, stage in stages.items())
-    counts = {f"{target.name}_rows": f"sum({target.name}_rows)" for target in stages}
-    return per_key.groupBy("filename").agg(*columns(reason="min(reason)", **counts))
+    return offers_per_file(offers).groupBy("filename").agg(*columns(reason="min(fault)"))
 
 
-def last_offers(offers: DataFrame, target: Target) -> DataFrame:
-    """Per key, the row of the last file. Rows with a null in the key stay, once per file.
+def last_offers(offers: DataFrame) -> DataFrame:
+    """Per key, the offer of the last file.
 
-    If the rows already carry load dates, a key keeps its earliest creation date.
+    Offers with a null in the key replace nothing, so each distinct one stays, once per file.
     """
-    values = [c for c in offers.columns if c not in (*target.key, CREATED)]
-    first_created = {CREATED: f"min({CREATED})"} if CREATED in offers.columns else {}
-    unmatchable = f"IF({none_null(target.key)}, NULL, {row_of(values)}) AS _unmatchable"
-    return last_per_key(
-        offers.selectExpr("*", unmatchable, f"{file_order('filename')} AS _order"),
-        [*target.key, "_unmatchable"],
-        "_order",
-        dict(zip(values, values)),
-        **first_created,
-    ).drop("_unmatchable")
+    return _of_last_file(_told_apart(offers), ["filename", "values"])
 
 
-def stamped(offers: DataFrame, target: Target, load_date: date) -> DataFrame:
-    """Offers completed to whole rows of ``target``, as they would be inserted on ``load_date``."""
-    values = dict(zip(target.columns, target.columns))
-    values |= dict.fromkeys((CREATED, target.updated), f"DATE '{load_date.isoformat()}'")
-    values |= dict.fromkeys(target.unstaged, literal(PLACEHOLDER))
-    return offers.selectExpr(*aliased(values))
+def changes_from(offers: DataFrame, load_date: date) -> DataFrame:
+    """The ``last_offers``, stamped with the days of their ``first_load`` and ``last_load``."""
+    day = f"DATE '{load_date.isoformat()}'"
+    return last_offers(offers).selectExpr("*", f"{day} AS last_load", f"{day} AS first_load")
 
 
-def changes_from(stage: DataFrame, target: Target, load_date: date) -> DataFrame:
-    """The rows to upsert for the staged rows of accepted files."""
-    return stamped(last_offers(offered_rows(stage, target), target), target, load_date)
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Reduce the changes of several loads to one per key, as if their files had come in order."""
+    return _of_last_file(changes, ["filename", "values", "last_load"], first_load="min(first_load)")
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, target: Target) -> DataFrame:
-    """``table`` after upserting ``changes`` by the rules of ``target``."""
-    return upsert(table, changes, target.key, target.overwritten)
+def unpacked(target: Target) -> dict[str, str]:
+    """Each staged column of ``target`` as an expression over an offer."""
+    fields = {column: f"key[{place}]" for place, column in enumerate(target.key)}
+    fields |= {column: f"values[{place}]" for place, column in enumerate(target.values)}
+    fields |= {column: f"date({fields[column]})" for column in target.dates}
+    return {column: fields.get(column, column) for column in target.origins}
 
 
-def settle_conflicts(offers: DataFrame, target: Target) -> DataFrame:
-    """One row per file and key: the smallest, column by column, with nulls last.
+def target_rows(changes: DataFrame, target: Target) -> DataFrame:
+    """The changes to ``target`` as whole rows of it, as they would be inserted."""
+    fields = unpacked(target) | dict.fromkeys(target.unstaged, literal(PLACEHOLDER))
+    fields |= {CREATED: "first_load", target.updated: "last_load"}
+    return changes.where(f"target = {literal(target.name)}").selectExpr(
+        *aliased({column: fields[column] for column in target.columns})
+    )
+
+
+def settle_conflicts(offers: DataFrame) -> DataFrame:
+    """One offer per file and key: the smallest, value by value, with nulls last.
 
-    ``contested`` says whether the file also offered other rows for the key.
+    ``contested`` says whether the file also offered other values for the key.
     """
-    rank = row_of(part for column in target.values for part in (f"{column} IS NULL", column))
-    return (
-        offers.selectExpr("filename", *target.key, f"{rank} AS _rank")
-        .groupBy("filename", *target.key)
-        .agg(*columns(_best="min(_rank)", contested="min(_rank) != max(_rank)"))
-        .selectExpr("filename", *target.key, *(f"_best.{c}" for c in target.values), "contested")
+    nulls_last = "transform(values, value -> struct(value IS NULL, value))"
+    return offers.groupBy("filename", "target", "key").agg(
+        *columns(values=f"min_by(values, {nulls_last})", contested="min(values) != max(values)")
     )
 
 
-def _review_keys(stage: DataFrame, target: Target) -> DataFrame:
-    invalid_date = any_of(is_invalid_date(target.origins[column]) for column in target.dates)
-    faults = {
-        f"null_{target.name}_key": f"{target.key_required} AND NOT {none_null(target.key)}",
-        "invalid_date": "invalid_date",
-        f"conflicting_{target.name}_rows": f"variants > 1 AND {none_null(target.key)}",
-    }
-    return (
-        stage.selectExpr(*aliased(offered_columns(target)), f"{invalid_date} AS invalid_date")
-        .distinct()
-        .groupBy("filename", *target.key)
-        .agg(*columns(variants="count(*)", invalid_date="bool_or(invalid_date)"))
-        .selectExpr("filename", f"{first_label(faults)} AS reason", f"variants AS {target.name}_rows")
-    )
+def _told_apart(offers: DataFrame) -> DataFrame:
+    """Extend each key that has a null in it, so that it equals only its file's exact repeats."""
+    key = f"IF({MATCHABLE}, key, concat(key, values, array(filename)))"
+    return offers.selectExpr("* EXCEPT (key)", f"{key} AS key")
+
+
+def _of_last_file(offers: DataFrame, kept: list[str], **aggregates: str) -> DataFrame:
+    ordered = offers.selectExpr("*", f"{file_order('filename')} AS file_order")
+    return last_per_key(ordered, ["target", "key"], "file_order", dict(zip(kept, kept)), **aggregates)

@@ -2,18 +2,62 @@
 
 from pyspark.sql import DataFrame
 
-from mastermill.functions.predicates import any_of, none_null
-from mastermill.functions.sql import all_labels, columns, first_label, literal, row_of
+from mastermill.functions.predicates import any_of
+from mastermill.functions.sql import aliased, columns, first_label, literal
 from mastermill.functions.values import parse_date
 from mastermill.model.staging import MANUAL_COLUMNS
 from mastermill.model.targets import MATERIAL, UNIT, Target
+from mastermill.operators.joins import join_on_key
 from mastermill.operators.projection import stack
-from mastermill.plans.offers import last_offers, offered_rows, review_files
+from mastermill.plans.offers import (
+    MATCHABLE,
+    file_verdicts,
+    last_offers,
+    staged_offers,
+    text_list,
+    unpacked,
+)
 
 
 def key_conflicts(stage: DataFrame) -> DataFrame:
-    """The keys for which one file offers a target different rows, and where these disagree."""
-    return stack(_conflicts(stage, target) for target in (MATERIAL, UNIT))
+    """The keys for which one file offers a target different rows, and where these disagree.
+
+    Variants disagree wherever any of them differs from the smallest, so they are never gathered.
+    """
+    per_key = ["target", "filename", "key"]
+    variants = (
+        staged_offers(stage, [MATERIAL, UNIT])
+        .where(MATCHABLE)
+        .groupBy(*per_key, "values")
+        .agg(*columns(copies="count(*)"))
+    )
+    contested = (
+        variants.groupBy(*per_key)
+        .agg(*columns(smallest="min(values)", rivals="count(*)", staged_rows="sum(copies)"))
+        .where("rivals > 1")
+    )
+    names = f"IF(target = {literal(MATERIAL.name)}, {_value_names(MATERIAL)}, {_value_names(UNIT)})"
+    return (
+        join_on_key(variants, contested, per_key)
+        .groupBy(*per_key)
+        .agg(
+            *columns(
+                variants="count(*)",
+                staged_rows="sum(copies)",
+                differing=f"bit_or({_difference_mask('values', 'smallest')})",
+            )
+        )
+        .selectExpr(
+            "target",
+            "filename",
+            "key[0] AS materialnumber",
+            "key[1] AS key_part",
+            "key[2] AS countrycode",
+            "variants",
+            "staged_rows",
+            f"{_masked_names(names, 'differing')} AS differing_columns",
+        )
+    )
 
 
 def date_forms(stage: DataFrame) -> DataFrame:
@@ -77,38 +121,37 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def preview_material_upsert(stage: DataFrame, materials: DataFrame) -> DataFrame:
     """What upserting ``stage`` would do to each offered material, without doing it."""
-    rejected = review_files({MATERIAL: stage}).where("reason IS NOT NULL")
-    accepted = stage.join(rejected, "filename", "left_anti")
-    stored = materials.selectExpr(*MATERIAL.key, f"{row_of(MATERIAL.values)} AS stored")
-    changed = all_labels({c: f"{c} IS DISTINCT FROM stored.{c}" for c in MATERIAL.values})
-    action = first_label({"insert": "stored IS NULL", "update": "changed != ''"}, "unchanged")
-    erases = any_of(f"(stored.{c} IS NOT NULL AND {c} IS NULL)" for c in MANUAL_COLUMNS)
+    offers = staged_offers(stage, [MATERIAL])
+    rejected = file_verdicts(offers).where("reason IS NOT NULL")
+    stored = materials.selectExpr(
+        f"{text_list(MATERIAL.key)} AS key", f"{text_list(MATERIAL.values)} AS stored"
+    )
+    action = first_label({"insert": "stored IS NULL", "update": "changed != 0"}, "unchanged")
+    manual = (MATERIAL.values.index(column) for column in MANUAL_COLUMNS)
+    erases = any_of(f"(stored[{n}] IS NOT NULL AND values[{n}] IS NULL)" for n in manual)
     return (
-        last_offers(offered_rows(accepted, MATERIAL), MATERIAL)
-        .join(stored, list(MATERIAL.key), "left")
-        .selectExpr("*", f"{changed} AS changed")
+        last_offers(offers.join(rejected, "filename", "left_anti"))
+        .join(stored, "key", "left")
+        .selectExpr("*", f"{_difference_mask('values', 'stored')} AS changed")
         .selectExpr(
-            *MATERIAL.key,
+            *aliased({column: unpacked(MATERIAL)[column] for column in MATERIAL.key}),
             "filename",
             f"{action} AS action",
-            "IF(stored IS NOT NULL AND changed != '', changed, NULL) AS changed_columns",
+            f"nullif({_masked_names(_value_names(MATERIAL), 'changed')}, '') AS changed_columns",
             f"{erases} AS erases_manual",
         )
     )
 
 
-def _conflicts(stage: DataFrame, target: Target) -> DataFrame:
-    _, key_part, _ = target.key
-    # Wrapped in a list, a null takes part in the minimum and maximum like any other value.
-    differing = all_labels({c: f"min(array({c})) != max(array({c}))" for c in target.values})
-    return (
-        offered_rows(stage, target)
-        .where(none_null(target.key))
-        .groupBy(*target.origins)
-        .agg(*columns(copies="count(*)"))
-        .groupBy("filename", *target.key)
-        .agg(*columns(variants="count(*)", staged_rows="sum(copies)", differing_columns=differing))
-        .where("variants > 1")
-        .selectExpr(f"{literal(target.name)} AS target", "*")
-        .withColumnRenamed(key_part, "key_part")
-    )
+def _value_names(target: Target) -> str:
+    return text_list(map(literal, target.values))
+
+
+def _difference_mask(left: str, right: str) -> str:
+    """One bit for each place at which two lists of at most 64 values differ."""
+    bits = f"transform({left}, (value, n) -> IF(value <=> {right}[n], 0L, shiftleft(1L, n)))"
+    return f"IF({right} IS NULL, 0L, aggregate({bits}, 0L, (mask, bit) -> mask | bit))"
+
+
+def _masked_names(names: str, mask: str) -> str:
+    return f"array_join(sort_array(filter({names}, (name, n) -> getbit({mask}, n) = 1)), ',')"

@@ -1,11 +1,12 @@
 """Strict parsing of delivered JSON files: a file is read whole or not at all."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from mastermill.functions.filenames import is_json_file
+from mastermill.functions.filenames import SCANNED_NAME, is_json_file
 from mastermill.functions.sql import computed_once, first_label, literal
 from mastermill.model.documents import DOCUMENT, ENVELOPE_KEY
+from mastermill.sources.formats import JSON_LINES
 
 NOT_A_DELIVERY = "not_a_json_file"
 UNREADABLE = f"problem != {literal(NOT_A_DELIVERY)}"
@@ -21,7 +22,8 @@ _END_MARK = "end_of_delivered_file"
 _BEFORE_BODY = literal('{"file":[')
 _AFTER_BODY = literal(f',{{"{_END_MARK}":true}}]}}')
 
-_RESPELLED_NUMBER = literal(r':(?<=["\s]:)\s*+(?:-?\d++[.eE]|-0)')
+# Jumps from colon to colon, which is several times faster than searching for a number.
+_ONLY_WHOLE_NUMBERS = literal(r"\A(?>[^:]*:(?:(?!\s*(?:-?\d+[.eE]|-0))|(?<=\d:)))*+[^:]*+\z")
 _UP_TO_A_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
 _NUMBER_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
@@ -65,6 +67,16 @@ def delivered_documents(files: DataFrame) -> DataFrame:
     )
 
 
+def read_json_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The documents of JSON Lines files, which Spark can split however large they are.
+
+    A line may name the ``filename`` that it was first delivered in; else its own file counts.
+    """
+    schema = StructType([StructField("filename", StringType()), *DOCUMENT])
+    lines = spark.read.load(list(paths), JSON_LINES.name, schema, **JSON_LINES.read_options)
+    return lines.selectExpr(f"coalesce(filename, {SCANNED_NAME}) AS filename", *DOCUMENT.names)
+
+
 def document_texts(files: DataFrame) -> DataFrame:
     """Like ``delivered_documents``, but with each ``document`` as JSON text of any shape."""
     return parse_envelopes(files, StringType()).selectExpr(
@@ -81,8 +93,8 @@ def _numbers_as_written(body: str) -> str:
     """Quote the numbers of a body if Spark would respell one of them, as ``1.50`` to ``1.5``."""
     number = literal(_UP_TO_A_NUMBER + _NUMBER_VALUE)
     return (
-        f"IF({body} RLIKE {_RESPELLED_NUMBER}, "
-        f"""regexp_replace({body}, {number}, '$1"$2"'), {body})"""
+        f"IF({body} RLIKE {_ONLY_WHOLE_NUMBERS}, {body}, "
+        f"""regexp_replace({body}, {number}, '$1"$2"'))"""
     )
 
 

@@ -13,14 +13,13 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from mastermill.functions.filenames import SCANNED_NAME
 from mastermill.functions.predicates import one_of
 from mastermill.sources.filesystem import FileSystem
 
 # Up to this many names are turned into a filter that keeps all other files from being opened.
 MAX_NAMED_FILES = 20_000
 
-BYTES_PER_TASK = 64 * 1024 * 1024
-
 # A name that file systems would hide or refuse is restored as this prefix and its Base64 form.
 _ESCAPED = "~base64~"
 _PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9 ._()-]*[A-Za-z0-9]"
@@ -30,12 +29,9 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, c
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in ``folder`` and its subfolders, empty files included."""
-    sizes = _file_sizes(spark, folder)
-    scan = spark.read.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    # Spark charges megabytes for opening a file, which would give a task only a few small ones.
-    tasks = sum(size for _, size in sizes) // BYTES_PER_TASK
-    files = _as_files(scan).unionByName(_empty_among(spark, sizes))
-    return files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    reader = _small_file_session(spark).read
+    scan = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return empty_files(spark, folder).unionByName(_as_files(scan))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -55,7 +51,9 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The zero-length files of ``folder``, for which Spark's file sources give no row."""
-    return _empty_among(spark, _file_sizes(spark, folder))
+    names = pa.array([name for name, size in _file_sizes(spark, folder) if size == 0], pa.string())
+    listed = spark.createDataFrame(pa.table({"name": names})).coalesce(1)
+    return listed.selectExpr(f"{_unescaped('name')} AS filename", "'' AS body")
 
 
 def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
@@ -64,13 +62,20 @@ def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
 
 
 def files_among(files: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``files`` whose filename occurs in ``names``."""
-    return _narrow(files, names, "left_semi")
+    """The ``files`` whose filename occurs in ``names``.
+
+    A join would read every body first, so a short list of names becomes a filter instead.
+    """
+    names = names.select("filename")
+    (listed,) = names.limit(MAX_NAMED_FILES + 1).selectExpr("collect_list(filename)").first()
+    if len(listed) > MAX_NAMED_FILES:
+        return files.join(names, "filename", "left_semi")
+    return files.where(one_of("filename", listed))
 
 
 def files_except(files: DataFrame, names: DataFrame) -> DataFrame:
     """The ``files`` whose filename does not occur in ``names``."""
-    return _narrow(files, names, "left_anti")
+    return files_among(files, files.select("filename").join(names, "filename", "left_anti"))
 
 
 def restore_folder(files: DataFrame, folder: str, subfolder: str = "''") -> None:
@@ -104,9 +109,21 @@ def restore_folder(files: DataFrame, folder: str, subfolder: str = "''") -> None
     placed.mapInArrow(write_files, "files BIGINT").write.format("noop").mode("append").save()
 
 
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans pack files into tasks by their real size.
+
+    By default every file counts as 4 MB larger than it is, which makes far too many tasks and
+    leaves all the large files to the first. Other scans are better off with that default.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.openCostInBytes", "32k")
+    return session
+
+
 def _as_files(scan: DataFrame) -> DataFrame:
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return scan.selectExpr(f"{_unescaped(name)} AS filename", "CAST(content AS STRING) AS body")
+    return scan.selectExpr(f"{_unescaped(SCANNED_NAME)} AS filename", "string(content) AS body")
 
 
 def _unescaped(name: str) -> str:
@@ -114,13 +131,6 @@ def _unescaped(name: str) -> str:
     return f"IF(startswith({name}, '{_ESCAPED}'), CAST(unbase64({encoded}) AS STRING), {name})"
 
 
-def _empty_among(spark: SparkSession, sizes: list[tuple[str, int]]) -> DataFrame:
-    names = pa.table({"name": pa.array([name for name, size in sizes if size == 0], pa.string())})
-    return spark.createDataFrame(names).selectExpr(
-        f"{_unescaped('name')} AS filename", "'' AS body"
-    )
-
-
 def _file_sizes(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     uri = _arrow_uri(FileSystem(spark, folder).qualified(folder))
     filesystem, root = arrow_fs.FileSystem.from_uri(uri)
@@ -133,12 +143,3 @@ def _file_sizes(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 def _arrow_uri(hadoop_path: str) -> str:
     return quote(re.sub(r"\As3[an]:", "s3:", hadoop_path), safe=":/@")
-
-
-def _narrow(files: DataFrame, names: DataFrame, how: str) -> DataFrame:
-    """A join would read every body first, so a short list of names becomes a filter instead."""
-    names = names.select("filename")
-    chosen = files.select("filename").join(names, "filename", how).take(MAX_NAMED_FILES + 1)
-    if len(chosen) > MAX_NAMED_FILES:
-        return files.join(names, "filename", how)
-    return files.where(one_of("filename", (row.filename for row in chosen)))

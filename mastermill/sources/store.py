@@ -15,9 +15,9 @@ from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastermill.operators.projection import no_rows
 from mastermill.sources.filesystem import FileSystem
 from mastermill.sources.formats import FORMATS, PARQUET, FileFormat
 
@@ -45,7 +45,7 @@ class StoredTable:
         schema = StructType.fromJson(json.loads(self.schema))
         folders = list(self.folders.values())
         if not folders:
-            return _no_rows(spark, schema)
+            return no_rows(spark, schema)
         return spark.read.load(folders, file_format.name, schema, **file_format.read_options)
 
 
@@ -69,7 +69,7 @@ class Snapshot:
     def read(self, name: str, if_absent: StructType | None = None) -> DataFrame:
         """The rows of table ``name``. Given a schema ``if_absent``, a missing table is empty."""
         if name not in self and if_absent is not None:
-            return _no_rows(self.spark, if_absent)
+            return no_rows(self.spark, if_absent)
         return self.tables[name].read(self.spark)
 
     def folders(self, name: str) -> list[str]:
@@ -206,6 +206,7 @@ class TableStore:
     def run_log(self) -> DataFrame:
         """Start and end, in UTC, of every published job and of each table that it wrote."""
         step = "step: STRING, started_at: TIMESTAMP_NTZ, ended_at: TIMESTAMP_NTZ"
+        self._files.make_folder(f"{self.root}/commits")
         manifests = self.spark.read.json(
             f"{self.root}/commits",
             schema=f"version BIGINT, job STRING, steps ARRAY<STRUCT<{step}>>",
@@ -232,9 +233,5 @@ def _content(snapshot: Snapshot) -> dict[str, dict]:
     return {"tables": tables, "artifacts": snapshot.artifacts, "progress": snapshot.progress}
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
 def _now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
