@@ -10,12 +10,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from mastermill.jobs import database_load, staging
-from mastermill.jobs.folder_load import load_folder, today
+from mastermill.jobs.folder_load import load_folder, read_load_log
+from mastermill.jobs.maintenance import consolidate_table
+from mastermill.jobs.running import today
 from mastermill.jobs.stage_load import account_for_load, load_stage
 from mastermill.jobs.target_tables import adopt_targets, read_target
 from mastermill.model.market import DEFAULT_MARKET, Market
 from mastermill.model.targets import TARGETS
 from mastermill.queries import all_queries
+from mastermill.reports.load_log import run_summary
 from mastermill.session import build_session
 from mastermill.sources.database import Database
 from mastermill.sources.envelopes import read_json_lines
@@ -50,7 +53,11 @@ def _follow_folder(spark: SparkSession, options: argparse.Namespace) -> DataFram
     """Load JSON files into the three targets as they land."""
     store = TableStore(spark, options.store)
     follow_folder(
-        store, options.folder, options.files_per_batch, market=options.market, interval=options.every
+        store,
+        options.folder,
+        options.files_per_batch,
+        market=options.market,
+        interval=options.every,
     ).awaitTermination()
     return store.run_log()
 
@@ -82,7 +89,9 @@ def _load_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Upsert the staging table into the three targets."""
     store = TableStore(spark, options.store)
     before = store.snapshot()
-    return account_for_load(before, load_stage(store, before.read(staging.STAGE), options.load_date))
+    return account_for_load(
+        before, load_stage(store, before.read(staging.STAGE), options.load_date)
+    )
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -92,6 +101,17 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store.run_log()
 
 
+def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Summarise the runs that have loaded files into a store, latest first."""
+    runs = run_summary(read_load_log(TableStore(spark, options.store)))
+    return runs.orderBy("run_id", ascending=False).drop("stopped", "busy_micros", "slowest_file")
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite a table that many runs have appended to into one folder."""
+    return consolidate_table(TableStore(spark, options.store), options.table)
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read a published table."""
     snapshot = TableStore(spark, options.store).snapshot(options.version)
@@ -145,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load-stage", _load_stage, "store", "--load-date")
     add("adopt", _adopt, "store", *(target.table for target in TARGETS))
+    add("runs", _runs, "store")
+    add("consolidate", _consolidate, "store", "table")
     add("show", _show, "store", "table").add_argument("--version", type=int)
 
     query = add("query", _query)

@@ -20,7 +20,7 @@ def pick_fields(entries: str, fields: Mapping[str, str]) -> str:
 
 
 def gather(path: Sequence[str], fields: Mapping[str, str]) -> str:
-    """All entries at the end of a path of nested lists, in order, cut down as in ``pick_fields``."""
+    """``pick_fields`` of all entries at the end of a path of nested lists, in order."""
     entries, *inner = path
     if not inner:
         return pick_fields(entries, fields)

@@ -51,9 +51,3 @@ def first_label(cases: Mapping[str, str], otherwise: str | None = None) -> str:
     fallback = "CAST(NULL AS STRING)" if otherwise is None else literal(otherwise)
     branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in cases.items())
     return f"CASE {branches} ELSE {fallback} END" if cases else fallback
-
-
-def all_labels(cases: Mapping[str, str]) -> str:
-    """Every label of ``{label: condition}`` whose condition holds, sorted and comma-separated."""
-    labels = (f"IF({cases[label]}, {literal(label)}, NULL)" for label in sorted(cases))
-    return f"concat_ws(',', {', '.join(labels)})"

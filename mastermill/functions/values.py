@@ -56,6 +56,11 @@ def checked_product(counts: Sequence[str]) -> str:
     return f"IF({any_of(f'{count} = 0' for count in counts)}, 0L, {product})"
 
 
+def uniform_draw(value: str) -> str:
+    """A number from 0 up to 1 that looks random but depends only on ``value``."""
+    return f"(shiftrightunsigned(xxhash64({value}), 11) / pow(2, 53))"
+
+
 def ascii_upper(text: str) -> str:
     """Upper-case ASCII letters only, so that no other script is folded onto them."""
     return f"translate({text}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"

@@ -1,11 +1,12 @@
 """The main job: from a folder of JSON files to the three targets."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastermill.jobs.running import job
 from mastermill.jobs.target_tables import merge_changes
 from mastermill.model.market import DEFAULT_MARKET, Market
 from mastermill.operators.parallel import run_together
@@ -22,11 +23,6 @@ QUARANTINE = "quarantined_files"
 Redo = Literal["nothing", "failed", "all"]
 
 
-def today() -> date:
-    """The load date of a job that is given none: the current day in UTC."""
-    return datetime.now(UTC).date()
-
-
 def load_folder(
     spark: SparkSession,
     folder: str,
@@ -53,7 +49,7 @@ def load_folder(
     Returns:
         The outcome of every file that this run handled.
     """
-    with TableStore(spark, location).commit("load_folder") as commit:
+    with job(TableStore(spark, location), "load_folder") as commit:
         files = read_folder(spark, folder)
         if LEDGER in commit and redo != "all":
             handled = commit.read(LEDGER).where(f"NOT {FAILED}" if redo == "failed" else "true")
@@ -96,3 +92,13 @@ def load_files(
 
         run_together(commit.spark, [update_targets, set_aside])
     return outcomes
+
+
+def read_load_log(store: TableStore) -> DataFrame:
+    """When each file was handled, in the layout that ``reports.load_log`` reads.
+
+    The files of one run are loaded together, so they share its start and end.
+    """
+    runs = store.run_log().where("step = job")
+    handled = store.read(LEDGER).join(runs, "version")
+    return handled.selectExpr("version AS run_id", "filename", "started_at", "ended_at")

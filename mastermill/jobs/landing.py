@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from mastermill.jobs.running import job
 from mastermill.sources.envelopes import UNREADABLE, delivered_documents, parse_envelopes
 from mastermill.sources.folders import files_except
 from mastermill.sources.formats import JSON_LINES
@@ -14,7 +15,7 @@ UNREADABLE_FILES = "unreadable_files"
 
 def land_documents(store: TableStore, files: DataFrame) -> DataFrame:
     """Store every document, complete, with its file and position, and set broken files aside."""
-    with store.commit("land_documents") as commit:
+    with job(store, "land_documents") as commit:
         landed = commit.replace(DOCUMENTS, delivered_documents(files))
         # Only a file that gave no document can be broken, so only those are parsed again.
         silent = parse_envelopes(files_except(files, landed.where("doc_index = 0")))
@@ -25,5 +26,5 @@ def land_documents(store: TableStore, files: DataFrame) -> DataFrame:
 
 def convert_to_json_lines(store: TableStore, files: DataFrame) -> DataFrame:
     """Rewrite the readable files with one document per line, and return them as read back."""
-    with store.commit("convert_to_json_lines") as commit:
+    with job(store, "convert_to_json_lines") as commit:
         return commit.replace(DOCUMENT_LINES, delivered_documents(files), JSON_LINES)

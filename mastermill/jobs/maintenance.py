@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mastermill.functions.predicates import differs
+from mastermill.jobs.running import job
 from mastermill.jobs.target_tables import read_target, replace_target
 from mastermill.model.market import DEFAULT_MARKET, Market
 from mastermill.model.targets import MATERIAL, SALES_ORG, UNIT
@@ -18,9 +19,11 @@ def rebuild_materials(
     store: TableStore, documents: DataFrame, market: Market = DEFAULT_MARKET
 ) -> DataFrame:
     """Replace the market's rows of the material table by what the document archive implies."""
-    with store.commit("rebuild_materials") as commit:
+    with job(store, "rebuild_materials") as commit:
         elsewhere = read_target(commit, MATERIAL).where(differs("countrycode", market.country))
-        replace_target(commit, MATERIAL, rebuilt_materials(documents, market).unionByName(elsewhere))
+        replace_target(
+            commit, MATERIAL, rebuilt_materials(documents, market).unionByName(elsewhere)
+        )
     return read_target(commit, MATERIAL)
 
 
@@ -28,7 +31,7 @@ def prune_sales_areas(
     store: TableStore, documents: DataFrame, country: str = DEFAULT_MARKET.country
 ) -> DataFrame:
     """Move the sales rows that the source has dropped to ``PRUNED_SALES_ROWS``; return the rest."""
-    with store.commit("prune_sales_areas") as commit:
+    with job(store, "prune_sales_areas") as commit:
         sales = read_target(commit, SALES_ORG)
         dropped = commit.append(PRUNED_SALES_ROWS, dropped_sales_rows(sales, documents, country))
         remaining = sales.join(dropped, list(SALES_ORG.key), "left_anti")
@@ -38,7 +41,13 @@ def prune_sales_areas(
 
 def compact_units(store: TableStore) -> DataFrame:
     """Merge the copies in the unit table, and return its new rows with their ``merged_rows``."""
-    with store.commit("compact_units") as commit:
+    with job(store, "compact_units") as commit:
         merged = materialize(merged_copies(read_target(commit, UNIT), UNIT))
         replace_target(commit, UNIT, merged.drop("merged_rows"))
     return merged
+
+
+def consolidate_table(store: TableStore, name: str) -> DataFrame:
+    """Rewrite into one folder a Parquet table, such as the ledger, that many runs appended to."""
+    with job(store, "consolidate_table") as commit:
+        return commit.replace(name, commit.read(name).hint("rebalance"))

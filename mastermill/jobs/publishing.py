@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from mastermill.functions.predicates import one_of
+from mastermill.jobs.running import job
 from mastermill.plans.assortments import assortments
 from mastermill.plans.current import current_documents
 from mastermill.plans.nesting import target_documents
@@ -20,7 +21,7 @@ MATERIAL_SKETCHES = "material_sketches"
 
 def publish_current_documents(store: TableStore, documents: DataFrame) -> DataFrame:
     """Store each material's complete current document as a snapshot table."""
-    with store.commit("publish_current_documents") as commit:
+    with job(store, "publish_current_documents") as commit:
         return commit.replace(CURRENT_DOCUMENTS, current_documents(documents))
 
 
@@ -36,8 +37,10 @@ def publish_assortments(
     """
     if countries is not None:
         rules = rules.where(one_of("countrycode", countries))
-    with store.commit("publish_assortments") as commit:
-        commit.replace_partitions(ASSORTMENTS, assortments(documents, rules), "countrycode", countries)
+    with job(store, "publish_assortments") as commit:
+        commit.replace_partitions(
+            ASSORTMENTS, assortments(documents, rules), "countrycode", countries
+        )
     return commit.read(ASSORTMENTS)
 
 
@@ -46,12 +49,14 @@ def publish_target_documents(
 ) -> DataFrame:
     """Store the targets as nested JSON, one folder per country, and return it as read back."""
     documents = target_documents(materials, sales, units)
-    with store.commit("publish_target_documents") as commit:
-        commit.replace_partitions(TARGET_DOCUMENTS, documents, "countrycode", file_format=JSON_LINES)
+    with job(store, "publish_target_documents") as commit:
+        commit.replace_partitions(
+            TARGET_DOCUMENTS, documents, "countrycode", file_format=JSON_LINES
+        )
     return commit.read(TARGET_DOCUMENTS)
 
 
 def publish_material_sketches(store: TableStore, documents: DataFrame) -> DataFrame:
     """Store one mergeable summary of the delivered material numbers per source and month."""
-    with store.commit("publish_material_sketches") as commit:
+    with job(store, "publish_material_sketches") as commit:
         return commit.replace(MATERIAL_SKETCHES, monthly_sketches(documents))

@@ -14,7 +14,11 @@ class _PlannedStopError(Exception):
 
 
 def crash_before_publishing(
-    spark: SparkSession, folder: str, location: str, load_date: date, market: Market = DEFAULT_MARKET
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    load_date: date,
+    market: Market = DEFAULT_MARKET,
 ) -> bool:
     """Run the load, stop it once it has written its tables, and check that readers saw nothing.
 

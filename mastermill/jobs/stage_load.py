@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from mastermill.functions.sql import aliased, columns, first_label, literal
+from mastermill.jobs.running import job
 from mastermill.jobs.target_tables import LAST_CHANGES, merge_changes, read_target
-from mastermill.model.targets import TARGETS, Target
+from mastermill.model.targets import SALES_ORG, TARGETS, Target
 from mastermill.operators.joins import look_up
 from mastermill.operators.parallel import run_together
 from mastermill.operators.projection import stack
@@ -16,11 +17,13 @@ from mastermill.plans.offers import (
     MATCHABLE,
     changes_from,
     file_verdicts,
+    offers_per_file,
     settle_conflicts,
     staged_offers,
     target_rows,
     unpacked,
 )
+from mastermill.sources.scratch import materialize, temporary_folder
 from mastermill.sources.store import Snapshot, TableStore
 
 VERDICTS = "stage_verdicts"
@@ -35,8 +38,8 @@ def load_stage(
     A file that any of the targets rejects changes none. Its rows are kept, with the reason, in
     ``REJECTED_ROWS``, and ``VERDICTS`` lists every file of this load.
     """
-    offers = staged_offers(stage, targets)
-    with store.commit("load_stage") as commit:
+    with job(store, "load_stage") as commit, temporary_folder(store.spark) as scratch:
+        offers = materialize(offers_per_file(staged_offers(stage, targets)), scratch)
         rejected = commit.replace(VERDICTS, file_verdicts(offers)).where("reason IS NOT NULL")
         changes = changes_from(offers.join(rejected, "filename", "left_anti"), load_date)
         run_together(
@@ -49,6 +52,14 @@ def load_stage(
     return commit
 
 
+def load_sales_rows(store: TableStore, stage: DataFrame, load_date: date) -> Snapshot:
+    """Upsert into the sales table alone. All it is fed is key, so no rows can conflict."""
+    with job(store, "load_sales_rows") as commit:
+        changes = changes_from(staged_offers(stage, [SALES_ORG]), load_date)
+        merge_changes(commit, changes, [SALES_ORG])
+    return commit
+
+
 def load_stage_last_wins(
     store: TableStore, stage: DataFrame, load_date: date, target: Target
 ) -> Snapshot:
@@ -58,15 +69,15 @@ def load_stage_last_wins(
     go to the table ``<target>_set_aside``.
     """
     offers = staged_offers(stage, [target])
-    winners = settle_conflicts(offers.where(MATCHABLE))
-    contested = winners.where("contested").selectExpr("filename", "key", "values AS winner")
     reason = first_label({"null_key": f"NOT {MATCHABLE}", "lost_conflict": "winner != values"})
-    set_aside = (
-        look_up(offers, contested, ["filename", "key"])
-        .selectExpr(*aliased(unpacked(target)), f"{reason} AS reason")
-        .where("reason IS NOT NULL")
-    )
-    with store.commit("load_stage_last_wins") as commit:
+    with job(store, "load_stage_last_wins") as commit, temporary_folder(store.spark) as scratch:
+        winners = materialize(settle_conflicts(offers.where(MATCHABLE)), scratch)
+        contested = winners.where("contested").selectExpr("filename", "key", "values AS winner")
+        set_aside = (
+            look_up(offers, contested, ["filename", "key"])
+            .selectExpr(*aliased(unpacked(target)), f"{reason} AS reason")
+            .where("reason IS NOT NULL")
+        )
         run_together(
             store.spark,
             [
@@ -83,7 +94,8 @@ def account_for_load(before: Snapshot, after: Snapshot) -> DataFrame:
     names = ", ".join(literal(target.name) for target in TARGETS)
     tallies = [
         verdicts.selectExpr(
-            f"explode(array({names})) AS target", "IF(reason IS NULL, 'applied', 'rejected') AS tally"
+            f"explode(array({names})) AS target",
+            "IF(reason IS NULL, 'applied', 'rejected') AS tally",
         )
     ]
     for target in TARGETS:

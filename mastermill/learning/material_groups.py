@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -33,6 +33,8 @@ INPUTS = (
 HASH_BUCKETS = 1 << 14
 SMOOTHING = 0.01
 
+_SHARE_CORRECT = "avg(int(predicted_group = known_group))"
+
 
 def predict_groups(store: TableStore, materials: DataFrame) -> DataFrame:
     """Train on most labelled materials, and predict a group for every material.
@@ -54,7 +56,7 @@ def predict_groups(store: TableStore, materials: DataFrame) -> DataFrame:
         commit.replace(
             ACCURACY,
             predictions.where("split = 'test'").selectExpr(
-                "count(*) AS test_rows", "avg(int(predicted_group = known_group)) AS accuracy"
+                "count(*) AS test_rows", f"{_SHARE_CORRECT} AS accuracy"
             ),
         )
     return predictions
@@ -73,22 +75,28 @@ def group_examples(materials: DataFrame) -> DataFrame:
 
 
 def fit_groups(training: DataFrame) -> PipelineModel:
-    """A naive Bayes classifier, which takes one pass of counting and shrugs off wrong labels."""
+    """A naive Bayes classifier, which takes one pass of counting and shrugs off wrong labels.
+
+    The inputs repeat each other, which makes its probabilities far too sure. The model therefore
+    also carries its ``reliability``, the share of the training rows that it gets right.
+    """
     labels = StringIndexer(inputCol="known_group", outputCol="label").fit(training)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS),
         NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
+    classifier = Pipeline(stages=stages).fit(labels.transform(training))
+    (reliability,) = classifier.transform(training).selectExpr(_SHARE_CORRECT).first()
+    discount = SQLTransformer(statement=f"SELECT *, {reliability}D AS reliability FROM __THIS__")
+    return PipelineModel([*classifier.stages, discount])
 
 
 def apply_groups(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the model's ``predicted_group`` and its ``confidence`` to ``group_examples``."""
+    confidence = "array_max(chances) * reliability AS confidence"
     return (
         model.transform(examples)
         .withColumn("chances", vector_to_array("probability"))
-        .selectExpr(
-            *MATERIAL_KEY, "known_group", "split", "predicted_group", "array_max(chances) AS confidence"
-        )
+        .selectExpr(*MATERIAL_KEY, "known_group", "split", "predicted_group", confidence)
     )

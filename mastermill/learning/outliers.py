@@ -36,7 +36,9 @@ def unusual_materials(
 
 def _traits(documents: DataFrame, family: str) -> DataFrame:
     """Per material, its family and a map from each aspect to its traits."""
-    units = pick_fields("unitsofmeasure", {"code": "alternateunitofmeasure", "factor": "conversionfactor"})
+    units = pick_fields(
+        "unitsofmeasure", {"code": "alternateunitofmeasure", "factor": "conversionfactor"}
+    )
     fields = {
         "family": family,
         "net": "dimensions.weightnet",
@@ -59,7 +61,9 @@ def _traits(documents: DataFrame, family: str) -> DataFrame:
         "sales area": "transform(areas, a -> concat_ws('/', a.salesorg, a.distributionchannel))",
     }
     traits = ", ".join(f"{literal(name)}, array_distinct({held})" for name, held in aspects.items())
-    return current(documents, fields).selectExpr(*MATERIAL_KEY, "family", f"map({traits}) AS traits")
+    return current(documents, fields).selectExpr(
+        *MATERIAL_KEY, "family", f"map({traits}) AS traits"
+    )
 
 
 def _scores(materials: DataFrame) -> DataFrame:
@@ -81,10 +85,12 @@ def _scores(materials: DataFrame) -> DataFrame:
         .groupBy(*material, "aspect")
         .agg(*columns(rarest="min(struct(holders, trait))"))
         .groupBy(*material)
-        .agg(*columns(found=f"sort_array(collect_list(struct(rarest.holders, {reason} AS reason)))"))
+        .agg(
+            *columns(found=f"sort_array(collect_list(struct(rarest.holders, {reason} AS reason)))")
+        )
         .selectExpr(
             *material,
-            "aggregate(found.holders, 0D, (sum, holders) -> sum + ln(family_size / holders)) AS score",
+            "aggregate(found.holders, 0D, (sum, n) -> sum + ln(family_size / n)) AS score",
             f"array_join(slice(found.reason, 1, {REASONS_SHOWN}), '; ') AS reasons",
         )
     )

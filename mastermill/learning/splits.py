@@ -1,11 +1,12 @@
 """A repeatable division of labelled rows."""
 
 from mastermill.functions.sql import first_label
+from mastermill.functions.values import uniform_draw
 
 TEST_SHARE = 0.2
 
 
 def split_of(label: str, key: str) -> str:
     """``unlabelled`` without a label; else ``test`` or ``train``, decided by ``key`` alone."""
-    draw = f"shiftrightunsigned(xxhash64({key}), 11) / pow(2, 53)"
-    return first_label({"unlabelled": f"{label} IS NULL", "test": f"{draw} < {TEST_SHARE}"}, "train")
+    is_held_out = f"{uniform_draw(key)} < {TEST_SHARE}"
+    return first_label({"unlabelled": f"{label} IS NULL", "test": is_held_out}, otherwise="train")

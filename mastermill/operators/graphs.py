@@ -7,57 +7,59 @@ from pyspark.sql import DataFrame
 
 from mastermill.functions.sql import columns
 from mastermill.operators.joins import look_up
-from mastermill.sources.scratch import materialize
+from mastermill.sources.scratch import materialize, temporary_folder
 
+JUMPS_PER_PASS = 4
 
-def follow_links(links: DataFrame, folder: str | None = None) -> DataFrame:
+
+def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``node`` → ``target`` links, at most one per node, to the end of their chains.
 
-    Returns ``node``, ``last`` (the first node without a link) and ``hops``. The latter two are
-    null where a chain runs into a loop. Every pass doubles the distance covered. If a pass brings
-    no chain to its end, none can end later, because the nearest such chain would have ended now.
+    Returns ``node``, ``last`` (the first node without a link) and ``hops``, for all nodes but those
+    whose chain runs into a loop. Every pass multiplies the distance covered. If a pass brings no
+    chain to its end, none can end later: the nearest such chain would have ended now.
     """
-    chains = materialize(
-        links.selectExpr("node", "target", "1L AS hops", "false AS ended"), folder
-    )
-    open_chains = chains.count()
-    while open_chains:
-        onward = chains.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
-        extended = (
-            chains.where("NOT ended")
-            .join(onward, "target", "left")
-            .selectExpr(
-                "node",
-                "IF(onward IS NULL, target, onward.target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.ended, true) AS ended",
-            )
-        )
-        chains = materialize(chains.where("ended").unionByName(extended), folder)
-        before, open_chains = open_chains, chains.where("NOT ended").count()
-        if open_chains == before:
-            break
-    return chains.selectExpr(
-        "node", "IF(ended, target, NULL) AS last", "IF(ended, hops, NULL) AS hops"
-    )
-
-
-def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
+    chains = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
+    with temporary_folder(links.sparkSession) as scratch:
+        open_before = None
+        while True:
+            chains = materialize(_jump(chains), scratch)
+            still_open = chains.where("NOT ended").count()
+            if still_open in (0, open_before):
+                break
+            open_before = still_open
+        return materialize(chains.where("ended").selectExpr("node", "target AS last", "hops"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``node`` – ``other`` edges, the smallest member of each node's component.
 
     Returns ``node`` and ``root`` for every node that is not its own root. This is the alternating
     large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It needs only minima of neighbourhoods, never a list of them.
     """
-    links = materialize(
-        edges.where("node != other")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-        .distinct(),
-        folder,
+    links = edges.where("node != other").selectExpr(
+        "greatest(node, other) AS node", "least(node, other) AS root"
     )
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), folder)
-    return links
+    with temporary_folder(edges.sparkSession) as scratch:
+        links = materialize(links.distinct(), scratch)
+        while not _are_stars(links):
+            links = materialize(_small_star(_large_star(links)), scratch)
+        return materialize(links)
+
+
+def _jump(chains: DataFrame) -> DataFrame:
+    """Extend every open chain, several times over, by the chain that starts at its target."""
+    onward = chains.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
+    extended = chains.where("NOT ended")
+    for _ in range(JUMPS_PER_PASS):
+        extended = extended.join(onward, "target", "left").selectExpr(
+            "node",
+            "IF(onward IS NULL, target, onward.target) AS target",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.ended, true) AS ended",
+        )
+    return chains.where("ended").unionByName(extended)
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

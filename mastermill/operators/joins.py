@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mastermill.functions.sql import quoted, row_of
+from mastermill.functions.sql import aliased, quoted, row_of
 
 
 def join_on_key(
@@ -23,8 +23,8 @@ def join_on_key(
     clashes = {name.lower() for name in left_rest} & {name.lower() for name in right_rest}
 
     def keyed(side: DataFrame, rest: list[str], suffix: str) -> DataFrame:
-        renamed = (f"{quoted(c)} AS {quoted(c + suffix if c.lower() in clashes else c)}" for c in rest)
-        return side.selectExpr(f"{row_of(map(quoted, key))} AS _key", *renamed)
+        renamed = {c + suffix if c.lower() in clashes else c: quoted(c) for c in rest}
+        return side.selectExpr(f"{row_of(map(quoted, key))} AS _key", *aliased(renamed))
 
     joined = keyed(left, left_rest, suffixes[0]).join(
         keyed(right, right_rest, suffixes[1]), "_key", how
@@ -32,6 +32,14 @@ def join_on_key(
     return joined.selectExpr("_key.*", "* EXCEPT (_key)")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join input that grows with the data but that Spark would underestimate.
+
+    Spark sizes exploded lists as if each gave one row, and might broadcast millions of them.
+    """
+    return rows.hint("merge")
+
+
 def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
     """Attach to each row the ``summary`` row of its key, if there is one.
 

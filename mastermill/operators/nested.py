@@ -14,7 +14,7 @@ def list_columns(rows: DataFrame) -> list[str]:
 
 
 def flatten_structs(rows: DataFrame, keep_lists: bool = True) -> DataFrame:
-    """Replace structs of any depth by columns with dotted names. Lists stay whole or are dropped."""
+    """Replace structs of any depth by columns with dotted names. Lists are kept or dropped."""
 
     def leaves(data_type: DataType, path: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
         if isinstance(data_type, StructType):

@@ -2,88 +2,87 @@
 
 A window sorts each group in a single task. Here the sort order is cut into slices of similar
 size at a sample of its rows. Windows run within slices, and the little that must cross a cut is
-handed over separately. Cuts depend only on the rows' values, so retried tasks agree on them.
+handed over separately. The cuts are constants of the plan, so retried tasks agree on them.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastermill.functions.predicates import all_of
-from mastermill.functions.sql import columns, struct_of
+from mastermill.functions.sql import columns, computed_once, literal, struct_of
+from mastermill.functions.values import uniform_draw
 from mastermill.session import shuffle_width
 
 SLICES_PER_TASK = 8
+MAX_CUTS = 8_000
 
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EXACT_TIMES = (
+    "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', "
+    "'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
+)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``key`` and sliced along their order. Each slice starts with its cut row."""
+    """Rows grouped by ``key`` and sliced at ``cuts``. Slice ``n`` ends just before cut ``n``."""
 
     sliced: DataFrame
     key: tuple[str, ...]
+    cuts: str
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """Slice ``rows``. ``order`` ascends and must tell apart all rows of a key.
 
-        Key columns must not be null. With an empty ``key`` the whole table is one group.
+        Key columns must not be null. With an empty ``key`` the whole table is one group. The key
+        and order columns are read at once, to choose the cuts.
         """
-        limit = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
         place = {**{c: c for c in key}, **{f"_by{n}": value for n, value in enumerate(order)}}
         placed = rows.selectExpr("*", f"{struct_of(place)} AS _place")
-        located = placed.withColumn("_cuts", _sample_places(placed, limit).scalar()).selectExpr(
-            "* EXCEPT (_cuts)", f"{_locate(key, limit)} AS _location"
+        limit = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_CUTS)
+        cuts = _sample_cuts(placed, limit)
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(limit.bit_length())))
+        binary_search = (
+            f"aggregate(array({steps}), 0, "
+            f"(n, step) -> IF(get({cuts}, n + step - 1) <= _place, n + step, n))"
         )
-        return cls(located.selectExpr("* EXCEPT (_location)", "inline(_location)"), tuple(key))
+        sliced = placed.selectExpr("*", computed_once({"_slice": f"coalesce({binary_search}, 0)"}))
+        return cls(sliced, tuple(key), cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop("_place", "_slice", "_is_cut", "_goes_on")
+        return self.sliced.drop("_place", "_slice")
 
-    def with_next(self, name: str, values: Mapping[str, str]) -> Self:
-        """Add a struct of the ``values`` of the key's next row, which is null for its last row."""
-        slices = "IF(_is_cut, array(_slice - 1, _slice), array(_slice))"
+    def with_next(self, name: str, value: str) -> Self:
+        """Add the ``value`` of the key's next row, or null for its last row."""
         # A cut row also visits the slice before its own, to be seen by that slice's last row.
-        visiting = self.sliced.selectExpr(
-            "* EXCEPT (_slice)", "_slice AS _home", f"explode({slices}) AS _visited"
-        ).withColumnRenamed("_visited", "_slice")
-        paired = visiting.selectExpr("*", f"lead({struct_of(values)}) OVER ({self._window}) AS {name}")
-        return type(self)(paired.where("_slice = _home").drop("_home"), self.key)
+        steps_back = f"IF(get({self.cuts}, _slice - 1) <=> _place, array(1, 0), array(0))"
+        paired = (
+            self.sliced.selectExpr("*", f"explode({steps_back}) AS _back")
+            .selectExpr("* EXCEPT (_slice)", "_slice - _back AS _slice")
+            .selectExpr("*", f"lead({value}) OVER ({self._window}) AS {name}")
+        )
+        return replace(self, sliced=paired.where("_back = 0").drop("_back"))
 
     def with_running(self, name: str, function: Literal["sum", "min"], value: str) -> Self:
         """Add ``function(value)`` over the key's rows up to and including each row."""
-        per_key = f"PARTITION BY {', '.join(self.key)}" if self.key else ""
-        # Only one key goes on across each cut, so there is at most one such row per cut.
-        carried = (
-            self.sliced.where("_goes_on")
-            .groupBy(*self.key, "_slice")
-            .agg(*columns(_part=f"{function}({value})"))
-            .selectExpr(
-                *self.key,
-                "_slice + 1 AS _following",
-                f"{function}(_part) OVER ({per_key} ORDER BY _slice {_RUNNING}) AS _carried",
-            )
-            .withColumnRenamed("_following", "_slice")
-        )
+        local = f"{function}({value}) OVER ({self._window} {_RUNNING})"
         total = {
             "sum": "coalesce(_local + _carried, _local, _carried)",
             "min": "least(_local, _carried)",
         }[function]
         running = (
-            self.sliced.selectExpr(
-                "*", f"{function}({value}) OVER ({self._window} {_RUNNING}) AS _local"
-            )
-            .join(F.broadcast(carried), [*self.key, "_slice"], "left")
+            self.sliced.selectExpr("*", f"{local} AS _local")
+            .join(F.broadcast(self._carried(function, value)), [*self.key, "_slice"], "left")
             .selectExpr("* EXCEPT (_local, _carried)", f"{total} AS {name}")
         )
-        return type(self)(running, self.key)
+        return replace(self, sliced=running)
 
     def with_position(self, name: str) -> Self:
         """Number each key's rows from 1."""
@@ -93,30 +92,35 @@ class OrderedGroups:
     def _window(self) -> str:
         return f"PARTITION BY {', '.join((*self.key, '_slice'))} ORDER BY _place"
 
+    def _carried(self, function: str, value: str) -> DataFrame:
+        """What each slice inherits from the earlier slices of its first key.
 
-def _sample_places(placed: DataFrame, limit: int) -> DataFrame:
-    """One row with a sorted list of at most ``limit`` places, drawn evenly by their hashes."""
-    places = placed.selectExpr("_place", "shiftrightunsigned(xxhash64(_place), 11) AS _draw")
-    return (
-        places.withColumn("_rows", placed.selectExpr("count(*)").scalar())
-        .where(f"_draw / pow(2, 53) * _rows < {limit}")
-        .orderBy("_draw", "_place")
-        .limit(limit)
-        .selectExpr("sort_array(collect_list(_place))")
-    )
-
+        Only one key goes on across a cut, so this has about ``MAX_CUTS`` rows at most.
+        """
+        goes_on = all_of(f"get({self.cuts}, _slice).{column} <=> {column}" for column in self.key)
+        per_key = f"PARTITION BY {', '.join(self.key)}" if self.key else ""
+        return (
+            self.sliced.groupBy(*self.key, "_slice")
+            .agg(*columns(_part=f"{function}({value})", _goes_on=f"bool_or({goes_on})"))
+            .where("_goes_on")
+            .selectExpr(
+                *self.key,
+                "_slice + 1 AS _following",
+                f"{function}(_part) OVER ({per_key} ORDER BY _slice {_RUNNING}) AS _carried",
+            )
+            .withColumnRenamed("_following", "_slice")
+        )
 
-def _locate(key: Sequence[str], limit: int) -> str:
-    """A one-entry list with a row's slice, found by binary search, and its relation to the cuts.
 
-    ``_cuts`` is named only once, so that Spark refers to the list instead of copying it per row.
-    """
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(limit.bit_length())))
-    goes_on = all_of(["n < size(cuts)", *(f"get(cuts, n).{column} <=> {column}" for column in key)])
-    location = struct_of(
-        {"_slice": "n", "_is_cut": "get(cuts, n - 1) <=> _place", "_goes_on": goes_on}
-    )
-    return (
-        f"transform(array(_cuts), cuts -> aggregate(array({steps}), 0, "
-        f"(n, step) -> IF(get(cuts, n + step - 1) <= _place, n + step, n), n -> {location}))"
+def _sample_cuts(placed: DataFrame, limit: int) -> str:
+    """A constant, sorted list of at most ``limit`` places, drawn evenly by their hashes."""
+    (cuts,) = (
+        placed.selectExpr("_place", f"{uniform_draw('_place')} AS _draw")
+        .where(f"_draw * {placed.count()} < {limit}")
+        .orderBy("_draw", "_place")
+        .limit(limit)
+        .selectExpr(f"to_json(sort_array(collect_list(_place)), {_EXACT_TIMES})")
+        .first()
     )
+    layout = literal(f"ARRAY<{placed.schema['_place'].dataType.simpleString()}>")
+    return f"from_json({literal(cuts)}, {layout}, {_EXACT_TIMES})"

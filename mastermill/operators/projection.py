@@ -30,10 +30,9 @@ def pack_columns(rows: DataFrame, names: Iterable[str], into: str) -> DataFrame:
     """Replace those of the columns ``names`` that exist by one list, where the first stood."""
     present = rows.columns
     packed = [name for name in names if name in present]
-    packing = f"array({', '.join(map(quoted, packed))}) AS {into}"
-    return rows.selectExpr(
-        *(packing if name == packed[0] else quoted(name) for name in present if name not in packed[1:])
-    )
+    selected = [quoted(name) for name in present if name not in packed]
+    selected.insert(present.index(packed[0]), f"array({', '.join(map(quoted, packed))}) AS {into}")
+    return rows.selectExpr(*selected)
 
 
 def drop_strictly(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -11,16 +11,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from mastermill.functions.sql import columns
-from mastermill.operators.joins import look_up
+from mastermill.operators.joins import look_up, never_broadcast
 from mastermill.sources.scratch import materialize
 
 # Longer sets have too many token pairs and meet each other on single rare tokens instead.
 MAX_SIZE_FOR_PAIRS = 24
 
 
-def similar_sets(
-    sets: DataFrame, block: Sequence[str], threshold: Fraction, folder: str | None = None
-) -> DataFrame:
+def similar_sets(sets: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
     """All pairs of a left and a right set in one block with at least ``threshold`` similarity.
 
     ``sets`` has the ``block`` columns, a boolean ``is_left`` and ``tokens``, a sorted list without
@@ -29,13 +27,13 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    signed = materialize(_rarest_first(sets, block), folder).selectExpr(
+    signed = materialize(_rarest_first(sets, block)).selectExpr(
         *block, "is_left", "tokens", f"explode({_signatures(threshold)}) AS signature"
     )
     left = signed.where("is_left").selectExpr(*block, "signature", "tokens AS left_tokens")
     right = signed.where("NOT is_left").selectExpr(*block, "signature", "tokens AS right_tokens")
     return (
-        left.join(right, [*block, "signature"])
+        left.join(never_broadcast(right), [*block, "signature"])
         .selectExpr("*", "size(array_intersect(left_tokens, right_tokens)) AS shared")
         .selectExpr("*", "size(left_tokens) + size(right_tokens) - shared AS either")
         .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
@@ -55,12 +53,15 @@ def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
         sets.select(*block, "is_left", "tokens")
         .distinct()
         .selectExpr(
-            *block, "is_left", "unhex(sha2(to_json(tokens), 256)) AS digest", "explode(tokens) AS token"
+            *block,
+            "is_left",
+            "unhex(sha2(to_json(tokens), 256)) AS digest",
+            "explode(tokens) AS token",
         )
     )
     frequencies = members.groupBy(*block, "token").agg(*columns(frequency="count(*)"))
     return (
-        look_up(members, frequencies, [*block, "token"])
+        look_up(members, never_broadcast(frequencies), [*block, "token"])
         .groupBy(*block, "is_left", "digest")
         .agg(*columns(tokens="sort_array(collect_list(struct(frequency, token))).token"))
         .drop("digest")

@@ -39,7 +39,9 @@ def assortments(
     return (
         members.selectExpr("*", "explode_outer(IF(size(channels) > 0, orgs, NULL)) AS salesorg")
         .selectExpr("*", "explode_outer(IF(size(orgs) > 0, channels, NULL)) AS distributionchannel")
-        .selectExpr("countrycode", *MATERIAL_KEY, "salesorg", "distributionchannel", "description.*")
+        .selectExpr(
+            "countrycode", *MATERIAL_KEY, "salesorg", "distributionchannel", "description.*"
+        )
     )
 
 
@@ -48,7 +50,12 @@ def _coded(branch: Branch) -> str:
     list_name, column = LISTED_CODES[branch]
     text = "record.material_desc" if branch is DESCRIPTIONS else "CAST(NULL AS STRING)"
     coded = struct_of(
-        {"list_name": literal(list_name), "code": f"record.{column}", "place": "place", "text": text}
+        {
+            "list_name": literal(list_name),
+            "code": f"record.{column}",
+            "place": "place",
+            "text": text,
+        }
     )
     complete = f"filter({records(branch)}, record -> {is_complete(branch, 'record')})"
     return f"transform({complete}, (record, place) -> {coded})"

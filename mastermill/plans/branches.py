@@ -5,7 +5,6 @@ No pool is gathered into one row, so pools may be of any size.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +27,7 @@ from mastermill.model.staging import (
     STAGE_COLUMNS,
     UNITS,
 )
-from mastermill.operators.joins import join_on_key
+from mastermill.operators.joins import join_on_key, never_broadcast
 from mastermill.operators.projection import conform
 from mastermill.plans.lineage import own_characteristics
 from mastermill.plans.rules import accepted, in_scope, records
@@ -94,13 +93,17 @@ def typed_units(documents: DataFrame) -> DataFrame:
         "gross_weight": "grossweight",
     }
     texts = ("alternateunitofmeasure", "eaninfo_internationalarticlenumber", "weightunit")
-    units = pick_fields("unitsofmeasure", {c: UNITS.columns[c] for c in (*texts, *numbers.values())})
+    units = pick_fields(
+        "unitsofmeasure", {c: UNITS.columns[c] for c in (*texts, *numbers.values())}
+    )
     bad_values = " + ".join(
         f"CAST({is_filled(f'unit.{text}')} AND {number} IS NULL AS INT)"
         for number, text in numbers.items()
     )
     return (
-        documents.selectExpr("doc_id", "materialnumber", f"posexplode({units}) AS (unit_index, unit)")
+        documents.selectExpr(
+            "doc_id", "materialnumber", f"posexplode({units}) AS (unit_index, unit)"
+        )
         .selectExpr("*", *aliased({n: parse_number(f"unit.{text}") for n, text in numbers.items()}))
         .selectExpr(
             "doc_id",
@@ -154,4 +157,7 @@ def _children(documents: DataFrame, entries: str) -> DataFrame:
 
 
 def _join(how: str, *frames: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: join_on_key(left, right, POOL_KEY, how), frames)
+    joined, *others = frames
+    for other in others:
+        joined = join_on_key(joined, never_broadcast(other), POOL_KEY, how)
+    return joined

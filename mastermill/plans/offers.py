@@ -21,7 +21,8 @@ from mastermill.functions.values import is_invalid_date, parse_date
 from mastermill.model.targets import CREATED, PLACEHOLDER, Target
 from mastermill.operators.groups import last_per_key
 
-MATCHABLE = "array_size(array_compact(key)) = size(key)"
+# Whether an offer's key has no null in it; nulls sort first.
+MATCHABLE = "(get(sort_array(key), 0) IS NOT NULL)"
 
 
 def offered_columns(target: Target, staged: Callable[[str], str] = str) -> dict[str, str]:
@@ -68,17 +69,19 @@ def offers_per_file(offers: DataFrame, **aggregates: str) -> DataFrame:
     return (
         _told_apart(offers)
         .groupBy("filename", "target", "key")
-        .agg(*columns(values="min(values)", fault=f"coalesce(min(fault), {conflict})", **aggregates))
+        .agg(
+            *columns(values="min(values)", fault=f"coalesce(min(fault), {conflict})", **aggregates)
+        )
     )
 
 
 def file_verdicts(offers: DataFrame) -> DataFrame:
-    """Per ``filename``, the ``reason`` to reject it, or null.
+    """Per ``filename`` in ``offers_per_file``, the ``reason`` to reject it, or null.
 
     A file is rejected for a null in a required key, for date text that names no day, or for two
     different rows with one key.
     """
-    return offers_per_file(offers).groupBy("filename").agg(*columns(reason="min(fault)"))
+    return offers.groupBy("filename").agg(*columns(reason="min(fault)"))
 
 
 def last_offers(offers: DataFrame) -> DataFrame:
@@ -136,4 +139,6 @@ def _told_apart(offers: DataFrame) -> DataFrame:
 
 def _of_last_file(offers: DataFrame, kept: list[str], **aggregates: str) -> DataFrame:
     ordered = offers.selectExpr("*", f"{file_order('filename')} AS file_order")
-    return last_per_key(ordered, ["target", "key"], "file_order", dict(zip(kept, kept)), **aggregates)
+    return last_per_key(
+        ordered, ["target", "key"], "file_order", dict(zip(kept, kept)), **aggregates
+    )

@@ -41,7 +41,8 @@ def stage_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the material upsert, including the hand-filled values that it would erase."""
     return stage_checks.preview_material_upsert(
-        read_table(spark, data_dir, "material_stage"), read_table(spark, data_dir, "material_target")
+        read_table(spark, data_dir, "material_stage"),
+        read_table(spark, data_dir, "material_target"),
     )
 
 

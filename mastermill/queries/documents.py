@@ -66,7 +66,9 @@ def characteristics_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot each material's current document, and return its main fields."""
     documents = read_table(spark, data_dir, "material_docs")
-    return current.material_overview(publishing.publish_current_documents(new_store(spark), documents))
+    return current.material_overview(
+        publishing.publish_current_documents(new_store(spark), documents)
+    )
 
 
 def material_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def cross_source_unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated different materials per source and month, from stored, mergeable sketches."""
     documents = read_documents(spark, data_dir)
-    return feed.distinct_materials(publishing.publish_material_sketches(new_store(spark), documents))
+    return feed.distinct_materials(
+        publishing.publish_material_sketches(new_store(spark), documents)
+    )
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def compact_unit_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assortment of every market in the rule table, written to one folder per country."""
     return publishing.publish_assortments(
-        new_store(spark), read_documents(spark, data_dir), read_table(spark, data_dir, "market_rules")
+        new_store(spark),
+        read_documents(spark, data_dir),
+        read_table(spark, data_dir, "market_rules"),
     )
 
 

@@ -15,7 +15,14 @@ from mastermill.plans.current import current
 from mastermill.plans.rules import records
 
 _SALES_AREA = ("sales_org", "sales_distributionchannel")
-_TEXT_FIELDS = ("language", "content", "salesorg", "distributionchannel", "linenumber", "clsfic_name")
+_TEXT_FIELDS = (
+    "language",
+    "content",
+    "salesorg",
+    "distributionchannel",
+    "linenumber",
+    "clsfic_name",
+)
 
 
 def product_catalog(materials: DataFrame, sales: DataFrame, units: DataFrame) -> DataFrame:
@@ -23,11 +30,11 @@ def product_catalog(materials: DataFrame, sales: DataFrame, units: DataFrame) ->
 
     Where the unit table holds a unit several times, its most recent row counts.
     """
-    selling_unit = f"coalesce(nullif(sales_unitofmeasure, {literal(PLACEHOLDER)}), baseunitofmeasure)"
+    sales_unit = f"nullif(sales_unitofmeasure, {literal(PLACEHOLDER)})"
     listed = (*MATERIAL.key, *_SALES_AREA, "selling_unit", "materialdescription")
     offers = (
         _on_offer(materials, sales, "sales_unitofmeasure")
-        .selectExpr("*", f"{selling_unit} AS selling_unit")
+        .selectExpr("*", f"coalesce({sales_unit}, baseunitofmeasure) AS selling_unit")
         .selectExpr(*listed)
         .distinct()
     )
@@ -83,7 +90,9 @@ def material_texts(documents: DataFrame) -> DataFrame:
         distributionchannel="chain.distributionchannel",
         linenumber="note.linenumber",
     )
-    class_texts = _texts("class_text", "class.longtexts", content="note.text", clsfic_name="class.name")
+    class_texts = _texts(
+        "class_text", "class.longtexts", content="note.text", clsfic_name="class.name"
+    )
     lists = (
         descriptions,
         _over("sales", "entry", _over("entry.distributionchains", "chain", sales_texts)),

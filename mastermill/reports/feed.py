@@ -35,9 +35,8 @@ def monthly_sketches(documents: DataFrame) -> DataFrame:
 
 def distinct_materials(sketches: DataFrame) -> DataFrame:
     """Estimated different materials per source and month, and per source over all months."""
-    return (
-        sketches.groupingSets([["source", "sent_month"], ["source"]], "source", "sent_month")
-    ).agg(
+    monthly = ["source", "sent_month"]
+    return sketches.groupingSets([monthly, ["source"]], *monthly).agg(
         *columns(
             documents="sum(documents)",
             material_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
@@ -45,7 +44,9 @@ def distinct_materials(sketches: DataFrame) -> DataFrame:
     )
 
 
-def delivery_delays(documents: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def delivery_delays(
+    documents: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Per source, approximate percentiles of the seconds from sending to arrival."""
     wanted = f"array({', '.join(map(str, percentiles))})"
     shares = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"

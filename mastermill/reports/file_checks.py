@@ -37,7 +37,7 @@ REQUIRED_PATHS = (
 
 
 def missing_paths(files: DataFrame, required: Sequence[str] = REQUIRED_PATHS) -> DataFrame:
-    """Per document, the required keys that are ``missing`` and the lists that are a ``null_parent``.
+    """Per document, each required key that is ``missing`` and list that is a ``null_parent``.
 
     The declared schema reads an absent key as null, so each level is read again as maps.
     """
@@ -51,7 +51,8 @@ def missing_paths(files: DataFrame, required: Sequence[str] = REQUIRED_PATHS) ->
         parent, _, key = path.rpartition(".")
         present = f"coalesce(map_contains_key(holder, {literal(key)}), false)"
         # Of a repeated key the last counts, as it does in the load.
-        value = f"try_element_at(filter(map_entries(holder), e -> e.key = {literal(key)}), -1).value"
+        matches = f"filter(map_entries(holder), entry -> entry.key = {literal(key)})"
+        value = f"try_element_at({matches}, -1).value"
         faults = {"missing": f"NOT {present}"}
         if any(other.startswith(f"{path}.") for other in required):
             faults["null_parent"] = f"{present} AND {value} IS NULL"
@@ -62,9 +63,8 @@ def missing_paths(files: DataFrame, required: Sequence[str] = REQUIRED_PATHS) ->
             )
         for problem, fault in faults.items():
             count = f"bigint(size(filter({holders[parent]}, holder -> {fault})))"
-            findings.append(
-                struct_of({"path": literal(path), "problem": literal(problem), "occurrences": count})
-            )
+            finding = {"path": literal(path), "problem": literal(problem), "occurrences": count}
+            findings.append(struct_of(finding))
     listed = rows.selectExpr("filename", "doc_index", f"inline(array({', '.join(findings)}))")
     return listed.where("occurrences > 0")
 
@@ -182,7 +182,7 @@ def document_index(landed: DataFrame) -> DataFrame:
 def control_totals(documents: DataFrame) -> DataFrame:
     """Per file, totals over the innermost lists, which change if a conversion loses anything."""
     texts, descriptions = records(SALES_TEXTS), f"{records(DESCRIPTIONS)}.material_desc"
-    text_length = f"aggregate({texts}, 0L, (sum, note) -> sum + coalesce(length(note.sales_text), 0))"
+    text_length = f"length(array_join({texts}.sales_text, ''))"
     return documents.groupBy("filename").agg(
         *columns(
             documents="count(*)",

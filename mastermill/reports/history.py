@@ -20,18 +20,14 @@ TRACKED = ("materialgroup", "crossplantmaterialstatus", "deleted", "lifecyclepha
 def validity_periods(documents: DataFrame) -> DataFrame:
     """One row per run of a material's consecutive documents that agree in the tracked values."""
     state = struct_of({column: GENERAL_COLUMNS[column] for column in TRACKED})
-    ends_period = "CAST(next IS NOT NULL AND next.state != state AS BIGINT)"
-    deliveries = (
-        _timelines(documents, state)
-        .with_next("next", {"state": "state", "sent_at": "sent_at"})
-        .with_running("ended", "sum", ends_period)
-        .rows
-    )
+    ends_period = "CAST(next IS NOT NULL AND next.state != this.state AS BIGINT)"
+    deliveries = _with_next_delivery(documents, state).with_running("ended", "sum", ends_period)
+    period = columns(period_no=f"1 + ended - {ends_period}", state="this.state")
     return (
-        deliveries.groupBy(*MATERIAL_KEY, *columns(period_no=f"1 + ended - {ends_period}"), "state")
+        deliveries.rows.groupBy(*MATERIAL_KEY, *period)
         .agg(
             *columns(
-                valid_from="min(sent_at)",
+                valid_from="min(this.sent_at)",
                 valid_to=f"max(IF({ends_period} = 1, next.sent_at, NULL))",
                 deliveries="count(*)",
             )
@@ -42,22 +38,24 @@ def validity_periods(documents: DataFrame) -> DataFrame:
 
 def change_feed(documents: DataFrame) -> DataFrame:
     """The units, sales areas and descriptions that each document adds to or drops from the last."""
-    units = pick_fields("unitsofmeasure", {"unit": "alternateunitofmeasure", "factor": "conversionfactor"})
+    units = pick_fields(
+        "unitsofmeasure", {"unit": "alternateunitofmeasure", "factor": "conversionfactor"}
+    )
     entries = (
         _entries("unit", units, "unit", "factor"),
         _entries("sales_area", own_sales_areas(), "salesorg", "distributionchannel"),
         _entries("description", records(DESCRIPTIONS), "material_language", "material_desc"),
     )
     differences = (
-        "map('added', array_except(next.state, state), 'removed', array_except(state, next.state))"
+        "map('added', array_except(next.state, this.state), "
+        "'removed', array_except(this.state, next.state))"
     )
+    deliveries = _with_next_delivery(documents, f"concat({', '.join(entries)})")
     return (
-        _timelines(documents, f"concat({', '.join(entries)})")
-        .with_next("next", {"state": "state", "doc_id": "doc_id"})
-        .rows.where("next.state != state")
+        deliveries.rows.where("next.state != this.state")
         .selectExpr(
             "next.doc_id AS doc_id",
-            "doc_id AS previous_doc_id",
+            "this.doc_id AS previous_doc_id",
             *MATERIAL_KEY,
             f"explode({differences}) AS (change_type, changed)",
         )
@@ -65,11 +63,13 @@ def change_feed(documents: DataFrame) -> DataFrame:
     )
 
 
-def _timelines(documents: DataFrame, state: str) -> OrderedGroups:
-    states = keyed_documents(documents).selectExpr(
-        *MATERIAL_KEY, *DELIVERY_ORDER, f"{state} AS state"
+def _with_next_delivery(documents: DataFrame, state: str) -> OrderedGroups:
+    """Each delivery as ``this``, beside the material's ``next``; both hold their ``state``."""
+    delivery = struct_of({"sent_at": "sent_at", "doc_id": "doc_id", "state": state})
+    deliveries = keyed_documents(documents).selectExpr(
+        *MATERIAL_KEY, *DELIVERY_ORDER, f"{delivery} AS this"
     )
-    return OrderedGroups.of(states, MATERIAL_KEY, DELIVERY_ORDER)
+    return OrderedGroups.of(deliveries, MATERIAL_KEY, DELIVERY_ORDER).with_next("next", "this")
 
 
 def _entries(branch: str, items: str, key: str, value: str) -> str:

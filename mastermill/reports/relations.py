@@ -32,11 +32,8 @@ def successor_chains(documents: DataFrame) -> DataFrame:
         {"none": f"NOT {is_filled('successor')}", "cycle": "hops IS NULL", "resolved": "delivered"},
         otherwise="dangling",
     )
-    ends = (
-        follow_links(links)
-        .where("hops IS NOT NULL")
-        .join(materials.selectExpr("node AS last", "true AS delivered"), "last", "left")
-    )
+    delivered = materials.selectExpr("node AS last", "true AS delivered")
+    ends = follow_links(links).join(delivered, "last", "left")
     return (
         materials.join(ends, "node", "left")
         .selectExpr("*", f"{outcome} AS outcome")

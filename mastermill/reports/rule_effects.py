@@ -82,7 +82,10 @@ def false_sales_pairs(documents: DataFrame, market: Market = DEFAULT_MARKET) ->
         .selectExpr("*", "explode(channels) AS distributionchannel")
         .where("NOT array_contains(true_areas, array(salesorg, distributionchannel))")
         .selectExpr(
-            *MATERIAL_KEY, "salesorg", "distributionchannel", "bigint(size(true_areas)) AS true_pairs"
+            *MATERIAL_KEY,
+            "salesorg",
+            "distributionchannel",
+            "bigint(size(true_areas)) AS true_pairs",
         )
     )
 

@@ -13,10 +13,12 @@ from mastermill.plans.offers import (
     MATCHABLE,
     file_verdicts,
     last_offers,
+    offers_per_file,
     staged_offers,
     text_list,
     unpacked,
 )
+from mastermill.sources.scratch import materialize
 
 
 def key_conflicts(stage: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def key_conflicts(stage: DataFrame) -> DataFrame:
     Variants disagree wherever any of them differs from the smallest, so they are never gathered.
     """
     per_key = ["target", "filename", "key"]
-    variants = (
+    variants = materialize(
         staged_offers(stage, [MATERIAL, UNIT])
         .where(MATCHABLE)
         .groupBy(*per_key, "values")
@@ -33,7 +35,7 @@ def key_conflicts(stage: DataFrame) -> DataFrame:
     )
     contested = (
         variants.groupBy(*per_key)
-        .agg(*columns(smallest="min(values)", rivals="count(*)", staged_rows="sum(copies)"))
+        .agg(*columns(smallest="min(values)", rivals="count(*)"))
         .where("rivals > 1")
     )
     names = f"IF(target = {literal(MATERIAL.name)}, {_value_names(MATERIAL)}, {_value_names(UNIT)})"
@@ -82,7 +84,9 @@ def date_forms(stage: DataFrame) -> DataFrame:
                 file_count="count(DISTINCT filename)",
             )
         )
-        .selectExpr("column_name", "raw_value", f"{form} AS date_form", "* EXCEPT (column_name, raw_value)")
+        .selectExpr(
+            "column_name", "raw_value", f"{form} AS date_form", "* EXCEPT (column_name, raw_value)"
+        )
     )
 
 
@@ -98,7 +102,9 @@ def column_profile(table: DataFrame) -> DataFrame:
         .agg(*columns(rows="count(*)"))
     )
     # An empty table still gets a row per column.
-    unseen = table.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS rows")
+    unseen = table.sparkSession.range(0, len(names), 1, 1).selectExpr(
+        "int(id) AS place", "0L AS rows"
+    )
     top = "min(struct(-rows AS rank, value)) FILTER (WHERE value IS NOT NULL)"
     return (
         stack([frequencies, unseen])
@@ -121,7 +127,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def preview_material_upsert(stage: DataFrame, materials: DataFrame) -> DataFrame:
     """What upserting ``stage`` would do to each offered material, without doing it."""
-    offers = staged_offers(stage, [MATERIAL])
+    offers = materialize(offers_per_file(staged_offers(stage, [MATERIAL])))
     rejected = file_verdicts(offers).where("reason IS NOT NULL")
     stored = materials.selectExpr(
         f"{text_list(MATERIAL.key)} AS key", f"{text_list(MATERIAL.values)} AS stored"

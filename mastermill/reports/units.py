@@ -38,7 +38,9 @@ def packaging_levels(documents: DataFrame) -> DataFrame:
         .selectExpr("*", computed_once({"lower": lower}))
         .selectExpr("*", "posexplode(units.code) AS (place, alternateunitofmeasure)")
         .selectExpr("*", f"{path} AS path")
-        .selectExpr(*MATERIAL_KEY, "alternateunitofmeasure", f"{outcome} AS outcome", f"{codes} AS codes")
+        .selectExpr(
+            *MATERIAL_KEY, "alternateunitofmeasure", f"{outcome} AS outcome", f"{codes} AS codes"
+        )
         .selectExpr(
             "* EXCEPT (codes)",
             "element_at(codes, -1) AS innermost_unit",

@@ -23,7 +23,7 @@ _BEFORE_BODY = literal('{"file":[')
 _AFTER_BODY = literal(f',{{"{_END_MARK}":true}}]}}')
 
 # Jumps from colon to colon, which is several times faster than searching for a number.
-_ONLY_WHOLE_NUMBERS = literal(r"\A(?>[^:]*:(?:(?!\s*(?:-?\d+[.eE]|-0))|(?<=\d:)))*+[^:]*+\z")
+_ONLY_WHOLE_NUMBERS = r'\A(?>[^:]*:(?: "|(?!\s*(?:-?\d+[.eE]|-0))|(?<=\d:)))*+[^:]*+\z'
 _UP_TO_A_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
 _NUMBER_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
@@ -54,7 +54,8 @@ def parse_envelopes(files: DataFrame, document: DataType = DOCUMENT) -> DataFram
     return (
         files.selectExpr("*", f"inline_outer(array({parsed}))")
         .selectExpr("*", computed_once({"problem": problem}))
-        .selectExpr("* EXCEPT (file, corrupt)", f"IF(problem IS NULL, {documents}, NULL) AS documents")
+        .selectExpr("*", f"IF(problem IS NULL, {documents}, NULL) AS documents")
+        .drop("file", "corrupt")
     )
 
 
@@ -90,12 +91,9 @@ def readable_files(files: DataFrame) -> DataFrame:
 
 
 def _numbers_as_written(body: str) -> str:
-    """Quote the numbers of a body if Spark would respell one of them, as ``1.50`` to ``1.5``."""
-    number = literal(_UP_TO_A_NUMBER + _NUMBER_VALUE)
-    return (
-        f"IF({body} RLIKE {_ONLY_WHOLE_NUMBERS}, {body}, "
-        f"""regexp_replace({body}, {number}, '$1"$2"'))"""
-    )
+    """Quote the numbers of a body if Spark might respell one of them, as ``1.50`` to ``1.5``."""
+    quoted = f"""regexp_replace({body}, {literal(_UP_TO_A_NUMBER + _NUMBER_VALUE)}, '$1"$2"')"""
+    return f"IF({body} RLIKE {literal(_ONLY_WHOLE_NUMBERS)}, {body}, {quoted})"
 
 
 def _is_one_json_value(body: str) -> str:

@@ -1,6 +1,7 @@
 """A folder of small whole files as a table of ``filename`` and ``body``, and back.
 
-As everywhere in Spark, names that start with a dot or an underscore are hidden.
+A file is known by its name alone, so names must be unique across subfolders. As everywhere in
+Spark, names that start with a dot or an underscore are hidden.
 """
 
 import base64
@@ -117,7 +118,8 @@ def _small_file_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.files.openCostInBytes", "32k")
     return session
 

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastermill.session import JOB_SETTINGS, default_settings
 from mastermill.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,5 +48,6 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, under ``parent`` if given, and read them from there."""
     spark = rows.sparkSession
     location = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(location)
+    with default_settings(spark, JOB_SETTINGS):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

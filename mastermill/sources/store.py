@@ -120,13 +120,19 @@ class Commit(Snapshot):
             replaced = set(only)
             kept = {v: path for v, path in self.tables[name].folders.items() if v not in replaced}
         prefix = f"by_{column}"
-        parent = self._write(name, rows.selectExpr("*", f"{column} AS {prefix}"), file_format, prefix)
+        # The files keep the column itself, so each folder can be read on its own.
+        labelled = rows.selectExpr("*", f"{column} AS {prefix}")
+        parent = self._write(name, labelled, file_format, prefix)
         for folder in FileSystem(self.spark, parent).names_in(parent):
             if folder.startswith(f"{prefix}="):
                 value = unquote(folder.removeprefix(f"{prefix}="))
                 kept["" if value == _EMPTY_PARTITION else value] = f"{parent}/{folder}"
         self.tables[name] = StoredTable(file_format.name, rows.schema.json(), kept)
 
+    def ensure(self, name: str, schema: StructType) -> None:
+        """Create an empty Parquet table unless the table exists."""
+        self.tables.setdefault(name, StoredTable(PARQUET.name, schema.json(), {}))
+
     def adopt(self, name: str, schema: StructType, location: str) -> None:
         """Make existing Parquet data the content of a table without copying it."""
         folders = {uuid.uuid4().hex: FileSystem(self.spark, location).qualified(location)}

@@ -121,9 +121,10 @@ def follow_load_latency(
         landed = landed.withWatermark("landed_time", max_lateness)
         finished = finished.withWatermark("finished_time", max_lateness)
     # An interval literal would count whole days by the calendar of the session's time zone.
+    allowed = f"make_interval(0, 0, 0, 0, 0, 0, {within.total_seconds()})"
     in_time = F.expr(
         "filename = landed_file AND finished_slot = landed_slot AND finished_time >= landed_time "
-        f"AND finished_time <= landed_time + make_interval(0, 0, 0, 0, 0, 0, {within.total_seconds()})"
+        f"AND finished_time <= landed_time + {allowed}"
     )
     pairs = (
         finished.dropDuplicates()

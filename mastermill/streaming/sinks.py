@@ -5,20 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from mastermill.operators.groups import last_per_key
-from mastermill.session import default_settings
+from mastermill.session import JOB_SETTINGS, default_settings
 from mastermill.sources.store import Commit, Snapshot, TableStore
 
 MAX_UPDATE_BATCHES = 16
 
-# No document is dropped for being late, so state is never evicted and must live on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
 def start_committing(
@@ -38,7 +34,10 @@ def start_committing(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with store.commit(job) as commit:
-            if number > commit.progress.get(job, -1):
+            applied = commit.progress.get(job, -1)
+            if number < applied:
+                raise RuntimeError(f"the checkpoint of {job} is older than the tables it wrote")
+            if number > applied:
                 apply(commit, batch)
                 commit.progress[job] = number
             else:
@@ -52,10 +51,16 @@ def start_committing(
         .option("checkpointLocation", f"{store.root}/checkpoints/{job}")
         .trigger(**trigger)
     )
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    with default_settings(stream.sparkSession, _stream_settings(store)):
         return writer.start()
 
 
+def ensure_table(store: TableStore, table: str, schema: StructType) -> None:
+    """Let readers find a stream's table even before its first batch."""
+    with store.commit("ensure_table") as commit:
+        commit.ensure(table, schema)
+
+
 def start_appending(
     stream: DataFrame,
     store: TableStore,
@@ -64,6 +69,7 @@ def start_appending(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream`` and add the rows of each batch to ``table``, exactly once."""
+    ensure_table(store, table, stream.schema)
     return start_committing(
         stream, store, table, lambda commit, rows: commit.append(table, rows), interval, output_mode
     )
@@ -85,6 +91,7 @@ class LiveTable:
         self, aggregated: DataFrame, store: TableStore, interval: str | None = None
     ) -> StreamingQuery:
         """Keep the table up to date with a streaming aggregation by its key."""
+        ensure_table(store, self.name, aggregated.schema)
         return start_committing(aggregated, store, self.name, self._update, interval, "update")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
@@ -97,3 +104,17 @@ class LiveTable:
         commit.append(self.name, changed)
         if len(commit.folders(self.name)) >= MAX_UPDATE_BATCHES:
             commit.replace(self.name, self.read(commit))
+
+
+def _stream_settings(store: TableStore) -> dict[str, str]:
+    settings = {}
+    if store.spark.conf.get(f"{_STREAMING}.stateStore.providerClass", None) is None:
+        # Nothing is dropped for being late, so state is never evicted and must live on disk.
+        settings["stateStore.providerClass"] = f"{_CLASSES}.state.RocksDBStateStoreProvider"
+        settings["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        settings["join.stateFormatVersion"] = "3"
+    if store.root.startswith("file:"):
+        # On mounted folders, the default manager starts several processes for every rename.
+        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["checkpointFileManagerClass"] = manager
+    return JOB_SETTINGS | {f"{_STREAMING}.{name}": value for name, value in settings.items()}

@@ -93,9 +93,14 @@ def generals(documents, without=()):
 
 def classes(entries, tested=True):
     return [
-        {"clsfic_name": c.get("name"), "clsfic_type": c.get("type"), "clsfic_status": c.get("status")}
+        {
+            "clsfic_name": c.get("name"),
+            "clsfic_type": c.get("type"),
+            "clsfic_status": c.get("status"),
+        }
         for c in entries
-        if not tested or (c.get("name") in CODES["class_name"] and "" not in (c["type"], c["status"]))
+        if not tested
+        or (c.get("name") in CODES["class_name"] and "" not in (c["type"], c["status"]))
     ]
 
 

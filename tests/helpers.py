@@ -54,7 +54,9 @@ def material(number="1", **changes):
 
 
 def described(number, description, **changes):
-    return material(number, materialDescriptions=[{"description": description, "language": "EN"}], **changes)
+    return material(
+        number, materialDescriptions=[{"description": description, "language": "EN"}], **changes
+    )
 
 
 def envelope(*documents):

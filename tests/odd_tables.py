@@ -22,8 +22,32 @@ from mastermill.model.targets import MATERIAL, SALES_ORG, UNIT
 from mastermill.operators.schemas import lower_cased
 from mastermill.sources.tables import SCHEMAS
 
-TEXTS = ["a", "A", " a ", "NULL", 'say "hi", ok', "two\r\nlines\n", "back\\slash", "मक्का", "🌽", "～"]
-NUMBERS = ["1", "1.000", "6", " 2,5 ", "0", "-3", "1500", "n/a", "1.", "1e3", "1\n", "1234567890123"]
+TEXTS = [
+    "a",
+    "A",
+    " a ",
+    "NULL",
+    'say "hi", ok',
+    "two\r\nlines\n",
+    "back\\slash",
+    "मक्का",
+    "🌽",
+    "～",
+]
+NUMBERS = [
+    "1",
+    "1.000",
+    "6",
+    " 2,5 ",
+    "0",
+    "-3",
+    "1500",
+    "n/a",
+    "1.",
+    "1e3",
+    "1\n",
+    "1234567890123",
+]
 DATES = ["20240229", "2024-02-29", "2024-02-29T23:30:00-08:00", "0001-01-01 x\ny", "15821010"] * 12
 BAD_DATES = ["20230229", "00000101", " 2024-01-01", "2024-01-01\n", "2024-1-1"]
 MATERIAL_NUMBERS = [f"{n:03}" for n in range(24)] + ["000"] * 10 + ["0", "é"]
@@ -50,7 +74,14 @@ VALUES = {
     "org": ["IN01", "IN07", "in01", "LK01", "NULL"],
     "channel": ["91", "84", "10", "NULL"],
     "language": ["EN", "EN", "en", "HI", "DE"],
-    "description": ["seed 5kg bag", "BAG, 5KG: seed", "seed 5kg bag red", "straße", "-", *TEXTS[3:6]],
+    "description": [
+        "seed 5kg bag",
+        "BAG, 5KG: seed",
+        "seed 5kg bag red",
+        "straße",
+        "-",
+        *TEXTS[3:6],
+    ],
     "unitofmeasure": UNIT_CODES,
     "sales_uom": UNIT_CODES,
     "weightunit": WEIGHT_UNITS,
@@ -128,7 +159,9 @@ class _Draw(random.Random):
     def document(self, schema):
         """A random document, usually given a material type that suits its source."""
         document = self.value(schema, "")
-        general, kind = (n if schema is DOCUMENT else n.lower() for n in ("generalData", "materialType"))
+        general, kind = (
+            n if schema is DOCUMENT else n.lower() for n in ("generalData", "materialType")
+        )
         if document and document.get(general) and self.random() < 0.8:
             document[general][kind] = "YK" if document.get("source") == "BC" else "FERT"
         return document
@@ -147,13 +180,15 @@ class _Draw(random.Random):
             documents = [self.document(DOCUMENT) for _ in range(self.randint(1, 5))]
             if documents[0] and self.random() < 0.4:
                 redrawn = self.choice(["sales", "generalData", "name"])
-                documents.append(documents[0] | {redrawn: self.value(DOCUMENT[redrawn].dataType, "")})
+                documents.append(
+                    documents[0] | {redrawn: self.value(DOCUMENT[redrawn].dataType, "")}
+                )
             layout = {"indent": self.choice([None, 1]), "ensure_ascii": self.random() < 0.5}
             bodies.append(json.dumps({"materials": documents}, **layout))
         return [
             {
                 "filename": name,
-                "arrived_at": self.moment() + timedelta(days=self.choice([0, 0, 150]), microseconds=5),
+                "arrived_at": self.moment() + timedelta(self.choice([0, 0, 150]), microseconds=5),
                 "body": body,
             }
             for name, body in zip(FILENAMES, BROKEN_BODIES + bodies[:2] + bodies, strict=True)

@@ -13,7 +13,12 @@ def test_another_market_is_only_a_settings_file(spark, tmp_path):
     settings = {"country": "LK", "codes": DEFAULT_MARKET.codes, "scope": {"P4": [only_halb]}}
     market = tmp_path / "market.json"
     market.write_text(json.dumps(settings))
-    land(folder, "a.json", material("1"), material("2", source="P4", generalData={"materialType": "HALB"}))
+    land(
+        folder,
+        "a.json",
+        material("1"),
+        material("2", source="P4", generalData={"materialType": "HALB"}),
+    )
 
     main(["load-folder", folder, store, "--market", str(market), "--load-date", "2025-03-03"])
     main(["show", store, "material_target", "--output", output])

@@ -57,7 +57,8 @@ def test_delay_percentiles(spark, data_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_material_groups_are_predicted_for_held_out_rows(spark, store, sample_data, scale):
-    materials = read_table(spark, str(sample_data / scale), MATERIAL.table).where("countrycode = 'IN'")
+    data_dir = str(sample_data / scale)
+    materials = read_table(spark, data_dir, MATERIAL.table).where("countrycode = 'IN'")
     rows = rows_of(material_groups.predict_groups(store, materials))
     train, test = (slow.grouped(rows, ["split"])[split,] for split in ("train", "test"))
 
@@ -70,7 +71,9 @@ def test_material_groups_are_predicted_for_held_out_rows(spark, store, sample_da
     assert tuples_of(store.read(material_groups.ACCURACY)) == [(len(test), pytest.approx(accuracy))]
 
     saved = PipelineModel.load(store.snapshot().artifacts[material_groups.MODEL])
-    assert_same_rows(material_groups.apply_groups(saved, material_groups.group_examples(materials)), rows)
+    assert_same_rows(
+        material_groups.apply_groups(saved, material_groups.group_examples(materials)), rows
+    )
 
 
 @pytest.mark.parametrize(("group", "confidence"), [(None, None), ("only", 1.0)])
@@ -89,7 +92,9 @@ def test_gross_weights_are_estimated_for_held_out_rows(spark, store, sample_data
     assert error <= 0.02
     assert 0.1 <= len(test) / len(train + test) <= 0.3
     assert all(0 < row["predicted_kg"] < math.inf for row in rows)
-    assert tuples_of(store.read(gross_weights.ERROR)) == [(len(test), pytest.approx(error, rel=0.1))]
+    assert tuples_of(store.read(gross_weights.ERROR)) == [
+        (len(test), pytest.approx(error, rel=0.1))
+    ]
 
 
 def weighed(number, net, gross, family="seeds", unit="BAG"):
@@ -105,7 +110,9 @@ def weighed(number, net, gross, family="seeds", unit="BAG"):
 
 
 def test_no_weight_is_estimated_without_examples(spark, store):
-    documents = frame(spark, [weighed(1, "2,5", "0"), weighed(2, "n/a", "3")], SCHEMAS["material_docs"])
+    documents = frame(
+        spark, [weighed(1, "2,5", "0"), weighed(2, "n/a", "3")], SCHEMAS["material_docs"]
+    )
     estimates = gross_weights.estimate_weights(store, documents)
     assert tuples_of(estimates) == [("1", "08", 2.5, None, "unlabelled", None)]
 

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from mastermill.jobs.folder_load import LEDGER, QUARANTINE, load_folder
+from mastermill.jobs.folder_load import LEDGER, QUARANTINE, load_folder, read_load_log
 from mastermill.jobs.recovery_drill import crash_before_publishing
 from mastermill.jobs.target_tables import read_target
 from mastermill.model.targets import MATERIAL, SALES_ORG, UNIT
+from mastermill.reports.load_log import run_summary
 from mastermill.sources.store import TableStore
 from tests.helpers import described, land, material, tuples_of
 
@@ -34,7 +35,9 @@ def loaded(spark, tmp_path_factory):
     land(folder, "two names.json", material("5"), described("6", "one"), described("6", "other"))
     land(folder, "two factors.json", material("7", unitsOfMeasure=clashing_units))
     land(folder, "no number.json", material(""))
-    land(folder, "no day.json", material("8", generalData=dated | {"materialRecordCreateDate": "0"}))
+    land(
+        folder, "no day.json", material("8", generalData=dated | {"materialRecordCreateDate": "0"})
+    )
     land(folder, "upload.json.tmp", material("9"))
     (folder / "empty.json").touch()
     load_folder(spark, str(folder), str(location), MONDAY)
@@ -47,8 +50,8 @@ def folder(tmp_path):
 
 
 def test_only_whole_good_files_are_applied_in_version_order(loaded):
-    materials = read_target(loaded, MATERIAL)
-    assert tuples_of(materials, "materialnumber", "materialdescription", "materialrecordcreatedate") == [
+    shown = ("materialnumber", "materialdescription", "materialrecordcreatedate")
+    assert tuples_of(read_target(loaded, MATERIAL), *shown) == [
         ("1", "newest", None),
         ("2", "Seed 2", None),
         ("3", "Seed 3", date(2024, 2, 29)),
@@ -67,7 +70,8 @@ def test_failed_files_are_kept_with_their_reason(loaded):
 
 def test_a_document_sent_twice_multiplies_staging_but_not_the_targets(loaded):
     entry = loaded.read(LEDGER).where("filename = 'respelled.json'")
-    assert tuples_of(entry, "staged_rows", "material_rows", "sales_rows", "unit_rows") == [(2**7, 1, 1, 1)]
+    counts = tuples_of(entry, "staged_rows", "material_rows", "sales_rows", "unit_rows")
+    assert counts == [(2**7, 1, 1, 1)]
 
 
 def test_a_material_without_sales_or_units_gets_placeholder_rows(loaded):
@@ -87,6 +91,8 @@ def test_a_later_run_updates_but_keeps_the_creation_date(spark, store, folder):
     assert tuples_of(materials, "materialdescription", "created_date", "updateddate") == [
         ("second run", MONDAY, TUESDAY)
     ]
+    runs = run_summary(read_load_log(store))
+    assert tuples_of(runs, "run_id", "finished", "busy_micros > 0") == [(1, 1, True), (2, 1, True)]
 
 
 def test_a_repaired_file_is_taken_only_on_request(spark, store, folder):

@@ -49,7 +49,11 @@ def test_dates(spark):
 
 
 def test_numbers(spark):
-    valid = {" 2,5 ": Decimal("2.5"), "-007": -7, "999999999999.999999": Decimal("1e12") - Decimal("1e-6")}
+    valid = {
+        " 2,5 ": Decimal("2.5"),
+        "-007": -7,
+        "999999999999.999999": Decimal("1e12") - Decimal("1e-6"),
+    }
     invalid = ["n/a", "", "1.", ".5", "+1", "1e3", "1,000.5", "1234567890123", "0.1234567", "\t1"]
     assert_maps(spark, values.parse_number, valid | dict.fromkeys([*invalid, None]))
     assert_maps(spark, values.positive_number, {"0,5": 0.5, "0": None, "-1": None, "x": None})
@@ -82,7 +86,9 @@ def test_products_that_overflow_are_null_unless_a_factor_is_zero(spark):
 def test_versions(spark):
     unversioned = dict.fromkeys(["a.json", "a_120240310023000.json", "a_20240310023000.json.tmp"])
     real, unreal = "a_20240310023000.json", "a_20240310235960.json"
-    assert_maps(spark, filenames.file_version, unversioned | {real: real[2:16], unreal: unreal[2:16]})
+    assert_maps(
+        spark, filenames.file_version, unversioned | {real: real[2:16], unreal: unreal[2:16]}
+    )
     times_by_name = unversioned | {real: datetime(2024, 3, 10, 2, 30), unreal: None}
     assert_maps(spark, filenames.version_time, times_by_name)
 

@@ -39,7 +39,9 @@ def test_json_lines_keep_every_field(spark, store, table):
     assert_same_rows(lines, rows_of(delivered_documents(table("landing_files")).drop("doc_index")))
 
 
-@pytest.mark.parametrize(("outer", "stage_file"), [(False, slow.market_stage), (True, slow.outer_stage)])
+@pytest.mark.parametrize(
+    ("outer", "stage_file"), [(False, slow.market_stage), (True, slow.outer_stage)]
+)
 def test_staging_by_joins_equals_staging_by_files(store, table, odd_dir, outer, stage_file):
     expected = [row for file in stored_rows(odd_dir, "landing_files") for row in stage_file(file)]
     documents = delivered_documents(table("landing_files"))
@@ -104,7 +106,9 @@ def test_compaction_stores_the_usual_columns(spark, odd_dir):
 
 
 def test_a_rebuild_spares_other_countries(spark, table, odd_dir):
-    rebuilt = maintenance.rebuild_materials(store_with_targets(spark, odd_dir), table("material_docs"))
+    rebuilt = maintenance.rebuild_materials(
+        store_with_targets(spark, odd_dir), table("material_docs")
+    )
     elsewhere = [row for row in stored_rows(odd_dir, MATERIAL.table) if row["countrycode"] != "IN"]
     assert_same_rows(rebuilt.where("year(created_date) = 2023"), elsewhere)
 
@@ -119,3 +123,11 @@ def test_reloading_one_market_leaves_the_others_untouched(store, table):
 
     assert_same_rows(after, [row for row in before if row["countrycode"] != "IN"])
     assert set(store.snapshot().folders(publishing.ASSORTMENTS)) < set(folders)
+
+
+def test_consolidation_keeps_the_rows_in_one_folder(spark, store):
+    with store.commit("fill") as commit:
+        for _ in range(3):
+            commit.append("log", spark.range(2))
+    assert tuples_of(maintenance.consolidate_table(store, "log")) == [(0,)] * 3 + [(1,)] * 3
+    assert len(store.snapshot().folders("log")) == 1

@@ -35,7 +35,9 @@ def test_a_path_is_exploded_through_every_list(trees):
 
 
 def test_childless_parents_can_be_kept(trees):
-    rows = nested.explode_with_parents(trees, {"limb": "limbs", "twig": "twigs"}, keep_childless=True)
+    rows = nested.explode_with_parents(
+        trees, {"limb": "limbs", "twig": "twigs"}, keep_childless=True
+    )
     positions = tuples_of(rows, "limb_index", "twig_index", "twig")
     assert positions == [(0, 0, 7), (0, 1, 8), (1, None, None), (2, None, None)]
 
@@ -95,7 +97,9 @@ def test_upsert(spark):
 
 
 def test_an_update_can_be_vetoed(spark):
-    table, changes = (frame(spark, rows, "k INT, v INT") for rows in ([(1, 5), (2, 5)], [(1, 4), (2, 6)]))
+    table, changes = (
+        frame(spark, rows, "k INT, v INT") for rows in ([(1, 5), (2, 5)], [(1, 4), (2, 6)])
+    )
     assert tuples_of(upsert(table, changes, ["k"], ["v"], "incoming.v > v")) == [(1, 5), (2, 6)]
 
 
@@ -124,13 +128,13 @@ def test_sliced_order_equals_a_window(skewed, key, size):
     rows = skewed.where(f"id < {size}")
     sliced = (
         OrderedGroups.of(rows, key, ["tie", "-id"])
-        .with_next("following", {"id": "id"})
+        .with_next("following", "id")
         .with_running("total", "sum", "v")
         .with_running("lowest", "min", "v * id")
     )
     over = f"OVER ({'PARTITION BY k' if key else ''} ORDER BY tie, -id)"
     expected = tuples_of(rows, "id", f"lead(id) {over}", f"sum(v) {over}", f"min(v * id) {over}")
-    assert tuples_of(sliced.rows, "id", "following.id", "total", "lowest") == expected
+    assert tuples_of(sliced.rows, "id", "following", "total", "lowest") == expected
 
 
 def test_links_are_followed_to_any_length(spark):
@@ -143,7 +147,8 @@ def test_links_are_followed_to_any_length(spark):
         while node in links and node not in seen:
             seen.add(node)
             node = links[node]
-        expected.append((start, None, None) if node in seen else (start, node, len(seen)))
+        if node not in seen:
+            expected.append((start, node, len(seen)))
     assert tuples_of(follow_links(frame(spark, links.items(), "node INT, target INT"))) == expected
 
 

@@ -51,6 +51,15 @@ def test_folder_load_updates_the_target(spark, data_dir, files, tables, query, t
     assert_same_rows(query(spark, data_dir), tables[target])
 
 
+def test_folder_load_sets_failed_files_aside(spark, data_dir, files, tables):
+    expected = [
+        {"filename": file["filename"], "status": status, "body_bytes": len(file["body"].encode())}
+        for file, outcome in zip(files, slow.load_files(tables, files, LOAD_DATE))
+        if (status := outcome["status"]) in ("unreadable", "rejected")
+    ]
+    assert_same_rows(loads.load_folder_quarantine(spark, data_dir).drop("reason"), expected)
+
+
 def test_restarted_load_applies_each_file_once(spark, data_dir, files, tables):
     cutoff = datetime(2024, 7, 1)
     slow.load_files(tables, [f for f in files if f["arrived_at"] < cutoff], LOAD_DATE)
@@ -146,7 +155,9 @@ def test_key_conflicts(spark, data_dir, stage):
 
 
 def test_backfill(spark, data_dir):
-    archive = sorted(stored_rows(data_dir, "material_docs"), key=lambda d: (d["sent_at"], d["doc_id"]))
+    archive = sorted(
+        stored_rows(data_dir, "material_docs"), key=lambda d: (d["sent_at"], d["doc_id"])
+    )
     expected = []
     for document in archive:
         parents = slow.under([document], "classifications")
@@ -155,7 +166,9 @@ def test_backfill(spark, data_dir):
         if document["materialnumber"] and general and descriptions and classified:
             values = document | general[0] | descriptions[0] | {"countrycode": "IN"}
             staged = {column: values.get(column) or None for column in STAGE_COLUMNS}
-            slow.upsert(expected, [slow.offer(staged, MATERIAL)], MATERIAL, document["sent_at"].date())
+            slow.upsert(
+                expected, [slow.offer(staged, MATERIAL)], MATERIAL, document["sent_at"].date()
+            )
     assert_same_rows(targets.backfill_material_target(spark, data_dir), expected)
 
 
@@ -163,6 +176,7 @@ def test_backfill(spark, data_dir):
     ("query", "stage_file"),
     [
         (staging.load_stage_market, slow.market_stage),
+        (staging.stage_from_json_lines, slow.market_stage),
         (streams.stream_stage_market, slow.market_stage),
         (staging.load_stage_outer, slow.outer_stage),
     ],
@@ -220,7 +234,9 @@ def test_json_lines_totals(spark, data_dir, files):
             classes = slow.under(documents, "classifications")
             chains = slow.under(slow.under(documents, "sales"), "distributionchains")
             texts = [text["sales_text"] or "" for text in slow.sales_texts(chains)]
-            described = [d.get("description") for d in slow.under(documents, "materialdescriptions")]
+            described = [
+                d.get("description") for d in slow.under(documents, "materialdescriptions")
+            ]
             expected.append(
                 {
                     "filename": file["filename"],
@@ -236,7 +252,9 @@ def test_json_lines_totals(spark, data_dir, files):
 
 
 def test_required_paths(spark, data_dir, files):
-    top_level = "materialId materialNumber source classifications sales materialDescriptions unitsOfMeasure"
+    top_level = (
+        "materialId materialNumber source classifications sales materialDescriptions unitsOfMeasure"
+    )
     parents = ("classifications", "sales", "sales.distributionChains")
     found = Counter()
     for file in files:

@@ -32,7 +32,7 @@ PROBLEMS = {
     '{"materials": [{"generalData": ""}]}': "wrong_structure",
     '{"materials": [{"created": []}]}': "wrong_structure",
     '{"materials": [{"registrations": ["IN"]}]}': "wrong_structure",
-    '{"materials": [{"sales": [{"distributionChains": [{"salesTexts": "x"}]}]}]}': "wrong_structure",
+    '{"materials": [{"sales": [{"distributionChains": [{"salesTexts": 1}]}]}]}': "wrong_structure",
     '{"materials": null}': "no_materials_list",
     '{"products": []}': "no_materials_list",
     ' {"sent": 1, "materials": [null, {"created": {"x": []}, "sales": null}]}\n': None,

@@ -137,7 +137,9 @@ def test_an_arrival_may_follow_its_load_by_months(spark, store, tmp_path, max_la
     def run(landed, *finished):
         files = arrivals.send(dict(zip(("filename", "arrived_at"), landed)))
         rows = log.send(*(dict(zip(("run_id", "filename", "ended_at"), row)) for row in finished))
-        monitors.follow_load_latency(store, files, rows, max_lateness=max_lateness).awaitTermination()
+        monitors.follow_load_latency(
+            store, files, rows, max_lateness=max_lateness
+        ).awaitTermination()
 
     autumn = NOON + timedelta(days=150)
     run(("b.json", autumn), (1, "a.json", NOON + timedelta(hours=72)), (2, "b.json", autumn))
