@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from mastermill.functions.predicates import none_null
 from mastermill.functions.sql import row_of
-from mastermill.operators.joins import look_up
 from mastermill.operators.projection import stack
 
 
@@ -25,13 +24,16 @@ def upsert(
 
     While the changes are small, Spark broadcasts them and only the table's keys are shuffled.
     """
-    layout = table.columns
-    incoming = changes.where(none_null(key)).selectExpr(*key, f"{row_of(overwrite)} AS incoming")
-    matched = look_up(table, incoming, key).selectExpr(
-        "*", f"incoming IS NOT NULL AND ({only_if}) AS _updated"
+    layout, complete = table.columns, none_null(key)
+    incoming = changes.selectExpr(*key, f"{row_of(overwrite)} AS incoming")
+    matched = (
+        table.where(complete)
+        .join(incoming, list(key), "left")
+        .selectExpr("*", f"incoming IS NOT NULL AND ({only_if}) AS _updated")
     )
-    existing = matched.selectExpr(
+    updated = matched.selectExpr(
         *(f"IF(_updated, incoming.{c}, {c}) AS {c}" if c in overwrite else c for c in layout)
     )
     inserted = changes.join(table.select(*key).distinct(), list(key), "left_anti")
-    return stack([existing, inserted])
+    # Rows with a null in the key pile up, and would all meet in one task of the join.
+    return stack([updated, table.where(f"NOT {complete}"), inserted])

@@ -34,9 +34,9 @@ def build_session(
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
+    """The number of tasks to spread a shuffle over: as configured, but at least one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

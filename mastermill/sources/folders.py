@@ -32,12 +32,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in ``folder`` and its subfolders, empty files included."""
     reader = _small_file_session(spark).read
     scan = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return empty_files(spark, folder).unionByName(_as_files(scan))
+    return _as_files(spark, scan).unionByName(empty_files(spark, folder))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream with one row per ``.json`` file that lands. It misses ``empty_files``."""
-    scan = spark.readStream.load(
+    scan = _small_file_session(spark).readStream.load(
         folder,
         "binaryFile",
         _BINARY_FILE_SCHEMA,
@@ -47,7 +47,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
         # Copy tools keep modification times, so a file that lands now may look years old.
         maxFileAge="36500d",
     )
-    return _as_files(scan)
+    return _as_files(spark, scan)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,21 +111,30 @@ def restore_folder(files: DataFrame, folder: str, subfolder: str = "''") -> None
 
 
 def _small_file_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose scans pack files into tasks by their real size.
+    """A copy of the session for scans of many small files, whose settings would hurt other scans.
 
-    By default every file counts as 4 MB larger than it is, which makes far too many tasks and
-    leaves all the large files to the first. Other scans are better off with that default.
+    By default Spark looks up each file in a task of its own, and counts it as 4 MB larger than it
+    is. That makes far too many tasks and leaves all the large files to the first.
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if session.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     session.conf.set("spark.sql.files.openCostInBytes", "32k")
     return session
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(f"{_unescaped(SCANNED_NAME)} AS filename", "string(content) AS body")
+def _as_files(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """The files of another session's ``scan``, handed over to ``spark`` through a shared view."""
+    view = f"files_{uuid.uuid4().hex}"
+    files = scan.selectExpr(f"{_unescaped(SCANNED_NAME)} AS filename", "string(content) AS body")
+    files.createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _unescaped(name: str) -> str:
