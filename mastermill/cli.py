@@ -64,7 +64,7 @@ def _follow_folder(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the new JSON files of a folder into a database, one transaction per file."""
-    database = Database(**json.loads(options.connection.read_text()))
+    database = options.connection
     if options.create_tables:
         database_load.create_tables(spark, database)
     files = read_folder(spark, options.folder)
@@ -121,6 +121,13 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return snapshot.read(options.table)
 
 
+def _export_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Empty a database table and reload it from a published table, such as the wide staging."""
+    rows = _show(spark, options)
+    options.connection.reload(options.database_table, rows)
+    return rows.selectExpr("count(*) AS exported_rows")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
     return all_queries()[options.name](spark, options.data_dir)
@@ -130,12 +137,18 @@ def _read_market(path: str) -> Market:
     return Market.from_settings(json.loads(Path(path).read_text()))
 
 
+def _read_connection(path: str) -> Database:
+    return Database(**json.loads(Path(path).read_text()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mastermill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "folder": {"help": "the folder of delivered files"},
         "store": {"help": "the root of the table store"},
+        "connection": {"type": _read_connection, "help": "a JSON file with url and properties"},
+        "--version": {"type": int, "help": "default: the latest"},
         "--market": {"type": _read_market, "default": DEFAULT_MARKET, "help": "a JSON file"},
         "--load-date": {"type": date.fromisoformat, "default": today(), "help": "default: today"},
         "--output": {"help": "write the result to this new Parquet folder"},
@@ -155,8 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     follow.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
 
-    database = add("load-database", _load_database, "folder", "--market", "--load-date")
-    database.add_argument("connection", type=Path, help="a JSON file with url and properties")
+    database = add(
+        "load-database", _load_database, "folder", "connection", "--market", "--load-date"
+    )
     database.add_argument("--create-tables", action="store_true")
 
     stage = add("stage", _stage, "folder", "store", "--market")
@@ -167,7 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "store", *(target.table for target in TARGETS))
     add("runs", _runs, "store")
     add("consolidate", _consolidate, "store", "table")
-    add("show", _show, "store", "table").add_argument("--version", type=int)
+    add("show", _show, "store", "table", "--version")
+    add(
+        "export-table", _export_table, "store", "table", "connection", "database_table", "--version"
+    )
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")

@@ -1,7 +1,7 @@
 """The three targets within a table store.
 
-A batch load rewrites the targets. A stream cannot afford that for every small batch, so it appends
-its changes beside them, where readers see them at once, and folds them in now and then.
+A load rewrites the targets. A stream cannot afford that for a batch that is tiny next to them, so
+such changes are kept beside the targets, where readers see them at once, until more have come.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +18,10 @@ from mastermill.sources.store import Commit, Snapshot, TableStore
 
 LAST_CHANGES = "last_changes"
 PENDING_CHANGES = "pending_changes"
-MAX_PENDING_BATCHES = 16
+
+# Streamed changes are folded in at this number of batches or this share of the targets' size.
+MAX_PENDING_BATCHES = 32
+MAX_PENDING_SHARE = 0.1
 
 # Marks the rows whose values came from a stream, which only a later file may overwrite.
 _STREAMED = "streamed"
@@ -57,15 +60,23 @@ def merge_changes(commit: Commit, changes: DataFrame, targets: Sequence[Target]
 def add_streamed_changes(commit: Commit, changes: DataFrame) -> None:
     """Upsert the changes of one stream batch, except over values streamed from a later file."""
     commit.append(PENDING_CHANGES, changes)
-    if len(commit.folders(PENDING_CHANGES)) >= MAX_PENDING_BATCHES:
+    allowance = MAX_PENDING_SHARE * sum(commit.size(target.table) for target in TARGETS)
+    batches = len(commit.folders(PENDING_CHANGES))
+    if batches >= MAX_PENDING_BATCHES or commit.size(PENDING_CHANGES) > allowance:
         _fold_pending(commit)
 
 
 def _fold_pending(commit: Commit) -> None:
-    if PENDING_CHANGES in commit:
-        writes = [partial(commit.replace, t.table, _with_pending(commit, t)) for t in TARGETS]
-        run_together(commit.spark, writes)
-        commit.drop(PENDING_CHANGES)
+    if PENDING_CHANGES not in commit:
+        return
+    (changed,) = commit.read(PENDING_CHANGES).selectExpr("collect_set(target)").first()
+    writes = [
+        partial(commit.replace, target.table, _with_pending(commit, target))
+        for target in TARGETS
+        if target.name in changed
+    ]
+    run_together(commit.spark, writes)
+    commit.drop(PENDING_CHANGES)
 
 
 def _with_pending(snapshot: Snapshot, target: Target) -> DataFrame:

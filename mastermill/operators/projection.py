@@ -35,6 +35,13 @@ def pack_columns(rows: DataFrame, names: Iterable[str], into: str) -> DataFrame:
     return rows.selectExpr(*selected)
 
 
+def distinct_text_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for a wide table of text, which is over twice as fast on one list per row."""
+    names = rows.columns
+    packed = rows.selectExpr(f"array({', '.join(map(quoted, names))}) AS _row").distinct()
+    return packed.selectExpr(*aliased({name: f"_row[{n}]" for n, name in enumerate(names)}))
+
+
 def drop_strictly(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop columns and fail if one is absent, so that a drifting source is noticed."""
     present, dropped = rows.columns, set(names)

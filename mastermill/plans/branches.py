@@ -28,7 +28,7 @@ from mastermill.model.staging import (
     UNITS,
 )
 from mastermill.operators.joins import join_on_key, never_broadcast
-from mastermill.operators.projection import conform
+from mastermill.operators.projection import conform, distinct_text_rows
 from mastermill.plans.lineage import own_characteristics
 from mastermill.plans.rules import accepted, in_scope, records
 
@@ -43,7 +43,7 @@ _SCOPE_FIELDS = (
 
 def general_data(documents: DataFrame) -> DataFrame:
     """The distinct headers of each file, flattened into the 52 general columns."""
-    return _headers(documents, GENERAL_COLUMNS).distinct()
+    return distinct_text_rows(_headers(documents, GENERAL_COLUMNS))
 
 
 def documents_in_scope(documents: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
@@ -142,7 +142,7 @@ def joined_outer_stage(documents: DataFrame, market: Market = DEFAULT_MARKET) ->
         _children(documents, accepted(branch, market)).distinct()
         for branch in (SALES_TEXTS, DESCRIPTIONS, UNITS)
     )
-    general = _headers(documents.where(in_scope(market)), OUTER_GENERAL_COLUMNS).distinct()
+    general = distinct_text_rows(_headers(documents.where(in_scope(market)), OUTER_GENERAL_COLUMNS))
     sales = _join("left", sales_areas(documents, market), texts)
     described = _join("left", descriptions, classification_pairs(documents), sales, general)
     return conform(_join("full", described, units), OUTER_STAGE_COLUMNS)

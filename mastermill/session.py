@@ -33,10 +33,19 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks to spread a shuffle over: as configured, but at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured), spark.sparkContext.defaultParallelism)
+    """The number of tasks for a shuffle that adaptive execution will not resize.
+
+    It is at least one per core. Spark's default of 200 counts only on a cluster.
+    """
+    fallback = "1" if is_single_process(spark) else "200"
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", fallback))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -23,6 +23,10 @@ class FileSystem:
         """Whether a file or folder is at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a small folder."""
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]

@@ -10,17 +10,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastermill.session import JOB_SETTINGS, default_settings
+from mastermill.session import JOB_SETTINGS, default_settings, is_single_process
 from mastermill.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in its own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -76,6 +76,10 @@ class Snapshot:
         """Where the files of table ``name`` are; nowhere if there is no such table."""
         return list(self.tables[name].folders.values()) if name in self else []
 
+    def size(self, name: str) -> int:
+        """The bytes that table ``name`` takes up."""
+        return sum(FileSystem(self.spark, folder).size(folder) for folder in self.folders(name))
+
 
 class Commit(Snapshot):
     """The next snapshot while it is being written. It reads its own writes.

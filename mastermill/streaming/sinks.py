@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from mastermill.operators.groups import last_per_key
-from mastermill.session import JOB_SETTINGS, default_settings
+from mastermill.session import JOB_SETTINGS, default_settings, shuffle_width
 from mastermill.sources.store import Commit, Snapshot, TableStore
 
 MAX_UPDATE_BATCHES = 16
@@ -117,4 +117,8 @@ def _stream_settings(store: TableStore) -> dict[str, str]:
         # On mounted folders, the default manager starts several processes for every rename.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["checkpointFileManagerClass"] = manager
-    return JOB_SETTINGS | {f"{_STREAMING}.{name}": value for name, value in settings.items()}
+    return {
+        **JOB_SETTINGS,
+        **{f"{_STREAMING}.{name}": value for name, value in settings.items()},
+        "spark.sql.shuffle.partitions": str(shuffle_width(store.spark)),
+    }

@@ -4,6 +4,7 @@ from datetime import date
 from mastermill.cli import main
 from mastermill.model.market import DEFAULT_MARKET
 from mastermill.queries.targets import target_integrity
+from mastermill.sources.database import embedded_database
 from tests.helpers import land, material, tuples_of
 
 
@@ -43,3 +44,19 @@ def test_a_query_is_run_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "output")
     main(["query", "target_integrity", odd_dir, "--output", output])
     assert tuples_of(spark.read.parquet(output)) == tuples_of(target_integrity(spark, odd_dir))
+
+
+def test_a_folder_reaches_a_database_as_targets_and_as_wide_staging(spark, store, tmp_path):
+    folder, connection = str(tmp_path / "landing"), tmp_path / "connection.json"
+    land(folder, "a.json", material("1"), material("2", source="P4"))
+    with embedded_database(spark) as database:
+        connection.write_text(json.dumps({"url": database.url}))
+
+        main(["load-database", folder, str(connection), "--create-tables"])
+        main(["stage", folder, store.root, "--outer"])
+        for _ in range(2):
+            main(["export-table", store.root, "material_stage", str(connection), "wide"])
+
+        assert tuples_of(database.read(spark, "material_target"), "materialnumber") == [("1",)]
+        wide = tuples_of(database.read(spark, "wide"), "materialnumber", "materialtype")
+        assert wide == [("1", "FERT"), ("2", None)]

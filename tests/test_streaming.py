@@ -52,6 +52,7 @@ def crash_after_publishing(monkeypatch, start):
 
 
 def test_a_streamed_folder_ends_like_the_batch_load(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(target_tables, "MAX_PENDING_SHARE", 1000)
     monkeypatch.setattr(target_tables, "MAX_PENDING_BATCHES", 2)
     tables = {target: stored_rows(odd_dir, target.table) for target in TARGETS}
     outcomes = slow.load_files(tables, stored_rows(odd_dir, "landing_files"), MONDAY)
@@ -70,9 +71,9 @@ def test_a_streamed_folder_ends_like_the_batch_load(spark, odd_dir, tmp_path, mo
     assert tuples_of(snapshot.read(QUARANTINE), "filename") == sorted(failed)
 
 
-@pytest.mark.parametrize("pending", [1, 16], ids=["folded in", "still pending"])
-def test_a_late_old_file_only_fills_gaps(store, tmp_path, monkeypatch, pending):
-    monkeypatch.setattr(target_tables, "MAX_PENDING_BATCHES", pending)
+@pytest.mark.parametrize("share", [0, 1000], ids=["folded in", "still pending"])
+def test_a_late_old_file_only_fills_gaps(store, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(target_tables, "MAX_PENDING_SHARE", share)
     folder = tmp_path / "landing"
     land(folder, "a_20240201000000.json", described("1", "new"))
     loads.follow_folder(store, str(folder), load_date=MONDAY).awaitTermination()
@@ -80,6 +81,7 @@ def test_a_late_old_file_only_fills_gaps(store, tmp_path, monkeypatch, pending):
     os.utime(folder / "b_20240101000000.json", (1e9, 1e9))
     loads.follow_folder(store, str(folder), load_date=TUESDAY).awaitTermination()
 
+    assert (target_tables.PENDING_CHANGES in store.snapshot()) == (share > 0)
     materials = read_target(store.snapshot(), MATERIAL)
     assert tuples_of(materials, "materialnumber", "materialdescription", "updateddate") == [
         ("1", "new", MONDAY),
@@ -87,14 +89,17 @@ def test_a_late_old_file_only_fills_gaps(store, tmp_path, monkeypatch, pending):
     ]
 
 
-def test_stream_and_batch_load_do_not_repeat_each_other(spark, store, tmp_path):
+def test_stream_and_batch_load_do_not_repeat_each_other(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(target_tables, "MAX_PENDING_SHARE", 1000)
     folder = str(tmp_path / "landing")
     land(folder, "1.json", material("1", unitsOfMeasure=None))
-    loads.follow_folder(store, folder).awaitTermination()
-    land(folder, "2.json", material("2", unitsOfMeasure=None))
     load_folder(spark, folder, store.root, MONDAY)
+    land(folder, "2.json", material("2", unitsOfMeasure=None))
     loads.follow_folder(store, folder).awaitTermination()
-    assert tuples_of(read_target(store.snapshot(), UNIT), "materialnumber") == [("1",), ("2",)]
+    land(folder, "3.json", material("3", unitsOfMeasure=None))
+    load_folder(spark, folder, store.root, MONDAY)
+    units = read_target(store.snapshot(), UNIT)
+    assert tuples_of(units, "materialnumber") == [("1",), ("2",), ("3",)]
 
 
 def test_a_replayed_batch_is_not_appended_twice(store, tmp_path, monkeypatch):
