@@ -270,14 +270,12 @@ def upsert(table, offered, target, load_date):
 
 def load_staged(tables, stage, load_date):
     """Apply each staged file to ``{target: rows}`` in place, and return the rejected names."""
-    by_file, rejected = grouped(stage, ["filename"]), set()
-    for filename in in_file_order(name for (name,) in by_file):
-        rows = by_file[filename,]
-        if any(rejects(rows, target) for target in tables):
-            rejected.add(filename)
-            continue
-        for target, table in tables.items():
-            upsert(table, offers(rows, target), target, load_date)
+    by_file = {name: rows for (name,), rows in grouped(stage, ["filename"]).items()}
+    rejected = {name for name, rows in by_file.items() if any(rejects(rows, t) for t in tables)}
+    accepted = in_file_order(by_file.keys() - rejected)
+    for target, table in tables.items():
+        offered = (row for name in accepted for row in offers(by_file[name], target))
+        upsert(table, offered, target, load_date)
     return rejected
 
 

@@ -158,7 +158,7 @@ def test_backfill(spark, data_dir):
     archive = sorted(
         stored_rows(data_dir, "material_docs"), key=lambda d: (d["sent_at"], d["doc_id"])
     )
-    expected = []
+    expected, offered = [], defaultdict(list)
     for document in archive:
         parents = slow.under([document], "classifications")
         general, descriptions = slow.generals([document]), slow.english([document])
@@ -166,9 +166,9 @@ def test_backfill(spark, data_dir):
         if document["materialnumber"] and general and descriptions and classified:
             values = document | general[0] | descriptions[0] | {"countrycode": "IN"}
             staged = {column: values.get(column) or None for column in STAGE_COLUMNS}
-            slow.upsert(
-                expected, [slow.offer(staged, MATERIAL)], MATERIAL, document["sent_at"].date()
-            )
+            offered[document["sent_at"].date()].append(slow.offer(staged, MATERIAL))
+    for day, rows in offered.items():
+        slow.upsert(expected, rows, MATERIAL, day)
     assert_same_rows(targets.backfill_material_target(spark, data_dir), expected)
 
 
