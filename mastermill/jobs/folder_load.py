@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastermill.functions.sql import literal
 from mastermill.jobs.running import job
 from mastermill.jobs.target_tables import merge_changes
 from mastermill.model.market import DEFAULT_MARKET, Market
@@ -52,7 +53,9 @@ def load_folder(
     with job(TableStore(spark, location), "load_folder") as commit:
         files = read_folder(spark, folder)
         if LEDGER in commit and redo != "all":
-            handled = commit.read(LEDGER).where(f"NOT {FAILED}" if redo == "failed" else "true")
+            handled = handled_files(commit, market)
+            if redo == "failed":
+                handled = handled.where(f"NOT {FAILED}")
             files = files_except(files, handled)
             if files.select("filename").isEmpty():
                 return handled.limit(0)
@@ -62,6 +65,11 @@ def load_folder(
     return outcomes
 
 
+def handled_files(snapshot: Snapshot, market: Market) -> DataFrame:
+    """The ledger of one market. Markets that share a store each load every file for themselves."""
+    return snapshot.read(LEDGER).where(f"countrycode = {literal(market.country)}")
+
+
 def load_files(
     commit: Commit,
     files: DataFrame,
@@ -78,7 +86,10 @@ def load_files(
         outcomes = commit.append(
             LEDGER,
             file_outcomes(offers).selectExpr(
-                "*", f"DATE '{load_date.isoformat()}' AS load_date", f"{commit.version}L AS version"
+                "*",
+                f"{literal(market.country)} AS countrycode",
+                f"DATE '{load_date.isoformat()}' AS load_date",
+                f"{commit.version}L AS version",
             ),
         )
         failed = outcomes.where(FAILED).select("filename", "status", "reason", "version")

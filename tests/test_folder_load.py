@@ -7,6 +7,7 @@ import pytest
 from mastermill.jobs.folder_load import LEDGER, QUARANTINE, load_folder, read_load_log
 from mastermill.jobs.recovery_drill import crash_before_publishing
 from mastermill.jobs.target_tables import read_target
+from mastermill.model.market import DEFAULT_MARKET, Market
 from mastermill.model.targets import MATERIAL, SALES_ORG, UNIT
 from mastermill.reports.load_log import run_summary
 from mastermill.sources.store import TableStore
@@ -107,6 +108,13 @@ def test_a_repaired_file_is_taken_only_on_request(spark, store, folder):
     assert tuples_of(retried, "filename", "status") == [("bad.json", "loaded")]
 
 
+def test_a_second_market_loads_the_same_files_into_the_same_store(spark, store, folder):
+    land(folder, "a.json", material("1"))
+    for country in ("IN", "LK"):
+        load_folder(spark, folder, store.root, MONDAY, Market(country, DEFAULT_MARKET.codes))
+    assert tuples_of(read_target(store.snapshot(), MATERIAL), "countrycode") == [("IN",), ("LK",)]
+
+
 def test_a_crash_leaves_written_tables_unpublished(spark, store, folder, tmp_path):
     land(folder, "a.json", material("1"))
     assert crash_before_publishing(spark, folder, store.root, MONDAY)

@@ -64,7 +64,7 @@ def test_a_streamed_folder_ends_like_the_batch_load(spark, odd_dir, tmp_path, mo
     )
 
     snapshot = store.snapshot()
-    assert snapshot.progress["follow_folder"] >= 2
+    assert snapshot.progress["follow_folder_IN"] >= 2
     for target, rows in tables.items():
         assert_same_rows(read_target(snapshot, target), rows)
     failed = [(o["filename"],) for o in outcomes if o["status"] in ("unreadable", "rejected")]
