@@ -31,12 +31,13 @@ def follow_links(links: DataFrame) -> DataFrame:
         return materialize(chains.where("ended").selectExpr("node", "target AS last", "hops"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, parent: str | None = None) -> DataFrame:
     """For undirected ``node`` – ``other`` edges, the smallest member of each node's component.
 
     Returns ``node`` and ``root`` for every node that is not its own root. This is the alternating
     large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). It needs only minima of neighbourhoods, never a list of them.
+    Beyond" (2014). It needs only minima of neighbourhoods, never a list of them. The result is
+    written under ``parent``, if that is given.
     """
     links = edges.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS root"
@@ -45,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(links.distinct(), scratch)
         while not _are_stars(links):
             links = materialize(_small_star(_large_star(links)), scratch)
-        return materialize(links)
+        return materialize(links, parent)
 
 
 def _jump(chains: DataFrame) -> DataFrame:
