@@ -7,13 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastermill.llm import bpe
+from mastermill.llm.extraction import extract_main_text
 from mastermill.llm.frames import WORD_PATTERN, checkpoint_table, join_salted
+from mastermill.llm.language import identify_language, train_language_model
+from mastermill.llm.near_duplicates import near_duplicate_classes
+from mastermill.llm.neighbours import nearest_neighbours
 from mastermill.llm.packing import pack_sequences
+from mastermill.llm.personal_data import replace_personal_data
+from mastermill.llm.quality import judge_quality
 from mastermill.llm.substrings import remove_repeated_passages
 from mastermill.llm.warc import payload_digest, read_warc, write_warc
 from mastermill.sources.scratch import temporary_folder
 from mastermill.sources.tables import table_path
 
+SURROGATE_KEY_SETTING = "spark.mastermill.surrogate.secret"
+# Lets trial runs be compared with each other. It is public, so real data needs the setting.
+TRIAL_KEY = "trial runs only"
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key from which this session derives surrogates."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and account for each page's payload.
@@ -70,11 +85,47 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = _read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings).neighbours
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the tokens of every document in training sequences of 512 to 8,192 tokens."""
     docs = _read(spark, data_dir, "documents")
     return pack_sequences(bpe.count_tokens(docs, bpe.Vocabulary.from_ranks()))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from two thirds of them."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, and where these now stand."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark)).withColumn("n_replaced", F.size("replaced"))
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page, and its length."""
+    texts = extract_main_text(_read(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text statistics of every document, and whether it is good enough to keep."""
+    return judge_quality(_read(spark, data_dir, "documents"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and which one of them stays."""
+    return near_duplicate_classes(_read(spark, data_dir, "documents"))
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
