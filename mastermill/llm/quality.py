@@ -34,7 +34,7 @@ _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LEVELS = "array(xxhash64(0, lang, 1, source), xxhash64(2, lang), 0L)"
 
 
-def judge_quality(docs: DataFrame, quantile: float = 0.9999, min_cohort: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, quantile: float = 0.999999, min_cohort: int = 50) -> DataFrame:
     """Measure every text, and reject it by two base rules or by its Mahalanobis distance.
 
     A text fails the base rules with under 50 words, or with over half of its words in repeated
@@ -53,7 +53,7 @@ def judge_quality(docs: DataFrame, quantile: float = 0.9999, min_cohort: int = 5
     return verdicts.select("key.doc_id", *_BASE, "base_failed", "kept", "distance")
 
 
-def drop_poor_quality(docs: DataFrame, quantile: float = 0.9999, min_cohort: int = 50) -> DataFrame:
+def drop_poor_quality(docs: DataFrame, quantile: float = 0.999999, min_cohort: int = 50) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, quantile, min_cohort).where("NOT kept").select("key")
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
