@@ -80,12 +80,16 @@ def parse(html: str) -> Node:
             tree.start(tag.lower(), attributes)
     tree.add_text(parts[-1])
     tree.end_run()
+    # Some pages wrap everything in a form, or in a box that is named after its sidebar.
+    for ancestor in min(tree.around_headlines, key=len, default=()):
+        ancestor.is_furniture = ancestor.tag not in ("form", "div")
     return tree.open[0]
 
 
 class _Builder:
     def __init__(self) -> None:
         self.open = [Node("body", "body")]
+        self.around_headlines: list[list[Node]] = []
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._skipped: list[str] = []
@@ -106,6 +110,8 @@ class _Builder:
             while (top := self.open[-1].tag) == "p" or top in HEADINGS or top in _ENDS.get(tag, ()):
                 self.open.pop()
             self.open[-1].children.append(element := _element(tag, attributes))
+            if tag in ("h1", "main"):
+                self.around_headlines.append([node for node in self.open if node.is_furniture])
             if len(self.open) < MAX_DEPTH:
                 self.open.append(element)
         elif tag in _BREAKS:
