@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from mastermill.llm.arrays import bounds_of, run_bounds, to_lists
@@ -44,7 +44,7 @@ def nearest_neighbours(
     a bucket. At most ``tuning_queries`` queries are answered by brute force, to find how many
     buckets must be probed for ``target_recall``; hard data thus costs time, not recall. Probes meet
     rows in shards of neighbouring buckets, where all candidates are scored exactly. Large shards
-    are cut into tiles, never capped.
+    are cut into tiles, never capped. A query that finds fewer than ``k`` rows probes further.
 
     Both inputs have ``vec_id`` and ``embedding``. The neighbours are ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``, in double precision; ties go to the smaller id. Rows with a null
@@ -73,12 +73,21 @@ def nearest_neighbours(
         shards = max(2 * count / tile_rows, spark.sparkContext.defaultParallelism / tables, 1)
         shard_bits = max(0, bits - math.ceil(math.log2(shards)))
         members = checkpoint_table(_route(rows, hashes, 1, shard_bits), scratch)
-        askers = checkpoint_table(_route(queries, hashes, probes, shard_bits), scratch)
-        askers, members = _tiles(askers, members, tile_rows)
-        matches = askers.cogroup(members).applyInArrow(
-            lambda left, right: _search_tile(left, right, hashes.dimensions, k), _MATCHES
-        )
-        return Search(checkpoint_table(_best(matches, k)), probes, recall)
+
+        def answer(asking: DataFrame, width: int) -> DataFrame:
+            askers = checkpoint_table(_route(asking, hashes, width, shard_bits), scratch)
+            matches = _tiles(askers, members, tile_rows).applyInArrow(
+                lambda left, right: _search_tile(left, right, hashes.dimensions, k), _MATCHES
+            )
+            found = checkpoint_table(_best(matches, k))
+            served = found.where(F.col("rank") == k).select("query_id")
+            short = asking.join(served.toDF("vec_id"), "vec_id", "left_anti")
+            if width == 1 << bits or short.isEmpty():
+                return found
+            wider = answer(short, min(8 * width, 1 << bits))
+            return found.join(served, "query_id", "left_semi").union(wider)
+
+        return Search(answer(queries, probes), probes, recall)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def _route(rows: DataFrame, hashes: CrossPolytope, probes: int, shard_bits: int)
     return use_all_cores(rows).mapInArrow(route, schema)
 
 
-def _tiles(askers: DataFrame, members: DataFrame, tile_rows: int) -> tuple[GroupedData, GroupedData]:
+def _tiles(askers: DataFrame, members: DataFrame, tile_rows: int) -> PandasCogroupedOps:
     """Group both sides by shard, cutting each into a grid with about ``tile_rows`` a side at most."""
 
     def cuts(side: DataFrame, axis: str) -> DataFrame:
@@ -163,7 +172,7 @@ def _tiles(askers: DataFrame, members: DataFrame, tile_rows: int) -> tuple[Group
             .groupBy("shard", "x", "y")
         )
 
-    return dealt(askers, "x", "y"), dealt(members, "y", "x")
+    return dealt(askers, "x", "y").cogroup(dealt(members, "y", "x"))
 
 
 def _search_tile(askers: pa.Table, members: pa.Table, dimensions: int, k: int) -> pa.Table:
