@@ -4,6 +4,7 @@ import bisect
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +78,22 @@ def best_fit(
     """Pack ``sizes``, largest first. Returns each one's bin and position, and each bin's capacity.
 
     An item goes where it leaves the least room, among open bins of all capacities. If it fits
-    nowhere, it opens the capacity with the least cost per token that is still there to fill it.
-    At the end every bin shrinks to the cheapest capacity that holds its contents.
+    nowhere, it opens the capacity with the least cost per token that can be expected in it: more
+    items of its size, and in the gap those small items that the open bins will not use up. At the
+    end every bin shrinks to the cheapest capacity that holds its contents.
     """
+    ascending = sizes[::-1]
+    tokens_below = [0, *accumulate(ascending)]
+
+    def expected_load(capacity: int, size: int) -> int:
+        gap = capacity % size
+        spare = tokens_below[bisect.bisect_right(ascending, gap)] - open_room
+        return min(capacity - gap + min(gap, max(spare, 0)), waiting)
+
     bins, positions, loads = [], [], []
     rooms: list[int] = []
     bins_with_room: dict[int, list[int]] = defaultdict(list)
-    waiting = sum(sizes)
+    waiting, open_room = tokens_below[-1], 0
     for size in sizes:
         at = bisect.bisect_left(rooms, size)
         if at < len(rooms):
@@ -92,13 +102,14 @@ def best_fit(
             if not bins_with_room[room]:
                 del rooms[at]
         else:
-            room = min((cost / min(n, waiting), n) for n, cost in costs.items() if n >= size)[1]
+            room = min((costs[n] / expected_load(n, size), n) for n in costs if n >= size)[1]
+            open_room += room
             chosen = len(loads)
             loads.append(0)
         bins.append(chosen)
         positions.append(loads[chosen])
         loads[chosen] += size
-        waiting -= size
+        waiting, open_room = waiting - size, open_room - size
         if room > size:
             if not bins_with_room[room - size]:
                 bisect.insort(rooms, room - size)
