@@ -49,7 +49,7 @@ def fit_mcd(
 ) -> DataFrame:
     """The robust ``center`` and ``precision`` (row by row) of the arrays ``x`` in each ``cohort``.
 
-    Starting from medians and quartiles, each step takes the half of a cohort that is nearest under
+    From a start made axis by axis, each step takes the half of a cohort that is nearest under
     its estimate and estimates anew from that half, until no determinant moves. ``floors`` are
     standard deviations added to the diagonal: they keep the matrix regular where most points agree
     exactly. Points need an ``id``, by which the ``hot`` cohorts are spread over tasks.
@@ -99,15 +99,23 @@ def _nearest_half(points: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _start(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Along each axis, the middle and width of the shortest interval that holds half a cohort."""
     axes = range(len(floors))
-    quartiles = (F.expr(f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000) AS q{i}") for i in axes)
-    scatter = (
-        f"pow((q{i}[2] - q{i}[0]) / {NORMAL_INTERQUARTILE_RANGE}, 2)" if i == j else "0D"
+    grid = ", ".join(f"{step / 20}D" for step in range(21))
+    quantiles = (F.expr(f"percentile_approx(x[{i}], array({grid}), 1000) AS q{i}") for i in axes)
+    halves = (
+        f"array_min(transform(sequence(0, 10), at -> "
+        f"struct(q{i}[at + 10] - q{i}[at] AS width, q{i}[at + 5] AS middle))) AS half{i}"
         for i in axes
-        for j in axes
     )
-    summaries = points.groupBy("cohort").agg(*quartiles).withColumn("last_log_det", F.lit(math.inf))
-    return _model(summaries, [f"q{i}[1]" for i in axes], list(scatter), floors)
+    scatter = [
+        f"pow(half{i}.width / {NORMAL_INTERQUARTILE_RANGE}, 2)" if i == j else "0D"
+        for i in axes
+        for j in axes
+    ]
+    summaries = points.groupBy("cohort").agg(*quantiles)
+    summaries = summaries.selectExpr("cohort", "double('inf') AS last_log_det", *halves)
+    return _model(summaries, [f"half{i}.middle" for i in axes], scatter, floors)
 
 
 def _estimate(moments: DataFrame, floors: Sequence[float], coverage: float) -> DataFrame:
