@@ -1,6 +1,6 @@
 """Moving between Arrow batches and flat numpy arrays inside tasks.
 
-Ragged data is held as flat ``values`` and ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i+1]]``.
+Ragged data is flat ``values`` and ``bounds``: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
 from collections.abc import Iterable, Iterator

@@ -141,7 +141,9 @@ def _valid_text(column: str) -> Column:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return use_all_cores(docs).select(F.col("doc_id").cast("long"), _valid_text("text").alias("text"))
+    return use_all_cores(docs).select(
+        F.col("doc_id").cast("long"), _valid_text("text").alias("text")
+    )
 
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:

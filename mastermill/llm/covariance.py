@@ -29,7 +29,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 400.0
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        low, high = (
+            (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        )
     return high
 
 
@@ -130,7 +132,9 @@ def _estimate(moments: DataFrame, floors: Sequence[float], coverage: float) -> D
     return _model(moments, [f"s{i} / n" for i in axes], scatter, floors)
 
 
-def _model(rows: DataFrame, center: list[str], scatter: list[str], floors: Sequence[float]) -> DataFrame:
+def _model(
+    rows: DataFrame, center: list[str], scatter: list[str], floors: Sequence[float]
+) -> DataFrame:
     """Add the floors to ``scatter`` and invert it in place by Gauss-Jordan elimination."""
     size = len(floors)
     ridge = {i * (size + 1): floor**2 for i, floor in enumerate(floors)}
@@ -145,7 +149,8 @@ def _model(rows: DataFrame, center: list[str], scatter: list[str], floors: Seque
                     WHEN {row} = k AND {column} = k THEN 1 / cell
                     WHEN {row} = k THEN cell / {pivot}
                     WHEN {column} = k THEN -cell / {pivot}
-                    ELSE cell - state.m[{row} * {size} + k] * state.m[k * {size} + {column}] / {pivot}
+                    ELSE cell
+                        - state.m[{row} * {size} + k] * state.m[k * {size} + {column}] / {pivot}
                 END),
                 'log_det', state.log_det + ln({pivot})
             )

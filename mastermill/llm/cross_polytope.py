@@ -36,7 +36,7 @@ class CrossPolytope:
         return self.probes(vectors, 1)[..., 0]
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector and table, the ``count`` buckets likeliest to hold neighbours, best first."""
+        """Per vector and table, the ``count`` buckets likeliest to hold neighbours, best first."""
         step = max(1, CELLS_AT_ONCE // (self.tables * count * 2 * self._padded))
         parts = (vectors[start : start + step] for start in range(0, len(vectors), step))
         return np.concatenate([self._best_buckets(part, count) for part in parts])
@@ -53,7 +53,9 @@ class CrossPolytope:
         for closeness in self._closeness(vectors):
             axes = closeness.shape[-1]
             merits = (merits[..., None] + closeness[..., None, :]).reshape(shape)
-            best = merits.argmax(-1, keepdims=True) if count == 1 else np.argsort(-merits, kind="stable")[..., :count]
+            best = merits.argmax(-1, keepdims=True) if count == 1 else np.argsort(
+                -merits, kind="stable"
+            )[..., :count]
             buckets = np.take_along_axis(buckets, best // axes, -1) * axes + best % axes
             merits = np.take_along_axis(merits, best, -1)
         return buckets
@@ -66,7 +68,9 @@ class CrossPolytope:
         random, full_bits = np.random.default_rng(self.seed), self._padded.bit_length()
         for bits_left in range(self.bits, 0, -full_bits):
             rotated = units
-            for signs in random.choice(np.float32([-1, 1]), (ROTATION_ROUNDS, self.tables, self._padded)):
+            for signs in random.choice(
+                np.float32([-1, 1]), (ROTATION_ROUNDS, self.tables, self._padded)
+            ):
                 rotated = hadamard(rotated * signs)
             axes = rotated[..., : 1 << (min(bits_left, full_bits) - 1)]
             yield np.concatenate([axes, -axes], axis=-1)

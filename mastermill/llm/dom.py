@@ -101,7 +101,9 @@ class _Builder:
 
     def end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
-            self.open[-1].children.append(Node(TEXT, TEXT, False, text, min(self._link_chars, len(text))))
+            self.open[-1].children.append(
+                Node(TEXT, TEXT, False, text, min(self._link_chars, len(text)))
+            )
         self._run, self._link_chars, self._skipped = [], 0, []
 
     def start(self, tag: str, attributes: str) -> None:

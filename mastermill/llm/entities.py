@@ -14,9 +14,10 @@ FEMALE, MALE = "female", "male"
 # Common given names by gender. A caller with a fuller list passes that instead.
 GIVEN_NAMES = {
     FEMALE: """Alice Ana Anna Barbara Camille Carmen Chloé Claire Elena Elizabeth Emily Emma Hannah
-        Isabel Jane Jennifer Jessica Julia Katrin Laura Linda Lisa Lucía Maria María Marie Mary Olivia
-        Patricia Petra Sabine Sarah Sofia Sophie Susan Ursula
-        Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна Άννα Ελένη Κατερίνα Μαρία Σοφία""".split(),
+        Isabel Jane Jennifer Jessica Julia Katrin Laura Linda Lisa Lucía Maria María Marie Mary
+        Olivia Patricia Petra Sabine Sarah Sofia Sophie Susan Ursula
+        Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна
+        Άννα Ελένη Κατερίνα Μαρία Σοφία""".split(),
     MALE: """Andreas Antonio Bob Carlos Charles Daniel David Diego François George Jacques James
         Javier John José Joseph Juan Jürgen Klaus Luis Lukas Matthew Michael Miguel Nicolas Paul
         Peter Pierre Richard Robert Stefan Thomas William Wolfgang
@@ -36,19 +37,39 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Kind, a cheap cue without which it cannot occur, and the pattern. Earlier rows win overlaps.
 _DETECTORS = (
     ("email", "@", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+(?=\p{L}{2})"),
-    ("secret", rf"""{_SECRET_NAME}["']?\s*[:=]""",
-     rf"""{_SECRET_NAME}["']?\s*[:=]\s*(?:["']\K[^\s"']{{6,}}|\K(?=\S*[0-9])[\w+/=!@#$%^&*-]{{8,}})"""),
-    ("secret", _KEY_PREFIX, rf"\b{_KEY_PREFIX}\K(?=[\w-]*[0-9A-Z])[0-9A-Za-z_-]{{16,}}(?:\.[\w-]{{8,}})*"),
+    (
+        "secret",
+        rf"""{_SECRET_NAME}["']?\s*[:=]""",
+        rf"""{_SECRET_NAME}["']?\s*[:=]\s*"""
+        r"""(?:["']\K[^\s"']{6,}|\K(?=\S*[0-9])[\w+/=!@#$%^&*-]{8,})""",
+    ),
+    (
+        "secret",
+        _KEY_PREFIX,
+        rf"\b{_KEY_PREFIX}\K(?=[\w-]*[0-9A-Z])[0-9A-Za-z_-]{{16,}}(?:\.[\w-]{{8,}})*",
+    ),
     ("secret", "PRIVATE KEY-----", r"BEGIN [A-Z ]*PRIVATE KEY-----\s*\K[0-9A-Za-z+/=\s]{16,}"),
     ("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
     ("ipv4", r"[0-9]\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])"),
-    ("ipv6", "[0-9A-Fa-f]:[0-9A-Fa-f]*:", r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])"),
+    (
+        "ipv6",
+        "[0-9A-Fa-f]:[0-9A-Fa-f]*:",
+        r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])",
+    ),
     ("ssn", "[0-9]-[0-9]{2}-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     ("phone", "[0-9]{3}[ .-][0-9]{4}",
      r"(?<!\w)(?:\([0-9]{3}\)[ -]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w|-[0-9])"),
-    ("phone", r"\+[0-9]", r"(?<!\w)\+(?:[17]|[0-9]{2})[ .-]?\K\(?[0-9](?:\)?[ .-]?[0-9]){6,12}(?!\w)"),
-    ("card", "[0-9]{4}[ -]?[0-9]{4}",
-     r"(?<!\w|[0-9]\.)(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?!\w)"),
+    (
+        "phone",
+        r"\+[0-9]",
+        r"(?<!\w)\+(?:[17]|[0-9]{2})[ .-]?\K\(?[0-9](?:\)?[ .-]?[0-9]){6,12}(?!\w)",
+    ),
+    (
+        "card",
+        "[0-9]{4}[ -]?[0-9]{4}",
+        r"(?<!\w|[0-9]\.)(?:[0-9]{13,19}"
+        r"|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?!\w)",
+    ),
     ("phone", "[0-9]{3}-[0-9]{4}", r"(?<=\([0-9]{3}\)\W{1,8})[0-9]{3}-[0-9]{4}(?![\w-])"),
     ("phone", "0[1-9][ .][0-9]{2}", r"(?<![\w.])0[1-9]([ .])[0-9]{2}(?:\1[0-9]{2}){3}(?!\w)"),
 )
@@ -101,7 +122,9 @@ class Detector:
         suspects = texts.take(rows)
         cued = np.array([_matches(suspects, cue) for cue in self._cues]).T
         found = map(self._find, suspects.to_pylist(), cued)
-        return {row: mentions for row, mentions in zip(rows.tolist(), found, strict=True) if mentions}
+        return {
+            row: mentions for row, mentions in zip(rows.tolist(), found, strict=True) if mentions
+        }
 
     def _find(self, text: str, cued: np.ndarray) -> list[Mention]:
         candidates = [

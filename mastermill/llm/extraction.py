@@ -48,13 +48,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = checkpoint_table(induce_wrappers(pages)) if wrappers is None else wrappers
     hot = hot_keys(wrappers, "host")
-    paired = join_salted(_with_hosts(pages), wrappers.select("host", "wrapper"), "host", "page_id", hot, "left")
+    paired = join_salted(
+        _with_hosts(pages), wrappers.select("host", "wrapper"), "host", "page_id", hot, "left"
+    )
     return paired.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
     return use_all_cores(pages).selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", f"{_HOST} AS host", "make_valid_utf8(coalesce(html, '')) AS html"
+        "bigint(page_id) AS page_id",
+        "string(url) AS url",
+        f"{_HOST} AS host",
+        "make_valid_utf8(coalesce(html, '')) AS html",
     )
 
 
@@ -104,5 +109,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored = batch["wrapper"].to_pylist()
         wrappers = {text: Slot.loads(text) for text in set(stored) - {None}}
         pages = (outline(parse(html), with_texts=True) for html in batch["html"].to_pylist())
-        texts = [main_text(page, wrappers.get(text, page)) for page, text in zip(pages, stored, strict=True)]
+        texts = [
+            main_text(page, wrappers.get(text, page))
+            for page, text in zip(pages, stored, strict=True)
+        ]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))

@@ -28,7 +28,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """IDF and weights (languages by hashed n-grams); at most 1 MB per language, whatever the corpus."""
+    """IDF and weights by hashed n-gram: 1 MB per language, whatever the size of the corpus."""
 
     languages: list[str]
     idf: np.ndarray
@@ -46,7 +46,9 @@ def train_language_model(
     fifth of the sample is kept back to choose the temperature that calibrates the probabilities.
     More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
     """
-    labelled = labelled.where("lang IS NOT NULL").selectExpr("make_valid_utf8(text) AS text", "string(lang) AS lang")
+    labelled = labelled.where("lang IS NOT NULL").selectExpr(
+        "make_valid_utf8(text) AS text", "string(lang) AS lang"
+    )
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -57,11 +59,17 @@ def train_language_model(
         for batch in small_batches(batches, "text", BATCH_BYTES):
             grams = _ngrams(batch["text"])
             vectors = [to_lists(x, grams.bounds) for x in (grams.features, _tf_idf(grams, idf))]
-            yield pa.record_batch([batch["draw"], batch["lang"], *vectors], ["draw", "lang", "features", "values"])
+            yield pa.record_batch(
+                [batch["draw"], batch["lang"], *vectors], ["draw", "lang", "features", "values"]
+            )
 
     sample = _sample(labelled, sizes, max_examples)
     schema = "draw double, lang string, features array<int>, values array<float>"
-    vectors = sample.mapInArrow(vectorize, schema).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    vectors = (
+        sample.mapInArrow(vectorize, schema)
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("draw", "ascending")])
+    )
     return _fit(vectors, idf, optimizer or Ftrl())
 
 
@@ -78,9 +86,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = pa.array([UNDETERMINED, *model.languages])
         for batch in small_batches(batches, "text", BATCH_BYTES):
             choices, scores = _predict(batch["text"], model)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(choices), "score": scores})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "lang_pred": names.take(choices), "score": scores}
+            )
 
-    texts = use_all_cores(docs).selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    texts = use_all_cores(docs).selectExpr(
+        "bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text"
+    )
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -99,7 +111,9 @@ def _ngrams(texts: pa.Array) -> _Ngrams:
     bounds = bounds_of([len(text) for text in padded])
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
     occurrences = np.bincount(points)
-    folded, is_letter = np.full(len(occurrences), _BLANK, np.uint32), np.zeros(len(occurrences), bool)
+    folded, is_letter = (
+        np.full(len(occurrences), _BLANK, np.uint32), np.zeros(len(occurrences), bool)
+    )
     for point in np.flatnonzero(occurrences).tolist():
         if (kind := unicodedata.category(chr(point))[0]) in "LM":
             folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
@@ -133,7 +147,7 @@ def _tf_idf(grams: _Ngrams, idf: np.ndarray) -> np.ndarray:
 
 
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """Smoothed IDF by feature; 0 for those never seen. Every text has feature 0, which counts them."""
+    """Smoothed IDF by feature, 0 if never seen. Every text has feature 0, which so counts them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(_FEATURES, np.int64)
@@ -153,7 +167,9 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
     """Distinct texts by ``draw``, a random rank within their language, the lowest ranks first."""
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    draw = F.expr("pmod(xxhash64(text), 1099511627776) / 1099511627776") * size.cast("map<string, long>")[F.col("lang")]
+    draw = F.expr(
+        "pmod(xxhash64(text), 1099511627776) / 1099511627776"
+    ) * size.cast("map<string, long>")[F.col("lang")]
     room, share = max_examples, max_examples
     for left, n in zip(range(len(sizes), 0, -1), sorted(sizes.values()), strict=True):
         share = room / left
@@ -166,10 +182,16 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> Da
 def _fit(vectors: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> LanguageModel:
     """Fit on ``vectors`` sorted by language; the first of every language is always trained on."""
     languages, labels = np.unique(vectors["lang"].to_numpy(), return_inverse=True)
-    features, values = ([row.values.to_numpy() for row in vectors[c]] for c in ("features", "values"))
+    features, values = (
+        [row.values.to_numpy() for row in vectors[c]] for c in ("features", "values")
+    )
     examples = list(zip(features, values, labels, strict=True))
-    kept_back = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % CALIBRATION_EVERY == 0
-    weights = optimizer.fit([examples[i] for i in np.flatnonzero(~kept_back)], _FEATURES, len(languages))
+    kept_back = (
+        (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % CALIBRATION_EVERY == 0
+    )
+    weights = optimizer.fit(
+        [examples[i] for i in np.flatnonzero(~kept_back)], _FEATURES, len(languages)
+    )
     logits = [values[i] @ weights[features[i]] for i in np.flatnonzero(kept_back)]
     temperature = fit_temperature(np.array(logits), labels[kept_back]) if logits else 1.0
     return LanguageModel(languages.tolist(), idf, np.ascontiguousarray(weights.T), temperature)
@@ -181,6 +203,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndar
         return np.zeros(len(texts), np.int64), np.zeros(len(texts))
     grams = _ngrams(texts)
     values, features = _tf_idf(grams, model.idf), grams.features.astype(np.intp)
-    logits = [np.add.reduceat(row.take(features) * values, grams.bounds[:-1]) for row in model.weights]
+    logits = [
+        np.add.reduceat(row.take(features) * values, grams.bounds[:-1]) for row in model.weights
+    ]
     chances = softmax(np.array(logits, float).T / model.temperature)
     return (chances.argmax(axis=1) + 1) * grams.has_letter, chances.max(axis=1) * grams.has_letter

@@ -59,7 +59,9 @@ def near_duplicate_classes(
     return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_classes`` keeps, repeated rows once."""
     classes = _classify(docs, threshold, shingle_words, Sampler(), None)
     keepers = classes.where("doc_id <=> class_id").select(F.struct("doc_id", "node").alias("key"))
@@ -68,7 +70,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
 
 def _identity() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.sha2("text", 256).substr(1, 32).alias("node")]
+    return [
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.sha2("text", 256).substr(1, 32).alias("node"),
+    ]
 
 
 def _classify(
@@ -88,10 +93,14 @@ def _classify(
         roots = _link(sets, threshold - ROUNDING, scratch)
 
         with_text = members.where("node IS NOT NULL")
-        by_node = with_text.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+        by_node = with_text.groupBy("node").agg(
+            F.min("doc_id").alias("first"), F.count("*").alias("count")
+        )
         nodes = by_node.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         nodes = checkpoint_table(nodes, scratch)
-        by_root = nodes.groupBy("root").agg(F.min("first").alias("class_id"), F.count("*").alias("count"))
+        by_root = nodes.groupBy("root").agg(
+            F.min("first").alias("class_id"), F.count("*").alias("count")
+        )
         named = join_salted(nodes, by_root.drop("count"), "root", "node", hot_keys(by_root, "root"))
         classes = join_salted(with_text, named, "node", "doc_id", hot_keys(nodes, "node"))
         alone = members.where("node IS NULL").selectExpr("doc_id", "node", "doc_id AS class_id")
@@ -188,7 +197,15 @@ def _link(sets: DataFrame, threshold: float, scratch: str) -> DataFrame:
     placed = (
         entries.join(spokes.withColumnRenamed("other", "hub"), ["node", "hub"], "left")
         .join(roots, "node", "left")
-        .selectExpr("bucket", "count", "node", "weight", "shared", "coalesce(root, node) AS root", "1 - coalesce(similarity, 1) AS from_hub")
+        .selectExpr(
+            "bucket",
+            "count",
+            "node",
+            "weight",
+            "shared",
+            "coalesce(root, node) AS root",
+            "1 - coalesce(similarity, 1) AS from_hub",
+        )
     )
     rest = checkpoint_table(_open_pairs(checkpoint_table(placed, scratch), threshold), scratch)
     if rest.isEmpty():
@@ -211,7 +228,9 @@ def _open_pairs(entries: DataFrame, threshold: float) -> DataFrame:
         .agg(F.expr("max(struct(count, root)) AS main"), F.sum("count").alias("count"))
         .where("main.count < count")
     )
-    mixed = join_salted(entries, largest.drop("count"), "bucket", "node", hot_keys(largest, "bucket"))
+    mixed = join_salted(
+        entries, largest.drop("count"), "bucket", "node", hot_keys(largest, "bucket")
+    )
     mixed = mixed.selectExpr(
         "bucket",
         "struct(node, root, weight, shared, from_hub, root = main.root AS is_main) AS member",
@@ -219,15 +238,23 @@ def _open_pairs(entries: DataFrame, threshold: float) -> DataFrame:
         f"int(ceil(count / {TILE_ROWS})) AS down",
     )
     outsiders = mixed.where("NOT member.is_main").selectExpr(
-        "bucket", "member AS a", "pmod(hash(member.node), across) AS x", "explode(sequence(0, down - 1)) AS y"
+        "bucket",
+        "member AS a",
+        "pmod(hash(member.node), across) AS x",
+        "explode(sequence(0, down - 1)) AS y",
     )
     everyone = mixed.selectExpr(
-        "bucket", "member AS b", "explode(sequence(0, across - 1)) AS x", "pmod(hash(member.node), down) AS y"
+        "bucket",
+        "member AS b",
+        "explode(sequence(0, across - 1)) AS x",
+        "pmod(hash(member.node), down) AS y",
     )
     return (
         outsiders.join(everyone, ["bucket", "x", "y"])
         .where("a.root != b.root AND (b.is_main OR a.node < b.node)")
-        .where(f"least(a.shared, b.shared) * {1 + threshold} >= (a.weight + b.weight) * {threshold}")
+        .where(
+            f"least(a.shared, b.shared) * {1 + threshold} >= (a.weight + b.weight) * {threshold}"
+        )
         .where(f"abs(a.from_hub - b.from_hub) <= {1 - threshold}")
         .selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other")
         .distinct()
@@ -249,5 +276,7 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         attach(attach(pairs, "other", "node"), "node", "other")
         .withColumn("common", overlaps("node_set.shingles", "other_set.shingles"))
-        .selectExpr("node", "other", "common / (node_set.weight + other_set.weight - common) AS similarity")
+        .selectExpr(
+            "node", "other", "common / (node_set.weight + other_set.weight - common) AS similarity"
+        )
     )

@@ -100,7 +100,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _best(matches: DataFrame, k: int) -> DataFrame:
     """The first ``k`` distinct matches of each query. Spark trims each list before the shuffle."""
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = matches.select("query_id", F.dense_rank().over(nearest).alias("rank"), *matches.columns[1:])
+    ranked = matches.select(
+        "query_id", F.dense_rank().over(nearest).alias("rank"), *matches.columns[1:]
+    )
     return ranked.where(F.col("rank") <= k).distinct()
 
 
@@ -114,7 +116,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
 def _tune(
     sample: pa.Table, rows: DataFrame, hashes: CrossPolytope, k: int, target: float
 ) -> tuple[int, float]:
-    """The fewest probes that reach ``target`` of the true neighbours of ``sample``, and the recall."""
+    """The fewest probes that find ``target`` of the sample's true neighbours, and the recall."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _Shortlists(sample, hashes.dimensions, k)
@@ -124,7 +126,11 @@ def _tune(
         yield from best.matches().to_batches()
 
     # There are at most k true neighbours for each of the tuning queries.
-    truth = F.broadcast(_best(rows.mapInArrow(brute_force, _MATCHES), k)).join(rows, "vec_id").toArrow()
+    truth = (
+        F.broadcast(_best(rows.mapInArrow(brute_force, _MATCHES), k))
+        .join(rows, "vec_id")
+        .toArrow()
+    )
     if not len(truth):
         return 1, 1.0
     homes = hashes.buckets(_matrix(truth, hashes.dimensions))
@@ -134,7 +140,9 @@ def _tune(
         count = min(4 * count, 1 << hashes.bits)
         needed = np.empty(len(truth), np.int64)
         for asker in np.unique(askers):
-            hits = (hashes.probes(vectors[[asker]], count) == homes[askers == asker, :, None]).any(axis=1)
+            hits = (
+                hashes.probes(vectors[[asker]], count) == homes[askers == asker, :, None]
+            ).any(axis=1)
             needed[askers == asker] = np.where(hits.any(axis=1), hits.argmax(axis=1), count) + 1
         probes = int(np.quantile(needed, target, method="inverted_cdf"))
         if probes <= count:
@@ -146,11 +154,17 @@ def _route(rows: DataFrame, hashes: CrossPolytope, probes: int, shard_bits: int)
     step = max(1, CELLS_AT_ONCE // (hashes.tables * probes * hashes.dimensions))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
-            buckets = np.sort(hashes.probes(_matrix(batch, hashes.dimensions), probes)).reshape(len(batch), -1)
+        for batch in (
+            whole[at : at + step] for whole in batches for at in range(0, len(whole), step)
+        ):
+            buckets = np.sort(
+                hashes.probes(_matrix(batch, hashes.dimensions), probes)
+            ).reshape(len(batch), -1)
             owners, firsts = np.nonzero(np.diff(buckets >> shard_bits, prepend=-1))
             bounds = np.append(owners * buckets.shape[1] + firsts, buckets.size)
-            routed = batch.take(owners).append_column("shard", pa.array(buckets[owners, firsts] >> shard_bits))
+            routed = batch.take(owners).append_column(
+                "shard", pa.array(buckets[owners, firsts] >> shard_bits)
+            )
             yield routed.append_column("buckets", to_lists(buckets.ravel(), bounds))
 
     schema = f"{rows.schema.toDDL()}, shard long, buckets array<long>"
@@ -158,17 +172,23 @@ def _route(rows: DataFrame, hashes: CrossPolytope, probes: int, shard_bits: int)
 
 
 def _tiles(askers: DataFrame, members: DataFrame, tile_rows: int) -> PandasCogroupedOps:
-    """Group both sides by shard, cutting each into a grid with about ``tile_rows`` a side at most."""
+    """Group both sides by shard, cut into a grid with at most about ``tile_rows`` a side."""
 
     def cuts(side: DataFrame, axis: str) -> DataFrame:
-        return side.groupBy("shard").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {axis}_cuts"))
+        return side.groupBy("shard").agg(
+            F.expr(f"int(ceil(count(*) / {tile_rows})) AS {axis}_cuts")
+        )
 
     grid = cuts(askers, "x").join(cuts(members, "y"), "shard")
 
     def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
             join_salted(side, grid, "shard", "vec_id")
-            .selectExpr(*side.columns, f"pmod(hash(vec_id), {own}_cuts) AS {own}", f"explode(sequence(0, {other}_cuts - 1)) AS {other}")
+            .selectExpr(
+                *side.columns,
+                f"pmod(hash(vec_id), {own}_cuts) AS {own}",
+                f"explode(sequence(0, {other}_cuts - 1)) AS {other}",
+            )
             .groupBy("shard", "x", "y")
         )
 

@@ -46,7 +46,9 @@ def replace_personal_data(
     def with_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if found := detector.find_all(batch["text"]):
-                yield batch.take(list(found)).append_column("mentions", pa.array(found.values(), _MENTIONS))
+                yield batch.take(list(found)).append_column(
+                    "mentions", pa.array(found.values(), _MENTIONS)
+                )
 
     @F.arrow_udf("boolean")
     def is_clean(texts: pa.Array) -> pa.Array:
@@ -55,11 +57,15 @@ def replace_personal_data(
 
     @F.arrow_udf(from_arrow_type(_REWRITTEN))
     def rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
-        return pa.array([_rewrite(t.as_py(), e.as_py()) for t, e in zip(texts, edits, strict=True)], _REWRITTEN)
+        return pa.array(
+            [_rewrite(t.as_py(), e.as_py()) for t, e in zip(texts, edits, strict=True)], _REWRITTEN
+        )
 
     with temporary_folder(docs.sparkSession) as scratch:
         schema = rows.withColumn("mentions", F.lit(None).cast(from_arrow_type(_MENTIONS))).schema
-        flagged = rows.mapInArrow(with_mentions, schema).withColumn("row", F.monotonically_increasing_id())
+        flagged = rows.mapInArrow(with_mentions, schema).withColumn(
+            "row", F.monotonically_increasing_id()
+        )
         flagged = checkpoint_table(flagged, scratch)
         mentions = flagged.selectExpr("row", "inline(mentions)").selectExpr(
             "row", "start", "stop", "struct(kind, value) AS entity"
@@ -74,7 +80,9 @@ def replace_personal_data(
         changed = checkpoint_table(changed.select("new.*", "rest"))
 
     unchanged = rows.where(is_clean("text")).withColumn("replaced", F.array())
-    return bring_back(changed.unionByName(unchanged), text=F.col("text"), replaced=F.col("replaced"))
+    return bring_back(
+        changed.unionByName(unchanged), text=F.col("text"), replaced=F.col("replaced")
+    )
 
 
 def assign_surrogates(entities: DataFrame, surrogates: Surrogates, scratch: str) -> DataFrame:
@@ -94,8 +102,14 @@ def assign_surrogates(entities: DataFrame, surrogates: Surrogates, scratch: str)
     taken = waiting.where(~F.col("entity.value").isin(listed)).selectExpr("entity AS surrogate")
     for attempt in count():
         value = propose("entity.kind", "entity.value", F.lit(attempt)).alias("value")
-        proposals = checkpoint_table(waiting.withColumn("surrogate", F.struct("entity.kind", value)), scratch)
-        winners = proposals.where("surrogate != entity").groupBy("surrogate").agg(F.min("entity").alias("entity"))
+        proposals = checkpoint_table(
+            waiting.withColumn("surrogate", F.struct("entity.kind", value)), scratch
+        )
+        winners = (
+            proposals.where("surrogate != entity")
+            .groupBy("surrogate")
+            .agg(F.min("entity").alias("entity"))
+        )
         settled.append(checkpoint_table(winners.join(taken, "surrogate", "left_anti"), scratch))
         waiting = proposals.join(settled[-1], "entity", "left_anti").select("entity")
         taken = taken.union(settled[-1].select("surrogate"))

@@ -53,7 +53,9 @@ def judge_quality(docs: DataFrame, quantile: float = 0.999999, min_cohort: int =
     return verdicts.select("key.doc_id", *_BASE, "base_failed", "kept", "distance")
 
 
-def drop_poor_quality(docs: DataFrame, quantile: float = 0.999999, min_cohort: int = 50) -> DataFrame:
+def drop_poor_quality(
+    docs: DataFrame, quantile: float = 0.999999, min_cohort: int = 50
+) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, quantile, min_cohort).where("NOT kept").select("key")
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
@@ -85,7 +87,8 @@ def _statistics(docs: DataFrame) -> DataFrame:
     )
     repeated = """filter(windows, (window, i) ->
         window.gram = get(windows, i - 1).gram OR window.gram = get(windows, i + 1).gram)"""
-    covered = f"flatten(transform({repeated}, window -> array(window.at, window.at + 1, window.at + 2)))"
+    covered = f"flatten(transform({repeated}.at, at -> array(at, at + 1, at + 2)))"
+    repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return windows.selectExpr(
         "key",
         "levels",
@@ -97,10 +100,7 @@ def _statistics(docs: DataFrame) -> DataFrame:
         "size(lines) AS n_lines",
         r"regexp_count(text, r'\p{Lu}') AS n_capitals",
         r"regexp_count(text, r'[^\p{L}\p{M}\x20\x09-\x0D]') AS n_non_letters",
-    ).selectExpr(
-        "*",
-        f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed",
-    )
+    ).selectExpr("*", f"n_words < {MIN_WORDS} OR {repetitive} AS base_failed")
 
 
 def _verdicts(docs: DataFrame, quantile: float, min_cohort: int) -> DataFrame:
@@ -114,7 +114,9 @@ def _verdicts(docs: DataFrame, quantile: float, min_cohort: int) -> DataFrame:
         passed = checkpoint_table(passed, scratch)
 
         sizes = groups.selectExpr("explode(feeds) AS cohort", "count").groupBy("cohort")
-        hot = checkpoint_table(hot_keys(sizes.agg(F.sum("count").alias("count")), "cohort"), scratch)
+        hot = checkpoint_table(
+            hot_keys(sizes.agg(F.sum("count").alias("count")), "cohort"), scratch
+        )
         points = passed.selectExpr("id", "x", "explode(feeds) AS cohort")
         models = fit_mcd(points, list(FEATURES.values()), hot, scratch)
         distance = F.when(F.col("is_judged"), F.sqrt(squared_distance(len(FEATURES))))
@@ -123,11 +125,13 @@ def _verdicts(docs: DataFrame, quantile: float, min_cohort: int) -> DataFrame:
         limit = chi_square_quantile(quantile, len(FEATURES)) ** 0.5
         everything = judged.unionByName(statistics.where("base_failed"), allowMissingColumns=True)
         kept = f"NOT base_failed AND coalesce(distance <= {limit}, true) AS kept"
-        return checkpoint_table(everything.selectExpr("key", *_BASE, "base_failed", kept, "distance"))
+        return checkpoint_table(
+            everything.selectExpr("key", *_BASE, "base_failed", kept, "distance")
+        )
 
 
 def _cohorts(passed: DataFrame, min_cohort: int) -> DataFrame:
-    """Per ``group``: the narrowest ``cohort`` large enough to judge it, and those that it ``feeds``."""
+    """Per ``group``, the narrowest ``cohort`` that can judge it, and those that it ``feeds``."""
     members = passed.groupBy("group", "levels").count()
     members = members.selectExpr("group", "count", "posexplode(levels) AS (level, cohort)")
     sizes = members.groupBy("cohort").agg(F.expr(f"sum(count) >= {min_cohort} AS is_judged"))
@@ -138,4 +142,6 @@ def _cohorts(passed: DataFrame, min_cohort: int) -> DataFrame:
         .agg(F.expr("min_by(cohort, level) AS cohort"), F.expr("max(is_judged) AS is_judged"))
     )
     in_use = join_salted(members, chosen.select("cohort").distinct(), "cohort", "group")
-    return chosen.join(in_use.groupBy("group").agg(F.collect_list("cohort").alias("feeds")), "group")
+    return chosen.join(
+        in_use.groupBy("group").agg(F.collect_list("cohort").alias("feeds")), "group"
+    )

@@ -80,8 +80,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated passages of 35 words or more: words lost, and a checksum of those kept."""
     kept = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), " ")
-    return remove_repeated_passages(_read(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256")
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256"),
     )
 
 
@@ -102,13 +106,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
     model = train_language_model(docs.where(~held_out))
-    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, and where these now stand."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, surrogate_key(spark)).withColumn("n_replaced", F.size("replaced"))
+    return replace_personal_data(docs, surrogate_key(spark)).withColumn(
+        "n_replaced", F.size("replaced")
+    )
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def remove_repeated_passages(
     is a document, whatever its ``doc_id``, so repeated rows erase each other. No rows give no rows.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = blocks or Blocks.covering(text_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    blocks = (
+        blocks or Blocks.covering(text_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    )
     passes = _Passes(window, depth, width or text_bytes, blocks)
 
     # All three passes read the one shuffle that deals documents to blocks.
@@ -155,7 +157,9 @@ def _without(words: Words, removed: np.ndarray) -> tuple[pa.Array, pa.Array]:
     owners = texts[firsts]
 
     next_word = np.append(words.starts, len(words.data))[stops]
-    byte_starts, byte_stops = words.starts[firsts], np.minimum(next_word, words.byte_bounds[owners + 1])
+    byte_starts, byte_stops = (
+        words.starts[firsts], np.minimum(next_word, words.byte_bounds[owners + 1])
+    )
     span_bounds = np.searchsorted(firsts, words.bounds)
     kept_bounds = words.byte_bounds - bounds_of(byte_stops - byte_starts)[span_bounds]
     kept = words.data[~_covered(len(words.data), byte_starts, byte_stops)]

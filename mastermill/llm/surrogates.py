@@ -40,7 +40,10 @@ class Surrogates:
         if kind == "ipv4":
             return _ipv4(value, growth, chance)
         if kind == "ipv6":
-            groups = (group and f"{chance.randrange(1, 16 ** min(4, len(group) + growth)):x}" for group in value.split(":"))
+            groups = (
+                group and f"{chance.randrange(1, 16 ** min(4, len(group) + growth)):x}"
+                for group in value.split(":")
+            )
             return str(ipaddress.IPv6Address(":".join(groups)))
         for digits in _HEX_DIGITS if kind == "secret" and not value.isdigit() else ():
             if set(value) <= set(digits):
@@ -50,7 +53,8 @@ class Surrogates:
             body = value[0] + scrambled[1:-1]
             return f"{body}{(luhn_remainder(value) - luhn_remainder(body + '0')) % 10}"
         if kind == "iban":
-            return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{scrambled[4:]}'):02d}{scrambled[4:]}"
+            country, account = value[:2], scrambled[4:]
+            return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
         if kind in ("phone", "ssn"):
             return ("0" if value[0] == "0" else chance.choice("2345678")) + scrambled[1:]
         return scrambled
@@ -98,7 +102,9 @@ def _like(sign: str, chance: random.Random) -> str:
             return chance.choice(alphabet)
     block = map(chr, range(ord(sign) & ~0x7F, (ord(sign) | 0x7F) + 1))
     kind = (unicodedata.category(sign), _script(sign))
-    return chance.choice([peer for peer in block if (unicodedata.category(peer), _script(peer)) == kind])
+    return chance.choice(
+        [peer for peer in block if (unicodedata.category(peer), _script(peer)) == kind]
+    )
 
 
 def _ipv4(address: str, growth: int, chance: random.Random) -> str:
@@ -106,4 +112,7 @@ def _ipv4(address: str, growth: int, chance: random.Random) -> str:
     if growth > ATTEMPTS_IN_FORMAT:
         return str(ipaddress.IPv6Address(chance.getrandbits(128)))
     by_length = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-    return ".".join(str(chance.choice(range(1, 255) if growth else by_length[len(octet)])) for octet in address.split("."))
+    return ".".join(
+        str(chance.choice(range(1, 255) if growth else by_length[len(octet)]))
+        for octet in address.split(".")
+    )

@@ -41,7 +41,9 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
@@ -50,7 +52,9 @@ def payload_digest(payload: str) -> Column:
     """The SHA-1 of a binary column in upper-case base32, as WARC headers spell it."""
     groups = f"regexp_extract_all(sha1({payload}), '.{{10}}', 0)"
     digits = F.expr(f"array_join(transform({groups}, x -> lpad(conv(x, 16, 32), 8, '0')), '')")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def write_warc(
@@ -118,7 +122,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 4 << 20) -> Dat
     the range, so each is read once, however long it is. A damaged archive fails the read.
 
     Returns ``path``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``url``, all header
-    ``fields`` by lower-case name, and the block as ``http_head`` (null unless HTTP) and ``payload``.
+    ``fields`` by lower-case name, and the block as ``http_head`` (if HTTP) and ``payload``.
     """
     archives = (
         spark.read.format("binaryFile")
@@ -128,7 +132,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 4 << 20) -> Dat
     )
     total = archives.agg(F.sum("length")).first()[0] or 0
     tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
-    ranges = archives.selectExpr("path", f"explode(sequence(0L, length - 1, {range_bytes})) AS start")
+    ranges = archives.selectExpr(
+        "path", f"explode(sequence(0L, length - 1, {range_bytes})) AS start"
+    )
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0

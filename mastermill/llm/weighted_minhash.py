@@ -1,4 +1,4 @@
-"""Weighted sets of shingles: their consistent weighted samples, band keys and Jaccard similarity."""
+"""Weighted sets of shingles: their consistent weighted samples, band keys and overlap."""
 
 from dataclasses import dataclass
 from functools import cached_property

@@ -63,7 +63,9 @@ class Slot:
 
     def dumps(self) -> str:
         """The wrapper as JSON."""
-        return json.dumps(self, default=lambda s: [s.label, s.pages, s.value, s.votes, s.chars, s.children])
+        return json.dumps(
+            self, default=lambda s: [s.label, s.pages, s.value, s.votes, s.chars, s.children]
+        )
 
     @classmethod
     def loads(cls, text: str) -> "Slot":
@@ -152,7 +154,9 @@ def _align(page: Slot, known: Slot, is_story: bool, template: set, usual_chars:
         _align(page.children[i], known.children[j], is_story, template, usual_chars)
 
 
-def _leaves(slot: Slot, template: set, skip: str | None = None, menus_from: Slot | None = None) -> Iterator[Slot]:
+def _leaves(
+    slot: Slot, template: set, skip: str | None = None, menus_from: Slot | None = None
+) -> Iterator[Slot]:
     """The varying text slots, without elements ``skip`` and lists of links below ``menus_from``."""
     if slot.label == PROSE:
         if slot not in template:
@@ -175,8 +179,12 @@ def _main_regions(page: Slot, weight: Callable[..., float]) -> list[Slot]:
         if marked := [slot for slot in page.walk() if _tag(slot) == tag]:
             return [max(marked, key=lambda slot: (bool(_headlines(slot, weight)), weight(slot)))]
     region, headlines = page, _headlines(page, weight)
-    while boxes := [slot for slot in region.children if _tag(slot) not in {PROSE, "h1", *_PROSE_LABELS}]:
-        titled = [box for box in boxes if _headlines(box, weight) and weight(box) > weight(region) / 10]
+    while boxes := [
+        slot for slot in region.children if _tag(slot) not in {PROSE, "h1", *_PROSE_LABELS}
+    ]:
+        titled = [
+            box for box in boxes if _headlines(box, weight) and weight(box) > weight(region) / 10
+        ]
         heaviest = max(titled or boxes, key=weight)
         has_story = any(slot.label == PROSE and weight(slot) for slot in region.children)
         if not titled and (has_story or weight(heaviest) <= DOMINANT_SHARE * weight(region)):

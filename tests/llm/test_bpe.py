@@ -25,7 +25,9 @@ def vocabulary():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "t", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def test_odd_texts_encode_like_tiktoken_and_decode_exactly(spark, vocabulary, expected_ids):

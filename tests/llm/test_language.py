@@ -13,7 +13,9 @@ from tests.llm.corpora import documents, prose, with_clashes
 @pytest.fixture(scope="module")
 def model(spark):
     sizes = {"en": 400, "de": 30, "ru": 2}
-    rows = [{"text": prose(n, 40, lang), "lang": lang} for lang in sizes for n in range(sizes[lang])]
+    rows = [
+        {"text": prose(n, 40, lang), "lang": lang} for lang in sizes for n in range(sizes[lang])
+    ]
     rows += [{"text": None}, {"text": "123", "lang": "xx"}, {"text": "word", "lang": None}]
     return train_language_model(with_clashes(documents(spark, rows), "draw"), max_examples=90)
 
@@ -52,4 +54,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, corpus_dir):
     rows = rows_of(queries.language_id(spark, corpus_dir))
     assert len(rows) == len(truth)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.98
+    assert np.mean(
+        [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
+    ) > 0.98

@@ -15,7 +15,7 @@ from tests.llm.corpora import documents, edited, prose, with_clashes, words_of
 
 
 def brute_force_classes(texts):
-    """For each of ``texts``, the first position in its class, from all pairs that share a shingle."""
+    """For each text, the first position in its class, from all pairs that share a shingle."""
     counts, holders = {}, defaultdict(list)
     for text in set(texts) - {None}:
         words = words_of(text)
@@ -42,8 +42,12 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     features = mix(np.arange(1, 701, dtype=np.uint64))
     left, right = chance.lognormal(1, 1, (2, 700))
     left[:100], right[300:] = 0, left[300:]
-    agreement = np.mean(sampler.samples(features[100:], left[100:]) == sampler.samples(features, right))
-    assert agreement == pytest.approx(np.minimum(left, right).sum() / np.maximum(left, right).sum(), abs=0.03)
+    agreement = np.mean(
+        sampler.samples(features[100:], left[100:]) == sampler.samples(features, right)
+    )
+    assert agreement == pytest.approx(
+        np.minimum(left, right).sum() / np.maximum(left, right).sum(), abs=0.03
+    )
 
 
 @pytest.mark.parametrize(
@@ -58,7 +62,9 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
     texts += [edited(prose("hot"), n % 100, by=f"v{n}x") for n in range(30)] + [prose("hot")] * 250
     for n in range(150):
         texts += [prose(n, 100), edited(prose(n, 100), *range(n % 7, 100, 30 + n))]
-    found = near_duplicate_classes(with_clashes(documents(spark, texts), "node", "kept"), **settings)
+    found = near_duplicate_classes(
+        with_clashes(documents(spark, texts), "node", "kept"), **settings
+    )
     assert tuples_of(found) == brute_force_classes(texts)
 
 

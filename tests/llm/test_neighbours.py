@@ -42,7 +42,9 @@ def test_probing_starts_at_home_and_reaches_every_bucket_once():
 def test_clusters_need_few_probes_and_hot_buckets_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_CELLS", 24 * 400)
     chance = np.random.default_rng(1)
-    vectors = chance.normal(size=(40, 24))[np.arange(3000) % 39] + chance.normal(size=(3000, 24)) / 5
+    vectors = (
+        chance.normal(size=(40, 24))[np.arange(3000) % 39] + chance.normal(size=(3000, 24)) / 5
+    )
     vectors *= chance.uniform(0.8, 1.2, (3000, 1))
     vectors[2000:] = vectors[0]
     vectors[1500:2000] = vectors[1] + chance.normal(size=(500, 24)) / 1000
@@ -78,5 +80,7 @@ def test_recall_on_the_sample_embeddings(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     rows = sorted(stored_rows(data_dir, "embeddings"), key=lambda row: row["vec_id"])
     result = queries.neighbour_search(spark, data_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.schema.toDDL().replace(" NOT NULL", "") == (
+        "query_id BIGINT,rank INT,vec_id BIGINT,score DOUBLE"
+    )
     assert recall_of(result, np.array([row["embedding"] for row in rows]), 20) >= 0.9

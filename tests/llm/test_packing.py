@@ -23,7 +23,9 @@ def test_the_cheapest_capacity_per_token_is_opened(costs, capacities):
 
 def test_every_token_is_placed_once_with_little_padding(spark):
     chance = random.Random(5)
-    lengths = [(n, 700 if n % 3 == 0 else int(chance.lognormvariate(6, 1.2)) + 1) for n in range(6000)]
+    lengths = [
+        (n, 700 if n % 3 == 0 else int(chance.lognormvariate(6, 1.2)) + 1) for n in range(6000)
+    ]
     lengths += [(-1, 1_000_000), (-2, 8192), (-3, 8193)]
     table = frame(spark, lengths, LENGTHS)
     packed = pack_sequences(table, shard_pieces=2000)
@@ -32,7 +34,9 @@ def test_every_token_is_placed_once_with_little_padding(spark):
     for row in sorted(rows_of(packed), key=lambda row: row["piece"]):
         assert row["token_start"] == placed[row["doc_id"]] == row["piece"] * 8192
         placed[row["doc_id"]] += row["n_tokens"]
-        sequences[row["sequence_id"]].append((row["position"], row["n_tokens"], row["sequence_length"]))
+        sequences[row["sequence_id"]].append(
+            (row["position"], row["n_tokens"], row["sequence_length"])
+        )
     assert placed == dict(lengths)
     for pieces in sequences.values():
         load, filled = sum(size for _, size, _ in pieces), 0

@@ -17,12 +17,24 @@ MENTIONS = {
     "write to jo.7@mail3.example.com!!": [("email", "jo.7@mail3.example.")],
     "+1 (555) 555-5657 or 555.555.5657": [("phone", "(555) 555-5657"), ("phone", "555.555.5657")],
     "+49 30 1234567, 01 23 45 67 89": [("phone", "30 1234567"), ("phone", "01 23 45 67 89")],
-    "4111 1111 1111 1111 378282246310005": [("card", "4111 1111 1111 1111"), ("card", "378282246310005")],
+    "4111 1111 1111 1111 378282246310005": [
+        ("card", "4111 1111 1111 1111"),
+        ("card", "378282246310005"),
+    ],
     "at 192.0.2.17. or 2001:db8::8a2e": [("ipv4", "192.0.2.17"), ("ipv6", "2001:db8::8a2e")],
-    "078-05-1120 DE89 3704 0044 0532 0130 00": [("ssn", "078-05-1120"), ("iban", "DE89 3704 0044 0532 0130 00")],
-    'token = "00ff00ff00ff" and PASSWORD: madeup123': [("secret", "00ff00ff00ff"), ("secret", "madeup123")],
+    "078-05-1120 DE89 3704 0044 0532 0130 00": [
+        ("ssn", "078-05-1120"),
+        ("iban", "DE89 3704 0044 0532 0130 00"),
+    ],
+    'token = "00ff00ff00ff" and PASSWORD: madeup123': [
+        ("secret", "00ff00ff00ff"),
+        ("secret", "madeup123"),
+    ],
     "Anna Berg met Mr. Kohl. Berg left.": [
-        ("female_name", "Anna"), ("family_name", "Berg"), ("family_name", "Kohl"), ("family_name", "Berg"),
+        ("female_name", "Anna"),
+        ("family_name", "Berg"),
+        ("family_name", "Kohl"),
+        ("family_name", "Berg"),
     ],
     "Version 3.1.4.1.5 of 2024-01-15, 12:30:45, 999.1.1.1, 1700000000001": [],
     "The General Public License, a@b, std::vector, the token: nothing": [],
@@ -54,14 +66,19 @@ def test_surrogates_keep_format_gender_and_script_and_depend_on_the_key():
 
 def test_mentions_corefer_across_spellings_and_documents(spark):
     filler = prose(0, 10_000) * 20
-    texts = ["Anna Berg, (555) 123-4567, ab@x.example", f"{filler} 555.123.4567 AB@X.example Berg, Mrs. Berg"]
+    texts = [
+        "Anna Berg, (555) 123-4567, ab@x.example",
+        f"{filler} 555.123.4567 AB@X.example Berg, Mrs. Berg",
+    ]
     texts += [None, "", "nothing here", *[{"doc_id": None, "text": "é ab@x.example"}] * 2]
     docs = with_clashes(documents(spark, texts), "row", "mentions", "replaced")
     result = replace_personal_data(docs, b"key")
     assert result.columns == docs.columns
     repeat, again, first, second, *clean = tuples_of(result, "doc_id", "text", "replaced", "row")
 
-    given, family, a, b, c, mail = re.fullmatch(r"(\w+) (\w+), \((\d{3})\) (\d{3})-(\d{4}), (..@.)\.example", first[1]).groups()
+    given, family, a, b, c, mail = re.fullmatch(
+        r"(\w+) (\w+), \((\d{3})\) (\d{3})-(\d{4}), (..@.)\.example", first[1]
+    ).groups()
     assert given in GIVEN_NAMES["female"]
     assert {given, family, a + b + c, mail}.isdisjoint(["Anna", "Berg", "5551234567", "ab@x"])
     assert second[1] == f"{filler} {a}.{b}.{c} {mail.upper()}.example {family}, Mrs. {family}"
@@ -85,8 +102,12 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_sample_corpus_loses_its_personal_data_and_nothing_else(spark, corpus_dir):
-    private = re.compile(r"\S+@\S+|\d{16}|[0-9a-f]{40}|(?:\d+\.){3}\d+|\(\d{3}\)\W+\d{3}-\d{4}", re.I)
-    texts = {row["doc_id"]: row["text"] for row in rows_of(queries.pii_surrogates(spark, corpus_dir))}
+    private = re.compile(
+        r"\S+@\S+|\d{16}|[0-9a-f]{40}|(?:\d+\.){3}\d+|\(\d{3}\)\W+\d{3}-\d{4}", re.I
+    )
+    texts = {
+        row["doc_id"]: row["text"] for row in rows_of(queries.pii_surrogates(spark, corpus_dir))
+    }
     for row in stored_rows(corpus_dir, "documents"):
         values, text = private.findall(row["text"]), texts[row["doc_id"]]
         assert not any(value in text for value in values)

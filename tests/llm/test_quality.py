@@ -45,21 +45,38 @@ def test_the_estimate_ignores_a_third_of_outliers(spark, tmp_path):
     assert len(models) == 2
     for model in models:
         assert model["center"] == pytest.approx(model["cohort"] * np.array([1, 2, 3]), abs=0.1)
-        assert np.linalg.inv(np.reshape(model["precision"], (3, 3))) == pytest.approx(covariance, abs=0.25)
+        assert np.linalg.inv(np.reshape(model["precision"], (3, 3))) == pytest.approx(
+            covariance, abs=0.25
+        )
 
 
 def test_odd_texts_are_counted_exactly_and_without_python(spark, monkeypatch):
     plans, write = [], frames.materialize
-    monkeypatch.setattr(frames, "materialize", lambda rows, parent: plans.append(plan_of(rows)) or write(rows, parent))
+    monkeypatch.setattr(
+        frames,
+        "materialize",
+        lambda rows, parent: plans.append(plan_of(rows)) or write(rows, parent),
+    )
     chance = random.Random(6)
-    texts = [None, "", " \n ", "a a a a", "😀\xa0é <|>", "x\r\nx\n\n\nx\n \n ", prose(0, 60_000), prose(1)]
+    texts = [
+        None,
+        "",
+        " \n ",
+        "a a a a",
+        "😀\xa0é <|>",
+        "x\r\nx\n\n\nx\n \n ",
+        prose(0, 60_000),
+        prose(1),
+    ]
     texts += ["".join(chance.choices("ab#  \n\x0b", k=n)) for n in range(0, 400, 4)]
     rows = rows_of(judge_quality(with_clashes(documents(spark, texts), "words", "kept", "key")))
     assert len(rows) == len(texts)
     for row in rows:
         assert row.items() >= base_counts(texts[row["doc_id"]]).items()
         assert not (row["kept"] and row["base_failed"])
-    assert plans and not any("Python" in plan or "InArrow" in plan or "InPandas" in plan for plan in plans)
+    assert plans and not any(
+        "Python" in plan or "InArrow" in plan or "InPandas" in plan for plan in plans
+    )
 
 
 def test_a_text_is_judged_among_its_peers(spark):
@@ -68,9 +85,15 @@ def test_a_text_is_judged_among_its_peers(spark):
 
     good = [{"text": prose(n)} for n in range(300)]
     good += [{"text": table(n), "source": "tables"} for n in range(70)]
-    good += [{"text": prose(1), "source": None}, *[{"doc_id": None, "text": prose(2), "lang": None}] * 2]
+    good += [
+        {"text": prose(1), "source": None},
+        *[{"doc_id": None, "text": prose(2), "lang": None}] * 2,
+    ]
     bad = [{"text": table(0)}, {"text": prose(0).upper()}, {"text": prose(0), "source": "tables"}]
-    bad += [{"doc_id": None, "text": prose(3).replace(" ", "$$$ "), "source": "rare"}, {"text": None}]
+    bad += [
+        {"doc_id": None, "text": prose(3).replace(" ", "$$$ "), "source": "rare"},
+        {"text": None},
+    ]
     good = [row for row in good if not base_counts(row["text"])["base_failed"]]
     kept = drop_poor_quality(with_clashes(documents(spark, good + bad), "row", "key"))
     assert tuples_of(kept) == tuples_of(with_clashes(documents(spark, good), "row", "key"))
@@ -84,5 +107,7 @@ def test_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, corpus_dir):
     verdicts = {row["doc_id"]: row for row in rows_of(queries.quality_rules(spark, corpus_dir))}
     for row in stored_rows(corpus_dir, "documents"):
         assert verdicts[row["doc_id"]].items() >= base_counts(row["text"]).items()
-    judged = [(verdicts[row["doc_id"]], row["quality"]) for row in stored_rows(corpus_dir, "labels")]
+    judged = [
+        (verdicts[row["doc_id"]], row["quality"]) for row in stored_rows(corpus_dir, "labels")
+    ]
     assert np.mean([row["kept"] == good for row, good in judged if not row["base_failed"]]) > 0.99

@@ -48,7 +48,9 @@ def test_any_sketch_gives_the_exact_result(spark, settings):
         text, removed = texts[row["doc_id"]], expected[row["doc_id"]]
         assert words_of(row["text"]) == kept_words(text, removed)
         assert (row["n_words"], row["n_removed"]) == (len(words_of(text)), len(removed))
-        assert {s["first_word"] + n for s in row["removed_spans"] for n in range(s["n_words"])} == removed
+        assert {
+            s["first_word"] + n for s in row["removed_spans"] for n in range(s["n_words"])
+        } == removed
         assert removed or row["text"] == text
 
 
