@@ -18,8 +18,6 @@ from mastermill.plans.current import current
 from mastermill.plans.lineage import own_sales_areas
 from mastermill.sources.scratch import materialize, temporary_folder
 
-REASONS_SHOWN = 3
-
 
 def unusual_materials(
     documents: DataFrame, family: str = "generaldata.producthierarchylevel2"
@@ -91,7 +89,7 @@ def _scores(materials: DataFrame) -> DataFrame:
         .selectExpr(
             *material,
             "aggregate(found.holders, 0D, (sum, n) -> sum + ln(family_size / n)) AS score",
-            f"array_join(slice(found.reason, 1, {REASONS_SHOWN}), '; ') AS reasons",
+            "array_join(found.reason, '; ') AS reasons",
         )
     )
 
