@@ -11,11 +11,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from mastermill.functions.sql import columns
-from mastermill.operators.joins import look_up, never_broadcast
-from mastermill.sources.scratch import materialize
+from mastermill.operators.joins import join_on_key, look_up, never_broadcast
+from mastermill.sources.scratch import materialize, temporary_folder
 
 # Longer sets have too many token pairs and meet each other on single rare tokens instead.
 MAX_SIZE_FOR_PAIRS = 24
+TILE_ROWS = 500
+
+_SIDES = {"left": "is_left", "right": "NOT is_left"}
 
 
 def similar_sets(sets: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -27,56 +30,88 @@ def similar_sets(sets: DataFrame, block: Sequence[str], threshold: Fraction) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    signed = materialize(_rarest_first(sets, block)).selectExpr(
-        *block, "is_left", "tokens", f"explode({_signatures(threshold)}) AS signature"
+    with temporary_folder(sets.sparkSession) as scratch:
+        ranked = materialize(rarest_first(sets, block), scratch)
+        pairs = candidate_pairs(ranked, block, threshold).distinct()
+        for side in ("left", "right"):
+            tokens = ranked.selectExpr(f"id AS {side}_id", f"sort_array(tokens) AS {side}_tokens")
+            pairs = pairs.join(never_broadcast(tokens), f"{side}_id")
+        return materialize(
+            pairs.selectExpr("*", "size(array_intersect(left_tokens, right_tokens)) AS shared")
+            .selectExpr("*", "size(left_tokens) + size(right_tokens) - shared AS either")
+            .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
+            .selectExpr(*block, "left_tokens", "right_tokens", "shared / either AS similarity")
+        )
+
+
+def candidate_pairs(ranked: DataFrame, block: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The ids of sets that share a signature and have enough tokens left from there on.
+
+    Only ids and counts travel. A signature that many sets have is cut into a grid of tiles.
+    """
+    signed = ranked.selectExpr(
+        *block, "is_left", "id", "size(tokens) AS size", f"inline({_signatures(threshold)})"
     )
-    left = signed.where("is_left").selectExpr(*block, "signature", "tokens AS left_tokens")
-    right = signed.where("NOT is_left").selectExpr(*block, "signature", "tokens AS right_tokens")
+    key = [*block, "signature"]
+    cuts = {side: f"int(ceil(count_if({test}) / {TILE_ROWS}))" for side, test in _SIDES.items()}
+    grids = signed.groupBy(*key).agg(*columns(left_cuts=cuts["left"], right_cuts=cuts["right"]))
+    signed = join_on_key(
+        signed, never_broadcast(grids.where("least(left_cuts, right_cuts) > 0")), key
+    )
+    left, right = (
+        signed.where(_SIDES[side]).selectExpr(
+            *key,
+            *(f"{column} AS {side}_{column}" for column in ("id", "size", "reach")),
+            f"pmod(hash(id), {side}_cuts) AS {side}_cut",
+            f"explode(sequence(0, {other}_cuts - 1)) AS {other}_cut",
+        )
+        for side, other in (("left", "right"), ("right", "left"))
+    )
+    above, below = threshold.numerator, threshold.denominator
     return (
-        left.join(never_broadcast(right), [*block, "signature"])
-        .selectExpr("*", "size(array_intersect(left_tokens, right_tokens)) AS shared")
-        .selectExpr("*", "size(left_tokens) + size(right_tokens) - shared AS either")
-        .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
-        .selectExpr(
-            *block,
-            "sort_array(left_tokens) AS left_tokens",
-            "sort_array(right_tokens) AS right_tokens",
-            "shared / either AS similarity",
+        left.join(never_broadcast(right), [*key, "left_cut", "right_cut"])
+        .where(
+            f"least(left_reach, right_reach) * {above + below}L"
+            f" >= (left_size + right_size) * {above}L"
         )
-        .distinct()
+        .select(*block, "left_id", "right_id")
     )
 
 
-def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The distinct sets with their tokens reordered. A set's digest stands in for it meanwhile."""
+def rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The distinct sets with their tokens reordered, each with a digest as its ``id``."""
     members = (
         sets.select(*block, "is_left", "tokens")
         .distinct()
         .selectExpr(
             *block,
             "is_left",
-            "unhex(sha2(to_json(tokens), 256)) AS digest",
+            "substr(unhex(sha2(to_json(struct(*)), 256)), 1, 16) AS id",
             "explode(tokens) AS token",
         )
     )
     frequencies = members.groupBy(*block, "token").agg(*columns(frequency="count(*)"))
     return (
         look_up(members, never_broadcast(frequencies), [*block, "token"])
-        .groupBy(*block, "is_left", "digest")
+        .groupBy(*block, "is_left", "id")
         .agg(*columns(tokens="sort_array(collect_list(struct(frequency, token))).token"))
-        .drop("digest")
     )
 
 
 def _signatures(threshold: Fraction) -> str:
-    """The pairs and single tokens of which two similar sets must have one in common."""
+    """The pairs and single tokens of which two similar sets must have one in common.
+
+    ``reach`` is the most tokens that a set can share if the signature holds the first shared ones.
+    """
     above, below = threshold.numerator, threshold.denominator
     overlap = f"CAST((size(tokens) * {above}L + {below - 1}) DIV {below} AS INT)"
     spare = f"size(tokens) - {overlap}"
-    singles = f"transform(slice(tokens, 1, {spare} + 1), token -> xxhash64(token))"
+    single = "struct(xxhash64(token) AS signature, size(tokens) - place AS reach)"
+    pair = "struct(xxhash64(first, second) AS signature, size(tokens) - place + 1 AS reach)"
+    singles = f"transform(slice(tokens, 1, {spare} + 1), (token, place) -> {single})"
     pairs = (
         f"flatten(transform(slice(tokens, 1, {spare} + 2), (second, place) -> "
-        "transform(slice(tokens, 1, place), first -> xxhash64(first, second))))"
+        f"transform(slice(tokens, 1, place), first -> {pair})))"
     )
     return (
         f"concat(IF({overlap} BETWEEN 1 AND {MAX_SIZE_FOR_PAIRS}, {pairs}, array()), "
