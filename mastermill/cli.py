@@ -8,13 +8,15 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mastermill.jobs import database_load, staging
-from mastermill.jobs.folder_load import load_folder, read_load_log
+from mastermill.jobs import database_load, flattening, salvage, staging, withdrawal
+from mastermill.jobs.folder_load import LEDGER, load_folder, read_load_log
 from mastermill.jobs.maintenance import consolidate_table
 from mastermill.jobs.running import today
 from mastermill.jobs.stage_load import account_for_load, load_stage
 from mastermill.jobs.target_tables import adopt_targets, read_target
+from mastermill.model.documents import ENVELOPE_KEY
 from mastermill.model.market import DEFAULT_MARKET, Market
 from mastermill.model.targets import TARGETS
 from mastermill.queries import all_queries
@@ -22,7 +24,7 @@ from mastermill.reports.load_log import run_summary
 from mastermill.session import build_session
 from mastermill.sources.database import Database
 from mastermill.sources.envelopes import read_json_lines
-from mastermill.sources.folders import read_folder
+from mastermill.sources.folders import list_folder
 from mastermill.sources.store import TableStore
 from mastermill.streaming.loads import FILES_PER_BATCH, follow_folder
 
@@ -67,7 +69,7 @@ def _load_database(spark: SparkSession, options: argparse.Namespace) -> DataFram
     database = options.connection
     if options.create_tables:
         database_load.create_tables(spark, database)
-    files = read_folder(spark, options.folder)
+    files = list_folder(spark, options.folder)
     outcomes = database_load.load_database(database, files, options.load_date, options.market)
     return outcomes.groupBy("status", "reason").count()
 
@@ -78,13 +80,35 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.format == "json-lines":
         documents = read_json_lines(spark, options.folder)
         return staging.stage_documents(store, documents, market, options.outer)
-    files = read_folder(spark, options.folder)
+    files = list_folder(spark, options.folder)
     if options.format == "csv":
         return staging.import_stage(store, files)
     reload = staging.reload_outer_stage if options.outer else staging.reload_market_stage
     return reload(store, files, market)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Undo the loaded files whose names match a regular expression, and count the changed rows."""
+    store = TableStore(spark, options.store)
+    before = store.snapshot()
+    recalled = before.read(LEDGER).where(F.col("filename").rlike(options.pattern))
+    return withdrawal.target_differences(before, withdrawal.withdraw_files(store, recalled))
+
+
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Land the sound documents of a folder, even those in files that also hold broken ones."""
+    store, files = TableStore(spark, options.store), list_folder(spark, options.folder)
+    report = salvage.salvage_report(salvage.salvage_documents(store, files))
+    return report.groupBy("outcome", "bad_path").count()
+
+
+def _flatten(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Flatten JSON files of any shape into one row per document, with lists kept whole."""
+    store, files = TableStore(spark, options.store), list_folder(spark, options.folder)
+    flattening.flatten_to_cells(store, files, options.root, options.drop)
+    return flattening.read_flat_table(store.snapshot())
+
+
 def _load_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Upsert the staging table into the three targets."""
     store = TableStore(spark, options.store)
@@ -177,6 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--format", choices=("json", "json-lines", "csv"), default="json")
     stage.add_argument("--outer", action="store_true", help="keep unmatched branches of JSON")
 
+    flatten = add("flatten", _flatten, "folder", "store")
+    flatten.add_argument("--root", nargs="*", default=[ENVELOPE_KEY], help="keys down to the list")
+    flatten.add_argument("--drop", nargs="*", default=[], help="dotted paths, which must occur")
+
+    add("salvage", _salvage, "folder", "store")
+    add("withdraw", _withdraw, "store", "pattern")
     add("load-stage", _load_stage, "store", "--load-date")
     add("adopt", _adopt, "store", *(target.table for target in TARGETS))
     add("runs", _runs, "store")

@@ -14,13 +14,16 @@ from mastermill.operators.parallel import run_together
 from mastermill.plans.offers import changes_from
 from mastermill.plans.outcomes import FAILED, file_offers, file_outcomes
 from mastermill.plans.staging import market_pools
-from mastermill.sources.folders import files_among, files_except, read_folder
+from mastermill.sources.folders import list_folder, with_bodies
 from mastermill.sources.scratch import materialize, temporary_folder
 from mastermill.sources.store import Commit, Snapshot, TableStore
 
 LEDGER = "file_ledger"
 QUARANTINE = "quarantined_files"
 
+# What every file offered the targets, from which a recalled file can be undone.
+JOURNAL = "offer_journal"
+
 Redo = Literal["nothing", "failed", "all"]
 
 
@@ -50,15 +53,17 @@ def load_folder(
     Returns:
         The outcome of every file that this run handled.
     """
-    with job(TableStore(spark, location), "load_folder") as commit:
-        files = read_folder(spark, folder)
+    store = TableStore(spark, location)
+    with job(store, "load_folder") as commit, temporary_folder(spark) as scratch:
+        files = list_folder(spark, folder)
         if LEDGER in commit and redo != "all":
             handled = handled_files(commit, market)
             if redo == "failed":
                 handled = handled.where(f"NOT {FAILED}")
-            files = files_except(files, handled)
-            if files.select("filename").isEmpty():
-                return handled.limit(0)
+            files = files.join(handled, "filename", "left_anti")
+        files = materialize(files, scratch)
+        if LEDGER in commit and files.isEmpty():
+            return commit.read(LEDGER).limit(0)
         outcomes = load_files(commit, files, load_date, market, merge_changes)
         if before_publish is not None:
             before_publish(commit)
@@ -81,27 +86,29 @@ def load_files(
 
     The JSON is parsed once, into each file's distinct offers; every later step reads those.
     """
-    with temporary_folder(commit.spark) as scratch:
-        offers = materialize(file_offers(market_pools(files, market), market.country), scratch)
-        outcomes = commit.append(
-            LEDGER,
-            file_outcomes(offers).selectExpr(
-                "*",
-                f"{literal(market.country)} AS countrycode",
-                f"DATE '{load_date.isoformat()}' AS load_date",
-                f"{commit.version}L AS version",
-            ),
-        )
-        failed = outcomes.where(FAILED).select("filename", "status", "reason", "version")
-
-        def update_targets() -> None:
-            loaded = offers.where("target IS NOT NULL").join(failed, "filename", "left_anti")
-            write_changes(commit, changes_from(loaded, load_date))
-
-        def set_aside() -> None:
-            commit.append(QUARANTINE, failed.join(files_among(files, failed), "filename"))
-
-        run_together(commit.spark, [update_targets, set_aside])
+    offers = file_offers(market_pools(with_bodies(files), market), market.country)
+    version = f"{commit.version}L AS version"
+    offers = commit.append(JOURNAL, offers.selectExpr("*", version))
+    outcomes = commit.append(
+        LEDGER,
+        file_outcomes(offers).selectExpr(
+            "*",
+            f"{literal(market.country)} AS countrycode",
+            f"DATE '{load_date.isoformat()}' AS load_date",
+            version,
+        ),
+    )
+    failed = outcomes.where(FAILED).select("filename", "status", "reason", "version")
+
+    def update_targets() -> None:
+        loaded = offers.where("target IS NOT NULL").join(failed, "filename", "left_anti")
+        write_changes(commit, changes_from(loaded, load_date))
+
+    def set_aside() -> None:
+        bodies = with_bodies(files.join(failed, "filename"))
+        commit.append(QUARANTINE, bodies.select(*failed.columns, "body"))
+
+    run_together(commit.spark, [update_targets, set_aside])
     return outcomes
 
 

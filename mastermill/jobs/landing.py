@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from mastermill.functions.sql import first_label
 from mastermill.jobs.running import job
+from mastermill.model.documents import DOCUMENT
 from mastermill.sources.envelopes import UNREADABLE, delivered_documents, parse_envelopes
-from mastermill.sources.folders import files_except
 from mastermill.sources.formats import JSON_LINES
 from mastermill.sources.store import TableStore
 
@@ -15,13 +16,24 @@ UNREADABLE_FILES = "unreadable_files"
 
 def land_documents(store: TableStore, files: DataFrame) -> DataFrame:
     """Store every document, complete, with its file and position, and set broken files aside."""
+    rows = (
+        parse_envelopes(files)
+        .selectExpr(
+            "filename", "problem AS reason", f"IF({UNREADABLE}, body, NULL) AS body", "documents"
+        )
+        .selectExpr("* EXCEPT (documents)", "posexplode_outer(documents) AS (doc_index, document)")
+        .where("doc_index IS NOT NULL OR body IS NOT NULL")
+        .selectExpr("* EXCEPT (document)", "document.*")
+    )
+    layouts = {
+        DOCUMENTS: ("filename", "doc_index", *DOCUMENT.names),
+        UNREADABLE_FILES: ("filename", "reason", "body"),
+    }
     with job(store, "land_documents") as commit:
-        landed = commit.replace(DOCUMENTS, delivered_documents(files))
-        # Only a file that gave no document can be broken, so only those are parsed again.
-        silent = parse_envelopes(files_except(files, landed.where("doc_index = 0")))
-        broken = silent.where(UNREADABLE).selectExpr("filename", "problem AS reason", "body")
-        commit.replace(UNREADABLE_FILES, broken)
-    return landed
+        commit.replace_several(
+            rows, first_label({DOCUMENTS: "reason IS NULL"}, UNREADABLE_FILES), layouts
+        )
+    return commit.read(DOCUMENTS)
 
 
 def convert_to_json_lines(store: TableStore, files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from mastermill.functions.predicates import differs
 from mastermill.jobs.running import job
 from mastermill.jobs.target_tables import read_target, replace_target
 from mastermill.model.market import DEFAULT_MARKET, Market
-from mastermill.model.targets import MATERIAL, SALES_ORG, UNIT
+from mastermill.model.targets import MATERIAL, SALES_ORG, TARGETS, UNIT
 from mastermill.plans.cleanup import dropped_sales_rows, merged_copies
 from mastermill.plans.current import rebuilt_materials
 from mastermill.sources.scratch import materialize
@@ -48,6 +48,14 @@ def compact_units(store: TableStore) -> DataFrame:
 
 
 def consolidate_table(store: TableStore, name: str) -> DataFrame:
-    """Rewrite into one folder a Parquet table, such as the ledger, that many runs appended to."""
+    """Rewrite into one folder a Parquet table, such as the ledger, that many runs appended to.
+
+    A target is instead dealt into as many buckets as it has grown to need.
+    """
+    targets = {target.table: target for target in TARGETS}
     with job(store, "consolidate_table") as commit:
-        return commit.replace(name, commit.read(name).hint("rebalance"))
+        if name in targets:
+            replace_target(commit, targets[name], commit.read(name))
+        else:
+            commit.replace(name, commit.read(name).hint("rebalance"))
+    return commit.read(name)

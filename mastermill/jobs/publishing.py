@@ -8,8 +8,10 @@ from mastermill.functions.predicates import one_of
 from mastermill.jobs.running import job
 from mastermill.plans.assortments import assortments
 from mastermill.plans.current import current_documents
+from mastermill.plans.golden import master_records
 from mastermill.plans.nesting import target_documents
 from mastermill.reports.feed import monthly_sketches
+from mastermill.reports.relations import identity_groups
 from mastermill.sources.formats import JSON_LINES
 from mastermill.sources.store import TableStore
 
@@ -17,6 +19,8 @@ CURRENT_DOCUMENTS = "current_documents"
 ASSORTMENTS = "assortments"
 TARGET_DOCUMENTS = "target_documents"
 MATERIAL_SKETCHES = "material_sketches"
+MASTER_RECORDS = "master_records"
+MASTER_REFERENCES = "master_references"
 
 
 def publish_current_documents(store: TableStore, documents: DataFrame) -> DataFrame:
@@ -25,6 +29,13 @@ def publish_current_documents(store: TableStore, documents: DataFrame) -> DataFr
         return commit.replace(CURRENT_DOCUMENTS, current_documents(documents))
 
 
+def publish_master_records(store: TableStore, documents: DataFrame) -> DataFrame:
+    """Store a master record per product, and a cross-reference to it from every material."""
+    with job(store, "publish_master_records") as commit:
+        members = commit.replace(MASTER_REFERENCES, identity_groups(documents))
+        return commit.replace(MASTER_RECORDS, master_records(documents, members))
+
+
 def publish_assortments(
     store: TableStore,
     documents: DataFrame,

@@ -1,30 +1,31 @@
 """The three targets within a table store.
 
-A load rewrites the targets. A stream cannot afford that for a batch that is tiny next to them, so
-such changes are kept beside the targets, where readers see them at once, until more have come.
+A target is kept in buckets by a hash of the material number, and a load, batch or streamed,
+rewrites only the buckets that it touches.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from mastermill.functions.filenames import file_order
 from mastermill.model.targets import TARGETS, Target
 from mastermill.operators.parallel import run_together
 from mastermill.operators.upsert import upsert
-from mastermill.plans.offers import net_changes, target_rows
+from mastermill.plans.offers import MATCHABLE, target_rows
 from mastermill.sources.store import Commit, Snapshot, TableStore
 
 LAST_CHANGES = "last_changes"
-PENDING_CHANGES = "pending_changes"
 
-# Streamed changes are folded in at this number of batches or this share of the targets' size.
-MAX_PENDING_BATCHES = 32
-MAX_PENDING_SHARE = 0.1
+# For each key whose values came from a stream, the file that brought them.
+STREAMED_KEYS = "streamed_keys"
 
-# Marks the rows whose values came from a stream, which only a later file may overwrite.
-_STREAMED = "streamed"
+MIN_BUCKETS = 4
+BUCKET_BYTES = 1 << 30
+
+_OFFER_KEY = ("target", "key")
 
 
 def adopt_targets(store: TableStore, locations: Mapping[Target, str]) -> None:
@@ -35,61 +36,87 @@ def adopt_targets(store: TableStore, locations: Mapping[Target, str]) -> None:
 
 
 def read_target(snapshot: Snapshot, target: Target) -> DataFrame:
-    """The rows of a target, streamed changes included. It is empty before the first load."""
-    return _with_pending(snapshot, target).drop(_STREAMED)
+    """The rows of a target. It is empty before the first load."""
+    return snapshot.read(target.table, if_absent=target.schema)
 
 
 def replace_target(commit: Commit, target: Target, rows: DataFrame) -> None:
-    """Make ``rows`` the whole target, in place of all earlier loads, streamed or not."""
-    _fold_pending(commit)
-    commit.replace(target.table, rows)
+    """Make ``rows`` the whole target, in as many buckets as its present size calls for."""
+    _write_buckets(commit, target.table, rows, _buckets_for_size(commit, target.table))
 
 
 def merge_changes(commit: Commit, changes: DataFrame, targets: Sequence[Target] = TARGETS) -> None:
     """Upsert the changes of a batch load. They override whatever the targets hold."""
-    _fold_pending(commit)
     changes = commit.replace(LAST_CHANGES, changes)
+    steps = _upserts(commit, changes, targets)
+    if STREAMED_KEYS in commit:
+        steps.append(partial(_note_origins, commit, changes, streamed=False))
+    run_together(commit.spark, steps)
+
 
+def merge_streamed_changes(
+    commit: Commit, changes: DataFrame, targets: Sequence[Target] = TARGETS
+) -> None:
+    """Upsert the changes of one stream batch, except over values streamed from a later file."""
+    if STREAMED_KEYS in commit:
+        winners = commit.read(STREAMED_KEYS).selectExpr(*_OFFER_KEY, "filename AS winner")
+        in_time = f"winner IS NULL OR {file_order('filename')} >= {file_order('winner')}"
+        changes = changes.join(winners, list(_OFFER_KEY), "left").where(in_time).drop("winner")
+    changes = commit.replace(LAST_CHANGES, changes)
+    note = partial(_note_origins, commit, changes, streamed=True)
+    run_together(commit.spark, [*_upserts(commit, changes, targets), note])
+
+
+def revise_buckets(
+    commit: Commit,
+    table: str,
+    schema: StructType,
+    touching: DataFrame,
+    revise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Pass the buckets of the material numbers in ``touching`` through ``revise``.
+
+    A table that is new or was adopted is passed whole, and is in buckets from then on.
+    """
+    stored = list(commit.tables[table].folders) if table in commit else []
+    _, is_bucketed, buckets = next(iter(stored), "").partition("-of-")
+    if not is_bucketed:
+        rows = revise(commit.read(table, if_absent=schema))
+        _write_buckets(commit, table, rows, _buckets_for_size(commit, table))
+    elif touched := touching.selectExpr(f"collect_set({_bucket(int(buckets))})").first()[0]:
+        rows = revise(commit.tables[table].read(commit.spark, only=touched))
+        _write_buckets(commit, table, rows, int(buckets), touched)
+
+
+def _upserts(commit: Commit, changes: DataFrame, targets: Sequence[Target]) -> list[Callable]:
     def merge(target: Target) -> None:
-        table, rows = read_target(commit, target), target_rows(changes, target)
-        commit.replace(target.table, upsert(table, rows, target.key, target.overwritten))
+        rows = target_rows(changes, target)
+        revise = partial(upsert, changes=rows, key=target.key, overwrite=target.overwritten)
+        revise_buckets(commit, target.table, target.schema, rows, revise)
 
-    run_together(commit.spark, (partial(merge, target) for target in targets))
+    return [partial(merge, target) for target in targets]
 
 
-def add_streamed_changes(commit: Commit, changes: DataFrame) -> None:
-    """Upsert the changes of one stream batch, except over values streamed from a later file."""
-    commit.append(PENDING_CHANGES, changes)
-    allowance = MAX_PENDING_SHARE * sum(commit.size(target.table) for target in TARGETS)
-    batches = len(commit.folders(PENDING_CHANGES))
-    if batches >= MAX_PENDING_BATCHES or commit.size(PENDING_CHANGES) > allowance:
-        _fold_pending(commit)
-
-
-def _fold_pending(commit: Commit) -> None:
-    if PENDING_CHANGES not in commit:
-        return
-    (changed,) = commit.read(PENDING_CHANGES).selectExpr("collect_set(target)").first()
-    writes = [
-        partial(commit.replace, target.table, _with_pending(commit, target))
-        for target in TARGETS
-        if target.name in changed
-    ]
-    run_together(commit.spark, writes)
-    commit.drop(PENDING_CHANGES)
-
-
-def _with_pending(snapshot: Snapshot, target: Target) -> DataFrame:
-    table = snapshot.read(target.table, if_absent=target.schema)
-    if PENDING_CHANGES not in snapshot:
-        return table
-    if _STREAMED not in table.columns:
-        table = table.selectExpr("*", f"false AS {_STREAMED}")
-    changes = target_rows(net_changes(snapshot.read(PENDING_CHANGES)), target)
-    return upsert(
-        table,
-        changes.selectExpr("*", f"true AS {_STREAMED}"),
-        target.key,
-        [*target.overwritten, _STREAMED],
-        only_if=f"NOT {_STREAMED} OR {file_order('incoming.filename')} >= {file_order('filename')}",
-    )
+def _note_origins(commit: Commit, changes: DataFrame, streamed: bool) -> None:
+    """Enter the changed keys in ``STREAMED_KEYS``, or strike them from it."""
+    keys = changes.where(MATCHABLE).selectExpr(*_OFFER_KEY, "key[0] AS materialnumber", "filename")
+
+    def revise(known: DataFrame) -> DataFrame:
+        others = known.join(keys, list(_OFFER_KEY), "left_anti")
+        return others.unionByName(keys) if streamed else others
+
+    revise_buckets(commit, STREAMED_KEYS, keys.schema, keys, revise)
+
+
+def _bucket(buckets: int) -> str:
+    return f"concat(pmod(xxhash64(materialnumber), {buckets}), '-of-{buckets}')"
+
+
+def _buckets_for_size(commit: Commit, table: str) -> int:
+    return max(MIN_BUCKETS, commit.size(table) // BUCKET_BYTES)
+
+
+def _write_buckets(
+    commit: Commit, table: str, rows: DataFrame, buckets: int, only: list[str] | None = None
+) -> None:
+    commit.replace_partitions(table, rows, _bucket(buckets), only)

@@ -13,14 +13,14 @@ def list_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
 
 
-def flatten_structs(rows: DataFrame, keep_lists: bool = True) -> DataFrame:
-    """Replace structs of any depth by columns with dotted names. Lists are kept or dropped."""
+def flatten_structs(rows: DataFrame) -> DataFrame:
+    """Replace structs of any depth by columns with dotted names. Lists stay whole."""
 
     def leaves(data_type: DataType, path: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
         if isinstance(data_type, StructType):
             for field in data_type:
                 yield from leaves(field.dataType, (*path, field.name))
-        elif keep_lists or not isinstance(data_type, ArrayType):
+        else:
             yield path
 
     flat = {".".join(path): ".".join(map(quoted, path)) for path in leaves(rows.schema, ())}

@@ -30,15 +30,6 @@ def lower_cased(data_type: DataType) -> DataType:
     return data_type
 
 
-def with_text_leaves(data_type: DataType) -> DataType:
-    """The same shape with every leaf as text."""
-    if isinstance(data_type, ArrayType):
-        return ArrayType(with_text_leaves(data_type.elementType))
-    if isinstance(data_type, StructType) and data_type.fields:
-        return StructType([StructField(f.name, with_text_leaves(f.dataType)) for f in data_type])
-    return StringType()
-
-
 def without_paths(data_type: DataType, paths: Collection[str], prefix: str = "") -> DataType:
     """The same shape less the fields at the given dotted ``paths``."""
     if isinstance(data_type, ArrayType):

@@ -1,8 +1,4 @@
-"""The branches of a table of documents as flat tables, and their joins on the pool key.
-
-Use these where the documents of a file are spread over rows, as in the archive or in JSON Lines.
-No pool is gathered into one row, so pools may be of any size.
-"""
+"""The branches of a table of documents as flat tables."""
 
 from collections.abc import Mapping
 
@@ -18,17 +14,12 @@ from mastermill.model.staging import (
     CHAINS,
     CHARACTERISTICS,
     CLASSES,
-    DESCRIPTIONS,
     GENERAL_COLUMNS,
-    OUTER_GENERAL_COLUMNS,
-    OUTER_STAGE_COLUMNS,
     SALES_ORGS,
-    SALES_TEXTS,
-    STAGE_COLUMNS,
     UNITS,
 )
-from mastermill.operators.joins import join_on_key, never_broadcast
-from mastermill.operators.projection import conform, distinct_text_rows
+from mastermill.operators.combinations import explode_combinations
+from mastermill.operators.projection import distinct_text_rows
 from mastermill.plans.lineage import own_characteristics
 from mastermill.plans.rules import accepted, in_scope, records
 
@@ -55,9 +46,7 @@ def documents_in_scope(documents: DataFrame, market: Market = DEFAULT_MARKET) ->
 
 def classification_pairs(documents: DataFrame) -> DataFrame:
     """Every distinct classification of a pool with every distinct characteristic, if it has any."""
-    classes = _children(documents, records(CLASSES)).distinct()
-    characteristics = _children(documents, records(CHARACTERISTICS)).distinct()
-    return _join("left", classes, characteristics)
+    return _distinct_pairs(documents, records(CLASSES), records(CHARACTERISTICS), keep_single=True)
 
 
 def classification_gate(documents: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
@@ -80,9 +69,8 @@ def classification_gate(documents: DataFrame, market: Market = DEFAULT_MARKET) -
 
 def sales_areas(documents: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Every distinct accepted sales entry of a pool with every distinct accepted chain."""
-    sales_orgs = _children(documents, accepted(SALES_ORGS, market)).distinct()
-    chains = _children(documents, accepted(CHAINS, market)).distinct()
-    return _join("inner", sales_orgs, chains)
+    sales_orgs, chains = accepted(SALES_ORGS, market), accepted(CHAINS, market)
+    return _distinct_pairs(documents, sales_orgs, chains, keep_single=False)
 
 
 def typed_units(documents: DataFrame) -> DataFrame:
@@ -118,46 +106,25 @@ def typed_units(documents: DataFrame) -> DataFrame:
     )
 
 
-def joined_market_stage(documents: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The rows of ``staging.market_stage``, from a table of documents instead of whole files.
-
-    The narrow branches are joined first, so that the wide header is shuffled only once.
-    """
-    classes, characteristics, descriptions, sales_orgs, chains, units = (
-        _children(documents, accepted(branch, market))
-        for branch in (CLASSES, CHARACTERISTICS, DESCRIPTIONS, SALES_ORGS, CHAINS, UNITS)
-    )
-    required = _join("inner", classes, characteristics, descriptions)
-    children = _join("left", required, _join("inner", sales_orgs, chains), units)
-    rows = _join("inner", children, _headers(documents.where(in_scope(market)), GENERAL_COLUMNS))
-    return conform(rows, STAGE_COLUMNS, {"countrycode": market.country})
-
-
-def joined_outer_stage(documents: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """The rows of ``staging.outer_stage``, from a table of documents instead of whole files.
-
-    Joins of distinct branches are distinct, so the wide result needs no deduplication.
-    """
-    texts, descriptions, units = (
-        _children(documents, accepted(branch, market)).distinct()
-        for branch in (SALES_TEXTS, DESCRIPTIONS, UNITS)
-    )
-    general = distinct_text_rows(_headers(documents.where(in_scope(market)), OUTER_GENERAL_COLUMNS))
-    sales = _join("left", sales_areas(documents, market), texts)
-    described = _join("left", descriptions, classification_pairs(documents), sales, general)
-    return conform(_join("full", described, units), OUTER_STAGE_COLUMNS)
-
-
 def _headers(documents: DataFrame, origins: Mapping[str, str]) -> DataFrame:
     return documents.selectExpr(*POOL_KEY, *aliased(origins))
 
 
-def _children(documents: DataFrame, entries: str) -> DataFrame:
-    return documents.selectExpr(*POOL_KEY, f"inline({entries})")
-
+def _distinct_pairs(documents: DataFrame, first: str, second: str, keep_single: bool) -> DataFrame:
+    """Every distinct record of a pool's lists ``first`` with every one of its lists ``second``.
 
-def _join(how: str, *frames: DataFrame) -> DataFrame:
-    joined, *others = frames
-    for other in others:
-        joined = join_on_key(joined, never_broadcast(other), POOL_KEY, how)
-    return joined
+    Repeats are dropped before the one shuffle by pool, and pairs are made in ranges that tasks
+    share. With ``keep_single``, a record that has no partner is paired with nulls.
+    """
+    either = (
+        f"concat(transform({first}, a -> struct(a, NULL AS b)), "
+        f"transform({second}, b -> struct(NULL AS a, b)))"
+    )
+    pools = (
+        documents.selectExpr(*POOL_KEY, f"inline({either})")
+        .groupBy(*POOL_KEY)
+        .agg(*columns(firsts="collect_set(a)", seconds="collect_set(b)"))
+        .where(f"size(firsts) > 0 AND ({keep_single} OR size(seconds) > 0)")
+        .selectExpr(*POOL_KEY, "sort_array(firsts) AS firsts", "sort_array(seconds) AS seconds")
+    )
+    return explode_combinations(pools, POOL_KEY, ["firsts", "seconds"])

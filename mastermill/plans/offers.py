@@ -89,7 +89,9 @@ def last_offers(offers: DataFrame) -> DataFrame:
 
     Offers with a null in the key replace nothing, so each distinct one stays, once per file.
     """
-    return _of_last_file(_told_apart(offers), ["filename", "values"])
+    ordered = _told_apart(offers).selectExpr("*", f"{file_order('filename')} AS file_order")
+    kept = {"filename": "filename", "values": "values"}
+    return last_per_key(ordered, ["target", "key"], "file_order", kept)
 
 
 def changes_from(offers: DataFrame, load_date: date) -> DataFrame:
@@ -98,11 +100,6 @@ def changes_from(offers: DataFrame, load_date: date) -> DataFrame:
     return last_offers(offers).selectExpr("*", f"{day} AS last_load", f"{day} AS first_load")
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
-    """Reduce the changes of several loads to one per key, as if their files had come in order."""
-    return _of_last_file(changes, ["filename", "values", "last_load"], first_load="min(first_load)")
-
-
 def unpacked(target: Target) -> dict[str, str]:
     """Each staged column of ``target`` as an expression over an offer."""
     fields = {column: f"key[{place}]" for place, column in enumerate(target.key)}
@@ -135,10 +132,3 @@ def _told_apart(offers: DataFrame) -> DataFrame:
     """Extend each key that has a null in it, so that it equals only its file's exact repeats."""
     key = f"IF({MATCHABLE}, key, concat(key, values, array(filename)))"
     return offers.selectExpr("* EXCEPT (key)", f"{key} AS key")
-
-
-def _of_last_file(offers: DataFrame, kept: list[str], **aggregates: str) -> DataFrame:
-    ordered = offers.selectExpr("*", f"{file_order('filename')} AS file_order")
-    return last_per_key(
-        ordered, ["target", "key"], "file_order", dict(zip(kept, kept)), **aggregates
-    )

@@ -22,6 +22,11 @@ def material_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.identity_groups(read_documents(spark, data_dir))
 
 
+def golden_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record for each group of linked materials, and where its members disagree."""
+    return publishing.publish_master_records(new_store(spark), read_documents(spark, data_dir))
+
+
 def match_materials_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materials of the two sending systems whose descriptions suggest one product."""
     return relations.similar_across_sources(read_table(spark, data_dir, MATERIAL.table))

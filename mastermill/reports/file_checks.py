@@ -1,10 +1,7 @@
 """Audits of the landed files themselves."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mastermill.functions.filenames import file_version, is_json_file, version_time
@@ -15,11 +12,12 @@ from mastermill.functions.times import epoch_micros, seconds_between
 from mastermill.model.documents import DOCUMENT, DOCUMENT_KEY, ENVELOPE_KEY
 from mastermill.model.staging import CHARACTERISTICS, DESCRIPTIONS, SALES_TEXTS
 from mastermill.operators.groups import with_group_total
+from mastermill.operators.json_trees import walk
 from mastermill.operators.ordering import OrderedGroups
 from mastermill.operators.schemas import key_paths
 from mastermill.plans.rules import records
-from mastermill.sources.envelopes import readable_files
-from mastermill.sources.scratch import materialize
+from mastermill.sources.envelopes import envelope_elements, readable_files
+from mastermill.sources.scratch import materialize, temporary_folder
 
 # The keys that the load depends on, each list before the keys of its entries.
 REQUIRED_PATHS = (
@@ -70,58 +68,27 @@ def missing_paths(files: DataFrame, required: Sequence[str] = REQUIRED_PATHS) ->
 
 
 def path_census(files: DataFrame) -> DataFrame:
-    """Every key path in the readable files, how widespread it is, and whether it is declared.
-
-    Paths may be of any depth, which no SQL expression can follow, so a Python helper walks each
-    file and hands Spark one row per file and path.
-    """
-    envelope_key = ENVELOPE_KEY
-
-    def walk(value: object, prefix: str, is_null: dict[str, bool]) -> dict[str, bool]:
-        if isinstance(value, list):
-            for entry in value:
-                walk(entry, prefix, is_null)
-        elif isinstance(value, dict):
-            for key, child in value.items():
-                path = prefix + key
-                is_null[path] = child is None or is_null.get(path, False)
-                if child and not isinstance(child, str):
-                    walk(child, f"{path}.", is_null)
-        return is_null
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for version, body in zip(*batch.columns):
-                holding, null = Counter(), Counter()
-                for document in json.loads(body.as_py())[envelope_key]:
-                    is_null = walk(document, "", {})
-                    holding.update(is_null.keys())
-                    null.update(path for path, flag in is_null.items() if flag)
-                paths = [path.encode(errors="replace") for path in holding]
-                yield pa.record_batch(
-                    {
-                        "path": pa.array(paths, pa.string()),
-                        "version": pa.array([version.as_py()] * len(paths), pa.string()),
-                        "documents": pa.array(holding.values(), pa.int64()),
-                        "nulls": pa.array([null[path] for path in holding], pa.int64()),
-                    }
+    """Every key path in the readable files, how widespread it is, and whether it is declared."""
+    documents = envelope_elements(readable_files(files)).where("document IS NOT NULL")
+    with temporary_folder(files.sparkSession) as scratch:
+        return materialize(
+            walk(documents, ["filename", "doc_index"], scratch)
+            .where("element_at(path, -1) IS NOT NULL")
+            .groupBy("filename", "doc_index", *columns(path="array_join(path, '.')"))
+            .agg(*columns(is_null="bool_or(kind = 'null')"))
+            .groupBy("filename", "path")
+            .agg(*columns(documents="count(*)", nulls="count_if(is_null)"))
+            .groupBy("path")
+            .agg(
+                *columns(
+                    declared=one_of("path", key_paths(DOCUMENT)),
+                    file_count="count(*)",
+                    documents="sum(documents)",
+                    null_documents="sum(nulls)",
+                    first_version=f"min({file_version('filename')})",
                 )
-
-    return (
-        readable_files(files)
-        .selectExpr(f"{file_version('filename')} AS version", "body")
-        .mapInArrow(count_paths, "path STRING, version STRING, documents BIGINT, nulls BIGINT")
-        .groupBy("path")
-        .agg(
-            *columns(
-                declared=one_of("path", key_paths(DOCUMENT)),
-                file_count="count(*)",
-                documents="sum(documents)",
-                null_documents="sum(nulls)",
-                first_version="min(version)",
             )
         )
-    )
 
 
 def delivery_audit(files: DataFrame) -> DataFrame:

@@ -42,15 +42,21 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A bare empty field is null and a quoted one is the empty string. Nothing is trimmed.
     """
+    return csv_rows(files, columns).where("reason IS NULL").drop("reason", "body")
+
+
+def csv_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``csv_records``, and for each malformed file one row with its ``reason`` and ``body``."""
     unquoted = (
         f"""CASE WHEN field = '' THEN NULL WHEN contains(field, '"') """
         f"""THEN replace(regexp_replace(field, {_QUOTED_PART}, '$1'), '""', '"') ELSE field END"""
     )
     by_position = {name: f"fields[{position}]" for position, name in enumerate(columns)}
+    about, refused = ("csv_name", "reason", "body"), "IF(problem IS NULL, NULL, body)"
     return (
         parse_csv_files(files, len(columns))
-        .where("problem IS NULL")
-        .selectExpr("filename AS csv_name", "explode(records) AS record")
-        .selectExpr("csv_name", f"transform(record, field -> {unquoted}) AS fields")
-        .selectExpr("csv_name", *aliased(by_position))
+        .selectExpr("filename AS csv_name", "problem AS reason", f"{refused} AS body", "records")
+        .selectExpr(*about, "explode(IF(reason IS NULL, records, array(NULL))) AS record")
+        .selectExpr(*about, f"transform(record, field -> {unquoted}) AS fields")
+        .selectExpr(*about, *aliased(by_position))
     )

@@ -1,15 +1,19 @@
 """Strict parsing of delivered JSON files: a file is read whole or not at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from mastermill.functions.filenames import SCANNED_NAME, is_json_file
+from mastermill.functions.json_text import elements, let, members, quote_numbers, tagged
 from mastermill.functions.sql import computed_once, first_label, literal
 from mastermill.model.documents import DOCUMENT, ENVELOPE_KEY
-from mastermill.sources.formats import JSON_LINES
+from mastermill.operators.schemas import text_schema, with_only_leaves
 
 NOT_A_DELIVERY = "not_a_json_file"
 UNREADABLE = f"problem != {literal(NOT_A_DELIVERY)}"
+UNREADABLE_LINE = "unreadable_line"
 
 _STRICT = (
     "map('columnNameOfCorruptRecord', 'corrupt', "
@@ -24,8 +28,6 @@ _AFTER_BODY = literal(f',{{"{_END_MARK}":true}}]}}')
 
 # Jumps from colon to colon, which is several times faster than searching for a number.
 _ONLY_WHOLE_NUMBERS = r'\A(?>[^:]*:(?: "|(?!\s*(?:-?\d+[.eE]|-0))|(?<=\d:)))*+[^:]*+\z'
-_UP_TO_A_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
-_NUMBER_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
 
 def parse_envelopes(files: DataFrame, document: DataType = DOCUMENT) -> DataFrame:
@@ -71,29 +73,56 @@ def delivered_documents(files: DataFrame) -> DataFrame:
 def read_json_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The documents of JSON Lines files, which Spark can split however large they are.
 
-    A line may name the ``filename`` that it was first delivered in; else its own file counts.
+    A line may name the ``filename`` that it was first delivered in; else its own file counts. A
+    line that is no document has its text in ``unreadable_line``, which is null otherwise.
     """
-    schema = StructType([StructField("filename", StringType()), *DOCUMENT])
-    lines = spark.read.load(list(paths), JSON_LINES.name, schema, **JSON_LINES.read_options)
-    return lines.selectExpr(f"coalesce(filename, {SCANNED_NAME}) AS filename", *DOCUMENT.names)
+    schema = StructType([*text_schema(["filename", UNREADABLE_LINE]), *DOCUMENT])
+    lines = spark.read.json(list(paths), schema, columnNameOfCorruptRecord=UNREADABLE_LINE)
+    filename = f"coalesce(filename, {SCANNED_NAME}) AS filename"
+    return lines.selectExpr(filename, *DOCUMENT.names, UNREADABLE_LINE)
+
 
+def envelope_elements(files: DataFrame, root: Sequence[str] = (ENVELOPE_KEY,)) -> DataFrame:
+    """Each element of the list at the keys ``root`` of each body, as a tagged ``document``.
 
-def document_texts(files: DataFrame) -> DataFrame:
-    """Like ``delivered_documents``, but with each ``document`` as JSON text of any shape."""
-    return parse_envelopes(files, StringType()).selectExpr(
-        "filename", "posexplode(documents) AS (doc_index, document)"
+    Elements may have any shape and files any name. A file without elements gives one row with no
+    ``doc_index`` but with its ``body`` and its ``problem``.
+    """
+    # No tagged text holds the string that marks the end, so a body cannot forge it.
+    text = f"""concat({_BEFORE_BODY}, {tagged("body")}, ',"{_END_MARK}"]}}')"""
+    parsed = f"from_json({text}, 'file ARRAY<STRING>, corrupt STRING', {_STRICT})"
+    value = "get(file, 0)"
+    for key in root:
+        value = let("_outer", value, f"{members('_outer')}[{literal(key)}]")
+    is_whole = f"is_valid_utf8(body) AND corrupt IS NULL AND get(file, 1) <=> '{_END_MARK}'"
+    problem = first_label(
+        {
+            "malformed_json": f"NOT ({is_whole})",
+            "no_materials_list": "documents IS NULL",
+            "no_documents": "size(documents) = 0",
+        }
+    )
+    return (
+        files.selectExpr("filename", "body", f"inline_outer(array({parsed}))")
+        .selectExpr("*", computed_once({"documents": elements(value)}))
+        .selectExpr("*", computed_once({"problem": problem}))
+        .selectExpr("filename", "problem", "IF(problem IS NULL, NULL, body) AS body", "documents")
+        .selectExpr(
+            "* EXCEPT (documents)",
+            "posexplode_outer(IF(problem IS NULL, documents, NULL)) AS (doc_index, document)",
+        )
     )
 
 
 def readable_files(files: DataFrame) -> DataFrame:
     """The ``filename`` and ``body`` of the files that ``parse_envelopes`` can read."""
-    return parse_envelopes(files).where("problem IS NULL").select("filename", "body")
+    shapes = parse_envelopes(files, with_only_leaves(DOCUMENT, ()))
+    return shapes.where("problem IS NULL").select("filename", "body")
 
 
 def _numbers_as_written(body: str) -> str:
     """Quote the numbers of a body if Spark might respell one of them, as ``1.50`` to ``1.5``."""
-    quoted = f"""regexp_replace({body}, {literal(_UP_TO_A_NUMBER + _NUMBER_VALUE)}, '$1"$2"')"""
-    return f"IF({body} RLIKE {literal(_ONLY_WHOLE_NUMBERS)}, {body}, {quoted})"
+    return f"IF({body} RLIKE {literal(_ONLY_WHOLE_NUMBERS)}, {body}, {quote_numbers(body)})"
 
 
 def _is_one_json_value(body: str) -> str:

@@ -1,120 +1,192 @@
-"""A folder of small whole files as a table of ``filename`` and ``body``, and back.
+"""Folders of small whole files, listed and opened by the executors.
 
-A file is known by its name alone, so names must be unique across subfolders. As everywhere in
-Spark, names that start with a dot or an underscore are hidden.
+A file is known by its ``filename``: its path below the folder, whatever that looks like. Jobs take
+``files`` either as a listing, with a ``path``, or as an archive table, with a ``body``. They choose
+by name with ordinary joins and call ``with_bodies`` last, so only the chosen files are opened.
+
+The functions that run in tasks are nested, so that they travel with the job.
 """
 
-import base64
+import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from mastermill.functions.filenames import SCANNED_NAME
-from mastermill.functions.predicates import one_of
+from mastermill.functions.sql import literal
+from mastermill.session import shuffle_width
 from mastermill.sources.filesystem import FileSystem
 
-# Up to this many names are turned into a filter that keeps all other files from being opened.
-MAX_NAMED_FILES = 20_000
+BATCH_BYTES = 8 << 20
+
+# Where ``restore_folder`` drafts files, and keeps those whose names no file system can hold.
+_OWN_SUBFOLDER = ".mastermill"
+_IMPOSSIBLE_NAME = rb"(?:\A|/)(?:\.{0,2}|\.mastermill|[^/]{256,})(?:/|\Z)|\x00"
 
-# A name that file systems would hide or refuse is restored as this prefix and its Base64 form.
-_ESCAPED = "~base64~"
-_PORTABLE_NAME = r"[A-Za-z0-9][A-Za-z0-9 ._()-]*[A-Za-z0-9]"
+# Spark's file source is sure to see a file that is not empty and has a name like this.
+_PLAIN_NAME = literal(r"\A(?:[A-Za-z0-9][\w .()-]*+(?<!_)/?)++\z")
+_PLAIN = f"size > 0 AND filename RLIKE {_PLAIN_NAME}"
 
+_LISTING = pa.schema({"filename": pa.string(), "size": pa.int64(), "path": pa.string()})
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``filename``, ``size`` and ``path`` of every file below ``folder``, even hidden ones.
+
+    One task lists the folder itself, and its subfolders are shared out among all.
+    """
+    root = FileSystem(spark, folder).qualified(folder)
+    resolve = _resolver()
+
+    def entries(subfolder: str) -> Iterator[dict]:
+        filesystem, top = resolve(root)
+        selector = arrow_fs.FileSelector(
+            f"{top}/{subfolder}".rstrip("/"), recursive=subfolder != ""
+        )
+        for entry in filesystem.get_file_info(selector):
+            name, size = entry.path[len(top) + 1 :], entry.size if entry.is_file else None
+            if subfolder != _OWN_SUBFOLDER:
+                yield {"filename": name, "size": size, "path": f"{root}/{name}"}
+            elif name.endswith(".name"):
+                with filesystem.open_input_file(entry.path) as source:
+                    stand_in = f"{root}/{name.removesuffix('.name')}"
+                    yield {"filename": source.read().decode(), "size": 0, "path": stand_in}
+
+    def list_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(entries("")), _LISTING) for _ in batches)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for subfolder in batch["filename"].filter(batch["size"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(list(entries(subfolder)), _LISTING)
+
+    schema = from_arrow_schema(_LISTING)
+    top_level = spark.range(0, 1, 1, 1).mapInArrow(list_top, schema)
+    dealt = top_level.repartition(shuffle_width(spark), F.expr("IF(size IS NULL, filename, '')"))
+    return dealt.mapInArrow(descend, schema).where("size IS NOT NULL")
+
+
+def with_bodies(files: DataFrame) -> DataFrame:
+    """``files`` with a ``body``. A listing is dealt out to tasks, which read one file at a time."""
+    if "body" in files.columns:
+        return files
+    resolve = _resolver()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, held = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+                filesystem, name = resolve(path)
+                with filesystem.open_input_file(name) as source:
+                    bodies.append(source.read())
+                held += len(bodies[-1])
+                if held >= BATCH_BYTES or done == len(batch):
+                    yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies))
+                    bodies, held = [], 0
+
+    dealt = files.repartition(shuffle_width(files.sparkSession), "filename")
+    opened = dealt.mapInArrow(read, dealt.selectExpr("*", "binary(NULL) AS body").schema)
+    return opened.selectExpr("* EXCEPT (size, path, body)", "string(body) AS body")
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in ``folder`` and its subfolders, empty files included."""
-    reader = _small_file_session(spark).read
-    scan = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return _as_files(spark, scan).unionByName(empty_files(spark, folder))
+    """``filename`` and ``body`` of every file below ``folder``."""
+    return with_bodies(list_folder(spark, folder))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream with one row per ``.json`` file that lands. It misses ``empty_files``."""
+    """A stream that lists each ``.json`` file that lands, but for the ``unwatched_files``."""
+    root = FileSystem(spark, folder).qualified(folder)
     scan = _small_file_session(spark).readStream.load(
-        folder,
+        root,
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
-        pathGlobFilter=f"{{*.json,{_ESCAPED}*}}",
+        pathGlobFilter="*.json",
         maxFilesPerTrigger=files_per_batch,
         # Copy tools keep modification times, so a file that lands now may look years old.
         maxFileAge="36500d",
     )
-    return _as_files(spark, scan)
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-length files of ``folder``, for which Spark's file sources give no row."""
-    names = pa.array([name for name, size in _file_sizes(spark, folder) if size == 0], pa.string())
-    listed = spark.createDataFrame(pa.table({"name": names})).coalesce(1)
-    return listed.selectExpr(f"{_unescaped('name')} AS filename", "'' AS body")
+    listed = scan.selectExpr(f"substr(path, {len(root) + 2}) AS filename", "length AS size", "path")
+    view = f"files_{uuid.uuid4().hex}"
+    listed.where(_PLAIN).createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
-def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
-    """The number of files in ``folder`` and its subfolders whose name ends in ``suffix``."""
-    return sum(name.endswith(suffix) for name, _ in _file_sizes(spark, folder))
+def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A listing of the ``.json`` files that are empty or have hidden or unusual names."""
+    return list_folder(spark, folder).where(f"endswith(filename, '.json') AND NOT ({_PLAIN})")
 
 
-def files_among(files: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``files`` whose filename occurs in ``names``.
+def restore_folder(files: DataFrame, folder: str) -> None:
+    """Write each row of an archive table back as a file under its own name, from the executors.
 
-    A join would read every body first, so a short list of names becomes a filter instead.
+    A file appears only when it is complete, so retried tasks do no harm. One whose name would leave
+    the folder or cannot exist in it is stored under a checksum, with its name in a file beside it.
     """
-    names = names.select("filename")
-    (listed,) = names.limit(MAX_NAMED_FILES + 1).selectExpr("collect_list(filename)").first()
-    if len(listed) > MAX_NAMED_FILES:
-        return files.join(names, "filename", "left_semi")
-    return files.where(one_of("filename", listed))
-
-
-def files_except(files: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``files`` whose filename does not occur in ``names``."""
-    return files_among(files, files.select("filename").join(names, "filename", "left_anti"))
+    hadoop = FileSystem(files.sparkSession, folder)
+    hadoop.make_folder(f"{folder}/{_OWN_SUBFOLDER}")
+    root, resolve = hadoop.qualified(folder), _resolver()
+
+    def write(name: str, content: bytes | pa.Buffer) -> None:
+        filesystem, top = resolve(root)
+        draft = f"{top}/{_OWN_SUBFOLDER}/{uuid.uuid4().hex}.draft"
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        if "/" in name:
+            filesystem.create_dir(f"{top}/{name.rpartition('/')[0]}")
+        filesystem.move(draft, f"{top}/{name}")
+
+    def restore(name: str, body: pa.Buffer) -> None:
+        if not re.search(_IMPOSSIBLE_NAME, name.encode()):
+            with suppress(IsADirectoryError, NotADirectoryError, FileExistsError):
+                return write(name, body)
+        stand_in = f"{_OWN_SUBFOLDER}/{hashlib.sha256(name.encode()).hexdigest()}"
+        write(stand_in, body)
+        return write(f"{stand_in}.name", name.encode())
+
+    def restore_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, body in zip(batch["filename"].to_pylist(), batch["body"]):
+                restore(name, body.as_buffer())
+            yield pa.record_batch({"files": [batch.num_rows]})
 
+    written = files.select("filename", "body").mapInArrow(restore_all, "files BIGINT")
+    written.write.format("noop").mode("append").save()
 
-def restore_folder(files: DataFrame, folder: str, subfolder: str = "''") -> None:
-    """Write each row of an archived folder back as a file, from the executors.
 
-    ``subfolder`` is an expression that names the folder of each file within ``folder``. A file
-    appears only when it is complete, so retried tasks do no harm.
-    """
-    spark = files.sparkSession
-    hadoop = FileSystem(spark, folder)
-    hadoop.make_folder(folder)
-    uri = _arrow_uri(hadoop.qualified(folder))
+def _resolver() -> Callable[[str], tuple[arrow_fs.FileSystem, str]]:
+    """A function from a qualified Hadoop path to its Arrow file system and its path in that."""
+    known = {}
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            parents, names, bodies = batch.columns
-            for parent in parents.unique().to_pylist():
-                filesystem.create_dir(f"{root}/{parent}".rstrip("/"))
-            for parent, name, body in zip(parents.to_pylist(), names.to_pylist(), bodies):
-                if not re.fullmatch(_PORTABLE_NAME, name):
-                    name = _ESCAPED + base64.urlsafe_b64encode(name.encode()).decode()
-                place = f"{root}/{parent}".rstrip("/")
-                draft = f"{place}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(body.as_buffer())
-                filesystem.move(draft, f"{place}/{name}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+    def resolve(path: str) -> tuple[arrow_fs.FileSystem, str]:
+        head, rest = re.fullmatch(r"(?s)(\w+:(?://[^/]*)?/[^/]*)(.*)", path).groups()
+        if head not in known:
+            uri = quote(re.sub(r"\As3[an]:", "s3:", head), safe=":/@")
+            known[head] = arrow_fs.FileSystem.from_uri(uri)
+        filesystem, top = known[head]
+        return filesystem, top + rest
 
-    placed = files.selectExpr(f"CAST({subfolder} AS STRING) AS subfolder", "filename", "body")
-    placed.mapInArrow(write_files, "files BIGINT").write.format("noop").mode("append").save()
+    return resolve
 
 
 def _small_file_session(spark: SparkSession) -> SparkSession:
     """A copy of the session for scans of many small files, whose settings would hurt other scans.
 
     By default Spark looks up each file in a task of its own, and counts it as 4 MB larger than it
-    is. That makes far too many tasks and leaves all the large files to the first.
+    is, which makes far too many tasks.
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
@@ -124,33 +196,3 @@ def _small_file_session(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     session.conf.set("spark.sql.files.openCostInBytes", "32k")
     return session
-
-
-def _as_files(spark: SparkSession, scan: DataFrame) -> DataFrame:
-    """The files of another session's ``scan``, handed over to ``spark`` through a shared view."""
-    view = f"files_{uuid.uuid4().hex}"
-    files = scan.selectExpr(f"{_unescaped(SCANNED_NAME)} AS filename", "string(content) AS body")
-    files.createGlobalTempView(view)
-    try:
-        return spark.table(f"global_temp.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
-def _unescaped(name: str) -> str:
-    encoded = f"translate(substr({name}, {len(_ESCAPED) + 1}), '-_', '+/')"
-    return f"IF(startswith({name}, '{_ESCAPED}'), CAST(unbase64({encoded}) AS STRING), {name})"
-
-
-def _file_sizes(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    uri = _arrow_uri(FileSystem(spark, folder).qualified(folder))
-    filesystem, root = arrow_fs.FileSystem.from_uri(uri)
-    return [
-        (entry.base_name, entry.size)
-        for entry in filesystem.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        if entry.is_file and not re.search(r"/[._]", entry.path.removeprefix(root))
-    ]
-
-
-def _arrow_uri(hadoop_path: str) -> str:
-    return quote(re.sub(r"\As3[an]:", "s3:", hadoop_path), safe=":/@")

@@ -8,7 +8,7 @@ half way leaves no visible trace, and no folder is ever overwritten or deleted.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 # What Spark calls the partition folder of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PART = "table_part"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -39,11 +40,12 @@ class StoredTable:
     schema: str
     folders: dict[str, str]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all folders."""
+    def read(self, spark: SparkSession, only: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all folders, or ``only`` of some partitions."""
         file_format = FORMATS[self.file_format]
         schema = StructType.fromJson(json.loads(self.schema))
-        folders = list(self.folders.values())
+        names = self.folders if only is None else only
+        folders = [self.folders[name] for name in names if name in self.folders]
         if not folders:
             return no_rows(spark, schema)
         return spark.read.load(folders, file_format.name, schema, **file_format.read_options)
@@ -110,11 +112,11 @@ class Commit(Snapshot):
         self,
         name: str,
         rows: DataFrame,
-        column: str,
+        partition: str,
         only: Iterable[str] | None = None,
         file_format: FileFormat = PARQUET,
     ) -> None:
-        """Write one folder per value of a text ``column``.
+        """Write one folder per value of the text expression ``partition``.
 
         With ``only``, just those partitions are replaced, or emptied if ``rows`` has nothing for
         them. Without, the whole table is.
@@ -123,16 +125,26 @@ class Commit(Snapshot):
         if only is not None and name in self:
             replaced = set(only)
             kept = {v: path for v, path in self.tables[name].folders.items() if v not in replaced}
-        prefix = f"by_{column}"
-        # The files keep the column itself, so each folder can be read on its own.
-        labelled = rows.selectExpr("*", f"{column} AS {prefix}")
-        parent = self._write(name, labelled, file_format, prefix)
-        for folder in FileSystem(self.spark, parent).names_in(parent):
-            if folder.startswith(f"{prefix}="):
-                value = unquote(folder.removeprefix(f"{prefix}="))
-                kept["" if value == _EMPTY_PARTITION else value] = f"{parent}/{folder}"
+        # Without this shuffle, every task would leave a small file in every folder.
+        labelled = rows.selectExpr("*", f"{partition} AS {_PART}").hint("rebalance", _PART)
+        kept |= self._write_parts(name, labelled, file_format)
         self.tables[name] = StoredTable(file_format.name, rows.schema.json(), kept)
 
+    def replace_several(
+        self, rows: DataFrame, table: str, layouts: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Fill the Parquet tables in ``layouts``, each with its columns, in one pass over ``rows``.
+
+        The expression ``table`` names the table of each row.
+        """
+        labelled = rows.selectExpr("*", f"{table} AS {_PART}")
+        written = self._write_parts(next(iter(layouts)), labelled, PARQUET)
+        for name, layout in layouts.items():
+            folders = {name: written[name]} if name in written else {}
+            self.tables[name] = StoredTable(
+                PARQUET.name, rows.select(*layout).schema.json(), folders
+            )
+
     def ensure(self, name: str, schema: StructType) -> None:
         """Create an empty Parquet table unless the table exists."""
         self.tables.setdefault(name, StoredTable(PARQUET.name, schema.json(), {}))
@@ -164,6 +176,14 @@ class Commit(Snapshot):
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/data/{name}/v{self.version}-{uuid.uuid4().hex}"
 
+    def _write_parts(self, name: str, rows: DataFrame, file_format: FileFormat) -> dict[str, str]:
+        parent, folders = self._write(name, rows, file_format, _PART), {}
+        for folder in FileSystem(self.spark, parent).names_in(parent):
+            if folder.startswith(f"{_PART}="):
+                value = unquote(folder.removeprefix(f"{_PART}="))
+                folders["" if value == _EMPTY_PARTITION else value] = f"{parent}/{folder}"
+        return folders
+
     def _write(self, name: str, rows: DataFrame, file_format: FileFormat, *partition: str) -> str:
         folder = self._new_folder(name)
         with self.timed(f"write {name}"):

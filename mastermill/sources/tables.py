@@ -15,9 +15,11 @@ from mastermill.operators.schemas import lower_cased, text_schema, without_paths
 
 _FILENAME = StructField("filename", StringType())
 _ARRIVED_AT = StructField("arrived_at", TimestampNTZType())
+_FILES = StructType([_FILENAME, _ARRIVED_AT, StructField("body", StringType())])
 
 SCHEMAS = {
-    "landing_files": StructType([_FILENAME, _ARRIVED_AT, StructField("body", StringType())]),
+    "landing_files": _FILES,
+    "inbox_files": _FILES,
     "material_docs": StructType(
         [
             StructField("doc_id", LongType()),
