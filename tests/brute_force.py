@@ -1,6 +1,6 @@
 """The load done the slow, obvious way, one file and one row at a time, to check the jobs against.
 
-Only the lists of column names are shared with the library.
+Only the shape of a document is taken from the library.
 """
 
 import json
@@ -12,11 +12,9 @@ from itertools import product
 from pyspark.sql.types import ArrayType, StructType
 
 from mastermill.model.documents import DOCUMENT
-from mastermill.model.market import DEFAULT_MARKET, DEFAULT_SCOPE
-from mastermill.model.staging import GENERAL_COLUMNS, STAGE_COLUMNS
 from mastermill.model.targets import MATERIAL, SALES_ORG, TARGETS, UNIT
+from tests.load_rules import CODES, EXCLUDED_GROUPS, FEEDS, GENERAL_COLUMNS, STAGE_COLUMNS
 
-CODES = DEFAULT_MARKET.codes
 KEY = ("materialid", "materialnumber", "source")
 NOTHING = [{}]
 
@@ -76,13 +74,15 @@ def documents_of(file):
 
 
 def in_scope(document):
-    return any(
-        document["source"] == rule.source
-        and all(
-            (field(document, f"generaldata.{test.field}") in test.codes) != test.excludes
-            for test in rule.tests
-        )
-        for rule in DEFAULT_SCOPE
+    general = (document["generaldata"] or {}).get
+    if document["source"] == "08":
+        return general("materialtype") == "FERT" and general("materialgroup") not in EXCLUDED_GROUPS
+    return (
+        document["source"] == "BC"
+        and general("crossplantmaterialstatus") in ("4", "7", "8", "9")
+        and general("materialtype") in ("YBIO", "YK", "YV")
+        and general("baseunitofmeasure") != "ST"
+        and general("producthierarchylevel5") not in ("5800", "0128")
     )
 
 
@@ -237,9 +237,11 @@ def packed(row):
 
 
 def offer(staged, target):
-    row = {column: staged[origin] for column, origin in target.origins.items()}
-    row |= {column: day(row[column]) for column in target.dates}
-    return row | {column: "NULL" for column in target.placeholders if row[column] is None}
+    feed = FEEDS[target.name]
+    row = {column: staged[column] for column in feed.same}
+    row |= {column: staged[origin] for column, origin in feed.renamed.items()}
+    row |= {column: day(row[column]) for column in feed.dates}
+    return row | {column: "NULL" for column in feed.placeholders if row[column] is None}
 
 
 def offers(staged_rows, target):
@@ -247,9 +249,9 @@ def offers(staged_rows, target):
 
 
 def rejects(staged_rows, target):
-    by_key = grouped(offers(staged_rows, target), target.key)
+    by_key = grouped(offers(staged_rows, target), FEEDS[target.name].key)
     if target is MATERIAL:
-        dates = [row[column] for row in staged_rows for column in MATERIAL.dates]
+        dates = [row[column] for row in staged_rows for column in FEEDS["material"].dates]
         if any(None in key for key in by_key) or any(d is not None and not day(d) for d in dates):
             return True
     return any(len(rows) > 1 and None not in key for key, rows in by_key.items())
@@ -257,15 +259,15 @@ def rejects(staged_rows, target):
 
 def upsert(table, offered, target, load_date):
     """Apply offered rows to ``table`` in place."""
-    stored = grouped(table, target.key)
+    stored = grouped(table, FEEDS[target.name].key)
     for row in offered:
-        key = tuple(row[column] for column in target.key)
+        key = tuple(row[column] for column in FEEDS[target.name].key)
         if None in key or not stored[key]:
             extra = {"sales_materialgroupfivedescription": "NULL"} if target is SALES_ORG else {}
             stored[key] = [{"created_date": load_date} | extra]
             table += stored[key]
         for match in stored[key]:
-            match.update(row, **{target.updated: load_date})
+            match.update(row, **{FEEDS[target.name].updated: load_date})
 
 
 def load_staged(tables, stage, load_date):

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import tomllib
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +10,16 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
+
+def run_query(query, spark, data_dir):
+    """Run a ready-made query and check that it has the columns that it is known for."""
+    result = query(spark, data_dir)
+    if promised := RESULT_COLUMNS.get(query.__name__):
+        assert result.schema.simpleString() == DataType.fromDDL(promised).simpleString()
+    return result
+
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples or dicts; keys that a dict leaves out are null."""
@@ -65,7 +76,7 @@ def envelope(*documents):
 
 def land(folder, name, *documents):
     """Deliver a file of documents into a real folder."""
-    Path(folder).mkdir(exist_ok=True)
+    Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
     (Path(folder) / name).write_text(envelope(*documents))
 
 

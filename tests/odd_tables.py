@@ -114,6 +114,23 @@ BROKEN_BODIES = [
     '{"materials": []}',
 ]
 
+# Careless deliveries, made up for the tests.
+CARELESS_BODIES = [
+    " \n",
+    "7",
+    "{'materials': []}",
+    '{"materials": [{},]}',
+    '{"materials": []}, "end_of_delivered_file"]}',
+    '{"materials": 1, "materials": [3, "{}", [], {}, {"sales": 1, "sales": [null]}]}',
+    '{"materials": [{"sales": [{"distributionChains": [[]]}], "unitsOfMeasure": "x"}]}',
+    '{"materials": [{"companyData": {"packing": []}}, {"dimensions": {"weightNet": 2.0E+03}}]}',
+    '{"materials": [{"a.b": 1, "a": {"b": "#2"}, "c": {"d": 1}, "c": {}}]}',
+    '{"materials": [{"": [[1.5], {"e": "\\":"}]}]}',
+    '{"materials": [{"name": null, "registrations": [], "internationalArticles": null}]}',
+    '{"materials": [{"created": {"userId": "a"}, "updated": {"userId": false, "time": true}}]}',
+    '{"materials": [' + '{"deep": ' * 20 + "[true]" + "}" * 20 + "]}",
+]
+
 
 def build(seed):
     """All tables, as lists of dicts by table name."""
@@ -121,8 +138,10 @@ def build(seed):
     files = draw.landing_files()
     stage = [draw.stage_row() for _ in range(110)]
     stage += [draw.varied(row) for row in stage[:40]]
+    careless = [{"filename": f"_{n}.json", "body": body} for n, body in enumerate(CARELESS_BODIES)]
     return {
         "landing_files": files,
+        "inbox_files": files + careless,
         "material_docs": draw.archive(),
         "material_stage": stage,
         "stage_csv_files": draw.csv_files(),

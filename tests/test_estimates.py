@@ -13,7 +13,7 @@ from mastermill.queries import insights
 from mastermill.reports import feed
 from mastermill.sources.tables import SCHEMAS, read_table
 from tests import brute_force as slow
-from tests.helpers import assert_same_rows, frame, rows_of, stored_rows, tuples_of
+from tests.helpers import assert_same_rows, frame, rows_of, run_query, stored_rows, tuples_of
 
 
 def test_distinct_materials_per_month_and_overall(spark, data_dir):
@@ -24,7 +24,7 @@ def test_distinct_materials_per_month_and_overall(spark, data_dir):
         if row["materialnumber"] and row["source"]
     ]
     groups = slow.grouped(sent, ["source", "month"])
-    estimates = tuples_of(insights.approx_distinct_materials(spark, data_dir))
+    estimates = tuples_of(run_query(insights.approx_distinct_materials, spark, data_dir))
     assert len(estimates) == len(groups)
     for source, month, documents, estimate in estimates:
         numbers = [row["materialnumber"] for row in groups[source, month]]
@@ -46,7 +46,7 @@ def test_sketches_of_large_overlapping_months_merge(spark):
 
 def test_delay_percentiles(spark, data_dir):
     groups = slow.grouped(stored_rows(data_dir, "material_docs"), ["source"])
-    estimates = tuples_of(insights.approx_delivery_delay(spark, data_dir))
+    estimates = tuples_of(run_query(insights.approx_delivery_delay, spark, data_dir))
     assert len(estimates) == 4 * len(groups)
     for source, percentile, documents, estimate in estimates:
         delays = [(d["arrived_at"] - d["sent_at"]) // timedelta(seconds=1) for d in groups[source,]]
@@ -127,3 +127,12 @@ def test_what_is_unusual_depends_on_the_family(spark):
     assert first[:2] == (1, "60") and "unit: DRUM (1 of 32)" in first[2]
     assert second[:2] == (2, "61") and second[2].startswith("gross weight")
     assert [rank for rank, _, _ in rest] == list(range(3, 63))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [insights.predict_material_group, insights.estimate_gross_weight, insights.unusual_materials],
+)
+def test_the_learning_queries_answer_once_per_material_on_odd_data(spark, odd_dir, query):
+    materials = tuples_of(run_query(query, spark, odd_dir), "materialnumber", "source")
+    assert len(set(materials)) == len(materials) > 0

@@ -8,7 +8,7 @@ from mastermill.jobs.folder_load import LEDGER, QUARANTINE, load_folder, read_lo
 from mastermill.jobs.recovery_drill import crash_before_publishing
 from mastermill.jobs.target_tables import read_target
 from mastermill.model.market import DEFAULT_MARKET, Market
-from mastermill.model.targets import MATERIAL, SALES_ORG, UNIT
+from mastermill.model.targets import MATERIAL, SALES_ORG, TARGETS, UNIT
 from mastermill.reports.load_log import run_summary
 from mastermill.sources.store import TableStore
 from tests.helpers import described, land, material, tuples_of
@@ -118,7 +118,7 @@ def test_a_second_market_loads_the_same_files_into_the_same_store(spark, store,
 def test_a_crash_leaves_written_tables_unpublished(spark, store, folder, tmp_path):
     land(folder, "a.json", material("1"))
     assert crash_before_publishing(spark, folder, store.root, MONDAY)
-    assert list(tmp_path.glob(f"store/data/{UNIT.table}/*/*.parquet"))
+    assert list(tmp_path.glob(f"store/data/{UNIT.table}/**/*.parquet"))
     assert read_target(store.snapshot(), UNIT).isEmpty()
 
 
@@ -126,3 +126,36 @@ def test_thousands_of_copies_in_one_file_are_never_multiplied(spark, store, fold
     land(folder, "flood.json", *[material("1")] * 3000)
     outcomes = load_folder(spark, folder, store.root, MONDAY)
     assert tuples_of(outcomes, "status", "staged_rows", "sales_rows") == [("loaded", None, 1)]
+
+
+def test_thousands_of_differing_copies_are_rejected_without_being_multiplied(spark, store, folder):
+    resent = [
+        described("1", str(n), classifications=None, sales=None, dimensions={"weightNet": n})
+        | {"generalData": {"materialType": "FERT", "materialGroupDescription": n}}
+        for n in range(4999)
+    ]
+    land(folder, "flood.json", material("1"), *resent)
+    land(folder, "good.json", material("2"))
+    outcomes = load_folder(spark, folder, store.root, MONDAY)
+    assert tuples_of(outcomes, "status", "reason", "staged_rows") == [
+        ("loaded", None, 1),
+        ("rejected", "conflicting_material_rows", 5000**3),
+    ]
+
+
+def test_every_name_is_loaded_and_later_loads_rewrite_only_their_buckets(spark, store, folder):
+    names = ["_x.json", ".y.json", "~base64~x.json", "d1/m.json", "d2/m.json"]
+    for name in names:
+        land(folder, name, *(described(str(number), name) for number in range(20)))
+    outcomes = load_folder(spark, folder, store.root, MONDAY)
+    assert tuples_of(outcomes, "filename", "status") == [(name, "loaded") for name in sorted(names)]
+
+    before = store.snapshot()
+    land(folder, "one more.json", described("7", "changed"))
+    load_folder(spark, folder, store.root, TUESDAY)
+    for target in TARGETS:
+        old, new = (set(state.folders(target.table)) for state in (before, store.snapshot()))
+        assert len(old) > 1 and len(old - new) == len(new - old) == 1
+        assert tuples_of(
+            store.read(target.table), target.updated
+        ) == [(MONDAY,)] * 19 + [(TUESDAY,)]

@@ -1,5 +1,6 @@
 """What the batch jobs store beside the rows that they return."""
 
+import json
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from mastermill.queries.workspace import store_with_targets
 from mastermill.sources.envelopes import delivered_documents, read_json_lines
 from mastermill.sources.tables import SCHEMAS, read_table
 from tests import brute_force as slow
-from tests.helpers import assert_same_rows, frame, rows_of, stored_rows, tuples_of
+from tests.helpers import assert_same_rows, frame, material, rows_of, stored_rows, tuples_of
 
 LOAD_DATE = date(2025, 3, 3)
 
@@ -36,7 +37,16 @@ def test_unreadable_files_are_set_aside(store, table, odd_dir, job):
 def test_json_lines_keep_every_field(spark, store, table):
     landing.convert_to_json_lines(store, table("landing_files"))
     lines = read_json_lines(spark, *store.snapshot().folders(landing.DOCUMENT_LINES))
-    assert_same_rows(lines, rows_of(delivered_documents(table("landing_files")).drop("doc_index")))
+    expected = rows_of(delivered_documents(table("landing_files")).drop("doc_index"))
+    assert_same_rows(lines, [row | {"unreadable_line": None} for row in expected])
+
+
+def test_a_bad_json_line_is_set_aside(spark, store, tmp_path):
+    broken = json.dumps(material("2"))[:-9]  # Cut off on purpose for the test.
+    (tmp_path / "a.jsonl").write_text(f"{broken}\n{json.dumps(material('1'))}\n")
+    stage = staging.stage_documents(store, read_json_lines(spark, str(tmp_path / "a.jsonl")))
+    assert tuples_of(stage, "materialnumber") == [("1",)]
+    assert tuples_of(store.read(staging.UNREADABLE_LINES)) == [("a.jsonl", broken)]
 
 
 @pytest.mark.parametrize(

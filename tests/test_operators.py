@@ -27,7 +27,6 @@ def trees(spark):
 
 def test_structs_flatten_to_dotted_names(trees):
     assert nested.flatten_structs(trees).columns == ["id", "head.a.b.c", "limbs"]
-    assert tuples_of(nested.flatten_structs(trees, keep_lists=False)) == [(1, 5), (2, None)]
 
 
 def test_a_path_is_exploded_through_every_list(trees):

@@ -11,7 +11,7 @@ from mastermill.model.targets import MATERIAL, SALES_ORG, TARGETS, UNIT
 from mastermill.operators.schemas import key_paths
 from mastermill.queries import audits, loads, staging, streams, targets
 from tests import brute_force as slow
-from tests.helpers import assert_same_rows, stored_rows
+from tests.helpers import assert_same_rows, run_query, stored_rows
 
 LOAD_DATE = date(2025, 1, 15)
 
@@ -34,7 +34,7 @@ def tables(data_dir):
 def test_folder_load_reports_every_file(spark, data_dir, files, tables):
     expected = slow.load_files(tables, files, LOAD_DATE)
     assert {row["status"] for row in expected} == {"loaded", "rejected", "skipped", "unreadable"}
-    assert_same_rows(loads.load_folder(spark, data_dir), expected)
+    assert_same_rows(run_query(loads.load_folder, spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -48,7 +48,7 @@ def test_folder_load_reports_every_file(spark, data_dir, files, tables):
 )
 def test_folder_load_updates_the_target(spark, data_dir, files, tables, query, target):
     slow.load_files(tables, files, LOAD_DATE)
-    assert_same_rows(query(spark, data_dir), tables[target])
+    assert_same_rows(run_query(query, spark, data_dir), tables[target])
 
 
 def test_folder_load_sets_failed_files_aside(spark, data_dir, files, tables):
@@ -57,14 +57,16 @@ def test_folder_load_sets_failed_files_aside(spark, data_dir, files, tables):
         for file, outcome in zip(files, slow.load_files(tables, files, LOAD_DATE))
         if (status := outcome["status"]) in ("unreadable", "rejected")
     ]
-    assert_same_rows(loads.load_folder_quarantine(spark, data_dir).drop("reason"), expected)
+    assert_same_rows(
+        run_query(loads.load_folder_quarantine, spark, data_dir).drop("reason"), expected
+    )
 
 
 def test_restarted_load_applies_each_file_once(spark, data_dir, files, tables):
     cutoff = datetime(2024, 7, 1)
     slow.load_files(tables, [f for f in files if f["arrived_at"] < cutoff], LOAD_DATE)
     slow.load_files(tables, [f for f in files if f["arrived_at"] >= cutoff], date(2025, 1, 17))
-    assert_same_rows(loads.load_folder_restart(spark, data_dir), tables[UNIT])
+    assert_same_rows(run_query(loads.load_folder_restart, spark, data_dir), tables[UNIT])
 
 
 @pytest.mark.parametrize(
@@ -77,13 +79,15 @@ def test_restarted_load_applies_each_file_once(spark, data_dir, files, tables):
 )
 def test_upsert_of_one_target(spark, data_dir, stage, tables, query, target):
     slow.load_staged({target: tables[target]}, stage, LOAD_DATE)
-    assert_same_rows(query(spark, data_dir), tables[target])
+    assert_same_rows(run_query(query, spark, data_dir), tables[target])
 
 
 def test_streamed_sales_rows(spark, data_dir, stage, tables):
     keyed = [row for row in stage if row["materialnumber"] is not None]
     slow.load_staged({SALES_ORG: tables[SALES_ORG]}, keyed, LOAD_DATE)
-    assert_same_rows(streams.stream_upsert_sales_orgs(spark, data_dir), tables[SALES_ORG])
+    assert_same_rows(
+        run_query(streams.stream_upsert_sales_orgs, spark, data_dir), tables[SALES_ORG]
+    )
 
 
 def test_forgiving_unit_upsert(spark, data_dir, stage, tables):
@@ -94,7 +98,7 @@ def test_forgiving_unit_upsert(spark, data_dir, stage, tables):
         if None not in key:
             winners.append(min(rivals, key=lambda row: [(v is None, v) for v in row.values()]))
     slow.upsert(tables[UNIT], winners, UNIT, LOAD_DATE)
-    assert_same_rows(loads.upsert_units_last_wins(spark, data_dir), tables[UNIT])
+    assert_same_rows(run_query(loads.upsert_units_last_wins, spark, data_dir), tables[UNIT])
 
 
 def test_commit_accounts_for_every_row(spark, data_dir, stage, tables):
@@ -112,7 +116,7 @@ def test_commit_accounts_for_every_row(spark, data_dir, stage, tables):
         }
         for target, rows in tables.items()
     ]
-    assert_same_rows(loads.commit_stage_files(spark, data_dir), expected)
+    assert_same_rows(run_query(loads.commit_stage_files, spark, data_dir), expected)
 
 
 def test_preview_matches_the_real_upsert(spark, data_dir, stage, tables):
@@ -132,7 +136,7 @@ def test_preview_matches_the_real_upsert(spark, data_dir, stage, tables):
                     erases_manual=any(c in changed and new[c] is None for c in MANUAL_COLUMNS),
                 )
             )
-    assert_same_rows(audits.upsert_preview(spark, data_dir), expected)
+    assert_same_rows(run_query(audits.upsert_preview, spark, data_dir), expected)
 
 
 def test_key_conflicts(spark, data_dir, stage):
@@ -151,7 +155,7 @@ def test_key_conflicts(spark, data_dir, stage):
                         differing_columns=",".join(differing),
                     )
                 )
-    assert_same_rows(audits.stage_key_conflicts(spark, data_dir), expected)
+    assert_same_rows(run_query(audits.stage_key_conflicts, spark, data_dir), expected)
 
 
 def test_backfill(spark, data_dir):
@@ -169,7 +173,7 @@ def test_backfill(spark, data_dir):
             offered[document["sent_at"].date()].append(slow.offer(staged, MATERIAL))
     for day, rows in offered.items():
         slow.upsert(expected, rows, MATERIAL, day)
-    assert_same_rows(targets.backfill_material_target(spark, data_dir), expected)
+    assert_same_rows(run_query(targets.backfill_material_target, spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -183,18 +187,18 @@ def test_backfill(spark, data_dir):
 )
 def test_staging_of_files(spark, data_dir, files, query, stage_file):
     expected = [slow.packed(row) for file in files for row in stage_file(file)]
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(run_query(query, spark, data_dir), expected)
 
 
 def test_staging_by_parent(spark, data_dir):
     archive = stored_rows(data_dir, "material_docs")
     expected = [slow.packed(row) for document in archive for row in slow.parent_stage(document)]
-    assert_same_rows(staging.stage_by_parent(spark, data_dir), expected)
+    assert_same_rows(run_query(staging.stage_by_parent, spark, data_dir), expected)
 
 
 def test_csv_export_loses_only_empty_strings(spark, data_dir, stage):
     expected = [slow.packed({c: value or None for c, value in row.items()}) for row in stage]
-    assert_same_rows(staging.export_stage_csv(spark, data_dir), expected)
+    assert_same_rows(run_query(staging.export_stage_csv, spark, data_dir), expected)
 
 
 def test_csv_import(spark, data_dir):
@@ -204,7 +208,7 @@ def test_csv_import(spark, data_dir):
         if all(len(record) == len(STAGE_COLUMNS) for record in records):
             rows = (dict(zip(STAGE_COLUMNS, r), csv_name=file["csv_name"]) for r in records)
             expected += map(slow.packed, rows)
-    assert_same_rows(staging.load_stage_csv(spark, data_dir), expected)
+    assert_same_rows(run_query(staging.load_stage_csv, spark, data_dir), expected)
 
 
 def test_landed_documents(spark, data_dir, files):
@@ -224,7 +228,7 @@ def test_landed_documents(spark, data_dir, files):
         for file in files
         for index, document in enumerate(slow.documents_of(file))
     ]
-    assert_same_rows(staging.land_documents(spark, data_dir), expected)
+    assert_same_rows(run_query(staging.land_documents, spark, data_dir), expected)
 
 
 def test_json_lines_totals(spark, data_dir, files):
@@ -248,7 +252,7 @@ def test_json_lines_totals(spark, data_dir, files):
                     "null_descriptions": described.count(None),
                 }
             )
-    assert_same_rows(staging.convert_to_json_lines(spark, data_dir), expected)
+    assert_same_rows(run_query(staging.convert_to_json_lines, spark, data_dir), expected)
 
 
 def test_required_paths(spark, data_dir, files):
@@ -274,7 +278,7 @@ def test_required_paths(spark, data_dir, files):
                         found[file["filename"], index, path, "null_parent"] += 1
     columns = ("filename", "doc_index", "path", "problem")
     expected = [dict(zip(columns, place), occurrences=count) for place, count in found.items()]
-    assert_same_rows(audits.check_required_paths(spark, data_dir), expected)
+    assert_same_rows(run_query(audits.check_required_paths, spark, data_dir), expected)
 
 
 def test_path_census(spark, data_dir, files):
@@ -300,4 +304,4 @@ def test_path_census(spark, data_dir, files):
         }
         for path, seen in sightings.items()
     ]
-    assert_same_rows(audits.document_path_census(spark, data_dir), expected)
+    assert_same_rows(run_query(audits.document_path_census, spark, data_dir), expected)

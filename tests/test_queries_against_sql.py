@@ -6,7 +6,7 @@ import pytest
 from mastermill.queries import all_queries
 from mastermill.queries.statements import statements
 from mastermill.sources.tables import SCHEMAS, table_path
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_query
 
 
 @pytest.mark.parametrize("name", statements())
@@ -17,7 +17,7 @@ def test_query_equals_its_statement(spark, data_dir, name):
         stated = duck.sql(statements()[name])
         columns, expected = stated.columns, stated.fetchall()
 
-    result = all_queries()[name](spark, data_dir)
+    result = run_query(all_queries()[name], spark, data_dir)
 
     assert expected, "the data should give this query something to return"
     assert result.columns == columns

@@ -1,19 +1,24 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
+import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from mastermill.functions.sql import columns
+from mastermill.operators import similarity
 from mastermill.operators.combinations import explode_combinations
 from mastermill.operators.groups import with_group_total
 from mastermill.operators.joins import look_up
 from mastermill.operators.ordering import OrderedGroups
-from mastermill.plans.staging import market_pools
+from mastermill.plans.branches import classification_pairs, sales_areas
+from mastermill.plans.staging import market_pools, market_rows
 from mastermill.queries import all_queries
 from mastermill.queries.statements import statements
-from mastermill.sources.folders import files_except, read_folder
-from mastermill.sources.tables import read_table
+from mastermill.sources.folders import list_folder, with_bodies
+from mastermill.sources.scratch import materialize
+from mastermill.sources.tables import SCHEMAS, read_table
 from tests.helpers import frame, tuples_of
 
 
@@ -82,15 +87,53 @@ def test_files_are_parsed_once_and_pooled_without_a_shuffle(spark, odd_dir):
     assert "Exchange" not in plan
 
 
-def test_handled_files_are_not_opened_again(spark, tmp_path, configure):
-    (tmp_path / "handled.json").write_text("far too long to be read")
+def test_handled_files_are_not_opened_again(spark, tmp_path):
     (tmp_path / "new.json").write_text("{}")
-    configure({"spark.sql.sources.binaryFile.maxLength": "5"})
-    handled = frame(spark, [("handled.json",)], "filename STRING")
-    remaining = files_except(read_folder(spark, str(tmp_path)), handled)
+    unopenable = spark.range(30_000).selectExpr(
+        "concat(id, '.json') AS filename", "1L AS size", f"'{tmp_path.as_uri()}/absent' AS path"
+    )
+    listing = list_folder(spark, str(tmp_path)).union(unopenable)
+    remaining = with_bodies(listing.join(unopenable, "filename", "left_anti"))
     assert tuples_of(remaining) == [("new.json", "{}")]
 
 
+@pytest.mark.parametrize(
+    "pair_up",
+    [
+        classification_pairs,
+        sales_areas,
+        lambda documents: market_rows(market_pools(documents), "IN"),
+    ],
+    ids=["classifications", "sales areas", "staging"],
+)
+def test_documents_are_scanned_once_pooled_once_and_dealt_out_once(spark, odd_dir, pair_up):
+    plan = plan_of(pair_up(read_table(spark, odd_dir, "material_docs")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_a_hot_pool_is_shared_between_tasks(spark, as_if_large):
+    classes = ([{"name": str(n), "characteristics": [{"name": str(n)}]}] for n in range(400))
+    documents = frame(spark, [{"classifications": c} for c in classes], SCHEMAS["material_docs"])
+    assert largest_share(classification_pairs(documents)) < 0.2
+
+
+def test_sets_of_a_small_vocabulary_make_few_and_evenly_spread_candidates(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 5)
+    draw = random.Random(1)
+    sets = [
+        (n % 2 == 0, sorted(draw.sample("abcdefghijklmnop", draw.randint(3, 8))))
+        for n in range(1600)
+    ]
+    ranked = similarity.rarest_first(
+        frame(spark, sets, "is_left BOOLEAN, tokens ARRAY<STRING>"), []
+    )
+    candidates = similarity.candidate_pairs(materialize(ranked), [], Fraction(7, 10))
+    assert candidates.count() < 0.1 * 800**2
+    assert largest_share(candidates) < 0.2
+
+
 def test_scope_rules_reach_the_scan(spark, odd_dir, as_if_large):
     plan = plan_of(all_queries()["materials_in_scope"](spark, odd_dir))
     assert "EqualTo(generaldata.materialtype,FERT)" in plan.partition("PushedFilters")[2]

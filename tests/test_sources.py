@@ -96,15 +96,16 @@ def test_a_restored_folder_reads_back_whatever_its_names(spark, tmp_path):
     assert tuples_of(folders.read_folder(spark, str(folder))) == sorted(files)
 
 
-@pytest.mark.parametrize("limit", [0, 100], ids=["by join", "by filter"])
-def test_files_are_chosen_by_name(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(folders, "MAX_NAMED_FILES", limit)
-    for name in ("a+b %41.json", "c.json"):
+def test_a_listing_names_files_by_their_path_and_shows_hidden_and_empty_ones(spark, tmp_path):
+    names = ["_x.json", ".y", "a+b %41.json", "d.json/m.json", "d.json/_e/m.json", "plain.json"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("x")
-    files = folders.read_folder(spark, str(tmp_path))
-    names = frame(spark, [("a+b %41.json",), ("gone.json",)], "filename STRING")
-    assert tuples_of(folders.files_among(files, names)) == [("a+b %41.json", "x")]
-    assert tuples_of(folders.files_except(files, names)) == [("c.json", "x")]
+    (tmp_path / "empty.json").touch()
+    listed = tuples_of(folders.list_folder(spark, str(tmp_path)), "filename", "size")
+    assert listed == sorted([("empty.json", 0), *((name, 1) for name in names)])
+    unwatched = tuples_of(folders.unwatched_files(spark, str(tmp_path)), "filename")
+    assert unwatched == [("_x.json",), ("a+b %41.json",), ("d.json/_e/m.json",), ("empty.json",)]
 
 
 def test_a_temporary_folder_takes_only_itself_away(spark):

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from mastermill.jobs import target_tables
+from mastermill.jobs import maintenance
 from mastermill.jobs.folder_load import QUARANTINE, load_folder
 from mastermill.jobs.staging import STAGE
 from mastermill.jobs.target_tables import read_target
@@ -14,7 +14,7 @@ from mastermill.queries.workspace import store_with_targets
 from mastermill.sources.filesystem import FileSystem
 from mastermill.sources.tables import SCHEMAS, read_table
 from mastermill.streaming import loads, monitors, sinks
-from mastermill.streaming.replay import Replay
+from mastermill.streaming.replay import FileReplay
 from tests import brute_force as slow
 from tests.helpers import assert_same_rows, described, frame, land, material, stored_rows, tuples_of
 
@@ -51,14 +51,12 @@ def crash_after_publishing(monkeypatch, start):
         start().awaitTermination()
 
 
-def test_a_streamed_folder_ends_like_the_batch_load(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(target_tables, "MAX_PENDING_SHARE", 1000)
-    monkeypatch.setattr(target_tables, "MAX_PENDING_BATCHES", 2)
+def test_a_streamed_folder_ends_like_the_batch_load(spark, odd_dir, tmp_path):
     tables = {target: stored_rows(odd_dir, target.table) for target in TARGETS}
     outcomes = slow.load_files(tables, stored_rows(odd_dir, "landing_files"), MONDAY)
 
     store = store_with_targets(spark, odd_dir)
-    replay = Replay.of_files(read_table(spark, odd_dir, "landing_files"), str(tmp_path))
+    replay = FileReplay(read_table(spark, odd_dir, "landing_files"), str(tmp_path))
     replay.play_with_restart(
         lambda: loads.follow_folder(store, replay.inbox, replay.files_per_batch, MONDAY)
     )
@@ -71,26 +69,33 @@ def test_a_streamed_folder_ends_like_the_batch_load(spark, odd_dir, tmp_path, mo
     assert tuples_of(snapshot.read(QUARANTINE), "filename") == sorted(failed)
 
 
-@pytest.mark.parametrize("share", [0, 1000], ids=["folded in", "still pending"])
-def test_a_late_old_file_only_fills_gaps(store, tmp_path, monkeypatch, share):
-    monkeypatch.setattr(target_tables, "MAX_PENDING_SHARE", share)
-    folder = tmp_path / "landing"
-    land(folder, "a_20240201000000.json", described("1", "new"))
+def test_a_late_old_file_only_fills_gaps_whatever_jobs_ran_between(spark, store, tmp_path):
+    folder, january, february = (
+        tmp_path / "landing", "_b_20240101000000.json", "a_20240201000000.json"
+    )
+    land(folder, february, described("1", "new"), described("3", "new"))
+    os.utime(folder / february, (1e9, 1e9))
     loads.follow_folder(store, str(folder), load_date=MONDAY).awaitTermination()
-    land(folder, "b_20240101000000.json", described("1", "old"), described("2", "old"))
-    os.utime(folder / "b_20240101000000.json", (1e9, 1e9))
+    assert store.read(MATERIAL.table).schema == MATERIAL.schema
+    assert store.read(MATERIAL.table).count() == 2
+
+    land(folder, "by hand.json", described("3", "batch"))
+    load_folder(spark, str(folder), store.root, MONDAY)
+    maintenance.prune_sales_areas(store, frame(spark, [], SCHEMAS["material_docs"]))
+    maintenance.compact_units(store)
+    land(folder, january, *(described(number, "old") for number in "123"))
     loads.follow_folder(store, str(folder), load_date=TUESDAY).awaitTermination()
 
-    assert (target_tables.PENDING_CHANGES in store.snapshot()) == (share > 0)
-    materials = read_target(store.snapshot(), MATERIAL)
-    assert tuples_of(materials, "materialnumber", "materialdescription", "updateddate") == [
-        ("1", "new", MONDAY),
-        ("2", "old", TUESDAY),
-    ]
+    for target in TARGETS:
+        rows = store.read(target.table)
+        assert tuples_of(rows, "materialnumber", "filename", target.updated) == [
+            ("1", february, MONDAY),
+            ("2", january, TUESDAY),
+            ("3", january, TUESDAY),
+        ]
 
 
-def test_stream_and_batch_load_do_not_repeat_each_other(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(target_tables, "MAX_PENDING_SHARE", 1000)
+def test_stream_and_batch_load_do_not_repeat_each_other(spark, store, tmp_path):
     folder = str(tmp_path / "landing")
     land(folder, "1.json", material("1", unitsOfMeasure=None))
     load_folder(spark, folder, store.root, MONDAY)
