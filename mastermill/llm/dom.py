@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z]{2})")
+_NAME_WORD = re.compile("(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -82,7 +84,7 @@ def parse(html: str) -> Node:
     tree.end_run()
     # Some pages wrap everything in a form, or in a box that is named after its sidebar.
     for ancestor in min(tree.around_headlines, key=len, default=()):
-        ancestor.is_furniture = ancestor.tag not in ("form", "div")
+        ancestor.is_furniture = ancestor.tag not in ("form", "div", "section", "main", "article")
     return tree.open[0]
 
 
@@ -140,9 +142,9 @@ class _Builder:
 def _element(tag: str, attributes: str) -> Node:
     if not attributes:
         return Node(tag, tag, tag in _FURNITURE_TAGS)
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    words = re.findall("[a-z]+", _DESCRIBES_STATE.sub("", names)) if names else []
+    words = _NAME_WORD.findall(_DESCRIBES_STATE.sub("", _HUMP.sub("-", names).lower()))
     hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
     is_furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     return Node(tag, ".".join([tag, *words]), is_furniture)
