@@ -17,7 +17,7 @@ from mastermill.operators.ordering import OrderedGroups
 from mastermill.operators.schemas import key_paths
 from mastermill.plans.rules import records
 from mastermill.sources.envelopes import envelope_elements, readable_files
-from mastermill.sources.scratch import materialize, temporary_folder
+from mastermill.sources.scratch import keeping_only_its_result, materialize, temporary_folder
 
 # The keys that the load depends on, each list before the keys of its entries.
 REQUIRED_PATHS = (
@@ -91,6 +91,7 @@ def path_census(files: DataFrame) -> DataFrame:
         )
 
 
+@keeping_only_its_result
 def delivery_audit(files: DataFrame) -> DataFrame:
     """Per JSON file, its delay, whether a newer file came first, and which file it repeats.
 

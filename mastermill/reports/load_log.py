@@ -7,9 +7,10 @@ from mastermill.functions.sql import columns
 from mastermill.functions.times import micros_between
 from mastermill.operators.groups import with_group_total
 from mastermill.operators.ordering import OrderedGroups
-from mastermill.sources.scratch import materialize
+from mastermill.sources.scratch import keeping_only_its_result, materialize
 
 
+@keeping_only_its_result
 def pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
     """The JSON files that no attempt has finished, numbered in the order they must be loaded."""
     tried = (

@@ -13,9 +13,10 @@ from mastermill.operators.groups import with_group_total
 from mastermill.operators.joins import look_up
 from mastermill.operators.similarity import similar_sets
 from mastermill.plans.current import current
-from mastermill.sources.scratch import materialize
+from mastermill.sources.scratch import keeping_only_its_result, materialize
 
 
+@keeping_only_its_result
 def successor_chains(documents: DataFrame) -> DataFrame:
     """Per material, where its chain of successors ends and after how many steps.
 
@@ -46,6 +47,7 @@ def successor_chains(documents: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_its_result
 def identity_groups(documents: DataFrame) -> DataFrame:
     """Group the materials that shared numbers or barcodes link, through any number of steps.
 

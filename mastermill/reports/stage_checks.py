@@ -18,9 +18,10 @@ from mastermill.plans.offers import (
     text_list,
     unpacked,
 )
-from mastermill.sources.scratch import materialize
+from mastermill.sources.scratch import keeping_only_its_result, materialize
 
 
+@keeping_only_its_result
 def key_conflicts(stage: DataFrame) -> DataFrame:
     """The keys for which one file offers a target different rows, and where these disagree.
 
@@ -125,6 +126,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_its_result
 def preview_material_upsert(stage: DataFrame, materials: DataFrame) -> DataFrame:
     """What upserting ``stage`` would do to each offered material, without doing it."""
     offers = materialize(offers_per_file(staged_offers(stage, [MATERIAL])))

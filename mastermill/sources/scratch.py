@@ -5,7 +5,10 @@ Intermediate results are written there rather than cached, so they outlive any e
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from mastermill.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_default_parent: ContextVar[str | None] = ContextVar("default_parent", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -42,7 +47,23 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, under ``parent`` if given, and read them from there."""
     spark = rows.sparkSession
-    location = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    location = f"{parent or _default_parent.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     with default_settings(spark, JOB_SETTINGS):
         rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def keeping_only_its_result(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``report`` write its result, and remove what it has materialized on the way."""
+
+    @wraps(report)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        with temporary_folder(rows.sparkSession) as scratch:
+            outer = _default_parent.set(scratch)
+            try:
+                result = report(rows, *arguments, **options)
+            finally:
+                _default_parent.reset(outer)
+            return materialize(result)
+
+    return run

@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mastermill.functions.sql import columns
 from mastermill.operators import similarity
@@ -153,7 +154,19 @@ def test_the_history_shuffles_the_archive_once(spark, odd_dir):
     assert plan_of(history).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", [name for name in statements() if not name.startswith("stream_")])
-def test_no_report_joins_all_pairs_or_leaves_the_jvm(spark, odd_dir, as_if_large, name):
-    plan = plan_of(all_queries()[name](spark, odd_dir))
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+@pytest.mark.parametrize(
+    "name",
+    ["document_path_census", *(name for name in statements() if not name.startswith("stream_"))],
+)
+def test_no_report_joins_all_pairs_or_leaves_the_jvm(
+    spark, odd_dir, as_if_large, monkeypatch, name
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    plans.append(plan_of(all_queries()[name](spark, odd_dir)))
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", "".join(plans))

@@ -117,6 +117,14 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
     assert kept.count() == 3
 
 
+def test_a_report_leaves_only_its_result_behind(spark):
+    shared = Path(urlparse(scratch.shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    report = scratch.keeping_only_its_result(lambda rows: scratch.materialize(rows).limit(2))
+    assert report(spark.range(5)).count() == 2
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.some.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
