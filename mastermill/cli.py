@@ -18,6 +18,7 @@ from mastermill.jobs.stage_load import account_for_load, load_stage
 from mastermill.jobs.target_tables import adopt_targets, read_target
 from mastermill.model.documents import ENVELOPE_KEY
 from mastermill.model.market import DEFAULT_MARKET, Market
+from mastermill.model.staging import DESKTOP_HEADERS
 from mastermill.model.targets import TARGETS
 from mastermill.queries import all_queries
 from mastermill.reports.load_log import run_summary
@@ -152,6 +153,13 @@ def _export_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return rows.selectExpr("count(*) AS exported_rows")
 
 
+def _export_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the staging table as CSV files in the store."""
+    store = TableStore(spark, options.store)
+    headers = DESKTOP_HEADERS if options.desktop_headers else None
+    return staging.export_stage(store, store.read(staging.STAGE), headers)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
     return all_queries()[options.name](spark, options.data_dir)
@@ -205,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     flatten.add_argument("--root", nargs="*", default=[ENVELOPE_KEY], help="keys down to the list")
     flatten.add_argument("--drop", nargs="*", default=[], help="dotted paths, which must occur")
 
+    add("export-csv", _export_csv, "store").add_argument("--desktop-headers", action="store_true")
     add("salvage", _salvage, "folder", "store")
     add("withdraw", _withdraw, "store", "pattern")
     add("load-stage", _load_stage, "store", "--load-date")

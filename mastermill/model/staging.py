@@ -120,3 +120,18 @@ OUTER_GENERAL_COLUMNS = {
     if column not in LIFE_CYCLE_FIELDS.lower().split()
 }
 OUTER_STAGE_COLUMNS = (*DOCUMENT_KEY, *OUTER_GENERAL_COLUMNS, *_CHILD_COLUMNS, "filename")
+
+# The header names that desktop users of the outer export know, where they differ from staging.
+DESKTOP_HEADERS = {
+    "dim_weightunit": "weightUnit",
+    "dim_weightnet": "weightNet",
+    "dim_weightgross": "weightGross",
+    "dim_volume": "volume",
+    "dim_volumeunit": "volumeUnit",
+    "dim_sizedimensions": "sizeDimensions",
+    "material_desc": "description",
+    "material_language": "materiallanguage",
+    "grossweight": "uom_grossweight",
+    "weightunit": "uom_weightunit",
+    "displayweightunit": "uom_displayweightunit",
+}

@@ -40,6 +40,16 @@ def test_json_lines_are_staged_and_then_loaded(spark, store, tmp_path, capsys):
     assert units == [("1", "part 1.jsonl"), ("2", "part 1.jsonl")]
 
 
+def test_the_outer_export_can_carry_the_desktop_headers(spark, store, tmp_path):
+    land(tmp_path / "landing", "a.json", material("1", dimensions={"weightUnit": "KG"}))
+    main(["stage", str(tmp_path / "landing"), store.root, "--outer"])
+    main(["export-csv", store.root, "--desktop-headers"])
+    exported = store.read("material_stage_csv")
+    assert tuples_of(exported, "description", "weightUnit", "uom_weightunit") == [
+        ("Seed 1", "KG", None)
+    ]
+
+
 def test_a_query_is_run_by_name(spark, odd_dir, tmp_path):
     output = str(tmp_path / "output")
     main(["query", "target_integrity", odd_dir, "--output", output])
