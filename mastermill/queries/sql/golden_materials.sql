@@ -2,7 +2,7 @@
 WITH members AS (
     SELECT group_number, group_source, group_size, doc_id,
         row_number() OVER (ORDER BY sent_at, doc_id) AS turn,
-        nullif(list_filter(materialdescriptions, d -> d.language = 'EN')[1].description, '')
+        nullif(list_filter(materialdescriptions, lambda d: d.language = 'EN')[1].description, '')
             AS material_desc,
         nullif(generaldata.materialgroup, '') AS materialgroup,
         nullif(generaldata.crossplantmaterialstatus, '') AS status,
