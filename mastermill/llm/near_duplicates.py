@@ -199,7 +199,6 @@ def _link(sets: DataFrame, threshold: float, scratch: str) -> DataFrame:
         .join(roots, "node", "left")
         .selectExpr(
             "bucket",
-            "count",
             "node",
             "weight",
             "shared",

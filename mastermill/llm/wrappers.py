@@ -2,8 +2,8 @@
 
 import json
 import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 from mastermill.llm.dom import HEADINGS, TEXT, Node
@@ -34,6 +34,11 @@ class Slot:
     children: list["Slot"]
     texts: list[Node] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        """The element's name, without its class."""
+        return self.label.partition(".")[0]
+
     def walk(self) -> Iterator["Slot"]:
         """This slot and all below it, in page order."""
         yield self
@@ -110,16 +115,8 @@ def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
 
 def main_text(page: Slot, wrapper: Slot) -> str:
     """The blocks in the varying slots of the page's main region, one to a line."""
-    template, usual_chars = set(), {}
-    _align(page, wrapper, False, template, usual_chars)
-    if not any(slot.chars for slot in _leaves(page, template, skip="h1")):
-        template = set()  # The host's pages are copies of each other, which teaches nothing.
-
-    def weight(region: Slot, skip: str | None = "h1") -> float:
-        return sum(usual_chars.get(slot, slot.chars) for slot in _leaves(region, template, skip))
-
-    regions = _main_regions(page, weight)
-    slots = (slot for region in regions for slot in _leaves(region, template, menus_from=region))
+    reading = _Reading(page, wrapper)
+    slots = (slot for region in reading.main_regions() for slot in reading.content(region))
     return "\n".join(text.text for slot in slots for text in slot.texts)
 
 
@@ -136,64 +133,74 @@ def _commonest(slots: list[Slot], limit: int) -> list[Slot]:
     return [slot for slot in slots if slot in kept]
 
 
-def _tag(slot: Slot) -> str:
-    return slot.label.partition(".")[0]
-
-
-def _align(page: Slot, known: Slot, is_story: bool, template: set, usual_chars: dict) -> None:
-    """Note the page's slots that hold the host's constant text, and the usual size of the others.
-
-    The headline and plain paragraphs of an ``article`` are content even if many pages share them.
-    """
-    is_constant = known.pages > 1 and known.votes >= CONSTANT_MAJORITY * known.pages
-    if page.label == PROSE and is_constant and page.value == known.value and not is_story:
-        template.add(page)
-    usual_chars[page] = known.chars / known.pages
-    is_story = _tag(page) == "article" or (is_story and _tag(page) in ("h1", "header"))
-    for i, j in match(page, known)[1]:
-        _align(page.children[i], known.children[j], is_story, template, usual_chars)
-
-
-def _leaves(
-    slot: Slot, template: set, skip: str | None = None, menus_from: Slot | None = None
-) -> Iterator[Slot]:
-    """The varying text slots, without elements ``skip`` and lists of links below ``menus_from``."""
-    if slot.label == PROSE:
-        if slot not in template:
-            yield slot
-    elif _tag(slot) != skip and (menus_from in (None, slot) or not _is_menu(slot)):
-        for child in slot.children:
-            yield from _leaves(child, template, skip, menus_from)
+class _Reading:
+    """A page aligned with a wrapper: its template slots, and the usual size of the others."""
+
+    def __init__(self, page: Slot, wrapper: Slot) -> None:
+        self._template: set[Slot] = set()
+        self._usual_chars: dict[Slot, float] = {}
+        self._align(page, wrapper, in_story=False)
+        self._body = replace(page, children=[box for box in page.children if box.tag != "header"])
+        if not self._weight(self._body):
+            self._template.clear()  # The host's pages are copies, which teaches nothing.
+
+    def main_regions(self) -> list[Slot]:
+        """The marked article or else the box where the varying text gathers, after its headline."""
+        region = self._body
+        for tag in ("main", "article"):
+            marked = [slot for slot in region.walk() if slot.tag == tag]
+            likely = [slot for slot in marked if self._weight(slot) > self._weight(region) / 3]
+            titled = list(filter(self._headlines, marked))
+            region = max(titled or likely, key=self._weight, default=region)
+        regions = [region] if region.tag == "article" else self._narrowed(region)
+        if any(map(self._headlines, regions)):
+            return regions
+        return [*self._headlines(self._body)[:1], *regions]
+
+    def content(self, region: Slot) -> Iterator[Slot]:
+        """The varying text slots of ``region``, outside lists of links."""
+        for slot in region.children:
+            if slot.label != PROSE:
+                yield from () if _is_menu(slot) else self.content(slot)
+            elif slot not in self._template:
+                yield slot
+
+    def _align(self, page: Slot, known: Slot, in_story: bool) -> None:
+        """The headline and plain markup of an ``article`` are content even if pages share them."""
+        is_constant = known.pages > 1 and known.votes >= CONSTANT_MAJORITY * known.pages
+        if page.label == PROSE and is_constant and page.value == known.value and not in_story:
+            self._template.add(page)
+        self._usual_chars[page] = known.chars / known.pages
+        is_plain = page.tag in ("h1", "header") or page.label == page.tag != "div"
+        in_story = page.tag == "article" or (in_story and is_plain)
+        for i, j in match(page, known)[1]:
+            self._align(page.children[i], known.children[j], in_story)
+
+    def _weight(self, region: Slot) -> float:
+        """How much varying text the host's pages have in ``region``, apart from headlines."""
+        if region.label == PROSE:
+            return 0 if region in self._template else self._usual_chars.get(region, region.chars)
+        return sum(self._weight(slot) for slot in region.children if slot.tag != "h1")
+
+    def _headlines(self, region: Slot) -> list[Slot]:
+        return [slot for slot in region.walk() if slot.tag == "h1" and self._weight(slot)]
+
+    def _narrowed(self, region: Slot) -> list[Slot]:
+        """Enter the box with the headline and some text, or one that dominates; with its twins."""
+        total = self._weight(region)
+        boxes = [slot for slot in region.children if slot.tag not in {PROSE, "h1", *_PROSE_LABELS}]
+        chosen = [box for box in boxes if self._headlines(box) and self._weight(box) > total / 10]
+        if not chosen and not any(s.label == PROSE and self._weight(s) for s in region.children):
+            chosen = [box for box in boxes if self._weight(box) > DOMINANT_SHARE * total]
+        if not chosen:
+            return [region]
+        best = max(chosen, key=self._weight)
+        twins = [box for box in boxes if box.label == best.label != best.tag]
+        return twins if len(twins) > 1 else self._narrowed(best)
 
 
 def _is_menu(slot: Slot) -> bool:
-    if _tag(slot) in HEADINGS or _tag(slot) == "p":
+    if slot.tag in HEADINGS or slot.tag == "p":
         return False
     length = sum(len(text.text) for leaf in slot.walk() for text in leaf.texts)
     return slot.chars < (1 - MAX_LINK_SHARE) * length
-
-
-def _main_regions(page: Slot, weight: Callable[..., float]) -> list[Slot]:
-    """The heaviest marked article; failing that, the container where the varying text gathers."""
-    for tag in ("article", "main"):
-        if marked := [slot for slot in page.walk() if _tag(slot) == tag]:
-            return [max(marked, key=lambda slot: (bool(_headlines(slot, weight)), weight(slot)))]
-    region, headlines = page, _headlines(page, weight)
-    while boxes := [
-        slot for slot in region.children if _tag(slot) not in {PROSE, "h1", *_PROSE_LABELS}
-    ]:
-        titled = [
-            box for box in boxes if _headlines(box, weight) and weight(box) > weight(region) / 10
-        ]
-        heaviest = max(titled or boxes, key=weight)
-        has_story = any(slot.label == PROSE and weight(slot) for slot in region.children)
-        if not titled and (has_story or weight(heaviest) <= DOMINANT_SHARE * weight(region)):
-            break
-        region = heaviest
-    if region is page:
-        page.children = [slot for slot in page.children if _tag(slot) != "header"]
-    return [region] if _headlines(region, weight) else [*headlines[:1], region]
-
-
-def _headlines(region: Slot, weight: Callable[..., float]) -> list[Slot]:
-    return [slot for slot in region.walk() if _tag(slot) == "h1" and weight(slot, None)]
