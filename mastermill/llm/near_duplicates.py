@@ -121,7 +121,8 @@ class _Weigher:
         """A ``_SETS`` row for each distinct text that shares enough to have a link."""
         texts = docs.where("text IS NOT NULL").select(_identity()[1], F.col("text").alias("text"))
         texts = texts.mapInArrow(_drop_copies_in_task, texts.schema)
-        by_block = texts.withColumn("block", self.blocks.number("node")).groupBy("block")
+        dealt = texts.withColumn("block", self.blocks.number("node")).repartition("block")
+        by_block = dealt.dropDuplicates(["block", "node"]).groupBy("block")
         requests = by_block.applyInArrow(lambda block: self._ask(block), REQUESTS)
         frequencies = KeyCounter(self.blocks).replies(requests).groupBy("receiver")
         return by_block.cogroup(frequencies).applyInArrow(
@@ -129,12 +130,11 @@ class _Weigher:
         )
 
     def _ask(self, block: pa.Table) -> pa.Table:
-        shingles, _, places, _ = self._shingles(_drop_seen(block, set())["text"])
+        shingles, _, places, _ = self._shingles(block["text"])
         number = block["block"][0].as_py()
         return KeyCounter(self.blocks).requests(number, shingles[None], np.bincount(places))
 
     def _weigh(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _drop_seen(block, set())
         shingles, texts, places, tf = self._shingles(block["text"])
         df = read_totals(replies)[places]
         weights = (tf * (1 + np.log((1 + self.documents) / (1 + df)))).astype(np.float32)
@@ -168,17 +168,13 @@ class _Weigher:
         return shingles, pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _drop_seen(rows: pa.Table | pa.RecordBatch, seen: set[str]) -> pa.Table | pa.RecordBatch:
-    """One row for each ``node`` that is not yet in ``seen``, which is brought up to date."""
-    new = {node: at for at, node in enumerate(rows["node"].to_pylist()) if node not in seen}
-    seen.update(new)
-    return rows.take(pa.array(new.values(), pa.int64()))
-
-
 def _drop_copies_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine before the shuffle, so a block gets a much-copied text once per scan task at most."""
     seen: set[str] = set()
-    return (_drop_seen(batch, seen) for batch in batches)
+    for batch in batches:
+        new = {node: at for at, node in enumerate(batch["node"].to_pylist()) if node not in seen}
+        seen.update(new)
+        yield batch.take(pa.array(new.values(), pa.int64()))
 
 
 def _link(sets: DataFrame, threshold: float, scratch: str) -> DataFrame:
