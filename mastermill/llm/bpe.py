@@ -27,6 +27,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 BATCH_BYTES = 2 << 20
 BATCH_TOKENS = 1 << 20
 CACHE_BYTES = 16 << 20
+WORDS_PER_CALL = 128
 
 
 def byte_characters() -> list[str]:
@@ -41,6 +42,7 @@ class Vocabulary:
     """A byte-level BPE model with the GPT-2 split pattern, as ``tokenizers`` JSON."""
 
     definition: str
+    token_lengths: np.ndarray
 
     @classmethod
     def from_ranks(cls, path: str | Path | None = None) -> "Vocabulary":
@@ -61,7 +63,9 @@ class Vocabulary:
         )
         tokenizer = Tokenizer(model)
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        return cls(tokenizer.to_str())
+        token_lengths = np.zeros(max(ranks.values()) + 1, np.int32)
+        token_lengths[list(ranks.values())] = list(map(len, ranks))
+        return cls(tokenizer.to_str(), token_lengths)
 
     def tokenizer(self) -> Tokenizer:
         """A new tokenizer that encodes by this model."""
@@ -86,13 +90,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts give empty lists. Each row is encoded by itself, so repeated rows and null
     ids come back as they went in, and no rows give no rows. Other columns are ignored.
     """
-    token_lengths = pc.binary_length(vocabulary.token_bytes()).to_numpy()
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary)
         for batch in small_batches(batches, "text", BATCH_BYTES):
             ids, bounds = encoder.encode(batch["text"])
-            starts, ends = _offsets(batch["text"], token_lengths[ids], bounds)
+            starts, ends = _offsets(batch["text"], vocabulary.token_lengths[ids], bounds)
             lists = [to_lists(values, bounds) for values in (ids, starts, ends)]
             yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "ids", "starts", "ends"])
 
@@ -164,7 +167,7 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = vocabulary.tokenizer()
+        self._tokenizer, self._token_lengths = vocabulary.tokenizer(), vocabulary.token_lengths
         self._forget()
 
     def _forget(self) -> None:
@@ -174,7 +177,9 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and their bounds."""
         data, text_bounds = to_bytes(texts)
-        word_bounds = _safe_cuts(data, text_bounds)
+        cuts = _safe_cuts(data)
+        cuts[text_bounds] = True
+        word_bounds = np.flatnonzero(cuts)
         coded = from_bytes(data, word_bounds).dictionary_encode()
         by_word = self._look_up(coded.dictionary.cast(pa.large_string())).take(coded.indices)
         bounds = by_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
@@ -183,29 +188,40 @@ class _Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes > CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        known = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[known[known >= 0]] = np.flatnonzero(known >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = [self._ids]
-        for start in range(0, len(new), 4096):
-            batch = new[start : start + 4096].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
         return self._ids.take(places)
 
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words are strung together wherever that is safe."""
+        data, bounds = to_bytes(words)
+        breaks = ~_safe_cuts(data)[bounds]
+        breaks[::WORDS_PER_CALL] = True
+        ids = []
+        for run in from_bytes(data, bounds[breaks]).cast(pa.large_string()).to_pylist():
+            ids += self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        return to_lists(ids, np.searchsorted(bounds_of(self._token_lengths[ids]), bounds))
 
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Places that no match of the split pattern spans: a blank or newline after a visible sign.
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Which places between the bytes of ``data`` no match of the split pattern can span.
+
+    They are a comma or full stop after a small letter, and a blank or newline after a visible sign.
     White space beyond ASCII starts with the byte C2, E1, E2 or E3; no cut follows such a sign.
     """
+    before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
-    cuts[2:] &= data[:-1] != 0xC2
+    cuts[1:-1] = ((after == 0x20) | (after == 0x0A)) & (before > 0x20)
+    cuts[2:] &= before != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+    cuts[1:-1] |= ((after == 0x2C) | (after == 0x2E)) & (before >= 0x61) & (before <= 0x7A)
+    return cuts
 
 
 def _offsets(
