@@ -41,13 +41,17 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, c
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``filename``, ``size`` and ``path`` of every file below ``folder``, even hidden ones.
 
-    One task lists the folder itself, and its subfolders are shared out among all.
+    One task lists the folder itself, and its subfolders are shared out among all. A single file may
+    stand in for the folder.
     """
     root = FileSystem(spark, folder).qualified(folder)
     resolve = _resolver()
 
     def entries(subfolder: str) -> Iterator[dict]:
         filesystem, top = resolve(root)
+        if not subfolder and (single := filesystem.get_file_info(top)).is_file:
+            yield {"filename": single.base_name, "size": single.size, "path": root}
+            return
         selector = arrow_fs.FileSelector(
             f"{top}/{subfolder}".rstrip("/"), recursive=subfolder != ""
         )

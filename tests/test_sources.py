@@ -104,6 +104,7 @@ def test_a_listing_names_files_by_their_path_and_shows_hidden_and_empty_ones(spa
     (tmp_path / "empty.json").touch()
     listed = tuples_of(folders.list_folder(spark, str(tmp_path)), "filename", "size")
     assert listed == sorted([("empty.json", 0), *((name, 1) for name in names)])
+    assert tuples_of(folders.read_folder(spark, str(tmp_path / "_x.json"))) == [("_x.json", "x")]
     unwatched = tuples_of(folders.unwatched_files(spark, str(tmp_path)), "filename")
     assert unwatched == [("_x.json",), ("a+b %41.json",), ("d.json/_e/m.json",), ("empty.json",)]
 
