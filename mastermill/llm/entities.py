@@ -54,11 +54,14 @@ _DETECTORS = (
     (
         "ipv6",
         "[0-9A-Fa-f]:[0-9A-Fa-f]*:",
-        r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])",
+        r"(?i)(?<![\w:])[1-9a-f][0-9a-f]{3}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])",
     ),
     ("ssn", "[0-9]-[0-9]{2}-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    ("phone", "[0-9]{3}[ .-][0-9]{4}",
-     r"(?<!\w)(?:\([0-9]{3}\)[ -]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w|-[0-9])"),
+    (
+        "phone",
+        "[0-9]{3}[ .-][0-9]{4}",
+        r"(?<!\w)(?:\([0-9]{3}\)[ -]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w|-[0-9])",
+    ),
     (
         "phone",
         r"\+[0-9]",

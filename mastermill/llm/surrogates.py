@@ -40,11 +40,7 @@ class Surrogates:
         if kind == "ipv4":
             return _ipv4(value, growth, chance)
         if kind == "ipv6":
-            groups = (
-                group and f"{chance.randrange(1, 16 ** min(4, len(group) + growth)):x}"
-                for group in value.split(":")
-            )
-            return str(ipaddress.IPv6Address(":".join(groups)))
+            return _ipv6(value, growth, chance)
         for digits in _HEX_DIGITS if kind == "secret" and not value.isdigit() else ():
             if set(value) <= set(digits):
                 return "".join(chance.choices(digits, k=len(value) + growth))
@@ -110,9 +106,19 @@ def _like(sign: str, chance: random.Random) -> str:
 def _ipv4(address: str, growth: int, chance: random.Random) -> str:
     """Octets of the same lengths; if those run out, of any length; at last an IPv6 address."""
     if growth > ATTEMPTS_IN_FORMAT:
-        return str(ipaddress.IPv6Address(chance.getrandbits(128)))
+        return _ipv6(address, growth, chance)
     by_length = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
     return ".".join(
         str(chance.choice(range(1, 255) if growth else by_length[len(octet)]))
         for octet in address.split(".")
     )
+
+
+def _ipv6(address: str, growth: int, chance: random.Random) -> str:
+    """Groups that are no longer than they were; if those run out, any address."""
+    if growth:
+        return str(ipaddress.IPv6Address(chance.getrandbits(128)))
+    groups = (
+        group and f"{chance.randrange(1, 16 ** len(group)):x}" for group in address.split(":")
+    )
+    return str(ipaddress.IPv6Address(":".join(groups)))

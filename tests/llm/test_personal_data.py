@@ -1,6 +1,7 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 
 import pyarrow as pa
@@ -64,6 +65,16 @@ def test_surrogates_keep_format_gender_and_script_and_depend_on_the_key():
     assert re.fullmatch("[А-Я][а-я]+ова", propose("family_name", "Петрова", 0))
 
 
+def test_whatever_is_detected_can_get_ever_new_surrogates():
+    chance, surrogates = random.Random(0), Surrogates(b"key", GIVEN_NAMES)
+    pieces = [*MENTIONS, *"0123456789 .:-@+é中_", "0000::0", "fe80::", 'pwd="', "Dr. ", "Ǆx", "Աբ"]
+    texts = pa.array("".join(chance.choices(pieces, k=12)) for _ in range(400))
+    entities = {m[2:] for mentions in Detector().find_all(texts).values() for m in mentions}
+    for kind, value in entities:
+        proposals = [surrogates.propose(kind, value, attempt) for attempt in (0, 9, 20, 21)]
+        assert len({value, *proposals[2:]}) == 3
+
+
 def test_mentions_corefer_across_spellings_and_documents(spark):
     filler = prose(0, 10_000) * 20
     texts = [
