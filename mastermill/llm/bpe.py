@@ -75,7 +75,7 @@ class Vocabulary:
         """The bytes of each id, by the reversed byte table. Unused ids and one more are U+FFFD."""
         to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
         ids = self.tokenizer().get_vocab()
-        table = ["�".encode()] * (max(ids.values()) + 2)
+        table = ["\ufffd".encode()] * (max(ids.values()) + 2)
         for token, number in ids.items():
             table[number] = token.translate(to_byte).encode("latin-1")
         return pa.array(table, pa.binary())

@@ -42,6 +42,7 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z]{2})")
@@ -72,7 +73,7 @@ class Node:
 def parse(html: str) -> Node:
     """The tree of a page. Scripts, styles and comments go; any markup is accepted."""
     tree = _Builder()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(_ENDLESS_NUMBER.sub("&#0", html.removeprefix("\N{BYTE ORDER MARK}")))
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             tree.add_text(text)

@@ -98,6 +98,8 @@ def outline(node: Node, with_texts: bool = False) -> Slot:
 
 def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
     """The size of the largest top-down, order-keeping matching, and the children that it pairs."""
+    if not left.children or not right.children:
+        return 1, []
     previous = [(1, [])] * (len(right.children) + 1)
     for i, mine in enumerate(left.children):
         row = [(1, [])]

@@ -13,7 +13,7 @@ from tests.helpers import frame, rows_of, stored_rows, tuples_of
 from tests.llm.corpora import documents, plan_of, prose, with_clashes
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SIGNS = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0   　​'.,sltaé中😀1²!—", "'ll"]
+SIGNS = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000\u200b'.,sltaé中😀1²!—", "'ll"]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_split_characters_and_unknown_ids_become_replacement_signs(spark, vocabu
     lists = [[first, second], [first], [second, 64], [None, -1, 10**6], [], None]
     decoded = bpe.decode(frame(spark, list(enumerate(lists)), "n INT, ids ARRAY<INT>"), vocabulary)
     rows = tuples_of(decoded, "n", "text", "decoded")
-    assert [text for _, text, _ in rows] == ["😀", "�", "�a", "�" * 3, "", ""]
+    assert [text for _, text, _ in rows] == ["😀", "\ufffd", "\ufffda", "\ufffd" * 3, "", ""]
     assert rows[1][2] + rows[2][2] == "😀a".encode()
 
 

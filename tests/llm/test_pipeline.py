@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from mastermill.llm.bpe import Vocabulary
 from mastermill.llm.frames import join_salted
@@ -38,6 +40,29 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert tuples_of(packed, "doc_id", "n_tokens") == lengths
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 2, 3, 3]),
+        ("near_dedup", [None, 0, 1, 2, 3]),
+        ("substring_dedup", [None, 0, 1, 2]),
+        ("pii_surrogates", [None, 0, 1, 2, 3, 3]),
+        ("best_fit_packing", [None, 0, 1, 2, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, name, ids):
+    nulls = {"doc_id": None, "text": prose(0), "lang": None, "source": None}
+    rows = [None, "", prose(2, 5000), nulls, *[{"doc_id": 3, "text": prose(3)}] * 2]
+    docs = with_clashes(documents(spark, rows), "kept", "n_words", "n_tokens")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert [doc_id for (doc_id,) in tuples_of(result, "doc_id")] == ids
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_hot_join_key_is_shared_between_tasks(spark, configure):
     configure(
         {
