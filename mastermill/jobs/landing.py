@@ -6,6 +6,7 @@ from mastermill.functions.sql import first_label
 from mastermill.jobs.running import job
 from mastermill.model.documents import DOCUMENT
 from mastermill.sources.envelopes import UNREADABLE, delivered_documents, parse_envelopes
+from mastermill.sources.folders import with_bodies
 from mastermill.sources.formats import JSON_LINES
 from mastermill.sources.store import TableStore
 
@@ -17,7 +18,7 @@ UNREADABLE_FILES = "unreadable_files"
 def land_documents(store: TableStore, files: DataFrame) -> DataFrame:
     """Store every document, complete, with its file and position, and set broken files aside."""
     rows = (
-        parse_envelopes(files)
+        parse_envelopes(with_bodies(files))
         .selectExpr(
             "filename", "problem AS reason", f"IF({UNREADABLE}, body, NULL) AS body", "documents"
         )
@@ -39,4 +40,4 @@ def land_documents(store: TableStore, files: DataFrame) -> DataFrame:
 def convert_to_json_lines(store: TableStore, files: DataFrame) -> DataFrame:
     """Rewrite the readable files with one document per line, and return them as read back."""
     with job(store, "convert_to_json_lines") as commit:
-        return commit.replace(DOCUMENT_LINES, delivered_documents(files), JSON_LINES)
+        return commit.replace(DOCUMENT_LINES, delivered_documents(with_bodies(files)), JSON_LINES)
