@@ -223,9 +223,7 @@ def _open_pairs(entries: DataFrame, threshold: float) -> DataFrame:
         .agg(F.expr("max(struct(count, root)) AS main"), F.sum("count").alias("count"))
         .where("main.count < count")
     )
-    mixed = join_salted(
-        entries, largest.drop("count"), "bucket", "node", hot_keys(largest, "bucket")
-    )
+    mixed = join_salted(entries, largest, "bucket", "node", hot_keys(largest, "bucket"))
     mixed = mixed.selectExpr(
         "bucket",
         "struct(node, root, weight, shared, from_hub, root = main.root AS is_main) AS member",
