@@ -69,7 +69,11 @@ def _row_key() -> Column:
 
 
 def _statistics(docs: DataFrame) -> DataFrame:
-    """The counts of each text. Repeated windows are neighbours once a text's windows are sorted."""
+    """The counts of each text.
+
+    Repeated windows are neighbours once sorted. Numbers sort much faster than words, so windows
+    are first sorted as a hash beside a position, and only those with equal hashes by their words.
+    """
     texts = use_all_cores(docs).select(
         _row_key(), F.expr(f"{_LEVELS} AS levels"), F.expr("coalesce(text, '') AS text")
     )
@@ -78,11 +82,20 @@ def _statistics(docs: DataFrame) -> DataFrame:
         f"regexp_extract_all(text, r'{WORD_PATTERN}', 0) AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD_PATTERN}') AS lines",
     )
-    windows = split.selectExpr(
+    hashed = split.selectExpr(
         "*",
         """sort_array(transform(
             slice(words, 3, size(words)),
-            (third, at) -> struct(concat_ws(' ', words[at], words[at + 1], third) AS gram, at)
+            (third, at) -> shiftleft(xxhash64(words[at], words[at + 1], third), 32) + at
+        )) AS codes""",
+    )
+    suspects = """filter(codes, (code, i) -> shiftright(code ^ get(codes, i - 1), 32) = 0
+        OR shiftright(code ^ get(codes, i + 1), 32) = 0)"""
+    windows = hashed.selectExpr(
+        "*",
+        f"""sort_array(transform(
+            transform({suspects}, code -> int(code & {2**32 - 1})),
+            at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS gram, at)
         )) AS windows""",
     )
     repeated = """filter(windows, (window, i) ->
