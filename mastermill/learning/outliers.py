@@ -13,6 +13,7 @@ from mastermill.functions.sql import columns, literal
 from mastermill.functions.values import kilograms, positive_number
 from mastermill.model.documents import MATERIAL_KEY
 from mastermill.operators.joins import look_up
+from mastermill.operators.salting import hot_keys, join_salted
 from mastermill.operators.ordering import OrderedGroups
 from mastermill.plans.current import current
 from mastermill.plans.lineage import own_sales_areas
@@ -67,19 +68,20 @@ def _traits(documents: DataFrame, family: str) -> DataFrame:
 def _scores(materials: DataFrame) -> DataFrame:
     held = materials.selectExpr(*MATERIAL_KEY, "family", "explode(traits) AS (aspect, traits)")
     held = held.selectExpr("* EXCEPT (traits)", "explode_outer(traits) AS trait")
-    trait_key = ["family", "aspect", "trait"]
+    held = held.selectExpr("*", "struct(family, aspect, trait) AS holding")
+    holders = held.groupBy("holding").count()
     shares = look_up(
-        held.groupBy(*trait_key).agg(*columns(holders="count(*)")),
+        holders.selectExpr("holding", "holding.family", "count AS holders"),
         materials.groupBy("family").agg(*columns(family_size="count(*)")),
         ["family"],
-    )
+    ).drop("family")
     reason = (
         "format_string('%s: %s (%d of %d)', aspect, coalesce(rarest.trait, 'none'), "
         "rarest.holders, family_size)"
     )
     material = (*MATERIAL_KEY, "family", "family_size")
     return (
-        look_up(held, shares, trait_key)
+        join_salted(held, shares, "holding", "materialnumber", hot_keys(holders, "holding"))
         .groupBy(*material, "aspect")
         .agg(*columns(rarest="min(struct(holders, trait))"))
         .groupBy(*material)

@@ -6,7 +6,7 @@ Each pass is written to the shared folder, which keeps plans short and survives
 from pyspark.sql import DataFrame
 
 from mastermill.functions.sql import columns
-from mastermill.operators.joins import look_up
+from mastermill.operators.salting import hot_keys, join_salted
 from mastermill.sources.scratch import materialize, temporary_folder
 
 JUMPS_PER_PASS = 4
@@ -36,8 +36,8 @@ def connected_components(edges: DataFrame, parent: str | None = None) -> DataFra
 
     Returns ``node`` and ``root`` for every node that is not its own root. This is the alternating
     large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). It needs only minima of neighbourhoods, never a list of them. The result is
-    written under ``parent``, if that is given.
+    Beyond" (2014). It needs only minima of neighbourhoods, never a list of them, and the edges of
+    a hub are salted. The result is written under ``parent``, if that is given.
     """
     links = edges.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS root"
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame, parent: str | None = None) -> DataFra
     with temporary_folder(edges.sparkSession) as scratch:
         links = materialize(links.distinct(), scratch)
         while not _are_stars(links):
-            links = materialize(_small_star(_large_star(links)), scratch)
+            hot = hot_keys(links.groupBy("node").count(), "node")
+            links = materialize(_small_star(_large_star(links), hot), scratch)
         return materialize(links, parent)
 
 
@@ -70,13 +71,15 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest in its neighbourhood."""
     smallest = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    return look_up(links, smallest, ["root"]).selectExpr("node", "coalesce(smallest, root) AS root")
+    return join_salted(links, smallest, "root", "node", how="left").selectExpr(
+        "node", "coalesce(smallest, root) AS root", "root AS former_root"
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     return (
-        look_up(links, _smallest_neighbours(links), ["node"])
+        join_salted(links, _smallest_neighbours(links), "node", "former_root", hot)
         .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )

@@ -10,7 +10,7 @@ from mastermill.functions.values import is_barcode, words
 from mastermill.model.documents import MATERIAL_KEY
 from mastermill.operators.graphs import connected_components, follow_links
 from mastermill.operators.groups import with_group_total
-from mastermill.operators.joins import look_up
+from mastermill.operators.salting import hot_keys, join_salted
 from mastermill.operators.similarity import similar_sets
 from mastermill.plans.current import current
 from mastermill.sources.scratch import keeping_only_its_result, materialize
@@ -34,7 +34,7 @@ def successor_chains(documents: DataFrame) -> DataFrame:
         otherwise="dangling",
     )
     delivered = materials.selectExpr("node AS last", "true AS delivered")
-    ends = follow_links(links).join(delivered, "last", "left")
+    ends = join_salted(follow_links(links), delivered, "last", "node", how="left")
     return (
         materials.join(ends, "node", "left")
         .selectExpr("*", f"{outcome} AS outcome")
@@ -65,7 +65,9 @@ def identity_groups(documents: DataFrame) -> DataFrame:
     groups = members.groupBy("group_number").agg(
         *columns(group_source="min(struct(materialnumber, source)).source", group_size="count(*)")
     )
-    return look_up(members, groups, ["group_number"]).selectExpr(
+    sizes = roots.selectExpr("root AS group_number").groupBy("group_number").count()
+    hot = hot_keys(sizes, "group_number")
+    return join_salted(members, groups, "group_number", "materialnumber", hot).selectExpr(
         *MATERIAL_KEY, "group_number", "group_source", "group_size"
     )
 

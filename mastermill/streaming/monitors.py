@@ -100,7 +100,8 @@ def follow_load_latency(
 
     Either side may come first, however late. Giving ``max_lateness``, such as ``"14 days"``, lets
     Spark forget older rows instead. The join key includes a time slot, which spreads the log rows
-    of a file that is loaded again and again.
+    of a file that is loaded again and again. Repeats of a log row are first dropped within each
+    input partition's share of them, so they never all meet in one task.
     """
     span = within // _MICROSECOND
     first_slot = floor_divide(epoch_micros("arrived_at"), span)
@@ -127,7 +128,10 @@ def follow_load_latency(
         f"AND finished_time <= landed_time + {allowed}"
     )
     pairs = (
-        finished.dropDuplicates()
+        finished.withColumn("share", F.spark_partition_id())
+        .dropDuplicates()
+        .drop("share")
+        .dropDuplicates()
         .join(landed, in_time)
         .selectExpr(
             "filename",

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrameWriter
 from mastermill.functions.sql import columns
 from mastermill.operators import similarity
 from mastermill.operators.combinations import explode_combinations
+from mastermill.operators.graphs import connected_components
 from mastermill.operators.groups import with_group_total
 from mastermill.operators.joins import look_up
 from mastermill.operators.ordering import OrderedGroups
+from mastermill.operators.salting import join_salted
 from mastermill.plans.branches import classification_pairs, sales_areas
 from mastermill.plans.staging import market_pools, market_rows
 from mastermill.queries import all_queries
@@ -76,6 +78,19 @@ def test_a_hot_lookup_key_is_split(hot_rows, configure):
     assert largest_share(look_up(hot_rows, summary, ["k"])) < 0.2
 
 
+def test_a_salted_join_splits_a_hot_key_of_any_size(hot_rows, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    joined = join_salted(hot_rows, hot_rows.groupBy("k").count(), "k", "id")
+    assert largest_share(joined) < 0.2
+    assert joined.count() == 60_000
+
+
+@pytest.mark.parametrize("hub", [0, 1_500, 2_999])
+def test_a_salted_hub_keeps_its_component_whole(spark, hub):
+    roots = connected_components(spark.range(3_000).selectExpr("id AS node", f"{hub}L AS other"))
+    assert tuples_of(roots) == [(node, 0) for node in range(1, 3_000)]
+
+
 def test_one_row_with_many_combinations_is_shared_between_tasks(spark, as_if_large):
     lists = (f"transform(sequence(1, 60), {c} -> struct({c})) AS {c}s" for c in "xyz")
     rows = explode_combinations(spark.range(1).selectExpr("id", *lists), ["id"], ["xs", "ys", "zs"])
