@@ -1,6 +1,7 @@
 """A forgiving reader of HTML into a tree of block elements and runs of text."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -9,7 +10,10 @@ TEXT = "#text"
 MAX_DEPTH = 100
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button select label".split())
+_SECTIONS = frozenset(["article", "main", "section"])
+_FURNITURE_TAGS = frozenset(
+    "nav footer aside form menu dialog button select label audio video canvas object".split()
+)
 _BREAKS = frozenset(["br", "hr"])
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -44,7 +48,9 @@ _MARKUP = re.compile(
 )
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBES_STATE = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|\b[a-z]++[-_](?:open|closed|enabled|disabled|free)\b"
+)
 _HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z]{2})")
 _NAME_WORD = re.compile("(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -61,13 +67,17 @@ class Node:
     link_chars: int = 0
     children: list["Node"] = field(default_factory=list)
 
-    def texts(self) -> Iterator["Node"]:
-        """The runs of text in page order, outside of furniture."""
+    def texts(self, outside: str | None = None) -> Iterator["Node"]:
+        """The runs of text in page order, but for furniture and elements tagged ``outside``."""
         if self.text:
             yield self
         for child in self.children:
-            if not child.is_furniture:
-                yield from child.texts()
+            if not child.is_furniture and child.tag != outside:
+                yield from child.texts(outside)
+
+    def has_heading(self) -> bool:
+        """Whether this is a heading or holds one."""
+        return self.tag in HEADINGS or any(child.has_heading() for child in self.children)
 
 
 def parse(html: str) -> Node:
@@ -83,22 +93,25 @@ def parse(html: str) -> Node:
             tree.start(tag.lower(), attributes)
     tree.add_text(parts[-1])
     tree.end_run()
-    # Some pages wrap everything in a form, or in a box that is named after its sidebar.
-    for ancestor in min(tree.around_headlines, key=len, default=()):
-        ancestor.is_furniture = ancestor.tag not in ("form", "div", "section", "main", "article")
+    tree.settle_furniture()
     return tree.open[0]
 
 
 class _Builder:
     def __init__(self) -> None:
         self.open = [Node("body", "body")]
-        self.around_headlines: list[list[Node]] = []
+        self._blocks: list[Node] = []
+        self._banners: list[Node] = []
+        self._around_headlines: list[list[Node]] = []
+        self._around_articles: list[list[Node]] = []
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
-        self._skipped: list[str] = []
+        # By tag, the open inline elements: for furniture, the number of blocks before it.
+        self._inline: dict[str, list[int | None]] = defaultdict(list)
+        self._muted_by: tuple[str, int] | None = None
 
     def add_text(self, text: str) -> None:
-        if not self._skipped:
+        if not self._muted_by:
             self._run.append(text := unescape(text))
             self._link_chars += len(text) if self._in_link else 0
 
@@ -107,44 +120,86 @@ class _Builder:
             self.open[-1].children.append(
                 Node(TEXT, TEXT, False, text, min(self._link_chars, len(text)))
             )
-        self._run, self._link_chars, self._skipped = [], 0, []
+        self._run, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self.end_run()
-            while (top := self.open[-1].tag) == "p" or top in HEADINGS or top in _ENDS.get(tag, ()):
-                self.open.pop()
-            self.open[-1].children.append(element := _element(tag, attributes))
-            if tag in ("h1", "main"):
-                self.around_headlines.append([node for node in self.open if node.is_furniture])
-            if len(self.open) < MAX_DEPTH:
-                self.open.append(element)
+            self._start_block(_element(tag, attributes))
         elif tag in _BREAKS:
-            self.end_run()
+            if not self._muted_by:
+                self.end_run()
         elif tag not in _VOID and tag not in ("html", "body"):
             self._in_link |= tag == "a"
-            if self._skipped:
-                self._skipped += [tag] * (tag == self._skipped[0])
-            elif _element(tag, attributes).is_furniture and not attributes.endswith("/"):
-                self._skipped = [tag]
+            is_furniture = _element(tag, attributes).is_furniture and not attributes.endswith("/")
+            self._inline[tag].append(len(self._blocks) if is_furniture else None)
+            if is_furniture and not self._muted_by:
+                self._muted_by = tag, len(self._inline[tag])
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_run()
+            self._muted_by = None
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth].tag == tag:
                     del self.open[depth:]
                     break
-        elif self._skipped and tag == self._skipped[0]:
-            self._skipped.pop()
+        elif opened := self._inline.get(tag):
+            if self._muted_by == (tag, len(opened)):
+                self._muted_by = None
+            if (first := opened.pop()) is not None and first < len(self._blocks):
+                self._discard_blocks(first)
         self._in_link &= tag != "a"
 
+    def settle_furniture(self) -> None:
+        """Correct the marks that only the whole page can show to be wrong.
+
+        Some pages wrap everything in a form, or in a box that is named after its sidebar. The
+        headline gives such a box away, and so does an article on a page with no other text.
+        """
+        for banner in self._banners:
+            banner.is_furniture |= not banner.has_heading()
+        wrapped = self._around_headlines
+        if not wrapped and not any(self.open[0].texts(outside="header")):
+            wrapped = self._around_articles
+        for ancestor in min(wrapped, key=len, default=()):
+            ancestor.is_furniture = ancestor.tag not in {"form", "div", *_SECTIONS}
+
+    def _start_block(self, element: Node) -> None:
+        self.end_run()
+        self._muted_by, tag = None, element.tag
+        while (top := self.open[-1].tag) == "p" or top in HEADINGS or top in _ENDS.get(tag, ()):
+            self.open.pop()
+        self.open[-1].children.append(element)
+        self._blocks.append(element)
+        if tag == "header" and not any(node.tag in _SECTIONS for node in self.open):
+            self._banners.append(element)
+        elif tag in ("h1", "main", "article"):
+            marked = [node for node in (*self.open, element) if node.is_furniture]
+            if tag != "article":
+                self._around_headlines.append(marked)
+            elif not any("comment" in node.label for node in marked):
+                self._around_articles.append(marked)
+        if len(self.open) < MAX_DEPTH:
+            self.open.append(element)
+
+    def _discard_blocks(self, first: int) -> None:
+        """Blocks go with the inline furniture around them, but only once that proves to end."""
+        inside = set(self._blocks[first:])
+        del self._blocks[first:]
+        for block in inside:
+            block.is_furniture = True
+        while self.open[-1] in inside:
+            self.open.pop()
+        self._run, self._link_chars = [], 0
+
 
 def _element(tag: str, attributes: str) -> Node:
     if not attributes:
         return Node(tag, tag, tag in _FURNITURE_TAGS)
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    # The id of a heading is an anchor made from its words, such as "related-work".
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values[name] for name in naming if name in values)
     words = _NAME_WORD.findall(_DESCRIBES_STATE.sub("", _HUMP.sub("-", names).lower()))
     hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
     is_furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)

@@ -83,7 +83,11 @@ class Slot:
 
 
 def outline(node: Node, with_texts: bool = False) -> Slot:
-    """The wrapper of a single page. A run of plain paragraphs is one slot, however long."""
+    """The wrapper of a single page. A run of plain paragraphs is one slot, however long.
+
+    Templates surround content, so of a long row of boxes a wrapper remembers the two ends. A page
+    that is outlined ``with_texts``, in order to be read, keeps them all.
+    """
     shown = [child for child in node.children if not child.is_furniture]
     children = []
     for is_prose, run in groupby(shown, lambda child: child.label in _PROSE_LABELS):
@@ -91,25 +95,27 @@ def outline(node: Node, with_texts: bool = False) -> Slot:
             children.append(_leaf([text for child in run for text in child.texts()], with_texts))
         else:
             children += [outline(child, with_texts) for child in run]
-    if len(children) > MAX_SIBLINGS:
-        children = [_leaf(list(node.texts()), with_texts)]
-    return Slot(node.label, 1, 0, 1, sum(child.chars for child in children), children)
+    chars = sum(child.chars for child in children)
+    if not with_texts:
+        children = [child for _, child in _ends(children, MAX_SIBLINGS)]
+    return Slot(node.label, 1, 0, 1, chars, children)
 
 
 def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
     """The size of the largest top-down, order-keeping matching, and the children that it pairs."""
     if not left.children or not right.children:
         return 1, []
-    previous = [(1, [])] * (len(right.children) + 1)
-    for i, mine in enumerate(left.children):
+    partners = _ends(right.children, 2 * MAX_SIBLINGS)
+    previous = [(1, [])] * (len(partners) + 1)
+    for i, mine in _ends(left.children, 2 * MAX_SIBLINGS):
         row = [(1, [])]
-        for j, theirs in enumerate(right.children):
+        for j, (place, theirs) in enumerate(partners):
             best = row[j] if row[j][0] > previous[j + 1][0] else previous[j + 1]
             if mine.label == theirs.label:
                 # Equal text counts extra, which settles the choice between bare, like containers.
                 size = previous[j][0] + match(mine, theirs)[0] + (mine.value == theirs.value != 0)
                 if size > best[0]:
-                    best = size, [*previous[j][1], (i, j)]
+                    best = size, [*previous[j][1], (i, place)]
             row.append(best)
         previous = row
     return previous[-1]
@@ -128,6 +134,12 @@ def _leaf(texts: list[Node], with_texts: bool) -> Slot:
     return Slot(PROSE, 1, value, 1, chars, [], texts if with_texts else [])
 
 
+def _ends(slots: list[Slot], limit: int) -> list[tuple[int, Slot]]:
+    """The slots with their places; of more than ``limit``, the outermost ``MAX_SIBLINGS``."""
+    placed, reach = list(enumerate(slots)), MAX_SIBLINGS // 2
+    return placed if len(placed) <= limit else placed[:reach] + placed[-reach:]
+
+
 def _commonest(slots: list[Slot], limit: int) -> list[Slot]:
     if len(slots) <= limit:
         return slots
