@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from mastermill.llm.arrays import small_batches
 from mastermill.llm.dom import parse
-from mastermill.llm.frames import checkpoint_table, hot_keys, join_salted, use_all_cores
+from mastermill.llm.frames import checkpoint_table, use_all_cores
 from mastermill.llm.wrappers import Slot, main_text, outline
+from mastermill.operators.salting import hot_keys, join_salted
 
 BATCH_BYTES = 4 << 20
 HOSTS_IN_MEMORY = 1_000

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastermill.session import default_settings, shuffle_width
+from mastermill.operators.salting import hot_keys
+from mastermill.session import default_settings
 from mastermill.sources.scratch import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-HOT_KEYS = 10_000
-ROWS_PER_SALT = 200
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -28,42 +27,16 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
-def hot_keys(sizes: DataFrame, key: str) -> DataFrame:
-    """From each key's ``count``, the heaviest keys and the number of ``salts`` for each.
+def with_tickets(rows: DataFrame, identity: str) -> DataFrame:
+    """``rows`` with a ``ticket`` by which to deal them out, the same on every retry.
 
-    There are at most ``HOT_KEYS`` rows, so they can be broadcast. Any key left out holds under
-    ``1 / HOT_KEYS`` of all rows.
+    The column ``identity`` serves, unless one of its values, or null, is a hot key. The rows are
+    then numbered instead, and written down so that the numbers stay.
     """
-    most = shuffle_width(sizes.sparkSession)
-    return (
-        sizes.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), key)
-        .limit(HOT_KEYS)
-        .selectExpr(key, f"int(least(ceil(count / {ROWS_PER_SALT}), {most})) AS salts")
-    )
-
-
-def join_salted(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    salt_from: str,
-    hot: DataFrame | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join on a non-null ``key`` that is rare in ``table`` but may fill much of ``rows``.
-
-    The rows of a hot key are dealt out by their column ``salt_from``, and its entries in ``table``
-    are repeated to meet them. ``hot`` comes from ``hot_keys``; without it, ``rows`` is counted.
-    """
-    hot = F.broadcast(hot_keys(rows.groupBy(key).count(), key) if hot is None else hot)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, key, "left").withColumn("salt", F.expr(salt)).drop("salts")
-
-    dealt = salted(rows, f"pmod(hash({salt_from}), coalesce(salts, 1))")
-    repeated = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
-    return dealt.join(repeated, [key, "salt"], how).drop("salt")
+    ticketed = rows.withColumn("ticket", F.col(identity))
+    if hot_keys(ticketed.groupBy("ticket").count(), "ticket").isEmpty():
+        return ticketed
+    return checkpoint_table(rows.withColumn("ticket", F.monotonically_increasing_id()))
 
 
 def set_aside(docs: DataFrame) -> DataFrame:

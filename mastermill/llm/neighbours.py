@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from mastermill.llm.arrays import bounds_of, run_bounds, to_lists
 from mastermill.llm.cross_polytope import CELLS_AT_ONCE, CrossPolytope
-from mastermill.llm.frames import checkpoint_table, join_salted, use_all_cores
+from mastermill.llm.frames import checkpoint_table, use_all_cores
+from mastermill.operators.salting import join_salted
 from mastermill.sources.scratch import temporary_folder
 
 SHARD_CELLS = 1 << 22

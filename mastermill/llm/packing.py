@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastermill.llm.frames import checkpoint_table
+from mastermill.llm.frames import checkpoint_table, with_tickets
 
 # The cost of a sequence by its length, in tokens: a fixed charge, the tokens, and attention.
 SEQUENCE_COSTS = {n: 64 + n + n * n / 65_536 for n in (512, 1024, 2048, 4096, 8192)}
@@ -35,8 +35,8 @@ def pack_sequences(
     (``token_start``, ``n_tokens``), and where they go (``sequence_id``, ``sequence_length``,
     ``position``). Every token is placed once. A document whose count is null, zero or negative gets
     one row of 0 tokens and no sequence. Equal lengths are taken by ``doc_id``, so the result does
-    not depend on partitioning. Repeated rows and null ids are packed like any other; other columns
-    are ignored; no rows give no rows.
+    not depend on partitioning, unless hundreds of rows share an id. Repeated rows and null ids are
+    packed like any other; other columns are ignored; no rows give no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("sequence lengths must be positive, and there must be at least one")
@@ -44,13 +44,14 @@ def pack_sequences(
     counted = checkpoint_table(
         lengths.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0) AS total")
     )
-    pieces = counted.selectExpr(
+    pieces = with_tickets(counted, "doc_id").selectExpr(
         "*", f"explode(sequence(0L, greatest(total - 1, 0) DIV {longest})) AS piece"
     ).selectExpr(
         "doc_id",
         "piece",
         f"piece * {longest} AS token_start",
         f"least(total - piece * {longest}, {longest}) AS n_tokens",
+        "ticket",
     )
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
 
@@ -68,7 +69,8 @@ def pack_sequences(
             placed = placed.append_column(name, pa.concat_arrays([pa.array(values), unplaced]))
         return placed
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
+    lot = F.xxhash64("ticket", "piece", "token_start", "n_tokens")
+    dealt = pieces.withColumn("shard", F.pmod(lot, F.lit(shards))).drop("ticket")
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED)
 
 

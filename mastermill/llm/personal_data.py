@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mastermill.llm.entities import GIVEN_NAMES, Detector
-from mastermill.llm.frames import (
-    bring_back,
-    checkpoint_table,
-    join_salted,
-    set_aside,
-    use_all_cores,
-)
+from mastermill.llm.frames import bring_back, checkpoint_table, set_aside, use_all_cores
 from mastermill.llm.surrogates import Surrogates, respell
+from mastermill.operators.salting import join_salted
 from mastermill.sources.scratch import temporary_folder
 
 _SPAN = {"start": pa.int32(), "stop": pa.int32(), "kind": pa.string()}

@@ -7,13 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastermill.llm.covariance import chi_square_quantile, fit_mcd, squared_distance
-from mastermill.llm.frames import (
-    WORD_PATTERN,
-    checkpoint_table,
-    hot_keys,
-    join_salted,
-    use_all_cores,
-)
+from mastermill.llm.frames import WORD_PATTERN, checkpoint_table, use_all_cores
+from mastermill.operators.salting import hot_keys, join_salted
 from mastermill.sources.scratch import temporary_folder
 
 MIN_WORDS = 50

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mastermill.llm import bpe
 from mastermill.llm.extraction import extract_main_text
-from mastermill.llm.frames import WORD_PATTERN, checkpoint_table, join_salted
+from mastermill.llm.frames import WORD_PATTERN, checkpoint_table
 from mastermill.llm.language import identify_language, train_language_model
 from mastermill.llm.near_duplicates import near_duplicate_classes
 from mastermill.llm.neighbours import nearest_neighbours
@@ -17,6 +17,7 @@ from mastermill.llm.personal_data import replace_personal_data
 from mastermill.llm.quality import judge_quality
 from mastermill.llm.substrings import remove_repeated_passages
 from mastermill.llm.warc import payload_digest, read_warc, write_warc
+from mastermill.operators.salting import join_salted
 from mastermill.sources.scratch import temporary_folder
 from mastermill.sources.tables import table_path
 

@@ -19,7 +19,7 @@ from mastermill.llm.counting import (
     read_totals,
     unpack,
 )
-from mastermill.llm.frames import bring_back, set_aside
+from mastermill.llm.frames import bring_back, set_aside, with_tickets
 from mastermill.llm.words import Words
 
 _RESULTS = {
@@ -55,13 +55,13 @@ def remove_repeated_passages(
     is a document, whatever its ``doc_id``, so repeated rows erase each other. No rows give no rows.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = (
-        blocks or Blocks.covering(text_bytes, docs.sparkSession.sparkContext.defaultParallelism)
-    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks or Blocks.covering(text_bytes, cores)
     passes = _Passes(window, depth, width or text_bytes, blocks)
 
     # All three passes read the one shuffle that deals documents to blocks.
-    dealt = set_aside(docs).withColumn("block", blocks.number("rest.doc_id", "text"))
+    rows = with_tickets(set_aside(docs), "rest.doc_id")
+    dealt = rows.withColumn("block", blocks.number("ticket", "text")).drop("ticket")
     by_block = dealt.groupBy("block")
     sketches = by_block.applyInArrow(lambda block: passes.sketch(block), REQUESTS)
     estimates = passes.sketch_counter.replies(sketches).groupBy("receiver")

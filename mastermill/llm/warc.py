@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mastermill.llm.arrays import small_batches
-from mastermill.llm.frames import checkpoint_table, hot_keys, join_salted, use_all_cores
+from mastermill.llm.frames import checkpoint_table, use_all_cores
 from mastermill.llm.warc_format import Archive, Record, gzip_record
+from mastermill.operators.salting import hot_keys, join_salted
 from mastermill.sources.filesystem import FileSystem
 from mastermill.sources.scratch import temporary_folder
 

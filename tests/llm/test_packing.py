@@ -56,3 +56,9 @@ def test_empty_documents_get_no_sequence_and_repeated_rows_both_count(spark):
         *((n, 0, None, None) for n in (1, 2, 3)),
     ]
     assert pack_sequences(frame(spark, [], LENGTHS)).isEmpty()
+
+
+def test_thousands_of_equal_rows_are_shared_between_shards(spark):
+    packed = pack_sequences(frame(spark, [(None, 512)] * 4000, LENGTHS), shard_pieces=500)
+    shards = Counter(row["sequence_id"] % 8 for row in rows_of(packed))
+    assert shards.total() == 4000 and max(shards.values()) < 800

@@ -67,6 +67,15 @@ def test_layout_and_other_columns_survive_and_repeated_rows_erase_each_other(spa
     ]
 
 
+def test_hundreds_of_equal_rows_are_shared_between_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [{"doc_id": None, "text": "x y z"}] * 900 + ["a b c"])
+    cleaned = remove_repeated_passages(with_clashes(docs, "ticket"), window=3, blocks=Blocks(30, 1))
+    rows = rows_of(cleaned.selectExpr("text", "spark_partition_id() AS task"))
+    assert Counter(row["text"] for row in rows) == {"": 900, "a b c": 1}
+    assert max(Counter(row["task"] for row in rows).values()) < 600
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_words(spark, texts):
     assert remove_repeated_passages(documents(spark, texts)).count() == len(texts)
