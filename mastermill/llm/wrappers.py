@@ -41,9 +41,10 @@ class Slot:
 
     def walk(self) -> Iterator["Slot"]:
         """This slot and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (slot := waiting.pop())
+            waiting += reversed(slot.children)
 
     def absorb(self, other: "Slot") -> None:
         """Merge ``other`` into this slot: matched children are merged, and the rest inserted."""
@@ -153,29 +154,35 @@ class _Reading:
     def __init__(self, page: Slot, wrapper: Slot) -> None:
         self._template: set[Slot] = set()
         self._usual_chars: dict[Slot, float] = {}
+        self._weights: dict[Slot, float] = {}
+        self._lengths: dict[Slot, int] = {}
+        self._headlines: dict[Slot, Slot | None] = {}
         self._align(page, wrapper, in_story=False)
         self._body = replace(page, children=[box for box in page.children if box.tag != "header"])
-        if not self._weight(self._body):
+        self._measure(self._body)
+        if not self._weights[self._body]:
             self._template.clear()  # The host's pages are copies, which teaches nothing.
+            self._measure(self._body)
 
     def main_regions(self) -> list[Slot]:
         """The marked article or else the box where the varying text gathers, after its headline."""
         region = self._body
         for tag in ("main", "article"):
             marked = [slot for slot in region.walk() if slot.tag == tag]
-            likely = [slot for slot in marked if self._weight(slot) > self._weight(region) / 3]
-            titled = list(filter(self._headlines, marked))
-            region = max(titled or likely, key=self._weight, default=region)
+            likely = [slot for slot in marked if self._weights[slot] > self._weights[region] / 3]
+            titled = list(filter(self._headlines.get, marked))
+            region = max(titled or likely, key=self._weights.get, default=region)
         regions = [region] if region.tag == "article" else self._narrowed(region)
-        if any(map(self._headlines, regions)):
+        if any(map(self._headlines.get, regions)):
             return regions
-        return [*self._headlines(self._body)[:1], *regions]
+        headline = self._headlines[self._body]
+        return [headline, *regions] if headline else regions
 
     def content(self, region: Slot) -> Iterator[Slot]:
         """The varying text slots of ``region``, outside lists of links."""
         for slot in region.children:
             if slot.label != PROSE:
-                yield from () if _is_menu(slot) else self.content(slot)
+                yield from () if self._is_menu(slot) else self.content(slot)
             elif slot not in self._template:
                 yield slot
 
@@ -190,31 +197,36 @@ class _Reading:
         for i, j in match(page, known)[1]:
             self._align(page.children[i], known.children[j], in_story)
 
-    def _weight(self, region: Slot) -> float:
-        """How much varying text the host's pages have in ``region``, apart from headlines."""
-        if region.label == PROSE:
-            return 0 if region in self._template else self._usual_chars.get(region, region.chars)
-        return sum(self._weight(slot) for slot in region.children if slot.tag != "h1")
-
-    def _headlines(self, region: Slot) -> list[Slot]:
-        return [slot for slot in region.walk() if slot.tag == "h1" and self._weight(slot)]
+    def _measure(self, slot: Slot) -> None:
+        """Note for ``slot`` and all below it their weight, text length and first varying headline.
+
+        The weight is how much varying text the host's pages have there, apart from headlines.
+        """
+        weight, length, headline = 0.0, sum(len(text.text) for text in slot.texts), None
+        if slot.label == PROSE and slot not in self._template:
+            weight = self._usual_chars.get(slot, slot.chars)
+        for child in slot.children:
+            self._measure(child)
+            weight += self._weights[child] * (child.tag != "h1")
+            length += self._lengths[child]
+            headline = headline or self._headlines[child]
+        self._weights[slot], self._lengths[slot] = weight, length
+        self._headlines[slot] = slot if slot.tag == "h1" and weight else headline
+
+    def _is_menu(self, slot: Slot) -> bool:
+        if slot.tag in HEADINGS or slot.tag == "p":
+            return False
+        return slot.chars < (1 - MAX_LINK_SHARE) * self._lengths[slot]
 
     def _narrowed(self, region: Slot) -> list[Slot]:
         """Enter the box with the headline and some text, or one that dominates; with its twins."""
-        total = self._weight(region)
+        total = self._weights[region]
         boxes = [slot for slot in region.children if slot.tag not in {PROSE, "h1", *_PROSE_LABELS}]
-        chosen = [box for box in boxes if self._headlines(box) and self._weight(box) > total / 10]
-        if not chosen and not any(s.label == PROSE and self._weight(s) for s in region.children):
-            chosen = [box for box in boxes if self._weight(box) > DOMINANT_SHARE * total]
+        chosen = [box for box in boxes if self._headlines[box] and self._weights[box] > total / 10]
+        if not chosen and not any(s.label == PROSE and self._weights[s] for s in region.children):
+            chosen = [box for box in boxes if self._weights[box] > DOMINANT_SHARE * total]
         if not chosen:
             return [region]
-        best = max(chosen, key=self._weight)
+        best = max(chosen, key=self._weights.get)
         twins = [box for box in boxes if box.label == best.label != best.tag]
         return twins if len(twins) > 1 else self._narrowed(best)
-
-
-def _is_menu(slot: Slot) -> bool:
-    if slot.tag in HEADINGS or slot.tag == "p":
-        return False
-    length = sum(len(text.text) for leaf in slot.walk() for text in leaf.texts)
-    return slot.chars < (1 - MAX_LINK_SHARE) * length
