@@ -29,25 +29,37 @@ TITLES = {
     MALE: "Mr Sir Herr Herrn Monsieur Sr Señor Господин Κύριος".split(),
     "": ["Dr", "Prof"],
 }
+INTRODUCTIONS = ["My name is", "Mein Name ist", "Je m'appelle", "Me llamo", "Меня зовут"]
+# The kinds of street, by where they stand: after the name, joined to it, or before it.
+STREET_WORDS = {
+    "after": "Street|Avenue|Road|Lane|Boulevard|St|Ave|Rd",
+    "joined": "straße|strasse|gasse|allee",
+    "before": "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida",
+}
 
 _SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|pwd|(?:api|access|private|secret)[_-]?key)"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abpr]-|sk-|[sp]k_(?:live|test)_|Bearer )"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
+_PARTICLES = "(?:(?:da|de|del|den|der|des|di|du|la|le|van|von) ){0,2}"
+_PHONE_LABEL = r"(?i:tel|tél|telefon|teléfono|téléphone|telephone|phone|mobile|fax)\.?:? ?"
 
 # Kind, a cheap cue without which it cannot occur, and the pattern. Earlier rows win overlaps.
 _DETECTORS = (
-    ("email", "@", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+(?=\p{L}{2})"),
+    ("secret", "@", r"://[^\s:/@]++:\K[^\s/@]++(?=@)"),
+    ("email", "@", r"(?<![\w.%+-])(?:[Oo]')?[\w.%+-]++@(?:[\w-]++\.)+(?=\p{L}{2})"),
     (
         "secret",
         rf"""{_SECRET_NAME}["']?\s*[:=]""",
         rf"""{_SECRET_NAME}["']?\s*[:=]\s*"""
-        r"""(?:["']\K[^\s"']{6,}|\K(?=\S*[0-9])[\w+/=!@#$%^&*-]{8,})""",
+        r"""(?:["']\K[^\s"']{6,}|\K(?=\S{0,256}[0-9])[\w+/=!@#$%^&*-]{8,})""",
     ),
     (
         "secret",
         _KEY_PREFIX,
-        rf"\b{_KEY_PREFIX}\K(?=[\w-]*[0-9A-Z])[0-9A-Za-z_-]{{16,}}(?:\.[\w-]{{8,}})*",
+        rf"\b{_KEY_PREFIX}\K(?=[\w-]{{0,256}}[0-9A-Z])[0-9A-Za-z_-]{{16,}}(?:\.[\w-]{{8,}})*",
     ),
+    ("secret", "eyJ", r"(?<![\w-])eyJ\K[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     ("secret", "PRIVATE KEY-----", r"BEGIN [A-Z ]*PRIVATE KEY-----\s*\K[0-9A-Za-z+/=\s]{16,}"),
     ("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
     ("ipv4", r"[0-9]\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])"),
@@ -75,8 +87,32 @@ _DETECTORS = (
     ),
     ("phone", "[0-9]{3}-[0-9]{4}", r"(?<=\([0-9]{3}\)\W{1,8})[0-9]{3}-[0-9]{4}(?![\w-])"),
     ("phone", "0[1-9][ .][0-9]{2}", r"(?<![\w.])0[1-9]([ .])[0-9]{2}(?:\1[0-9]{2}){3}(?!\w)"),
+    (
+        "phone",
+        "0[1-9][0-9]+[ /-][0-9]{3}",
+        r"(?<![\w.,/-]|[0-9] )0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{4}(?![\w-])",
+    ),
+    ("phone", f"{_PHONE_LABEL}[0-9]", rf"\b{_PHONE_LABEL}\K[0-9](?:[ .-]?[0-9]){{6,12}}(?!\w)"),
+    (
+        "street",
+        f" (?:{STREET_WORDS['after']})\\b",
+        rf"\b[0-9]{{1,5}}[A-Za-z]? (?:{_NAME} ){{1,3}}(?:{STREET_WORDS['after']})\b",
+    ),
+    (
+        "street",
+        f"(?:{STREET_WORDS['joined']}) [0-9]",
+        rf"\b\p{{Lu}}\p{{Ll}}+(?:{STREET_WORDS['joined']}) [0-9]{{1,4}}[a-z]?\b",
+    ),
+    (
+        "street",
+        f"(?:{STREET_WORDS['before']}) ",
+        rf"\b([0-9]{{1,4}},? )?(?:{STREET_WORDS['before']}) {_PARTICLES}{_NAME}(?: {_NAME})?"
+        r"(?(1)|,? [0-9]{1,4}\b)",
+    ),
 )
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
+_NAME_IN_ANY_CASE = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}++(?:['-]\p{{Lu}}++)?\b)")
+_LETTERS = regex.compile(r"\p{L}+")
+_YEARS = regex.compile("(?:(?:19|20)[0-9]{2}(?:[ -]|$)){4}")
 
 
 class Mention(NamedTuple):
@@ -99,8 +135,8 @@ def iban_remainder(iban: str) -> int:
 
 
 class Detector:
-    """Finds e-mail and IP addresses, phone, card, account and social security numbers, secrets, and
-    names that begin with a title or with one of ``given_names``.
+    """Finds e-mail and IP addresses, phone, card, account and social security numbers, secrets,
+    streets with a house number, and names after a title, an introduction or one of ``given_names``.
 
     Top-level domains, country calling codes and the vendor prefixes of keys are left out of a
     mention, since they identify nobody.
@@ -109,10 +145,12 @@ class Detector:
     def __init__(self, given_names: Mapping[str, list[str]] = GIVEN_NAMES) -> None:
         self._genders = {name: gender for gender, names in given_names.items() for name in names}
         self._titles = {title: gender for gender, titles in TITLES.items() for title in titles}
+        self._titles |= dict.fromkeys(INTRODUCTIONS, "")
         self._patterns = [(kind, regex.compile(pattern)) for kind, _, pattern in _DETECTORS]
         self._names = regex.compile(
             rf"\b(?:(?:(?<title>\L<titles>)\.? )+(?:(?<given>{_NAME}) )?|(?:(?<given>\L<names>) )+)"
-            rf"(?:\p{{Lu}}\. )?(?<family>{_NAME})",
+            rf"(?:\p{{Lu}}\. )?{_PARTICLES}(?<family>{_NAME})"
+            rf"(?: (?!(?:\L<titles>|\L<names>)\b)(?<family>{_NAME}))?",
             titles=list(self._titles),
             names=list(self._genders),
         )
@@ -145,17 +183,20 @@ class Detector:
         return sorted(mentions)
 
     def _people(self, text: str) -> Iterator[Mention]:
-        """The parts of full or titled names, wherever in the text they also stand alone."""
+        """The parts of full or titled names, also alone, in capitals or in a double name."""
         kinds = {}
         for found in self._names.finditer(text):
             by_title = max((self._titles[title] for title in found.captures("title")), default="")
             for given in found.captures("given"):
                 gender = self._genders.get(given, by_title)
                 kinds.setdefault(given, f"{gender or 'given'}_name")
-            kinds.setdefault(found["family"], "family_name")
-        for found in regex.finditer(rf"\b{_NAME}", text) if kinds else ():
-            if found[0] in kinds:
-                yield Mention(*found.span(), kinds[found[0]], found[0])
+            for family in found.captures("family"):
+                kinds.setdefault(family, "family_name")
+        names = {spelling: name for name in kinds for spelling in (name, name.upper())}
+        for word in _NAME_IN_ANY_CASE.finditer(text) if names else ():
+            for part in [word] if word[0] in names else _LETTERS.finditer(text, *word.span()):
+                if name := names.get(part[0]):
+                    yield Mention(*part.span(), kinds[name], name)
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
@@ -171,7 +212,8 @@ def _canonical(kind: str, spelling: str) -> str | None:
         except ValueError:
             return None
     if kind == "card":
-        return signs if len(signs) == 16 or luhn_remainder(signs) == 0 else None
+        has_usual_form = len(signs) == 16 and not _YEARS.match(spelling)
+        return signs if has_usual_form or luhn_remainder(signs) == 0 else None
     if kind == "iban":
         return signs if iban_remainder(signs) == 1 else None
     if kind in ("phone", "ssn") or not signs:

@@ -8,7 +8,9 @@ import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from mastermill.llm.entities import FEMALE, MALE, iban_remainder, luhn_remainder
+import regex
+
+from mastermill.llm.entities import FEMALE, MALE, STREET_WORDS, iban_remainder, luhn_remainder
 
 # After so many collisions a format has no room left, and its surrogates start to grow.
 ATTEMPTS_IN_FORMAT = 8
@@ -22,6 +24,11 @@ _SOUNDS = {
 }
 # Endings of family names that show gender, longest first; a surrogate keeps them.
 _FAMILY_ENDINGS = "ская ский ова ева ина ов ев ин ος ου ης ας".split()
+# The house number and the names in a street address, without the kind of street.
+_STREET_PARTS = regex.compile(
+    rf"[0-9]+|\b(?!(?:{STREET_WORDS['after']}|{STREET_WORDS['before']})\b)"
+    rf"\p{{Lu}}\p{{L}}+?(?=(?:{STREET_WORDS['joined']})?\b)"
+)
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,8 @@ class Surrogates:
         growth = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
         if kind.endswith("_name"):
             return self._name(kind.removesuffix("_name"), value, attempt, chance)
+        if kind == "street":
+            return _STREET_PARTS.sub(lambda part: self._in_street(part[0], attempt, chance), value)
         if kind == "ipv4":
             return _ipv4(value, growth, chance)
         if kind == "ipv6":
@@ -58,6 +67,12 @@ class Surrogates:
     def _digest(self, message: str) -> bytes:
         return hmac.digest(self.key, message.encode(), "sha256")
 
+    def _in_street(self, part: str, attempt: int, chance: random.Random) -> str:
+        if not part.isdigit():
+            return self._name("street", part, attempt, chance)
+        digits = len(part) + max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
+        return str(chance.randrange(10 ** (digits - 1), 10**digits))
+
     def _name(self, role: str, name: str, attempt: int, chance: random.Random) -> str:
         """The next listed name of that gender and script in a keyed cycle, or an invented one."""
         script = _script(name[0])
@@ -82,7 +97,7 @@ def respell(kind: str, surrogate: str, spelling: str) -> str:
     if kind in ("email", "ipv6"):
         pairs = zip(surrogate, spelling.ljust(len(surrogate)))
         return "".join(new.upper() if old.isupper() else new for new, old in pairs)
-    return surrogate
+    return surrogate.upper() if kind.endswith("_name") and spelling.isupper() else surrogate
 
 
 def _script(sign: str) -> str:

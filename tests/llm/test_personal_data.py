@@ -10,7 +10,7 @@ import pytest
 from mastermill.llm import queries
 from mastermill.llm.entities import GIVEN_NAMES, Detector, iban_remainder, luhn_remainder
 from mastermill.llm.personal_data import replace_personal_data
-from mastermill.llm.surrogates import Surrogates
+from mastermill.llm.surrogates import Surrogates, respell
 from tests.helpers import rows_of, stored_rows, tuples_of
 from tests.llm.corpora import documents, prose, with_clashes
 
@@ -37,6 +37,35 @@ MENTIONS = {
         ("family_name", "Kohl"),
         ("family_name", "Berg"),
     ],
+    "Mrs. van der Berg: BERG, or Berg-Kohl": [
+        ("family_name", "Berg"),
+        ("family_name", "BERG"),
+        ("family_name", "Berg"),
+    ],
+    "Juan García López. My name is Zed Quill": [
+        ("male_name", "Juan"),
+        ("family_name", "García"),
+        ("family_name", "López"),
+        ("given_name", "Zed"),
+        ("family_name", "Quill"),
+    ],
+    "0171/1234567, 020 7946 0958, tel: 5555550100": [
+        ("phone", "0171/1234567"),
+        ("phone", "020 7946 0958"),
+        ("phone", "5555550100"),
+    ],
+    "db://admin:madeup@db.example.com eyJmadeuphead.madeupbody.madeupsign o'neil@x.example": [
+        ("secret", "madeup"),
+        ("secret", "madeuphead.madeupbody.madeupsign"),
+        ("email", "o'neil@x."),
+    ],
+    "12 Old Mill Road; Mühlstraße 3a; 8 rue de la Source; Calle Mayor, 15": [
+        ("street", "12 Old Mill Road"),
+        ("street", "Mühlstraße 3a"),
+        ("street", "8 rue de la Source"),
+        ("street", "Calle Mayor, 15"),
+    ],
+    "Wall Street and rue Royale in 2020 2021 2022 2023: 12 050 000 123 at http://a.example:80": [],
     "Version 3.1.4.1.5 of 2024-01-15, 12:30:45, 999.1.1.1, 1700000000001": [],
     "The General Public License, a@b, std::vector, the token: nothing": [],
 }
@@ -63,6 +92,19 @@ def test_surrogates_keep_format_gender_and_script_and_depend_on_the_key():
         assert listed in set(GIVEN_NAMES[gender]) - {name}
         assert re.fullmatch(letters, listed + invented)
     assert re.fullmatch("[А-Я][а-я]+ова", propose("family_name", "Петрова", 0))
+    assert respell("family_name", "Kohl", "BERG") == "KOHL"
+
+
+@pytest.mark.parametrize(
+    ("street", "form"),
+    [
+        ("12 Mill Road", r"[1-9]\d (?!Mill)[A-Z][a-z]+ Road"),
+        ("Mühlstraße 3a", r"[A-Z][a-z]+straße \da"),
+        ("8 Rue de la Source", r"\d Rue de la (?!Source)[A-Z][a-z]+"),
+    ],
+)
+def test_a_street_keeps_its_kind_and_gets_another_name(street, form):
+    assert re.fullmatch(form, Surrogates(b"key", GIVEN_NAMES).propose("street", street, 0))
 
 
 def test_whatever_is_detected_can_get_ever_new_surrogates():
