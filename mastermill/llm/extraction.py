@@ -11,11 +11,10 @@ from mastermill.llm.arrays import small_batches
 from mastermill.llm.dom import parse
 from mastermill.llm.frames import checkpoint_table, use_all_cores
 from mastermill.llm.wrappers import Slot, main_text, outline
-from mastermill.operators.salting import hot_keys, join_salted
+from mastermill.operators.salting import hot_keys
 
 BATCH_BYTES = 4 << 20
 HOSTS_IN_MEMORY = 1_000
-PRUNE_EVERY = 8
 TASKS_PER_MERGE = 1_000
 
 _WRAPPERS = "host string, task long, count long, wrapper string"
@@ -26,12 +25,16 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """A ``wrapper`` for each ``host``, merged from the trees of all its ``count`` pages.
 
     Every scan task merges the pages that it sees, and those partial wrappers are merged in two
-    steps. Pages are not shuffled, and the work for a large host is spread like its pages.
+    steps. Pages are not shuffled, and the work for a large host is spread like its pages. Every
+    slot that two pages share is kept, however many layouts the host has.
     """
     partial = _with_hosts(pages).mapInArrow(_merge_pages, _WRAPPERS)
-    for keys in (["host", F.expr(f"task DIV {TASKS_PER_MERGE}")], ["host"]):
+    for keys, merge in (
+        (["host", F.expr(f"task DIV {TASKS_PER_MERGE}")], _merge_wrappers),
+        (["host"], _finish_wrappers),
+    ):
         ordered = partial.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        partial = ordered.mapInArrow(_merge_wrappers, _WRAPPERS)
+        partial = ordered.mapInArrow(merge, _WRAPPERS)
     return partial
 
 
@@ -48,11 +51,28 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     ignored, and no rows give no rows.
     """
     wrappers = checkpoint_table(induce_wrappers(pages)) if wrappers is None else wrappers
-    hot = hot_keys(wrappers, "host")
-    paired = join_salted(
-        _with_hosts(pages), wrappers.select("host", "wrapper"), "host", "page_id", hot, "left"
+    rows = _behind_wrappers(_with_hosts(pages), wrappers)
+    return rows.mapInArrow(_extract, "page_id long, url string, text string")
+
+
+def _behind_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Pages in runs by host, each run led by a row with the wrapper. Large hosts are dealt out.
+
+    A join would repeat the wrapper, which may be far larger than a page, on every page's row.
+    """
+    hot = F.broadcast(hot_keys(wrappers, "host"))
+    dealt = pages.join(hot, "host", "left").withColumn(
+        "salt", F.expr("pmod(hash(page_id, url), coalesce(salts, 1))")
+    )
+    repeated = wrappers.drop("task", "count").join(hot, "host", "left").withColumn(
+        "salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    )
+    return (
+        dealt.unionByName(repeated, allowMissingColumns=True)
+        .repartition("host", "salt")
+        .drop("salt", "salts")
+        .sortWithinPartitions("host", F.col("wrapper").isNull())
     )
-    return paired.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -77,25 +97,30 @@ def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     return _merge((host, Slot.loads(text)) for host, text in _rows(batches, "wrapper"))
 
 
-def _merge(trees: Iterable[tuple[str, Slot]]) -> Iterator[pa.RecordBatch]:
+def _finish_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees = ((host, Slot.loads(text)) for host, text in _rows(batches, "wrapper"))
+    return _merge(trees, is_last=True)
+
+
+def _merge(trees: Iterable[tuple[str, Slot]], is_last: bool = False) -> Iterator[pa.RecordBatch]:
     """Merge trees by host. Input that is sorted by host gives one row for each."""
     wrappers: dict[str, Slot] = {}
     for host, tree in trees:
         if host in wrappers:
             wrappers[host].absorb(tree)
-            if tree.pages > 1 or wrappers[host].pages % PRUNE_EVERY == 0:
-                wrappers[host].prune()
         else:
             if len(wrappers) == HOSTS_IN_MEMORY:
-                yield _to_batch(wrappers)
+                yield _to_batch(wrappers, is_last)
                 wrappers = {}
-            tree.prune()
             wrappers[host] = tree
     if wrappers:
-        yield _to_batch(wrappers)
+        yield _to_batch(wrappers, is_last)
 
 
-def _to_batch(wrappers: dict[str, Slot]) -> pa.RecordBatch:
+def _to_batch(wrappers: dict[str, Slot], are_complete: bool) -> pa.RecordBatch:
+    if are_complete:
+        for wrapper in wrappers.values():
+            wrapper.prune()
     task = TaskContext.get().partitionId()
     return pa.RecordBatch.from_pylist(
         [
@@ -106,12 +131,14 @@ def _to_batch(wrappers: dict[str, Slot]) -> pa.RecordBatch:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    host, wrapper = None, None
     for batch in small_batches(batches, "html", BATCH_BYTES):
-        stored = batch["wrapper"].to_pylist()
-        wrappers = {text: Slot.loads(text) for text in set(stored) - {None}}
-        pages = (outline(parse(html), with_texts=True) for html in batch["html"].to_pylist())
-        texts = [
-            main_text(page, wrappers.get(text, page))
-            for page, text in zip(pages, stored, strict=True)
-        ]
-        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
+        texts = []
+        for row in batch.drop_columns(["page_id", "url"]).to_pylist():
+            if row["wrapper"] is not None:
+                host, wrapper = row["host"], Slot.loads(row["wrapper"])
+            else:
+                page = outline(parse(row["html"]), with_texts=True)
+                texts.append(main_text(page, wrapper if row["host"] == host else page))
+        pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(texts, pa.string()))

@@ -10,7 +10,6 @@ from mastermill.llm.dom import HEADINGS, TEXT, Node
 
 PROSE = "#prose"
 MAX_SIBLINGS = 48
-MAX_SLOTS = 1_000
 CONSTANT_MAJORITY = 0.6
 DOMINANT_SHARE = 0.6
 MAX_LINK_SHARE = 0.6
@@ -23,7 +22,7 @@ class Slot:
     """A place in a layout, with what ``pages`` pages had there.
 
     ``value`` and ``votes`` are a majority vote on a checksum of the text, and ``chars`` counts text
-    outside links. Both can be merged, so a wrapper covers all pages of its host in bounded space.
+    outside links. Both can be merged, so a wrapper grows with its host's layouts, not their text.
     """
 
     label: str
@@ -58,14 +57,12 @@ class Slot:
             self.children[i].absorb(other.children[j])
             merged += [*self.children[mine:i], *other.children[theirs:j], self.children[i]]
             mine, theirs = i + 1, j + 1
-        merged += self.children[mine:] + other.children[theirs:]
-        self.children = _commonest(merged, 2 * MAX_SIBLINGS)
+        self.children = merged + self.children[mine:] + other.children[theirs:]
 
     def prune(self) -> None:
-        """Forget the rarest slots past ``MAX_SLOTS``. What pages have there counts as varying."""
-        kept = set(_commonest(list(self.walk()), MAX_SLOTS))
-        for slot in kept:
-            slot.children = [child for child in slot.children if child in kept]
+        """Once all pages are merged, forget the slots of single pages, which cannot be template."""
+        for slot in self.walk():
+            slot.children = [child for child in slot.children if child.pages > 1]
 
     def dumps(self) -> str:
         """The wrapper as JSON."""
@@ -141,13 +138,6 @@ def _ends(slots: list[Slot], limit: int) -> list[tuple[int, Slot]]:
     return placed if len(placed) <= limit else placed[:reach] + placed[-reach:]
 
 
-def _commonest(slots: list[Slot], limit: int) -> list[Slot]:
-    if len(slots) <= limit:
-        return slots
-    kept = set(sorted(slots, key=lambda slot: -slot.pages)[:limit])
-    return [slot for slot in slots if slot in kept]
-
-
 class _Reading:
     """A page aligned with a wrapper: its template slots, and the usual size of the others."""
 
