@@ -2,17 +2,27 @@
 
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import groupby
+from functools import lru_cache
+from itertools import groupby, repeat
 
+import numpy as np
+
+from mastermill.llm.alignment import Pairs, heaviest_alignment, longest_chain
 from mastermill.llm.dom import HEADINGS, TEXT, Node
 
 PROSE = "#prose"
-MAX_SIBLINGS = 48
 CONSTANT_MAJORITY = 0.6
 DOMINANT_SHARE = 0.6
 MAX_LINK_SHARE = 0.6
+# Up to this many pairs of boxes, trying each is quicker than sorting the boxes by shape first.
+FEW_PAIRS = 256
+# Matchings up to this size are many, and cheaper to find again than to hold.
+WORTH_REMEMBERING = 8
+
+_Matches = dict[tuple["Slot", "Slot"], tuple[int, Pairs]]
 
 _PROSE_LABELS = {TEXT, "p", "li", "dd", "dt", "pre", "blockquote", *HEADINGS} - {"h1"}
 
@@ -38,6 +48,11 @@ class Slot:
         """The element's name, without its class."""
         return self.label.partition(".")[0]
 
+    @property
+    def usual_value(self) -> int:
+        """``value`` if it leads the vote clearly, as it does on a single page; else 0."""
+        return self.value if self.votes >= CONSTANT_MAJORITY * self.pages else 0
+
     def walk(self) -> Iterator["Slot"]:
         """This slot and all below it, in page order."""
         waiting = [self]
@@ -45,7 +60,7 @@ class Slot:
             yield (slot := waiting.pop())
             waiting += reversed(slot.children)
 
-    def absorb(self, other: "Slot") -> None:
+    def absorb(self, other: "Slot", done: _Matches | None = None) -> None:
         """Merge ``other`` into this slot: matched children are merged, and the rest inserted."""
         self.pages += other.pages
         self.chars += other.chars
@@ -53,8 +68,9 @@ class Slot:
         if self.votes < 0:
             self.value, self.votes = other.value, -self.votes
         merged, mine, theirs = [], 0, 0
-        for i, j in match(self, other)[1]:
-            self.children[i].absorb(other.children[j])
+        done = {} if done is None else done
+        for i, j in match(self, other, done)[1]:
+            self.children[i].absorb(other.children[j], done)
             merged += [*self.children[mine:i], *other.children[theirs:j], self.children[i]]
             mine, theirs = i + 1, j + 1
         self.children = merged + self.children[mine:] + other.children[theirs:]
@@ -81,11 +97,7 @@ class Slot:
 
 
 def outline(node: Node, with_texts: bool = False) -> Slot:
-    """The wrapper of a single page. A run of plain paragraphs is one slot, however long.
-
-    Templates surround content, so of a long row of boxes a wrapper remembers the two ends. A page
-    that is outlined ``with_texts``, in order to be read, keeps them all.
-    """
+    """The wrapper of a single page. A run of plain paragraphs is one slot, however long."""
     shown = [child for child in node.children if not child.is_furniture]
     children = []
     for is_prose, run in groupby(shown, lambda child: child.label in _PROSE_LABELS):
@@ -94,29 +106,34 @@ def outline(node: Node, with_texts: bool = False) -> Slot:
         else:
             children += [outline(child, with_texts) for child in run]
     chars = sum(child.chars for child in children)
-    if not with_texts:
-        children = [child for _, child in _ends(children, MAX_SIBLINGS)]
-    return Slot(node.label, 1, 0, 1, chars, children)
+    value = zlib.crc32(b"".join(child.value.to_bytes(4) for child in children if child.value))
+    return Slot(node.label, 1, value, 1, chars, children)
+
 
+def match(left: Slot, right: Slot, done: _Matches | None = None) -> tuple[int, Pairs]:
+    """The size of a top-down, order-keeping matching, and the children that it pairs.
 
-def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
-    """The size of the largest top-down, order-keeping matching, and the children that it pairs."""
+    Children with the same label and text, which both sides have equally often, are paired first.
+    Between these anchors the matching is the largest possible, however many children there are.
+    ``done`` remembers nested boxes, so that a walk down two trees matches them only once.
+    """
     if not left.children or not right.children:
         return 1, []
-    partners = _ends(right.children, 2 * MAX_SIBLINGS)
-    previous = [(1, [])] * (len(partners) + 1)
-    for i, mine in _ends(left.children, 2 * MAX_SIBLINGS):
-        row = [(1, [])]
-        for j, (place, theirs) in enumerate(partners):
-            best = row[j] if row[j][0] > previous[j + 1][0] else previous[j + 1]
-            if mine.label == theirs.label:
-                # Equal text counts extra, which settles the choice between bare, like containers.
-                size = previous[j][0] + match(mine, theirs)[0] + (mine.value == theirs.value != 0)
-                if size > best[0]:
-                    best = size, [*previous[j][1], (i, place)]
-            row.append(best)
-        previous = row
-    return previous[-1]
+    done = {} if done is None else done
+    if (left, right) in done:
+        return done[left, right]
+    size, pairs, mine, theirs = 1, [], 0, 0
+    for i, j in [*_anchors(left.children, right.children), (None, None)]:
+        gain, found = _match_rows(left.children[mine:i], right.children[theirs:j], done)
+        size += gain
+        pairs += [(mine + x, theirs + y) for x, y in found]
+        if i is not None:
+            size += _gain(left.children[i], right.children[j], done)
+            pairs.append((i, j))
+            mine, theirs = i + 1, j + 1
+    if size > WORTH_REMEMBERING:
+        done[left, right] = size, pairs
+    return size, pairs
 
 
 def main_text(page: Slot, wrapper: Slot) -> str:
@@ -132,10 +149,70 @@ def _leaf(texts: list[Node], with_texts: bool) -> Slot:
     return Slot(PROSE, 1, value, 1, chars, [], texts if with_texts else [])
 
 
-def _ends(slots: list[Slot], limit: int) -> list[tuple[int, Slot]]:
-    """The slots with their places; of more than ``limit``, the outermost ``MAX_SIBLINGS``."""
-    placed, reach = list(enumerate(slots)), MAX_SIBLINGS // 2
-    return placed if len(placed) <= limit else placed[:reach] + placed[-reach:]
+def _anchors(left: list[Slot], right: list[Slot]) -> Pairs:
+    if len(left) == len(right) == 1:
+        return []
+    places = defaultdict(lambda: ([], []))
+    for side, row in enumerate((left, right)):
+        for at, slot in enumerate(row):
+            if value := slot.usual_value:
+                places[slot.label, value][side].append(at)
+    even = (zip(xs, ys, strict=True) for xs, ys in places.values() if len(xs) == len(ys))
+    return longest_chain(sorted(pair for pairs in even for pair in pairs))
+
+
+def _gain(mine: Slot, theirs: Slot, done: _Matches) -> int:
+    """Equal text counts extra, which settles the choice between bare, like containers."""
+    if mine.label != theirs.label:
+        return 0
+    if mine.label == PROSE:
+        return 1 + (mine.usual_value == theirs.usual_value != 0)
+    return match(mine, theirs, done)[0]
+
+
+def _match_rows(left: list[Slot], right: list[Slot], done: _Matches) -> tuple[int, Pairs]:
+    """The largest order-keeping matching of two rows of siblings."""
+    labels = {slot.label for slot in left} & {slot.label for slot in right}
+    if not labels:
+        return 0, []
+    xs, ys = ([at for at, slot in enumerate(row) if slot.label in labels] for row in (left, right))
+    left, right = [left[x] for x in xs], [right[y] for y in ys]
+    if len(left) == len(labels) and [s.label for s in left] == [s.label for s in right]:
+        return sum(map(_gain, left, right, repeat(done))), list(zip(xs, ys, strict=True))
+    if len(left) * len(right) <= FEW_PAIRS:
+        gains = [[_gain(mine, theirs, done) for theirs in right] for mine in left]
+        size, pairs = heaviest_alignment(gains, len(right))
+    else:
+        size, pairs = _match_by_shape(left, right, done)
+    return size, [(xs[i], ys[j]) for i, j in pairs]
+
+
+def _match_by_shape(left: list[Slot], right: list[Slot], done: _Matches) -> tuple[int, Pairs]:
+    """Boxes that differ only in text which the other row lacks match alike, so one stands for all.
+
+    As long as both rows start with the same shapes, those boxes cannot find better partners.
+    """
+    values = [{slot.usual_value for box in row for slot in box.walk()} for row in (left, right)]
+    shared, numbers = values[0] & values[1], {}
+
+    def shape(slot: Slot) -> int:
+        text = slot.usual_value if slot.value in shared else 0
+        return numbers.setdefault((slot.label, text, *map(shape, slot.children)), len(numbers))
+
+    mine, theirs = list(map(shape, left)), list(map(shape, right))
+    examples = dict(zip(mine + theirs, left + right, strict=True))
+    shorter = min(len(left), len(right))
+    start = next((at for at in range(shorter) if mine[at] != theirs[at]), shorter)
+    partners, columns = np.unique(np.array(theirs[start:], int), return_inverse=True)
+
+    @lru_cache
+    def gains(number: int) -> np.ndarray:
+        by_shape = [_gain(examples[number], examples[n], done) for n in partners]
+        return np.array(by_shape, int)[columns]
+
+    size, pairs = heaviest_alignment(map(gains, mine[start:]), len(columns))
+    size += sum(map(_gain, left[:start], right[:start], repeat(done)))
+    return size, [(at, at) for at in range(start)] + [(start + i, start + j) for i, j in pairs]
 
 
 class _Reading:
@@ -147,6 +224,7 @@ class _Reading:
         self._weights: dict[Slot, float] = {}
         self._lengths: dict[Slot, int] = {}
         self._headlines: dict[Slot, Slot | None] = {}
+        self._matches: _Matches = {}
         self._align(page, wrapper, in_story=False)
         self._body = replace(page, children=[box for box in page.children if box.tag != "header"])
         self._measure(self._body)
@@ -178,13 +256,13 @@ class _Reading:
 
     def _align(self, page: Slot, known: Slot, in_story: bool) -> None:
         """The headline and plain markup of an ``article`` are content even if pages share them."""
-        is_constant = known.pages > 1 and known.votes >= CONSTANT_MAJORITY * known.pages
-        if page.label == PROSE and is_constant and page.value == known.value and not in_story:
+        is_constant = known.pages > 1 and page.value == known.usual_value
+        if page.label == PROSE and is_constant and not in_story:
             self._template.add(page)
         self._usual_chars[page] = known.chars / known.pages
         is_plain = page.tag in ("h1", "header") or page.label == page.tag != "div"
         in_story = page.tag == "article" or (in_story and is_plain)
-        for i, j in match(page, known)[1]:
+        for i, j in match(page, known, self._matches)[1]:
             self._align(page.children[i], known.children[j], in_story)
 
     def _measure(self, slot: Slot) -> None:
