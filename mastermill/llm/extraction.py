@@ -1,23 +1,37 @@
 """The main text of web pages, by wrappers induced from all pages of the same host."""
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mastermill.llm.arrays import small_batches
 from mastermill.llm.dom import parse
 from mastermill.llm.frames import checkpoint_table, use_all_cores
-from mastermill.llm.wrappers import Slot, main_text, outline
-from mastermill.operators.salting import hot_keys
+from mastermill.llm.wrappers import CONSTANT_MAJORITY, Slot, ballots, main_text, outline
+from mastermill.operators.salting import hot_keys, join_salted
+from mastermill.sources.scratch import temporary_folder
 
 BATCH_BYTES = 4 << 20
 HOSTS_IN_MEMORY = 1_000
 TASKS_PER_MERGE = 1_000
-
-_WRAPPERS = "host string, task long, count long, wrapper string"
+VOTES_IN_MEMORY = 200_000
+
+# A row holds a ``wrapper`` of ``count`` pages, or ``count`` ballots for a ``place`` and ``block``.
+_PARTS = pa.schema(
+    {
+        "host": pa.string(),
+        "task": pa.int64(),
+        "count": pa.int64(),
+        "wrapper": pa.string(),
+        "place": pa.int64(),
+        "block": pa.int64(),
+    }
+)
 _HOST = r"regexp_extract(lower(coalesce(url, '')), r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)', 1)"
 
 
@@ -27,15 +41,21 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     Every scan task merges the pages that it sees, and those partial wrappers are merged in two
     steps. Pages are not shuffled, and the work for a large host is spread like its pages. Every
     slot that two pages share is kept, however many layouts the host has.
+
+    ``notices`` lists the host's constant blocks within runs of paragraphs, counted over all pages.
     """
-    partial = _with_hosts(pages).mapInArrow(_merge_pages, _WRAPPERS)
-    for keys, merge in (
-        (["host", F.expr(f"task DIV {TASKS_PER_MERGE}")], _merge_wrappers),
-        (["host"], _finish_wrappers),
-    ):
-        ordered = partial.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        partial = ordered.mapInArrow(merge, _WRAPPERS)
-    return partial
+    schema = from_arrow_schema(_PARTS)
+    with temporary_folder(pages.sparkSession) as scratch:
+        parts = checkpoint_table(_with_hosts(pages).mapInArrow(_merge_pages, schema), scratch)
+        merged = parts.where("wrapper IS NOT NULL")
+        for keys, merge in (
+            (["host", F.expr(f"task DIV {TASKS_PER_MERGE}")], _merge_wrappers),
+            (["host"], _finish_wrappers),
+        ):
+            ordered = merged.repartition(*keys).sortWithinPartitions("host", "wrapper")
+            merged = ordered.mapInArrow(merge, schema)
+        notices = _notices(parts.where("wrapper IS NULL"))
+        return checkpoint_table(merged.drop("place", "block").join(notices, "host", "left"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -44,17 +64,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     A page is aligned with the wrapper of its host, induced from ``pages`` unless given. Slots in
     which the host's pages agree are template and go. Menus, adverts and comments vary too, so of
     the varying slots only those count that are not marked up as such and lie in the main region.
+    Constant paragraphs beside varying ones go as well, but not the plain markup of an ``article``.
 
     Null or empty html gives empty text. Pages without a url share one host, and a host's only page
     is read by its markup alone. Broken, deep and long pages are read whole. Of equally heavy
     regions the first wins. Repeated rows and null ids come back as they went in, other columns are
     ignored, and no rows give no rows.
     """
-    wrappers = checkpoint_table(induce_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = _behind_wrappers(_with_hosts(pages), wrappers)
     return rows.mapInArrow(_extract, "page_id long, url string, text string")
 
 
+def _notices(votes: DataFrame) -> DataFrame:
+    """By ``host``, the blocks that lead the vote in their place as clearly as a constant slot."""
+    totals = (
+        votes.groupBy("host", F.xxhash64("host", "place").alias("place"), "block")
+        .agg(F.sum("count").alias("votes"))
+        .where("votes > 1")
+    )
+    places = totals.where("block IS NULL").selectExpr("place", "votes AS count")
+    blocks = totals.where("block IS NOT NULL")
+    return (
+        join_salted(blocks, places, "place", "block", hot_keys(places, "place"))
+        .where(f"votes - (count - votes) >= {CONSTANT_MAJORITY} * count")
+        .groupBy("host")
+        .agg(F.collect_list("block").alias("notices"))
+    )
+
+
 def _behind_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Pages in runs by host, each run led by a row with the wrapper. Large hosts are dealt out.
 
@@ -90,31 +128,55 @@ def _rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str,
 
 
 def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _merge((host, outline(parse(html))) for host, html in _rows(batches, "html"))
+    wrappers, votes = {}, Counter()
+    for host, html in _rows(batches, "html"):
+        tree = parse(html)
+        yield from _absorb(wrappers, host, outline(tree), is_last=False)
+        votes.update((host, *ballot) for ballot in ballots(outline(tree, with_texts=True)))
+        if len(votes) >= VOTES_IN_MEMORY:
+            yield _votes_to_batch(votes)
+            votes.clear()
+    yield _to_batch(wrappers, are_complete=False)
+    yield _votes_to_batch(votes)
 
 
 def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _merge((host, Slot.loads(text)) for host, text in _rows(batches, "wrapper"))
+    return _merge(batches, is_last=False)
 
 
 def _finish_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trees = ((host, Slot.loads(text)) for host, text in _rows(batches, "wrapper"))
-    return _merge(trees, is_last=True)
-
-
-def _merge(trees: Iterable[tuple[str, Slot]], is_last: bool = False) -> Iterator[pa.RecordBatch]:
-    """Merge trees by host. Input that is sorted by host gives one row for each."""
-    wrappers: dict[str, Slot] = {}
-    for host, tree in trees:
-        if host in wrappers:
-            wrappers[host].absorb(tree)
-        else:
-            if len(wrappers) == HOSTS_IN_MEMORY:
-                yield _to_batch(wrappers, is_last)
-                wrappers = {}
-            wrappers[host] = tree
-    if wrappers:
+    return _merge(batches, is_last=True)
+
+
+def _merge(batches: Iterator[pa.RecordBatch], is_last: bool) -> Iterator[pa.RecordBatch]:
+    """Merge wrappers by host. Input that is sorted by host gives one row for each."""
+    wrappers = {}
+    for host, text in _rows(batches, "wrapper"):
+        yield from _absorb(wrappers, host, Slot.loads(text), is_last)
+    yield _to_batch(wrappers, is_last)
+
+
+def _absorb(
+    wrappers: dict[str, Slot], host: str, tree: Slot, is_last: bool
+) -> Iterator[pa.RecordBatch]:
+    """Merge ``tree`` into ``wrappers``, which are handed on first if a new host finds no room."""
+    if host in wrappers:
+        wrappers[host].absorb(tree)
+        return
+    if len(wrappers) == HOSTS_IN_MEMORY:
         yield _to_batch(wrappers, is_last)
+        wrappers.clear()
+    wrappers[host] = tree
+
+
+def _votes_to_batch(votes: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [
+            {"host": host, "count": count, "place": place, "block": block}
+            for (host, place, block), count in votes.items()
+        ],
+        _PARTS,
+    )
 
 
 def _to_batch(wrappers: dict[str, Slot], are_complete: bool) -> pa.RecordBatch:
@@ -126,19 +188,22 @@ def _to_batch(wrappers: dict[str, Slot], are_complete: bool) -> pa.RecordBatch:
         [
             {"host": host, "task": task, "count": wrapper.pages, "wrapper": wrapper.dumps()}
             for host, wrapper in wrappers.items()
-        ]
+        ],
+        _PARTS,
     )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    host, wrapper = None, None
+    host, wrapper, notices = None, None, set()
     for batch in small_batches(batches, "html", BATCH_BYTES):
         texts = []
         for row in batch.drop_columns(["page_id", "url"]).to_pylist():
             if row["wrapper"] is not None:
                 host, wrapper = row["host"], Slot.loads(row["wrapper"])
+                notices = set(row["notices"] or ())
             else:
                 page = outline(parse(row["html"]), with_texts=True)
-                texts.append(main_text(page, wrapper if row["host"] == host else page))
+                known = (wrapper, notices) if row["host"] == host else (page,)
+                texts.append(main_text(page, *known))
         pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
         yield pages.append_column("text", pa.array(texts, pa.string()))

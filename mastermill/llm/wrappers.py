@@ -2,13 +2,14 @@
 
 import json
 import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from itertools import groupby, repeat
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from mastermill.llm.alignment import Pairs, heaviest_alignment, longest_chain
 from mastermill.llm.dom import HEADINGS, TEXT, Node
@@ -136,11 +137,43 @@ def match(left: Slot, right: Slot, done: _Matches | None = None) -> tuple[int, P
     return size, pairs
 
 
-def main_text(page: Slot, wrapper: Slot) -> str:
-    """The blocks in the varying slots of the page's main region, one to a line."""
-    reading = _Reading(page, wrapper)
-    slots = (slot for region in reading.main_regions() for slot in reading.content(region))
-    return "\n".join(text.text for slot in slots for text in slot.texts)
+def ballots(page: Slot) -> set[tuple[int, int | None]]:
+    """The place and key of each block of a page outlined ``with_texts``, and each place alone."""
+    found = set()
+    for place, run in _runs(page):
+        found.add((place, None))
+        found.update((place, _key(place, text.text)) for text in run.texts)
+    return found
+
+
+def main_text(page: Slot, wrapper: Slot, notices: Collection[int] = ()) -> str:
+    """The blocks in the varying slots of the page's main region, one to a line.
+
+    ``notices`` are the keys of the blocks that won the vote of the host's ``ballots``; they go too.
+    """
+    reading = _Reading(page, wrapper, notices)
+    texts = (text for region in reading.main_regions() for text in reading.content(region))
+    return "\n".join(text.text for text in texts)
+
+
+def _key(place: int, text: str) -> int:
+    return xxh3_64_intdigest(text.encode(), seed=place) >> 1
+
+
+def _holds_story(box: Slot, in_story: bool) -> bool:
+    """The headline and plain markup of an ``article`` are content even if pages share them."""
+    is_plain = box.tag in ("h1", "header") or box.label == box.tag != "div"
+    return box.tag == "article" or (in_story and is_plain)
+
+
+def _runs(box: Slot, place: int = 0, in_story: bool = False) -> Iterator[tuple[int, Slot]]:
+    """The runs of paragraphs that may hold template, with a checksum of the labels above each."""
+    place, in_story = _key(place, box.label), _holds_story(box, in_story)
+    for slot in box.children:
+        if slot.label != PROSE:
+            yield from _runs(slot, place, in_story)
+        elif not in_story:
+            yield place, slot
 
 
 def _leaf(texts: list[Node], with_texts: bool) -> Slot:
@@ -218,8 +251,8 @@ def _match_by_shape(left: list[Slot], right: list[Slot], done: _Matches) -> tupl
 class _Reading:
     """A page aligned with a wrapper: its template slots, and the usual size of the others."""
 
-    def __init__(self, page: Slot, wrapper: Slot) -> None:
-        self._template: set[Slot] = set()
+    def __init__(self, page: Slot, wrapper: Slot, notices: Collection[int]) -> None:
+        self._template: set[Slot | Node] = set()
         self._usual_chars: dict[Slot, float] = {}
         self._weights: dict[Slot, float] = {}
         self._lengths: dict[Slot, int] = {}
@@ -228,6 +261,9 @@ class _Reading:
         self._align(page, wrapper, in_story=False)
         self._body = replace(page, children=[box for box in page.children if box.tag != "header"])
         self._measure(self._body)
+        if notices:
+            self._mark_notices(page, notices)
+            self._measure(self._body)
         if not self._weights[self._body]:
             self._template.clear()  # The host's pages are copies, which teaches nothing.
             self._measure(self._body)
@@ -246,25 +282,39 @@ class _Reading:
         headline = self._headlines[self._body]
         return [headline, *regions] if headline else regions
 
-    def content(self, region: Slot) -> Iterator[Slot]:
-        """The varying text slots of ``region``, outside lists of links."""
+    def content(self, region: Slot) -> Iterator[Node]:
+        """The varying blocks of ``region``, outside lists of links."""
         for slot in region.children:
             if slot.label != PROSE:
                 yield from () if self._is_menu(slot) else self.content(slot)
             elif slot not in self._template:
-                yield slot
+                yield from (text for text in slot.texts if text not in self._template)
 
     def _align(self, page: Slot, known: Slot, in_story: bool) -> None:
-        """The headline and plain markup of an ``article`` are content even if pages share them."""
         is_constant = known.pages > 1 and page.value == known.usual_value
         if page.label == PROSE and is_constant and not in_story:
             self._template.add(page)
         self._usual_chars[page] = known.chars / known.pages
-        is_plain = page.tag in ("h1", "header") or page.label == page.tag != "div"
-        in_story = page.tag == "article" or (in_story and is_plain)
+        in_story = _holds_story(page, in_story)
         for i, j in match(page, known, self._matches)[1]:
             self._align(page.children[i], known.children[j], in_story)
 
+    def _mark_notices(self, page: Slot, notices: Collection[int]) -> None:
+        """Add the constant blocks within runs to the template.
+
+        A block that is alone in one of several like boxes, as in a table, is left to the alignment.
+        A mostly constant run on a page with no headline of its own is a near copy, and stays whole.
+        """
+        runs = list(_runs(page))
+        alike = Counter(place for place, _ in runs)
+        for place, run in runs:
+            if len(run.texts) == 1 and alike[place] > 1:
+                continue
+            constant = [text for text in run.texts if _key(place, text.text) in notices]
+            length = sum(len(text.text) for text in constant)
+            if self._headlines[self._body] or 2 * length <= self._lengths.get(run, 0):
+                self._template.update(constant if len(constant) < len(run.texts) else [run])
+
     def _measure(self, slot: Slot) -> None:
         """Note for ``slot`` and all below it their weight, text length and first varying headline.
 
@@ -273,6 +323,8 @@ class _Reading:
         weight, length, headline = 0.0, sum(len(text.text) for text in slot.texts), None
         if slot.label == PROSE and slot not in self._template:
             weight = self._usual_chars.get(slot, slot.chars)
+            if gone := sum(len(t.text) - t.link_chars for t in slot.texts if t in self._template):
+                weight = (weight if weight > gone else slot.chars) - gone
         for child in slot.children:
             self._measure(child)
             weight += self._weights[child] * (child.tag != "h1")
