@@ -42,17 +42,20 @@ def train_language_model(
     """Learn ``lang`` from ``text``. Rows with a null language or without a letter teach nothing.
 
     Document frequencies are counted over all rows. The weights are fitted on a sample of at most
-    ``max_examples`` whole texts, drawn by hash and as evenly over the languages as they allow. A
-    fifth of the sample is kept back to choose the temperature that calibrates the probabilities.
+    ``max_examples`` whole texts, drawn by hash and as evenly over the languages as their distinct
+    texts allow, so copies take up no share. A fifth of the sample is kept back to choose the
+    temperature that calibrates the probabilities.
     More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
     """
     labelled = labelled.where("lang IS NOT NULL").selectExpr(
         "make_valid_utf8(text) AS text", "string(lang) AS lang"
     )
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    has_letter = F.col("text").rlike(r"\p{L}")
+    distinct_texts = F.count_distinct(F.when(has_letter, F.xxhash64("text")))
+    sizes = dict(labelled.groupBy("lang").agg(distinct_texts).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    labelled = use_all_cores(labelled).where(r"text RLIKE r'\p{L}'")
+    labelled = use_all_cores(labelled).where(has_letter)
     idf = _inverse_document_frequencies(labelled)
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

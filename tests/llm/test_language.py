@@ -30,6 +30,18 @@ def test_rare_languages_are_learned_and_only_the_whole_text_decides(spark, model
     assert all(score == 0 if lang == "und" else 1 / 3 < score <= 1 for _, lang, score in found)
 
 
+@pytest.mark.parametrize("filler", ["'schung'", "string(id)"], ids=["copies", "no letters"])
+def test_rows_that_teach_nothing_new_leave_a_language_its_share(spark, filler):
+    rows = [{"text": prose(n, 40, lang), "lang": lang} for lang in ("en", "de") for n in range(20)]
+    ballast = spark.range(30_000).selectExpr(f"{filler} AS text", "'de' AS lang")
+    labelled = documents(spark, rows).select("text", "lang").union(ballast)
+    model = train_language_model(labelled, max_examples=60)
+    assert model.languages == ["de", "en"]
+    texts = [prose("new", 30, lang) for lang in model.languages]
+    found = tuples_of(identify_language(documents(spark, texts), model))
+    assert [row[1] for row in found] == model.languages
+
+
 def test_without_training_rows_nothing_is_determined(spark, model):
     untrained = train_language_model(documents(spark, []))
     assert tuples_of(identify_language(documents(spark, ["word"]), untrained)) == [(0, "und", 0.0)]
