@@ -12,12 +12,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mastermill.functions.sql import literal
@@ -25,6 +25,7 @@ from mastermill.session import shuffle_width
 from mastermill.sources.filesystem import FileSystem
 
 BATCH_BYTES = 8 << 20
+BATCH_NAMES = 10_000
 
 # Where ``restore_folder`` drafts files, and keeps those whose names no file system can hold.
 _OWN_SUBFOLDER = ".mastermill"
@@ -41,8 +42,8 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, c
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``filename``, ``size`` and ``path`` of every file below ``folder``, even hidden ones.
 
-    One task lists the folder itself, and its subfolders are shared out among all. A single file may
-    stand in for the folder.
+    One task lists the folder itself, and its files and subfolders are shared out among all by name.
+    A single file may stand in for the folder.
     """
     root = FileSystem(spark, folder).qualified(folder)
     resolve = _resolver()
@@ -64,18 +65,23 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
                     stand_in = f"{root}/{name.removesuffix('.name')}"
                     yield {"filename": source.read().decode(), "size": 0, "path": stand_in}
 
+    def listing(subfolder: str) -> Iterator[pa.RecordBatch]:
+        remaining = entries(subfolder)
+        while some := list(islice(remaining, BATCH_NAMES)):
+            yield pa.RecordBatch.from_pylist(some, _LISTING)
+
     def list_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(list(entries("")), _LISTING) for _ in batches)
+        return (batch for _ in batches for batch in listing(""))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch
             for subfolder in batch["filename"].filter(batch["size"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(list(entries(subfolder)), _LISTING)
+                yield from listing(subfolder)
 
     schema = from_arrow_schema(_LISTING)
     top_level = spark.range(0, 1, 1, 1).mapInArrow(list_top, schema)
-    dealt = top_level.repartition(shuffle_width(spark), F.expr("IF(size IS NULL, filename, '')"))
+    dealt = top_level.repartition(shuffle_width(spark), "filename")
     return dealt.mapInArrow(descend, schema).where("size IS NOT NULL")
 
 

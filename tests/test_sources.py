@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -109,6 +110,18 @@ def test_a_listing_names_files_by_their_path_and_shows_hidden_and_empty_ones(spa
     assert unwatched == [("_x.json",), ("a+b %41.json",), ("d.json/_e/m.json",), ("empty.json",)]
 
 
+def test_the_listing_of_a_flat_folder_is_whole_and_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(vars(folders), "BATCH_NAMES", 7)
+    names = [f"{n}.json" for n in range(200)] + [f"sub/{n}.json" for n in range(15)]
+    (tmp_path / "sub").mkdir()
+    for name in names:
+        (tmp_path / name).touch()
+    listing = folders.list_folder(spark, str(tmp_path))
+    found = tuples_of(listing.selectExpr("filename", "spark_partition_id() AS task"))
+    assert [name for name, _ in found] == sorted(names)
+    assert max(Counter(task for _, task in found).values()) < len(names) / 2
+
+
 def test_a_temporary_folder_takes_only_itself_away(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.temporary_folder(spark) as folder:
