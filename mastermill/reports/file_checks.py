@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from mastermill.functions.filenames import file_version, is_json_file, version_time
+from mastermill.functions.json_text import held_paths
 from mastermill.functions.lists import length_of
 from mastermill.functions.predicates import one_of
 from mastermill.functions.sql import aliased, columns, computed_once, literal, struct_of
@@ -12,12 +13,11 @@ from mastermill.functions.times import epoch_micros, seconds_between
 from mastermill.model.documents import DOCUMENT, DOCUMENT_KEY, ENVELOPE_KEY
 from mastermill.model.staging import CHARACTERISTICS, DESCRIPTIONS, SALES_TEXTS
 from mastermill.operators.groups import with_group_total
-from mastermill.operators.json_trees import walk
 from mastermill.operators.ordering import OrderedGroups
 from mastermill.operators.schemas import key_paths
 from mastermill.plans.rules import records
-from mastermill.sources.envelopes import envelope_elements, readable_files
-from mastermill.sources.scratch import keeping_only_its_result, materialize, temporary_folder
+from mastermill.sources.envelopes import envelope_lists, readable_files
+from mastermill.sources.scratch import keeping_only_its_result, materialize
 
 # The keys that the load depends on, each list before the keys of its entries.
 REQUIRED_PATHS = (
@@ -68,27 +68,36 @@ def missing_paths(files: DataFrame, required: Sequence[str] = REQUIRED_PATHS) ->
 
 
 def path_census(files: DataFrame) -> DataFrame:
-    """Every key path in the readable files, how widespread it is, and whether it is declared."""
-    documents = envelope_elements(readable_files(files)).where("document IS NOT NULL")
-    with temporary_folder(files.sparkSession) as scratch:
-        return materialize(
-            walk(documents, ["filename", "doc_index"], scratch)
-            .where("element_at(path, -1) IS NOT NULL")
-            .groupBy("filename", "doc_index", *columns(path="array_join(path, '.')"))
-            .agg(*columns(is_null="bool_or(kind = 'null')"))
-            .groupBy("filename", "path")
-            .agg(*columns(documents="count(*)", nulls="count_if(is_null)"))
-            .groupBy("path")
-            .agg(
-                *columns(
-                    declared=one_of("path", key_paths(DOCUMENT)),
-                    file_count="count(*)",
-                    documents="sum(documents)",
-                    null_documents="sum(nulls)",
-                    first_version=f"min({file_version('filename')})",
-                )
+    """Every key path in the readable files, how widespread it is, and whether it is declared.
+
+    Repeats are dropped within each file's own row, so only each task's totals are shuffled.
+    """
+    held = envelope_lists(readable_files(files)).selectExpr(
+        computed_once(
+            {
+                "version": file_version("filename"),
+                "held": f"transform(array_compact(documents), doc -> {held_paths('doc')})",
+            }
+        )
+    )
+    by_holder = (
+        "map('file', array_distinct(flatten(held.paths)), "
+        "'document', flatten(held.paths), 'null', flatten(held.nulls))"
+    )
+    return materialize(
+        held.selectExpr("version", f"explode({by_holder}) AS (holder, paths)")
+        .selectExpr("version", "holder", "explode(paths) AS path")
+        .groupBy("path")
+        .agg(
+            *columns(
+                declared=one_of("path", key_paths(DOCUMENT)),
+                file_count="count_if(holder = 'file')",
+                documents="count_if(holder = 'document')",
+                null_documents="count_if(holder = 'null')",
+                first_version="min(version)",
             )
         )
+    )
 
 
 @keeping_only_its_result

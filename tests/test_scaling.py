@@ -19,10 +19,11 @@ from mastermill.plans.branches import classification_pairs, sales_areas
 from mastermill.plans.staging import market_pools, market_rows
 from mastermill.queries import all_queries
 from mastermill.queries.statements import statements
+from mastermill.reports.file_checks import path_census
 from mastermill.sources.folders import list_folder, with_bodies
 from mastermill.sources.scratch import materialize
 from mastermill.sources.tables import SCHEMAS, read_table
-from tests.helpers import frame, tuples_of
+from tests.helpers import envelope, frame, tuples_of
 
 
 @pytest.fixture
@@ -169,6 +170,34 @@ def test_the_history_shuffles_the_archive_once(spark, odd_dir):
     assert plan_of(history).count("FileScan") == 1
 
 
+def test_the_path_census_shuffles_only_totals_by_path(spark, as_if_large, monkeypatch):
+    deep = None
+    for _ in range(20):
+        deep = {"d": [[deep]]}
+    files = [
+        ("a_20240202000000.json", envelope({"x": [{"y": 1}, {"y": None}, None], "x.y": 2}, deep)),
+        ("b_20240101000000.json", envelope({"x": "[{}]", "source": None}, None, {"x": [None]})),
+        ("c.json", '{"materials": [{"x": {"gone": 1}, "x": {"y": 3}, "": {"": 4}}]}'),
+    ]
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    assert tuples_of(path_census(frame(spark, files, "filename STRING, body STRING"))) == [
+        ("", False, 1, 1, 0, None),
+        (".", False, 1, 1, 0, None),
+        *((".".join("d" * depth), False, 1, 1, 0, "20240202000000") for depth in range(1, 21)),
+        ("source", True, 1, 1, 1, "20240101000000"),
+        ("x", False, 3, 4, 0, "20240101000000"),
+        ("x.y", False, 2, 2, 1, "20240202000000"),
+    ]
+    (plan,) = plans
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(path"]
+
+
 @pytest.mark.parametrize(
     "name",
     ["document_path_census", *(name for name in statements() if not name.startswith("stream_"))],
