@@ -1,7 +1,11 @@
 """What the batch jobs store beside the rows that they return."""
 
+import csv
+import gzip
 import json
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -141,3 +145,17 @@ def test_consolidation_keeps_the_rows_in_one_folder(spark, store):
             commit.append("log", spark.range(2))
     assert tuples_of(maintenance.consolidate_table(store, "log")) == [(0,)] * 3 + [(1,)] * 3
     assert len(store.snapshot().folders("log")) == 1
+
+
+@pytest.mark.parametrize("reload", [staging.reload_outer_stage, staging.reload_market_stage])
+def test_a_reload_goes_through_a_compressed_export_of_every_row(spark, store, reload):
+    units = [{"alternateUnitOfMeasure": f"U{n}"} for n in range(1500)]
+    body = json.dumps({"materials": [material(unitsOfMeasure=units)]})
+    stage = reload(store, frame(spark, [("a.json", body)], "filename STRING, body STRING"))
+    (folder,) = store.snapshot().folders(staging.STAGE_CSV)
+    parts = Path(urlparse(folder).path).glob("part-*")
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in parts]
+    exported = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    assert len(exported) == len(units)
+    assert_same_rows(stage, [{name: text or None for name, text in r.items()} for r in exported])
+    assert store.snapshot().size(staging.STAGE_CSV) < sum(map(len, texts)) / 10
