@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -122,6 +123,59 @@ def test_the_listing_of_a_flat_folder_is_whole_and_shared_out(spark, tmp_path, m
     assert max(Counter(task for _, task in found).values()) < len(names) / 2
 
 
+def test_files_are_restored_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    files = spark.range(0, 160, 1, 1).selectExpr(
+        "concat(id, '.json') AS filename", "repeat(string(id % 10), 262144) AS body"
+    )
+    map_in_arrow, limit = type(files).mapInArrow, 2 * folders.BATCH_BYTES
+    oversized = spark.sparkContext.accumulator(0)
+
+    def weighed(batch):
+        oversized.add(batch.nbytes > limit)
+        return batch
+
+    def weighing_batches(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", weighing_batches)
+    settings = spark.conf.getAll
+    folders.restore_folder(files, str(tmp_path))
+    assert oversized.value == 0
+    assert [file.stat().st_size for file in tmp_path.glob("*.json")] == [262144] * 160
+    assert spark.conf.getAll == settings
+
+
+def test_a_mounted_folder_is_listed_without_holding_all_its_names(spark, tmp_path, monkeypatch):
+    for n in range(20_000):
+        (tmp_path / f"{n}.json").touch()
+    frames, steps = type(spark.range(0)), []
+    map_in_arrow = frames.mapInArrow
+
+    def noting_the_step(rows, function, schema):
+        steps.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", noting_the_step)
+    monkeypatch.setitem(vars(folders), "BATCH_NAMES", 100)
+    folders.list_folder(spark, str(tmp_path))
+    assert sum(map(len, steps[0]([None]))) == 20_000
+    tracemalloc.start()
+    try:
+        assert max(map(len, steps[0]([None]))) == 100
+        assert tracemalloc.get_traced_memory()[1] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_listing_follows_links_and_passes_over_broken_ones(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub/a.json").write_text("xy")
+    for link, target in {"b.json": "sub/a.json", "again": "sub", "broken": "nowhere"}.items():
+        (tmp_path / link).symlink_to(target)
+    listed = tuples_of(folders.list_folder(spark, str(tmp_path)), "filename", "size")
+    assert listed == [("again/a.json", 2), ("b.json", 2), ("sub/a.json", 2)]
+
+
 def test_a_temporary_folder_takes_only_itself_away(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.temporary_folder(spark) as folder:
