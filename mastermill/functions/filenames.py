document_path_census: count paths without sorting them

Symptom: A task's memory grew with the files it read, so large splits spill to disk.
Evidence: min() over the version text forced a sort aggregate, which buffered every occurrence of every path: 42 MB in a task on 3 MB of input, 268 MB on 39 MB.
Fix: Compare versions as numbers and pad the least back to 14 digits, so a hash aggregate keeps one running total per path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1724 -> 1306 s, shuffle 0.00 -> 0.00 GB, spill 0.45 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 155 -> 116 s, peak JVM execution memory of a task 705 -> 34 MB; at 6 GB of input CPU 8616 -> 7443 s, shuffle 0.00 -> 0.00 GB, spill 2.56 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 323 -> 252 s, peak JVM execution memory of a task 2013 -> 34 MB; with hot keys, at 1 GB of input CPU 1610 -> 1390 s, shuffle 0.00 -> 0.00 GB, spill 0.45 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 137 -> 121 s, peak JVM execution memory of a task 705 -> 34 MB.

@@ -6,6 +6,8 @@ from mastermill.functions.values import empty_to_null
 # The name of the file that a row was just read from. Spark reports it URL-encoded.
 SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+VERSION_DIGITS = len("yyyyMMddHHmmss")
+
 _VERSION = literal(r"_(\d{14})\.json\z")
 _VERSION_PARTS = literal(r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z")
 

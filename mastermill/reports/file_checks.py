@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mastermill.functions.filenames import file_version, is_json_file, version_time
+from mastermill.functions.filenames import VERSION_DIGITS, file_version, is_json_file, version_time
 from mastermill.functions.json_text import held_paths
 from mastermill.functions.lists import length_of
 from mastermill.functions.predicates import one_of
@@ -71,11 +71,13 @@ def path_census(files: DataFrame) -> DataFrame:
     """Every key path in the readable files, how widespread it is, and whether it is declared.
 
     Repeats are dropped within each file's own row, so only each task's totals are shuffled.
+    Versions are compared as numbers: to find the least of texts, Spark would sort every occurrence
+    of every path instead of keeping one running total per path.
     """
     held = envelope_lists(readable_files(files)).selectExpr(
         computed_once(
             {
-                "version": file_version("filename"),
+                "version": f"bigint({file_version('filename')})",
                 "held": f"transform(array_compact(documents), doc -> {held_paths('doc')})",
             }
         )
@@ -94,7 +96,7 @@ def path_census(files: DataFrame) -> DataFrame:
                 file_count="count_if(holder = 'file')",
                 documents="count_if(holder = 'document')",
                 null_documents="count_if(holder = 'null')",
-                first_version="min(version)",
+                first_version=f"lpad(string(min(version)), {VERSION_DIGITS}, '0')",
             )
         )
     )

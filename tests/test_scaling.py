@@ -198,6 +198,34 @@ def test_the_path_census_shuffles_only_totals_by_path(spark, as_if_large, monkey
     assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(path"]
 
 
+def test_the_path_census_counts_paths_without_sorting_them(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("mastermill.reports.file_checks.materialize", lambda rows: rows)
+    plan = plan_of(path_census(read_table(spark, odd_dir, "landing_files")))
+    assert re.findall(r"\w+Aggregate|Sort", plan) == ["HashAggregate", "HashAggregate"]
+
+
+def test_the_path_census_keeps_versions_as_spelled_among_odd_files(spark):
+    # These files are made up for the test, and the last three are broken on purpose.
+    files = [
+        ("a_00000000000000.json", envelope({"zero": 1})),
+        ("b_00000000000009.json", envelope({"zero": 1, "padded": None})),
+        ("b_00000000000009.json", envelope({"zero": 1, "padded": None})),
+        ("c_99999999999999.json", envelope({"padded": 1, "greatest": 1})),
+        ("d_123.json", envelope({"greatest": 1, "unversioned": 1}, {}, None)),
+        ("e_00000000000001.json", envelope()),
+        ("f_00000000000001.json", ""),
+        ("g_00000000000001.json", None),
+        (None, envelope({"nameless": 1})),
+    ]
+    assert tuples_of(path_census(frame(spark, files, "filename STRING, body STRING"))) == [
+        ("greatest", False, 2, 2, 0, "99999999999999"),
+        ("padded", False, 3, 3, 2, "00000000000009"),
+        ("unversioned", False, 1, 1, 0, None),
+        ("zero", False, 3, 3, 0, "00000000000000"),
+    ]
+    assert tuples_of(path_census(frame(spark, [], "filename STRING, body STRING"))) == []
+
+
 @pytest.mark.parametrize(
     "name",
     ["document_path_census", *(name for name in statements() if not name.startswith("stream_"))],
