latest_materials: drop superseded documents before the shuffle

Symptom: Taking the snapshot shuffled 5.5 times its input.
Evidence: Each task sent its own last document of every material, whole: 167,177 nested rows and 312 MB from 56 MB of input, to keep 58,036.
Fix: Find each material's last delivery from keys, times and ids, then join the documents to it, with Spark's runtime Bloom filter (at most 8 MB) dropping superseded ones at the scan. The filter weakens beyond 8 million materials; beyond 33 million, whole documents are aggregated as before.
Effect: at 1 GB of input CPU 463 -> 434 s, shuffle 2.78 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.71 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 780 -> 170 MB; at 6 GB of input CPU 1753 -> 1498 s, shuffle 18.39 -> 6.92 GB, spill 12.31 -> 0.00 GB, read 3.93 -> 4.30 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 1292 -> 168 MB; with hot keys, at 1 GB of input CPU 370 -> 543 s, shuffle 2.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.71 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 780 -> 170 MB.

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from mastermill.functions.predicates import one_of
 from mastermill.jobs.running import job
 from mastermill.plans.assortments import assortments
-from mastermill.plans.current import current_documents
+from mastermill.plans.current import current_documents, last_deliveries
 from mastermill.plans.golden import master_records
 from mastermill.plans.nesting import target_documents
 from mastermill.reports.feed import monthly_sketches
 from mastermill.reports.relations import identity_groups
+from mastermill.session import MAX_FILTER_KEYS, default_settings, join_filter_settings
 from mastermill.sources.formats import JSON_LINES
+from mastermill.sources.scratch import materialize, temporary_folder
 from mastermill.sources.store import TableStore
 
 CURRENT_DOCUMENTS = "current_documents"
@@ -24,9 +26,19 @@ MASTER_REFERENCES = "master_references"
 
 
 def publish_current_documents(store: TableStore, documents: DataFrame) -> DataFrame:
-    """Store each material's complete current document as a snapshot table."""
-    with job(store, "publish_current_documents") as commit:
-        return commit.replace(CURRENT_DOCUMENTS, current_documents(documents))
+    """Store each material's complete current document as a snapshot table.
+
+    A first pass over keys, times and ids finds the current documents, so that the others need not
+    be shuffled. With more materials than a join filter can hold, whole documents are compared.
+    """
+    spark = store.spark
+    with job(store, "publish_current_documents") as commit, temporary_folder(spark) as scratch:
+        last = materialize(last_deliveries(documents), scratch)
+        materials = last.count()
+        if materials > MAX_FILTER_KEYS:
+            return commit.replace(CURRENT_DOCUMENTS, current_documents(documents))
+        with default_settings(spark, join_filter_settings(materials)):
+            return commit.replace(CURRENT_DOCUMENTS, current_documents(documents, last))
 
 
 def publish_master_records(store: TableStore, documents: DataFrame) -> DataFrame:

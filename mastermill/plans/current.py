@@ -15,6 +15,8 @@ from mastermill.operators.projection import conform
 from mastermill.plans.offers import offered_columns
 from mastermill.plans.rules import accepted, has_accepted, in_scope, is_classified, records
 
+_DELIVERY_TOTALS = {"first_sent_at": "min(sent_at)", "deliveries": "count(*)"}
+
 
 def keyed_documents(documents: DataFrame) -> DataFrame:
     """The documents that name a material: number and source are neither null nor empty."""
@@ -28,10 +30,25 @@ def current(documents: DataFrame, values: Mapping[str, str], **aggregates: str)
     )
 
 
-def current_documents(documents: DataFrame) -> DataFrame:
-    """Each material's complete last document, with ``first_sent_at`` and its ``deliveries``."""
+def last_deliveries(documents: DataFrame) -> DataFrame:
+    """Per material, its last document's time and id, ``first_sent_at`` and its ``deliveries``."""
+    return current(documents, {name: name for name in DELIVERY_ORDER}, **_DELIVERY_TOTALS)
+
+
+def current_documents(documents: DataFrame, last: DataFrame | None = None) -> DataFrame:
+    """Each material's complete last document, with ``first_sent_at`` and its ``deliveries``.
+
+    Given their ``last_deliveries`` as a written table, the documents are picked by a join. Under
+    ``join_filter_settings``, that drops superseded documents before they are shuffled.
+    """
     fields = {name: name for name in documents.columns if name not in MATERIAL_KEY}
-    return current(documents, fields, first_sent_at="min(sent_at)", deliveries="count(*)")
+    if last is None:
+        return current(documents, fields, **_DELIVERY_TOTALS)
+    picked = _by_delivery(documents).join(_by_delivery(last), "_delivery")
+    rest = {name: name for name in picked.columns if name != "_delivery"}
+    # A document that was archived twice matches twice. The join has put the copies side by side.
+    once = last_per_key(picked, ["_delivery"], "_delivery", rest)
+    return once.select("_delivery.*", *rest).select(*MATERIAL_KEY, *fields, *_DELIVERY_TOTALS)
 
 
 def material_overview(snapshot: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
@@ -75,3 +92,12 @@ def rebuilt_materials(documents: DataFrame, market: Market = DEFAULT_MARKET) ->
     )
     layout = dict(zip(MATERIAL.columns, MATERIAL.columns))
     return stage.selectExpr(*aliased(layout | offered_columns(MATERIAL)))
+
+
+def _by_delivery(rows: DataFrame) -> DataFrame:
+    """The keyed ``rows`` with material, time and id as one join key, in which nulls are equal.
+
+    Both sides of a join need the test for a key: Spark builds a filter only from a filtered scan.
+    """
+    key = (*MATERIAL_KEY, *DELIVERY_ORDER)
+    return keyed_documents(rows).selectExpr(f"{row_of(key)} AS _delivery", "*").drop(*key)

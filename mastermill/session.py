@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,11 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark's own limit for the Bloom filter of a join, 8 MB. With two bits for each key, a filter still
+# stops three in five of the rows that have no partner; with 16, it stops nearly all.
+MAX_FILTER_BITS = 1 << 26
+MAX_FILTER_KEYS = MAX_FILTER_BITS // 2
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +54,25 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def join_filter_settings(keys: int) -> dict[str, str]:
+    """Settings that make a join with a table of ``keys`` rows filter its other side at the scan.
+
+    Rows without a partner are then not shuffled, and neither side is broadcast. By default Spark
+    filters only between a table of under 10 MB and one of over 10 GB, however wide the rows are.
+    """
+    keys = max(keys, 1)
+    limits = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": sys.maxsize,
+        "expectedNumItems": keys,
+        "maxNumItems": keys,
+        "numBits": min(16 * keys, MAX_FILTER_BITS),
+    }
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    settings = {f"{prefix}.{name}": str(value) for name, value in limits.items()}
+    return settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the ``with`` block, apply those ``settings`` that the user has not made."""

@@ -3,7 +3,7 @@
 import csv
 import gzip
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -127,6 +127,58 @@ def test_a_rebuild_spares_other_countries(spark, table, odd_dir):
     assert_same_rows(rebuilt.where("year(created_date) = 2023"), elsewhere)
 
 
+@pytest.fixture(params=["roomy filter", "full filter", "no filter"])
+def any_filter(request, monkeypatch):
+    """The ways in which a snapshot is taken as the number of materials grows."""
+    if request.param == "full filter":
+        monkeypatch.setattr("mastermill.session.MAX_FILTER_BITS", 64)
+    if request.param == "no filter":
+        monkeypatch.setattr(publishing, "MAX_FILTER_KEYS", 0)
+
+
+def test_the_snapshot_holds_each_current_document_whole(store, table, any_filter):
+    documents, expected = table("material_docs"), {}
+    for row in sorted(rows_of(documents), key=lambda row: (row["sent_at"], row["doc_id"])):
+        key = (row["materialnumber"], row["source"])
+        if all(key):
+            earlier = expected.get(key, {"first_sent_at": row["sent_at"], "deliveries": 0})
+            expected[key] = earlier | row | {"deliveries": earlier["deliveries"] + 1}
+    assert_same_rows(publishing.publish_current_documents(store, documents), expected.values())
+
+
+def test_the_snapshot_has_one_row_per_material_despite_nulls_and_repeats(spark, store, any_filter):
+    early, late = datetime(2024, 1, 1), datetime(2024, 2, 2)
+    schema = "doc_id BIGINT, sent_at TIMESTAMP_NTZ, materialnumber STRING, source STRING, n INT"
+    rows = [
+        (1, late, "twice", "08", 1),
+        (1, late, "twice", "08", 1),
+        (1, late, "twice", "8", 2),
+        (1, early, "shared id", "08", 3),
+        (0, late, "shared id", "08", None),
+        (None, late, "no id", "08", 4),
+        (2, early, "no id", "08", 5),
+        (3, None, "no time", "08", 6),
+        (None, None, "no time", "08", 7),
+        (5, None, "one time", "08", 8),
+        (4, early, "one time", "08", 9),
+        (None, None, "neither", "08", 10),
+        (1, late, None, "08", 11),
+        (6, late, "", "08", 12),
+        (7, late, "twice", None, 13),
+        (8, late, "twice", "", 14),
+    ]
+    assert tuples_of(publishing.publish_current_documents(store, frame(spark, rows, schema))) == [
+        ("neither", "08", None, None, 10, None, 1),
+        ("no id", "08", None, late, 4, early, 2),
+        ("no time", "08", 3, None, 6, None, 2),
+        ("one time", "08", 4, early, 9, early, 2),
+        ("shared id", "08", 0, late, None, early, 2),
+        ("twice", "08", 1, late, 1, late, 2),
+        ("twice", "8", 1, late, 2, late, 1),
+    ]
+    assert tuples_of(publishing.publish_current_documents(store, frame(spark, [], schema))) == []
+
+
 def test_reloading_one_market_leaves_the_others_untouched(store, table):
     documents, rules = table("material_docs"), table("market_rules")
     before = rows_of(publishing.publish_assortments(store, documents, rules))

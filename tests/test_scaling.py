@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from mastermill.functions.sql import columns
+from mastermill.jobs import publishing
 from mastermill.operators import similarity
 from mastermill.operators.combinations import explode_combinations
 from mastermill.operators.graphs import connected_components
@@ -170,6 +171,37 @@ def test_the_history_shuffles_the_archive_once(spark, odd_dir):
     assert plan_of(history).count("FileScan") == 1
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the tables that are written to a store during the test."""
+    plans, save = [], DataFrameWriter.save
+
+    def noting_the_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting_the_plan)
+    return plans
+
+
+def test_superseded_documents_are_dropped_before_the_shuffle(spark, odd_dir, store, stored_plans):
+    publishing.publish_current_documents(store, read_table(spark, odd_dir, "material_docs"))
+    (plan,) = stored_plans
+    assert plan.count("might_contain(") == 1
+    after_the_filter = plan.partition("might_contain(")[0]
+    assert re.findall(r"- (Exchange|Sort) ", after_the_filter) == ["Sort", "Exchange"]
+    assert "Broadcast" not in plan
+
+
+def test_materials_too_many_for_a_filter_are_combined_before_the_shuffle(
+    spark, odd_dir, store, stored_plans, monkeypatch
+):
+    monkeypatch.setattr(publishing, "MAX_FILTER_KEYS", 1)
+    publishing.publish_current_documents(store, read_table(spark, odd_dir, "material_docs"))
+    (plan,) = stored_plans
+    assert re.findall("Join|Exchange|partial_max_by", plan) == ["Exchange", "partial_max_by"]
+
+
 def test_the_path_census_shuffles_only_totals_by_path(spark, as_if_large, monkeypatch):
     deep = None
     for _ in range(20):
